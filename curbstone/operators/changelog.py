@@ -79,8 +79,8 @@ def meter_history(after_image: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) ->
                     .otherwise(F.lit("update")).alias("ended_by")))
 
 
-def meter_table(after_image: DataFrame) -> DataFrame:
-    """The meter table after all records: each id's last upsert, unless a delete came after it.
+def meter_table_rows(after_image: DataFrame) -> DataFrame:
+    """Each id's last upsert or delete: ``id, address, latitude, longitude, deleted``.
 
     One partial aggregation per id (``max_by`` over log order): no window, so a
     meter with a very long history is still combined map-side.
@@ -88,8 +88,12 @@ def meter_table(after_image: DataFrame) -> DataFrame:
     last = (after_image.groupBy("id")
             .agg(F.max_by(F.struct("deleted", "address", "latitude", "longitude"),
                           log_order()).alias("_last")))
-    return (last.where(~F.col("_last.deleted"))
-            .select("id", "_last.address", "_last.latitude", "_last.longitude"))
+    return last.select("id", "_last.address", "_last.latitude", "_last.longitude", "_last.deleted")
+
+
+def meter_table(after_image: DataFrame) -> DataFrame:
+    """The meter table after all records: each id's last upsert, unless a delete came after it."""
+    return meter_table_rows(after_image).where(~F.col("deleted")).drop("deleted")
 
 
 def street_of_address(after_image: DataFrame) -> DataFrame:

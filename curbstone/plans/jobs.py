@@ -250,3 +250,65 @@ def answer_lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
                .dropDuplicates(["partition", "seq"]))
     history = occupancy.counter_history(_deltas(spark, data_dir))
     return lookup.answer_requests(_requests(spark, data_dir), records, history)
+
+
+# -- jobs that write tables ---------------------------------------------------
+
+def meter_topology_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the whole dataflow once, writing every table; returns the street table.
+
+    Outputs go to ``out_dir`` (by default a new folder under the session's
+    shared folder).
+    """
+    from curbstone.plans.topology import TopologyConfig, run_topology
+    from curbstone.session import run_folder
+
+    config = TopologyConfig(out_dir or run_folder(spark, "topology"))
+    return run_topology(spark, _changes(spark, data_dir), _status(spark, data_dir), config)
+
+
+def street_occupancy_resume(spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_CUTOFF,
+                            out_dir: str | None = None) -> DataFrame:
+    """Save the street and meter tables as of ``cutoff``, then continue the street
+    table from that saved state with only the later records, and write it."""
+    from curbstone.plans.topology import resume_street_table
+    from curbstone.schemas import METER_SCHEMA, STREET_SCHEMA
+    from curbstone.session import run_folder
+
+    base = out_dir or run_folder(spark, "street-resume")
+    street_occupancy_as_of(spark, data_dir, cutoff).write.parquet(f"{base}/saved_streets")
+    meter_table_as_of(spark, data_dir, cutoff).write.parquet(f"{base}/saved_meters")
+    saved_streets = spark.read.schema(STREET_SCHEMA).parquet(f"{base}/saved_streets")
+    saved_meters = spark.read.schema(METER_SCHEMA).parquet(f"{base}/saved_meters")
+    resumed = resume_street_table(_changes(spark, data_dir, after_ts=cutoff),
+                                  _status(spark, data_dir, after_ts=cutoff), saved_meters, saved_streets)
+    resumed.write.parquet(f"{base}/streets")
+    return spark.read.schema(STREET_SCHEMA).parquet(f"{base}/streets")
+
+
+def street_table_from_enriched_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the enriched log, then rebuild the street table from that log alone."""
+    from curbstone.plans.topology import enriched_log, read_enriched_log
+    from curbstone.schemas import STREET_SCHEMA
+    from curbstone.session import run_folder
+
+    base = out_dir or run_folder(spark, "street-rebuild")
+    enriched_log(_enriched(spark, data_dir)).write.parquet(f"{base}/enriched")
+    rebuilt = occupancy.street_occupancy(occupancy.transition_deltas(
+        read_enriched_log(spark, f"{base}/enriched")))
+    rebuilt.write.parquet(f"{base}/streets")
+    return spark.read.schema(STREET_SCHEMA).parquet(f"{base}/streets")
+
+
+def materialize_tables(spark: SparkSession, data_dir: str, cutoffs: tuple = (DEFAULT_CUTOFF,),
+                       out_dir: str | None = None) -> DataFrame:
+    """Fill the served stores in consecutive incremental runs (one per cutoff,
+    then one for the rest of the logs) and return them as ``(store, k, v)``."""
+    from curbstone.plans.topology import materialize, read_stores
+    from curbstone.session import run_folder
+
+    base = out_dir or run_folder(spark, "stores")
+    changes, st = _changes(spark, data_dir), _status(spark, data_dir)
+    for until in (*cutoffs, None):
+        materialize(spark, changes, st, base, until_ts=until)
+    return read_stores(spark, base)

@@ -1,0 +1,180 @@
+"""Per-key state functions for ``applyInPandasWithState``.
+
+A group's rows arrive unordered and possibly in several chunks, so each
+function concatenates them, drops copies, sorts them into log order and skips
+anything at or before the last position already applied (so a record seen
+twice is applied once). The work inside a group is vectorised with numpy.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+
+from pyspark.sql import types as T
+
+# -- enrichment --------------------------------------------------------------
+
+ENRICH_INPUT_COLUMNS = ["key", "side", "record_ts", "partition", "seq", "deleted", "address",
+                        "latitude", "longitude", "kind", "prev", "status", "timestamp", "value"]
+
+ENRICH_OUTPUT_SCHEMA = T.StructType([
+    T.StructField("id", T.StringType()),
+    T.StructField("address", T.StringType()),
+    T.StructField("latitude", T.DoubleType()),
+    T.StructField("longitude", T.DoubleType()),
+    T.StructField("previousStatus", T.StringType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("timestamp", T.LongType()),
+    T.StructField("record_ts", T.LongType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("seq", T.LongType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("value", T.StringType()),
+])
+
+# The meter row in force for the key, and the last log position applied.
+ENRICH_STATE_SCHEMA = T.StructType([
+    T.StructField("present", T.BooleanType()),
+    T.StructField("address", T.StringType()),
+    T.StructField("latitude", T.DoubleType()),
+    T.StructField("longitude", T.DoubleType()),
+    T.StructField("last_ts", T.LongType()),
+    T.StructField("last_side", T.IntegerType()),
+    T.StructField("last_partition", T.IntegerType()),
+    T.StructField("last_seq", T.LongType()),
+])
+
+
+def _after(pdf: pd.DataFrame, cols: list[str], last: tuple) -> np.ndarray:
+    """Mask of rows strictly after position ``last`` in the lexicographic order of ``cols``."""
+    after = np.zeros(len(pdf), dtype=bool)
+    equal = np.ones(len(pdf), dtype=bool)
+    for c, v in zip(cols, last):
+        col = pdf[c].to_numpy()
+        after |= equal & (col > v)
+        equal &= col == v
+    return after
+
+
+def _nullable_long(values) -> pd.Series:
+    return pd.Series(pd.array([None if v is None or (isinstance(v, float) and np.isnan(v)) else int(v)
+                               for v in values], dtype="Int64"))
+
+
+def enrich_group(key: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Apply one meter id's change and status records in log order.
+
+    Changes replace the meter row in force (a delete removes it); each valid
+    status record that finds a row emits an enriched row. Malformed or empty
+    records that find a row are emitted with their raw value for quarantine.
+    """
+    pdf = pd.concat(list(pdfs), ignore_index=True)
+    order = ["record_ts", "side", "partition", "seq"]
+    pdf = (pdf.drop_duplicates(["side", "partition", "seq"])
+           .sort_values(order, kind="mergesort").reset_index(drop=True))
+    if state.exists:
+        present, address, latitude, longitude, l_ts, l_side, l_part, l_seq = state.get
+        pdf = pdf[_after(pdf, order, (l_ts, l_side, l_part, l_seq))].reset_index(drop=True)
+    else:
+        present, address, latitude, longitude = False, None, None, None
+    if pdf.empty:
+        return
+    n = len(pdf)
+    is_change = (pdf["side"] == 0).to_numpy()
+    last_change = np.maximum.accumulate(np.where(is_change, np.arange(n), -1))
+    from_batch = last_change >= 0
+    pick = np.where(from_batch, last_change, 0)
+    deleted = pdf["deleted"].fillna(False).to_numpy(dtype=bool)
+    row_present = np.where(from_batch, ~deleted[pick], present)
+    rows_address = np.where(from_batch, pdf["address"].to_numpy(dtype=object)[pick], address)
+    rows_lat = np.where(from_batch, pdf["latitude"].to_numpy(dtype=float)[pick],
+                        np.nan if latitude is None else latitude)
+    rows_lon = np.where(from_batch, pdf["longitude"].to_numpy(dtype=float)[pick],
+                        np.nan if longitude is None else longitude)
+    emit = (~is_change) & row_present & pdf["kind"].isin(["valid", "malformed", "empty"]).to_numpy()
+    if emit.any():
+        out = pd.DataFrame({
+            "id": pdf["key"][emit].to_numpy(),
+            "address": rows_address[emit],
+            "latitude": rows_lat[emit],
+            "longitude": rows_lon[emit],
+            "previousStatus": pdf["prev"][emit].to_numpy(),
+            "status": pdf["status"][emit].to_numpy(),
+            "timestamp": _nullable_long(pdf["timestamp"][emit].to_numpy()),
+            "record_ts": pdf["record_ts"][emit].to_numpy(),
+            "partition": pdf["partition"][emit].to_numpy(),
+            "seq": pdf["seq"][emit].to_numpy(),
+            "kind": pdf["kind"][emit].to_numpy(),
+            "value": pdf["value"][emit].to_numpy(),
+        })
+        yield out
+    if is_change.any():
+        i = int(np.flatnonzero(is_change)[-1])
+        present = not bool(deleted[i])
+        address = pdf["address"].iat[i] if present else None
+        lat, lon = pdf["latitude"].iat[i], pdf["longitude"].iat[i]
+        latitude = None if (not present or pd.isna(lat)) else float(lat)
+        longitude = None if (not present or pd.isna(lon)) else float(lon)
+    last = pdf.iloc[-1]
+    state.update((bool(present), address, latitude, longitude, int(last["record_ts"]),
+                  int(last["side"]), int(last["partition"]), int(last["seq"])))
+
+
+# -- street counters ---------------------------------------------------------
+
+COUNTERS = ["available", "occupied", "outoforder"]
+
+FOLD_OUTPUT_SCHEMA = T.StructType([
+    T.StructField("street", T.StringType()),
+    T.StructField("available", T.IntegerType()),
+    T.StructField("occupied", T.IntegerType()),
+    T.StructField("outoforder", T.IntegerType()),
+    T.StructField("updated", T.LongType()),
+])
+
+FOLD_STATE_SCHEMA = T.StructType([
+    T.StructField("available", T.IntegerType()),
+    T.StructField("occupied", T.IntegerType()),
+    T.StructField("outoforder", T.IntegerType()),
+    T.StructField("updated", T.LongType()),
+    T.StructField("last_ts", T.LongType()),
+    T.StructField("last_partition", T.IntegerType()),
+    T.StructField("last_seq", T.LongType()),
+])
+
+
+def fold_group(key: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Fold one street's new enriched rows into its counters.
+
+    With ``S`` the sum of the new deltas and ``M`` their lowest running sum
+    (0 if lower), a counter continues as ``x = S + max(x0, -M)``; ``updated`` is
+    the payload timestamp of the last row, even if null.
+    """
+    pdf = pd.concat(list(pdfs), ignore_index=True)
+    order = ["record_ts", "partition", "seq"]
+    pdf = pdf.drop_duplicates(["partition", "seq"]).sort_values(order, kind="mergesort")
+    if state.exists:
+        a, o, x, updated, l_ts, l_part, l_seq = state.get
+        pdf = pdf[_after(pdf, order, (l_ts, l_part, l_seq))]
+        x0 = {"available": a, "occupied": o, "outoforder": x}
+    else:
+        updated = None
+        x0 = {c: 0 for c in COUNTERS}
+    if pdf.empty:
+        return
+    new = {}
+    for c in COUNTERS:
+        running = pdf[f"d_{c}"].to_numpy(dtype=np.int64).cumsum()
+        low = min(0, int(running.min()))
+        new[c] = int(running[-1]) + max(int(x0[c]), -low)
+    last = pdf.iloc[-1]
+    ts = last["timestamp"]
+    updated = None if pd.isna(ts) else int(ts)
+    state.update((new["available"], new["occupied"], new["outoforder"], updated,
+                  int(last["record_ts"]), int(last["partition"]), int(last["seq"])))
+    yield pd.DataFrame({"street": [key[0]], "available": [new["available"]],
+                        "occupied": [new["occupied"]], "outoforder": [new["outoforder"]],
+                        "updated": pd.array([updated], dtype="Int64")})
