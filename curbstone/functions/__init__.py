@@ -2,8 +2,8 @@
 so they stay in the JVM and inside whole-stage code generation."""
 
 from curbstone.functions.columns import (
-    change_message, counter_delta, enriched_json, status_payload, street_json, street_of,
+    counter_delta, decode_change, decode_status, enriched_json, street_json, street_of,
 )
 
-__all__ = ["change_message", "counter_delta", "enriched_json", "status_payload", "street_json",
+__all__ = ["counter_delta", "decode_change", "decode_status", "enriched_json", "street_json",
            "street_of"]

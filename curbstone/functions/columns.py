@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbstone.schemas import METER_SCHEMA, STATUS_PAYLOAD_SCHEMA
@@ -12,8 +12,8 @@ JSON_READ_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "fa
                      "mode": "PERMISSIVE"}
 
 
-def status_payload(value: Column) -> Column:
-    """Decode a status value into ``struct(kind, prev, status, timestamp)``.
+def decode_status(df: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``kind, prev, status, timestamp`` decoded from the status text column ``value``.
 
     ``kind`` is ``tombstone`` (null), ``empty`` (""), ``valid`` (a JSON object
     whose ``timestamp`` is absent, null or an integer) or ``malformed``
@@ -21,23 +21,28 @@ def status_payload(value: Column) -> Column:
     or fractional timestamp). ``prev`` and ``status`` are the fields' text (a
     number or boolean as written); other kinds carry nulls. Field names are
     case-sensitive and extra fields are ignored.
+
+    The text is parsed once per row: the parse is its own projection, which
+    the optimizer keeps separate because several columns read it.
     """
     opts = dict(JSON_READ_OPTIONS, columnNameOfCorruptRecord="_corrupt")
-    p = F.from_json(value, STATUS_PAYLOAD_SCHEMA, opts)
-    kind = (F.when(value.isNull(), F.lit("tombstone"))
-            .when(value == F.lit(""), F.lit("empty"))
+    cols = [c for c in df.columns]
+    parsed = df.withColumn("_payload", F.from_json(F.col(value), STATUS_PAYLOAD_SCHEMA, opts))
+    v, p = F.col(value), F.col("_payload")
+    kind = (F.when(v.isNull(), F.lit("tombstone"))
+            .when(v == F.lit(""), F.lit("empty"))
             .when(p.isNull() | p["_corrupt"].isNotNull(), F.lit("malformed"))
             .otherwise(F.lit("valid")))
-    ok = kind == F.lit("valid")
-    return F.struct(kind.alias("kind"),
-                    F.when(ok, p["prev"]).alias("prev"),
-                    F.when(ok, p["status"]).alias("status"),
-                    F.when(ok, p["timestamp"]).alias("timestamp"))
+    ok = p.isNotNull() & p["_corrupt"].isNull() & (v != F.lit(""))
+    return parsed.select(*cols, kind.alias("kind"),
+                         F.when(ok, p["prev"]).alias("prev"),
+                         F.when(ok, p["status"]).alias("status"),
+                         F.when(ok, p["timestamp"]).alias("timestamp"))
 
 
-def change_message(value: Column) -> Column:
-    """Decode a meter change value into
-    ``struct(shape, kind, op, id, address, latitude, longitude)``.
+def decode_change(df: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``shape, kind, op, id, address, latitude, longitude, null_id`` decoded
+    from the change text column ``value``.
 
     Shapes: ``wrapped`` (an object with a ``payload`` field, which is then the
     message), ``envelope`` (a message with a ``source`` field), ``flat`` (a meter
@@ -46,42 +51,55 @@ def change_message(value: Column) -> Column:
     not null), ``delete`` (a null ``after`` with a ``before.id``) and ``skip``.
     ``null_id`` marks a carried row discarded because its id is null.
     An id given as a JSON number counts as its text; unknown fields are ignored.
+    Each JSON text is parsed once, in its own projection.
     """
     as_map = "map<string,string>"
-    top = F.from_json(value, as_map, JSON_READ_OPTIONS)
-    is_object = top.isNotNull()
-    wrapped = is_object & F.map_contains_key(top, F.lit("payload"))
-    message_text = F.when(wrapped, top["payload"]).otherwise(value)
-    message = F.when(wrapped, F.from_json(top["payload"], as_map, JSON_READ_OPTIONS)).otherwise(top)
-    envelope = F.coalesce(F.map_contains_key(message, F.lit("source")), F.lit(False))
-    after_text = message["after"]
-    row = F.from_json(F.when(envelope, after_text).otherwise(message_text), METER_SCHEMA,
-                      JSON_READ_OPTIONS)
-    before_id = F.from_json(message["before"], "id string", JSON_READ_OPTIONS)["id"]
-    shape = (F.when(~F.coalesce(is_object, F.lit(False)), F.lit("none"))
-             .when(wrapped, F.lit("wrapped"))
-             .when(envelope, F.lit("envelope"))
+    cols = [c for c in df.columns]
+    v = F.col(value)
+    step1 = df.withColumn("_top", F.from_json(v, as_map, JSON_READ_OPTIONS))
+    top = F.col("_top")
+    wrapped = top.isNotNull() & F.map_contains_key(top, F.lit("payload"))
+    step2 = step1.select(*cols, "_top", wrapped.alias("_wrapped"),
+                         F.when(wrapped, top["payload"]).otherwise(v).alias("_msg_text"))
+    step3 = step2.withColumn(
+        "_msg", F.when(F.col("_wrapped"), F.from_json(F.col("_msg_text"), as_map, JSON_READ_OPTIONS))
+        .otherwise(F.col("_top")))
+    msg = F.col("_msg")
+    envelope = F.coalesce(F.map_contains_key(msg, F.lit("source")), F.lit(False))
+    step4 = step3.select(*cols, "_top", "_wrapped", "_msg", envelope.alias("_env"),
+                         F.when(envelope, msg["after"]).otherwise(F.col("_msg_text")).alias("_row_text"),
+                         msg["before"].alias("_before_text"))
+    step5 = step4.select(*cols, "_top", "_wrapped", "_msg", "_env",
+                         F.col("_row_text").isNotNull().alias("_has_row"),
+                         F.from_json(F.col("_row_text"), METER_SCHEMA, JSON_READ_OPTIONS).alias("_row"),
+                         F.from_json(F.col("_before_text"), "id string", JSON_READ_OPTIONS)["id"]
+                         .alias("_before_id"))
+    is_object = F.col("_top").isNotNull()
+    env, row, before_id = F.col("_env"), F.col("_row"), F.col("_before_id")
+    shape = (F.when(~is_object, F.lit("none"))
+             .when(F.col("_wrapped"), F.lit("wrapped"))
+             .when(env, F.lit("envelope"))
              .otherwise(F.lit("flat")))
-    kind = (F.when(value.isNull(), F.lit("tombstone"))
+    kind = (F.when(v.isNull(), F.lit("tombstone"))
             .when(~is_object, F.lit("malformed"))
-            .when(envelope & after_text.isNotNull(),
+            .when(env & F.col("_has_row"),
                   F.when(row["id"].isNotNull(), F.lit("upsert")).otherwise(F.lit("skip")))
-            .when(envelope & before_id.isNotNull(), F.lit("delete"))
-            .when(envelope, F.lit("skip"))
+            .when(env & before_id.isNotNull(), F.lit("delete"))
+            .when(env, F.lit("skip"))
             .when(row["id"].isNotNull(), F.lit("upsert"))
             .otherwise(F.lit("skip")))
-    is_upsert = kind == F.lit("upsert")
-    carries_row = (envelope & after_text.isNotNull()) | (is_object & ~envelope)
-    return F.struct(
-        shape.alias("shape"),
-        kind.alias("kind"),
-        F.when(envelope, message["op"]).alias("op"),
-        F.when(is_upsert, row["id"]).when(kind == F.lit("delete"), before_id).alias("id"),
-        F.when(is_upsert, row["address"]).alias("address"),
-        F.when(is_upsert, row["latitude"]).alias("latitude"),
-        F.when(is_upsert, row["longitude"]).alias("longitude"),
-        (F.coalesce(carries_row, F.lit(False)) & (kind == F.lit("skip"))).alias("null_id"),
-    )
+    step6 = step5.select(*cols, shape.alias("shape"), kind.alias("kind"),
+                         F.when(env, F.col("_msg")["op"]).alias("op"), "_row", "_before_id",
+                         (is_object & F.col("_has_row")).alias("_carries"))
+    k = F.col("kind")
+    up = k == F.lit("upsert")
+    return step6.select(
+        *cols, "shape", "kind", "op",
+        F.when(up, F.col("_row.id")).when(k == F.lit("delete"), F.col("_before_id")).alias("id"),
+        F.when(up, F.col("_row.address")).alias("address"),
+        F.when(up, F.col("_row.latitude")).alias("latitude"),
+        F.when(up, F.col("_row.longitude")).alias("longitude"),
+        (F.coalesce(F.col("_carries"), F.lit(False)) & (k == F.lit("skip"))).alias("null_id"))
 
 
 def street_of(address: Column) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbstone.functions.columns import change_message, street_of
+from curbstone.functions.columns import decode_change, street_of
 from curbstone.operators.ordering import DEFAULT_BUCKET_MS, with_neighbor
 from curbstone.sources.logs import distinct_records, log_order
 
@@ -24,12 +24,10 @@ def decode_changes(changes: DataFrame) -> DataFrame:
     """One row per distinct change record with its shape, kind and carried row.
 
     Columns: partition, seq, record_ts, key, value, shape, kind, op, id,
-    address, latitude, longitude.
+    address, latitude, longitude, null_id.
     """
-    msg = change_message(F.col("value"))
-    return (distinct_records(changes)
-            .select("partition", "seq", "record_ts", "key", "value", msg.alias("m"))
-            .select("partition", "seq", "record_ts", "key", "value", "m.*"))
+    base = distinct_records(changes.select("partition", "seq", "record_ts", "key", "value"))
+    return decode_change(base)
 
 
 def scan_meter_changes(changes: DataFrame) -> DataFrame:

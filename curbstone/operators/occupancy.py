@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from curbstone.functions.columns import counter_delta, street_json, street_of
 from curbstone.operators.ordering import DEFAULT_BUCKET_MS, HOUR_MS, bucket_start
 from curbstone.schemas import COUNTED_STATUSES
+from curbstone.session import cut_lineage
 from curbstone.sources.logs import log_order
 
 COUNTERS = list(COUNTED_STATUSES)  # available, occupied, outoforder
@@ -59,7 +60,12 @@ def segment_summaries(deltas: DataFrame, bucket_ms: int = HOUR_MS) -> DataFrame:
     prefix counts as 0, so ``m_c <= 0``), ``last_timestamp`` the payload
     timestamp of the bucket's last row and ``last_order`` its log position.
     """
-    rows = _running(_counted(deltas, bucket_ms))
+    return _summarise(_running(_counted(deltas, bucket_ms)))
+
+
+def _summarise(rows: DataFrame) -> DataFrame:
+    """Bucket summaries from the running sums (grouped on the window's own keys,
+    so no further shuffle)."""
     aggs = [F.count(F.lit(1)).alias("rows")]
     for c in COUNTERS:
         aggs += [F.sum(f"d_{c}").cast("int").alias(f"s_{c}"),
@@ -119,8 +125,8 @@ def street_occupancy(deltas: DataFrame, saved: DataFrame | None = None,
 def counter_history(deltas: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
     """The change stream of the street table: each street's counters right after
     every enriched row folded into it (``x_i = P_i - min(0, min_{j<=i} P_j)``)."""
-    rows = _running(_counted(deltas, bucket_ms))
-    offs = _with_bucket_offsets(segment_summaries(deltas, bucket_ms)).select(
+    rows = cut_lineage(_running(_counted(deltas, bucket_ms)), "street-running-sums")
+    offs = _with_bucket_offsets(_summarise(rows)).select(
         "street", F.col("hour_start").alias("_bucket"),
         *[f"before_{c}" for c in COUNTERS], *[f"low_{c}" for c in COUNTERS])
     joined = rows.join(offs, on=["street", "_bucket"], how="inner")

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from curbstone.session import cut_lineage
 from curbstone.sources.logs import log_order
 
 HOUR_MS = 3_600_000
@@ -76,7 +77,7 @@ def asof_latest(probes: DataFrame, records: DataFrame, key: str, fields: list[st
     both = recs.unionByName(prb).withColumn("_b", bucket_start(F.col("_t"), bucket_ms))
     w = (Window.partitionBy("_k", "_b").orderBy("_t", "_side", "_p", "_s")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    tagged = both.withColumn("_in", F.last("_rec", ignorenulls=True).over(w))
+    tagged = cut_lineage(both.withColumn("_in", F.last("_rec", ignorenulls=True).over(w)), "asof-tagged")
     # Last record of every non-empty bucket, and the buckets probes fall in.
     last_in_bucket = (tagged.where(F.col("_side") == 0)
                       .groupBy("_k", "_b")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbstone.functions.columns import status_payload
+from curbstone.functions.columns import decode_status
 from curbstone.operators.ordering import DEFAULT_BUCKET_MS, with_neighbor
 from curbstone.sources.logs import distinct_records, log_order
 
@@ -18,9 +18,8 @@ def parse_status(status: DataFrame, keep_value: bool = False) -> DataFrame:
     the de-duplicating shuffle, so only the three fields travel.
     """
     cols = ["partition", "seq", "record_ts", "key"] + (["value"] if keep_value else [])
-    decoded = (status.where(F.col("key").isNotNull())
-               .select(*cols, status_payload(F.col("value")).alias("p"))
-               .select(*cols, "p.kind", "p.prev", "p.status", "p.timestamp"))
+    base = status.where(F.col("key").isNotNull()).select("partition", "seq", "record_ts", "key", "value")
+    decoded = decode_status(base).select(*cols, "kind", "prev", "status", "timestamp")
     return distinct_records(decoded)
 
 

@@ -23,7 +23,8 @@ def _changes(spark: SparkSession, data_dir: str, until_ts: int | None = None,
 
 def _status(spark: SparkSession, data_dir: str, until_ts: int | None = None,
             after_ts: int | None = None) -> DataFrame:
-    return read_log(spark, table_path(data_dir, "meter_status"), until_ts=until_ts, after_ts=after_ts)
+    return read_log(spark, table_path(data_dir, "meter_status"), until_ts=until_ts, after_ts=after_ts,
+                    spread_scan=True)
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,3 +59,21 @@ def run_folder(spark: SparkSession, name: str) -> str:
     import uuid
 
     return f"{shared_dir(spark)}/curbstone/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df, name: str):
+    """Compute ``df`` once and return a DataFrame that reads the stored result.
+
+    Used where an expensive intermediate feeds several branches of a plan.
+    With a checkpoint folder on the SparkContext (``spark.checkpoint.dir``) this
+    is a reliable checkpoint, which keeps the data's partitioning; otherwise the
+    rows are written as Parquet to a new folder under ``shared_dir``. Either
+    way the data lives in shared storage, so losing an executor later costs no
+    recomputation (unlike a local checkpoint or a cache).
+    """
+    spark = df.sparkSession
+    if spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+        return df.checkpoint(eager=True)
+    path = run_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

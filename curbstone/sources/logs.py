@@ -21,16 +21,20 @@ def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
 
 def read_log(spark: SparkSession, path: str, fmt: str = "parquet", streaming: bool = False,
              until_ts: int | None = None, after_ts: int | None = None,
-             options: dict | None = None) -> DataFrame:
+             options: dict | None = None, spread_scan: bool = False) -> DataFrame:
     """Read a log with the envelope schema.
 
     ``after_ts`` / ``until_ts`` restrict to ``after_ts < record_ts <= until_ts``;
-    the predicate is pushed into the Parquet scan.
+    the predicate is pushed into the Parquet scan. ``spread_scan`` spreads a
+    batch scan with fewer splits than cores (see ``spread``); it is meant for
+    the large status log.
     """
     reader = (spark.readStream if streaming else spark.read).schema(LOG_SCHEMA).format(fmt)
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     df = reader.load(path)
+    if spread_scan and not streaming:
+        df = spread(df)
     if until_ts is not None:
         df = df.where(F.col("record_ts") <= F.lit(int(until_ts)))
     if after_ts is not None:
@@ -43,6 +47,22 @@ def read_requests(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
     return spark.read.schema(REQUEST_SCHEMA).format(fmt).load(path)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it yields fewer splits than cores.
+
+    A small log in one Parquet row group is read by a single task, and the
+    JSON decoding that follows would run on one core. Large inputs are read
+    in many splits already and pass through unchanged, with no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        # Hash on the record id: no sort needed (unlike round-robin), even
+        # spread, and it already groups the copies that ``distinct_records``
+        # removes, so that step adds no shuffle of its own.
+        return df.repartition(cores, "partition", "seq")
+    return df
+
+
 def from_kafka(df: DataFrame) -> DataFrame:
     """Map a Kafka source DataFrame (``format("kafka")``) onto the log envelope.
 
@@ -65,9 +85,11 @@ def log_order(prefix: str | None = None) -> Column:
 
 
 def distinct_records(df: DataFrame) -> DataFrame:
-    """Keep one row per record: copies share ``(partition, seq)`` and are identical.
+    """Keep one row per record.
 
-    The shuffle is on ``(partition, seq)``, which spreads evenly however hot a
-    single meter is; partial aggregation drops local copies before it.
+    Copies of a record share ``(partition, seq)`` and are identical rows, so a
+    plain ``distinct`` removes them: a hash aggregation over all columns,
+    combined map-side, whose shuffle spreads evenly however hot a single meter
+    is.
     """
-    return df.dropDuplicates(["partition", "seq"])
+    return df.distinct()

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from curbstone.functions.columns import change_message, enriched_json, status_payload
+from curbstone.functions.columns import decode_change, decode_status, enriched_json
 from curbstone.operators import changelog, occupancy, status
 from curbstone.schemas import (ENRICHED_LOG_SCHEMA, ENRICHED_VALUE_SCHEMA, LATEST_STATUS_SCHEMA,
                                METER_SCHEMA, STREET_SCHEMA)
@@ -99,29 +99,26 @@ def start_enrich(spark: SparkSession, cfg: StreamConfig, trigger: dict | None =
     are appended to the enriched log and never revised.
     """
     change_log = _read(spark, cfg.changes, cfg.changes_glob, cfg.fmt)
-    m = change_message(F.col("value"))
-    changes = (change_log.select("record_ts", "partition", "seq", m.alias("m"))
-               .where(F.col("m.kind").isin("upsert", "delete"))
-               .select(F.col("m.id").alias("key"), F.lit(0).alias("side"), "record_ts", "partition",
-                       "seq", (F.col("m.kind") == "delete").alias("deleted"), "m.address",
-                       "m.latitude", "m.longitude", F.lit(None).cast("string").alias("kind"),
+    changes = (decode_change(change_log.select("record_ts", "partition", "seq", "value"))
+               .where(F.col("kind").isin("upsert", "delete"))
+               .select(F.col("id").alias("key"), F.lit(0).alias("side"), "record_ts", "partition",
+                       "seq", (F.col("kind") == "delete").alias("deleted"), "address",
+                       "latitude", "longitude", F.lit(None).cast("string").alias("kind"),
                        F.lit(None).cast("string").alias("prev"),
                        F.lit(None).cast("string").alias("status"),
                        F.lit(None).cast("long").alias("timestamp"),
                        F.lit(None).cast("string").alias("value")))
     st = _read(spark, cfg.status, cfg.status_glob, cfg.fmt)
-    p = status_payload(F.col("value"))
-    st = (st.where(F.col("key").isNotNull())
-          .select("key", "record_ts", "partition", "seq", "value", p.alias("p"))
-          .where(F.col("p.kind") != "tombstone")
+    st = (decode_status(st.where(F.col("key").isNotNull())
+                        .select("key", "record_ts", "partition", "seq", "value"))
+          .where(F.col("kind") != "tombstone")
           .select("key", F.lit(1).alias("side"), "record_ts", "partition", "seq",
                   F.lit(None).cast("boolean").alias("deleted"),
                   F.lit(None).cast("string").alias("address"),
                   F.lit(None).cast("double").alias("latitude"),
                   F.lit(None).cast("double").alias("longitude"),
-                  F.col("p.kind").alias("kind"), F.col("p.prev").alias("prev"),
-                  F.col("p.status").alias("status"), F.col("p.timestamp").alias("timestamp"),
-                  F.when(F.col("p.kind") != "valid", F.col("value")).alias("value")))
+                  "kind", "prev", "status", "timestamp",
+                  F.when(F.col("kind") != "valid", F.col("value")).alias("value")))
     enriched = (changes.unionByName(st).groupBy("key")
                 .applyInPandasWithState(enrich_group, ENRICH_OUTPUT_SCHEMA, ENRICH_STATE_SCHEMA,
                                         "append", GroupStateTimeout.NoTimeout))
