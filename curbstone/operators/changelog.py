@@ -20,14 +20,15 @@ from curbstone.sources.logs import distinct_records, log_order
 SEED_TS = -(2 ** 62)
 
 
-def decode_changes(changes: DataFrame) -> DataFrame:
+def decode_changes(changes: DataFrame, keep_key: bool = False) -> DataFrame:
     """One row per distinct change record with its shape, kind and carried row.
 
-    Columns: partition, seq, record_ts, key, value, shape, kind, op, id,
-    address, latitude, longitude, null_id.
+    Columns: partition, seq, record_ts, (key,) value, shape, kind, op, id,
+    address, latitude, longitude, null_id. The record key plays no part in
+    the meter table, so it is only read when ``keep_key`` asks for it.
     """
-    base = distinct_records(changes.select("partition", "seq", "record_ts", "key", "value"))
-    return decode_change(base)
+    cols = ["partition", "seq", "record_ts"] + (["key"] if keep_key else []) + ["value"]
+    return decode_change(distinct_records(changes.select(*cols)))
 
 
 def scan_meter_changes(changes: DataFrame) -> DataFrame:
@@ -37,7 +38,7 @@ def scan_meter_changes(changes: DataFrame) -> DataFrame:
 
 def malformed_meter_changes(changes: DataFrame) -> DataFrame:
     """Change records whose value is not a JSON object, raw text kept for repair."""
-    return (decode_changes(changes).where(F.col("kind") == "malformed")
+    return (decode_changes(changes, keep_key=True).where(F.col("kind") == "malformed")
             .select("partition", "seq", "record_ts", "key", "value"))
 
 

@@ -195,7 +195,7 @@ def start_meter_table(spark: SparkSession, cfg: StreamConfig, trigger: dict | No
     quarantine = cfg.out(f"{cfg.quarantine}/meter_changes")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        decoded = changelog.decode_changes(batch).persist()
+        decoded = changelog.decode_changes(batch, keep_key=True).persist()
         try:
             (decoded.where(F.col("kind") == "malformed")
              .select("partition", "seq", "record_ts", "key", "value")
