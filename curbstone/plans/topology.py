@@ -97,9 +97,9 @@ def run_topology(spark: SparkSession, changes: DataFrame, status_log: DataFrame,
     append_new(enriched_log(enriched), config.path(config.enriched), ["partition", "seq"],
                ENRICHED_LOG_SCHEMA)
 
-    # The street table is folded from the enriched log just written, as the
-    # reference dataflow does; this also cuts the lineage, so the enrichment
-    # is not computed a second time.
+    # The street table is folded from the enriched log just written, so the
+    # counters read exactly what was published, and the lineage is cut: the
+    # enrichment is not computed a second time.
     streets = occupancy.street_occupancy(occupancy.transition_deltas(
         read_enriched_log(spark, config.path(config.enriched))))
     street_store = KeyedStore(spark, config.path(config.streets), STREET_SCHEMA, ["street"])

@@ -102,3 +102,15 @@ def test_enriched_json_omits_nulls_and_round_trips(spark):
     assert text == ('{"address":"9 Oak Ave","id":"m2","latitude":41.301252,"longitude":-72.848893,'
                     '"status":"available","timestamp":1010}')
     assert json.loads(text)["latitude"] == 41.301252
+
+
+def test_from_kafka_maps_columns(spark):
+    from curbstone.sources.logs import from_kafka
+
+    # A DataFrame shaped like the Kafka source's output (made-up values).
+    df = spark.createDataFrame(
+        [(b"m1", b'{"status":"available"}', "iot-meters", 3, 42, "2026-03-02 00:00:01.5", 0)],
+        "key binary, value binary, topic string, partition int, offset long, timestamp string, "
+        "timestampType int").withColumn("timestamp", F.col("timestamp").cast("timestamp"))
+    row = from_kafka(df).first()
+    assert tuple(row) == ("m1", '{"status":"available"}', 1772409601500, 3, 42)

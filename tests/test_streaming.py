@@ -39,7 +39,7 @@ def streamed(spark, data_root, scratch):
     for k, hi in enumerate(CUTS):
         _stage(spark, data_dir, src, k, lo, hi)
         lo = hi
-        # Each round is a restart: new query objects resuming from the checkpoints.
+        # Each pass is a restart: new query objects resuming from the checkpoints.
         for query in q.start_topology(spark, cfg, once) + [q.start_meter_table(spark, cfg, once)]:
             query.awaitTermination()
             assert query.exception() is None
