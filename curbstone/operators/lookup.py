@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbstone.functions.columns import street_json
-from curbstone.operators.ordering import DEFAULT_BUCKET_MS, asof_latest
+from curbstone.operators.ordering import DEFAULT_MAX_ROWS, asof_latest
 
 
 def requested(requests: DataFrame, kind: str) -> DataFrame:
@@ -35,7 +35,7 @@ def lookup_streets(streets: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def answer_requests(requests: DataFrame, status_records: DataFrame, street_history: DataFrame,
-                    bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+                    max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
     """Answer each logged request with the state at its arrival.
 
     ``t`` is ``requested_at`` in ms (truncated). A meter request gets the last
@@ -53,10 +53,10 @@ def answer_requests(requests: DataFrame, status_records: DataFrame, street_histo
                     .select(F.col("request_id").alias("probe_id"), F.col("param").alias("key"), "probe_ts"))
     street_probes = (reqs.where((F.col("kind") == "street") & F.col("param").isNotNull())
                      .select(F.col("request_id").alias("probe_id"), F.col("param").alias("street"), "probe_ts"))
-    meters = asof_latest(meter_probes, status_records, "key", ["value"], bucket_ms)
+    meters = asof_latest(meter_probes, status_records, "key", ["value"], max_rows)
     meter_bodies = meters.select("probe_id", F.col("_rec.value").alias("body"))
     streets = asof_latest(street_probes, street_history, "street",
-                          ["street", "available", "occupied", "outoforder", "updated"], bucket_ms)
+                          ["street", "available", "occupied", "outoforder", "updated"], max_rows)
     street_bodies = streets.select(
         "probe_id",
         F.when(F.col("found"), street_json(F.col("_rec.street"), F.col("_rec.available"),

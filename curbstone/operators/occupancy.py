@@ -9,9 +9,10 @@ is ``S + max(x0, -M)``; and two consecutive segments merge as
 ``(S1 + S2, min(M1, S1 + M2))``.
 
 So no row-at-a-time code is needed, and a hot street does not need one task:
-each street's records are cut into time buckets, every bucket is summarised by
-``(S, M)`` inside a ``(street, bucket)`` window, and the bucket summaries (one
-row per street and hour) are merged in order.
+a street with more rows than one task should hold is cut into time buckets
+(see ``curbstone.operators.ordering``), every bucket is summarised by
+``(S, M)`` inside a ``(street, bucket)`` window, and the few bucket summaries
+of a street are merged in order.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbstone.functions.columns import counter_delta, street_json, street_of
-from curbstone.operators.ordering import DEFAULT_BUCKET_MS, HOUR_MS, bucket_start
+from curbstone.operators.ordering import (DEFAULT_MAX_ROWS, HOUR_MS, bucket_start, hot_keys,
+                                         with_buckets)
 from curbstone.schemas import COUNTED_STATUSES
 from curbstone.session import cut_lineage
 from curbstone.sources.logs import log_order
@@ -38,13 +40,15 @@ def transition_deltas(enriched: DataFrame) -> DataFrame:
         "timestamp")
 
 
-def _counted(deltas: DataFrame, bucket_ms: int) -> DataFrame:
-    return (deltas.where(F.col("street").isNotNull())
-            .withColumn("_bucket", bucket_start(F.col("record_ts"), bucket_ms)))
+def _counted(deltas: DataFrame, max_rows: int) -> DataFrame:
+    """Rows with a street, with each street's bucket (a hot street is cut in time)."""
+    rows = deltas.where(F.col("street").isNotNull())
+    return with_buckets(rows, ["street"], hot_keys(rows, ["street"], max_rows))
 
 
 def _running(rows: DataFrame) -> DataFrame:
-    """Running sums of the deltas inside each (street, bucket), in log order."""
+    """Running sums of the deltas inside each (street, bucket), in log order, and
+    the running minimum of those sums."""
     w = (Window.partitionBy("street", "_bucket").orderBy(*ORDER)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     for c in COUNTERS:
@@ -53,32 +57,25 @@ def _running(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def segment_summaries(deltas: DataFrame, bucket_ms: int = HOUR_MS) -> DataFrame:
-    """Per street and bucket, the mergeable summary of its counter changes.
-
-    ``s_c`` is the sum of ``d_c``, ``m_c`` the lowest running sum (the empty
-    prefix counts as 0, so ``m_c <= 0``), ``last_timestamp`` the payload
-    timestamp of the bucket's last row and ``last_order`` its log position.
-    """
-    return _summarise(_running(_counted(deltas, bucket_ms)))
-
-
-def _summarise(rows: DataFrame) -> DataFrame:
-    """Bucket summaries from the running sums (grouped on the window's own keys,
-    so no further shuffle)."""
+def _bucket_summaries(rows: DataFrame) -> DataFrame:
+    """Per (street, bucket): ``s_c`` the sum of deltas, ``m_c`` the lowest running
+    sum (at most 0), the last payload timestamp and the last log position.
+    Grouped on the window's own keys, so no further shuffle."""
     aggs = [F.count(F.lit(1)).alias("rows")]
     for c in COUNTERS:
         aggs += [F.sum(f"d_{c}").cast("int").alias(f"s_{c}"),
                  F.least(F.lit(0), F.min(f"_p_{c}")).cast("int").alias(f"m_{c}")]
     aggs += [F.max_by("timestamp", log_order()).alias("last_timestamp"),
              F.max(log_order()).alias("last_order")]
-    return (rows.groupBy("street", F.col("_bucket").alias("hour_start")).agg(*aggs))
+    return rows.groupBy("street", "_bucket").agg(*aggs)
 
 
-def _with_bucket_offsets(summaries: DataFrame) -> DataFrame:
-    """Add, per bucket, ``before_c`` (sum of earlier buckets) and ``low_c`` (the
-    lowest street-level prefix sum reached before this bucket, at most 0)."""
-    prior = (Window.partitionBy("street").orderBy("hour_start")
+def _with_bucket_offsets(summaries: DataFrame, order_col: str) -> DataFrame:
+    """Add, per bucket, ``before_c`` (sum of the street's earlier buckets) and
+    ``low_c`` (the lowest street-level prefix sum reached before it, at most 0).
+    The window holds one row per bucket of a street: a handful even for a hot
+    street."""
+    prior = (Window.partitionBy("street").orderBy(order_col)
              .rowsBetween(Window.unboundedPreceding, -1))
     out = summaries
     for c in COUNTERS:
@@ -89,10 +86,11 @@ def _with_bucket_offsets(summaries: DataFrame) -> DataFrame:
     return out
 
 
-def fold_summaries(summaries: DataFrame, saved: DataFrame | None = None) -> DataFrame:
-    """Merge bucket summaries in order into the street table, optionally
-    continuing from a saved street table (``x = S + max(x0, -M)``)."""
-    offs = _with_bucket_offsets(summaries)
+def fold_summaries(summaries: DataFrame, saved: DataFrame | None = None,
+                   order_col: str = "hour_start") -> DataFrame:
+    """Merge consecutive summaries (ordered by ``order_col``) into the street
+    table, optionally continuing from a saved street table (``x = S + max(x0, -M)``)."""
+    offs = _with_bucket_offsets(summaries, order_col)
     aggs = []
     for c in COUNTERS:
         aggs += [F.sum(f"s_{c}").alias(f"S_{c}"),
@@ -104,7 +102,7 @@ def fold_summaries(summaries: DataFrame, saved: DataFrame | None = None) -> Data
             "street", *[(F.col(f"S_{c}") - F.col(f"M_{c}")).cast("int").alias(c) for c in COUNTERS],
             F.col("_upd").alias("updated"))
     old = saved.select("street", *[F.col(c).alias(f"x0_{c}") for c in COUNTERS],
-                       F.col("updated").alias("_old_upd"), F.lit(True).alias("_saved"))
+                       F.col("updated").alias("_old_upd"))
     both = per_street.withColumn("_new", F.lit(True)).join(old, on="street", how="full")
     return both.select(
         "street",
@@ -116,27 +114,59 @@ def fold_summaries(summaries: DataFrame, saved: DataFrame | None = None) -> Data
 
 
 def street_occupancy(deltas: DataFrame, saved: DataFrame | None = None,
-                     bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+                     max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
     """The street table: per street, the three floored counters and ``updated``,
     the payload timestamp of the last record folded (even if null or older)."""
-    return fold_summaries(segment_summaries(deltas, bucket_ms), saved)
+    summaries = _bucket_summaries(_running(_counted(deltas, max_rows)))
+    return fold_summaries(summaries, saved, order_col="_bucket")
 
 
-def counter_history(deltas: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
-    """The change stream of the street table: each street's counters right after
-    every enriched row folded into it (``x_i = P_i - min(0, min_{j<=i} P_j)``)."""
-    rows = cut_lineage(_running(_counted(deltas, bucket_ms)), "street-running-sums")
-    offs = _with_bucket_offsets(_summarise(rows)).select(
-        "street", F.col("hour_start").alias("_bucket"),
-        *[f"before_{c}" for c in COUNTERS], *[f"low_{c}" for c in COUNTERS])
+def prefix_sums(deltas: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    """Each counted row with its street-level running sum ``P_c`` of every
+    counter's deltas and ``LOW_c``, the lowest of 0 and all running sums up to
+    and including the row."""
+    rows = cut_lineage(_running(_counted(deltas, max_rows)), "street-running-sums")
+    offs = _with_bucket_offsets(_bucket_summaries(rows), "_bucket").select(
+        "street", "_bucket", *[f"before_{c}" for c in COUNTERS], *[f"low_{c}" for c in COUNTERS])
     joined = rows.join(offs, on=["street", "_bucket"], how="inner")
     cols = []
     for c in COUNTERS:
-        prefix = F.col(f"before_{c}") + F.col(f"_p_{c}")
-        low = F.least(F.lit(0), F.col(f"low_{c}"), F.col(f"before_{c}") + F.col(f"_lo_{c}"))
-        cols.append((prefix - low).cast("int").alias(c))
-    return joined.select("partition", "seq", "record_ts", "street", *cols,
-                         F.col("timestamp").alias("updated"))
+        cols.append((F.col(f"before_{c}") + F.col(f"_p_{c}")).alias(f"P_{c}"))
+        cols.append(F.least(F.lit(0), F.col(f"low_{c}"), F.col(f"before_{c}") + F.col(f"_lo_{c}"))
+                    .alias(f"LOW_{c}"))
+    return joined.select("partition", "seq", "record_ts", "street",
+                         *[f"d_{c}" for c in COUNTERS], "timestamp", *cols)
+
+
+def counter_history(deltas: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    """The change stream of the street table: each street's counters right after
+    every enriched row folded into it (``x_i = P_i - min(0, min_{j<=i} P_j)``)."""
+    pre = prefix_sums(deltas, max_rows)
+    return pre.select("partition", "seq", "record_ts", "street",
+                      *[(F.col(f"P_{c}") - F.col(f"LOW_{c}")).cast("int").alias(c) for c in COUNTERS],
+                      F.col("timestamp").alias("updated"))
+
+
+def segment_summaries(deltas: DataFrame, bucket_ms: int = HOUR_MS,
+                      max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    """Per street and hour (``bucket_ms``), the mergeable summary of its counter changes.
+
+    ``s_c`` is the sum of ``d_c``, ``m_c`` the lowest running sum within the
+    hour (the empty prefix counts as 0, so ``m_c <= 0``), ``last_timestamp``
+    the payload timestamp of the hour's last row and ``last_order`` its log
+    position. Computed by plain aggregation from the street-level running
+    sums: with ``P`` the running sum and ``P0`` its value just before the
+    hour, ``m = min(0, min(P) - P0)``.
+    """
+    pre = prefix_sums(deltas, max_rows)
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    for c in COUNTERS:
+        before = F.min_by(F.col(f"P_{c}") - F.col(f"d_{c}"), log_order())
+        aggs += [F.sum(f"d_{c}").cast("int").alias(f"s_{c}"),
+                 F.least(F.lit(0), F.min(f"P_{c}") - before).cast("int").alias(f"m_{c}")]
+    aggs += [F.max_by("timestamp", log_order()).alias("last_timestamp"),
+             F.max(log_order()).alias("last_order")]
+    return pre.groupBy("street", bucket_start(F.col("record_ts"), bucket_ms).alias("hour_start")).agg(*aggs)
 
 
 def hourly_snapshots(history: DataFrame) -> DataFrame:

@@ -1,11 +1,15 @@
 """Order-dependent helpers that stay parallel when one key holds a large share of a log.
 
 A plain ``Window.partitionBy(key).orderBy(...)`` sends every row of a key to
-one task; a meter or street holding a third of a log would then be processed by
-a single core. These helpers split each key's history into time buckets
-(``record_ts`` rounded down to ``bucket_ms``), do the row-level work inside
-``(key, bucket)`` windows, and connect consecutive buckets through a small
-per-key table of bucket edges (one row per key and non-empty bucket).
+one task; a meter or street holding a third of a log would then be processed
+by a single core. These helpers first count each key's rows (one aggregation,
+combined map-side). Keys with more than ``max_rows`` rows are *hot*: their
+history is cut into time buckets sized to hold about ``max_rows`` rows each.
+Other keys stay whole (one bucket). Row-level work runs in windows over
+``(key, bucket)``; consecutive buckets of a hot key are connected through a
+small table of bucket edges. There are at most ``N / max_rows`` hot keys, so
+the hot-key and edge tables stay small and adaptive execution broadcasts
+them instead of shuffling the log against them.
 """
 
 from __future__ import annotations
@@ -17,8 +21,8 @@ from curbstone.session import cut_lineage
 from curbstone.sources.logs import log_order
 
 HOUR_MS = 3_600_000
-# Default bucket width for splitting a key's history: one hour.
-DEFAULT_BUCKET_MS = HOUR_MS
+# Most rows one window partition (one task) handles before a key is split.
+DEFAULT_MAX_ROWS = 100_000
 ORDER = ["record_ts", "partition", "seq"]
 
 
@@ -27,8 +31,31 @@ def bucket_start(record_ts: Column, bucket_ms: int) -> Column:
     return record_ts - F.pmod(record_ts, F.lit(int(bucket_ms)))
 
 
+def hot_keys(df: DataFrame, keys: list[str], max_rows: int = DEFAULT_MAX_ROWS,
+             time_col: str = "record_ts") -> DataFrame:
+    """Keys with more than ``max_rows`` rows, with the start and width of their
+    time buckets (``_base``, ``_width``), chosen so a bucket holds about
+    ``max_rows`` rows when the key's rows are spread evenly in time."""
+    stats = (df.groupBy(*keys)
+             .agg(F.count(F.lit(1)).alias("_n"), F.min(time_col).alias("_base"),
+                  F.max(time_col).alias("_last")))
+    width = F.greatest(F.lit(1), F.ceil((F.col("_last") - F.col("_base") + F.lit(1))
+                                        * F.lit(int(max_rows)) / F.col("_n")).cast("long"))
+    return stats.where(F.col("_n") > F.lit(int(max_rows))).select(*keys, "_base", width.alias("_width"))
+
+
+def with_buckets(df: DataFrame, keys: list[str], hot: DataFrame, time_col: str = "record_ts") -> DataFrame:
+    """Add ``_bucket`` (0 for keys that are not hot) and ``_hot``."""
+    joined = df.join(hot, on=keys, how="left")
+    bucket = F.when(F.col("_width").isNull(), F.lit(0).cast("long")).otherwise(
+        F.floor((F.col(time_col) - F.col("_base")) / F.col("_width")).cast("long"))
+    return (joined.withColumn("_bucket", bucket)
+            .withColumn("_hot", F.col("_width").isNotNull())
+            .drop("_base", "_width"))
+
+
 def with_neighbor(df: DataFrame, keys: list[str], fields: list[str], name: str,
-                  direction: str = "previous", bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+                  direction: str = "previous", max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
     """Add column ``name``: a struct of ``fields`` of the row just before
     (``direction="previous"``) or just after (``"next"``) each row, in log order
     among rows with equal ``keys``; null when there is none.
@@ -39,30 +66,31 @@ def with_neighbor(df: DataFrame, keys: list[str], fields: list[str], name: str,
         raise ValueError("direction must be 'previous' or 'next'")
     previous = direction == "previous"
     payload = F.struct(*[F.col(c) for c in fields])
-    rows = df.withColumn("_bucket", bucket_start(F.col("record_ts"), bucket_ms))
+    rows = with_buckets(df, keys, hot_keys(df, keys, max_rows))
     w = Window.partitionBy(*keys, "_bucket").orderBy(*ORDER)
     rows = rows.withColumn("_inner", (F.lag if previous else F.lead)(payload).over(w))
     pick = F.max_by if previous else F.min_by
-    edges = rows.groupBy(*keys, "_bucket").agg(pick(payload, log_order()).alias("_edge"))
+    edges = (rows.where(F.col("_hot")).groupBy(*keys, "_bucket")
+             .agg(pick(payload, log_order()).alias("_edge")))
     wk = Window.partitionBy(*keys).orderBy("_bucket")
     carry = edges.select(*keys, "_bucket",
                          (F.lag if previous else F.lead)("_edge").over(wk).alias("_carry"))
     return (rows.join(carry, on=[*keys, "_bucket"], how="left")
             .withColumn(name, F.coalesce(F.col("_inner"), F.col("_carry")))
-            .drop("_inner", "_carry", "_bucket"))
+            .drop("_inner", "_carry", "_bucket", "_hot"))
 
 
 def asof_latest(probes: DataFrame, records: DataFrame, key: str, fields: list[str],
-                bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+                max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
     """For every probe, the ``fields`` of the last record with the same ``key``
     whose ``record_ts`` is at most the probe's ``probe_ts`` (log order; records
     at equal times count as earlier). Returns ``probe_id, found, _rec`` where
     ``_rec`` is the record's struct of fields (null when none).
 
     ``probes``: ``probe_id, key, probe_ts``; ``records``: distinct records with
-    ``key, record_ts, partition, seq`` and ``fields``. Nothing is paired
-    beyond one carry per key and bucket, so a hot key costs one bucket's rows
-    per task, not all pairs of probes and records.
+    ``key, record_ts, partition, seq`` and ``fields``. Nothing is paired: a
+    probe and the records before it meet in one ordered window per
+    ``(key, bucket)``, and a hot key's buckets pass their last record on.
     """
     rec_struct = F.struct(*[F.col(c) for c in fields])
     recs = records.select(
@@ -74,25 +102,27 @@ def asof_latest(probes: DataFrame, records: DataFrame, key: str, fields: list[st
         F.lit(None).cast("int").alias("_p"), F.lit(None).cast("long").alias("_s"),
         F.lit(None).cast(rec_struct_type(records, fields)).alias("_rec"),
         F.col("probe_id").alias("_probe"))
-    both = recs.unionByName(prb).withColumn("_b", bucket_start(F.col("_t"), bucket_ms))
-    w = (Window.partitionBy("_k", "_b").orderBy("_t", "_side", "_p", "_s")
+    hot = hot_keys(recs, ["_k"], max_rows, time_col="_t")
+    both = with_buckets(recs.unionByName(prb), ["_k"], hot, time_col="_t")
+    w = (Window.partitionBy("_k", "_bucket").orderBy("_t", "_side", "_p", "_s")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     tagged = cut_lineage(both.withColumn("_in", F.last("_rec", ignorenulls=True).over(w)), "asof-tagged")
-    # Last record of every non-empty bucket, and the buckets probes fall in.
-    last_in_bucket = (tagged.where(F.col("_side") == 0)
-                      .groupBy("_k", "_b")
+    # For hot keys: the last record of every non-empty bucket, and the buckets
+    # probes fall in; a probe's carry is the last record of an earlier bucket.
+    last_in_bucket = (tagged.where(F.col("_hot") & (F.col("_side") == 0))
+                      .groupBy("_k", "_bucket")
                       .agg(F.max_by("_rec", F.struct("_t", "_p", "_s")).alias("_last"))
                       .withColumn("_side", F.lit(1)))
-    probe_buckets = (tagged.where(F.col("_side") == 1).select("_k", "_b").distinct()
+    probe_buckets = (tagged.where(F.col("_hot") & (F.col("_side") == 1)).select("_k", "_bucket").distinct()
                      .withColumn("_last", F.lit(None).cast(last_in_bucket.schema["_last"].dataType))
                      .withColumn("_side", F.lit(0)))
-    wk = (Window.partitionBy("_k").orderBy("_b", "_side")
+    wk = (Window.partitionBy("_k").orderBy("_bucket", "_side")
           .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     carry = (probe_buckets.unionByName(last_in_bucket)
              .withColumn("_carry", F.last("_last", ignorenulls=True).over(wk))
-             .where(F.col("_side") == 0).select("_k", "_b", "_carry"))
+             .where(F.col("_side") == 0).select("_k", "_bucket", "_carry"))
     hits = (tagged.where(F.col("_side") == 1)
-            .join(carry, on=["_k", "_b"], how="left")
+            .join(carry, on=["_k", "_bucket"], how="left")
             .select(F.col("_probe").alias("probe_id"),
                     F.coalesce(F.col("_in"), F.col("_carry")).alias("_hit")))
     return hits.select("probe_id", F.col("_hit").isNotNull().alias("found"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbstone.functions.columns import decode_status
-from curbstone.operators.ordering import DEFAULT_BUCKET_MS, with_neighbor
+from curbstone.operators.ordering import DEFAULT_MAX_ROWS, with_neighbor
 from curbstone.sources.logs import distinct_records, log_order
 
 
@@ -42,22 +42,22 @@ def latest_status_changes(status: DataFrame) -> DataFrame:
             .withColumn("deleted", F.col("value").isNull()))
 
 
-def inconsistent_transitions(parsed: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+def inconsistent_transitions(parsed: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
     """Valid records whose reported ``prev`` differs from the status of the
     meter's previous valid record (exact text; two nulls are equal)."""
     valid = parsed.where(F.col("kind") == "valid")
-    prev = with_neighbor(valid, ["key"], ["status"], "_prev", "previous", bucket_ms)
+    prev = with_neighbor(valid, ["key"], ["status"], "_prev", "previous", max_rows)
     return (prev.where(F.col("_prev").isNotNull()
                        & ~F.col("prev").eqNullSafe(F.col("_prev.status")))
             .select("partition", "seq", "record_ts", "key", "prev",
                     F.col("_prev.status").alias("expected_prev")))
 
 
-def late_payload_timestamps(parsed: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+def late_payload_timestamps(parsed: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
     """Valid records whose payload timestamp is lower than that of the meter's
     previous valid record (both non-null)."""
     valid = parsed.where(F.col("kind") == "valid")
-    prev = with_neighbor(valid, ["key"], ["timestamp"], "_prev", "previous", bucket_ms)
+    prev = with_neighbor(valid, ["key"], ["timestamp"], "_prev", "previous", max_rows)
     return (prev.where(F.col("timestamp") < F.col("_prev.timestamp"))
             .select("partition", "seq", "record_ts", "key", "timestamp",
                     F.col("_prev.timestamp").alias("previous_timestamp"),

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from curbstone.operators import occupancy
-from curbstone.operators.ordering import with_neighbor
+from curbstone.operators.ordering import asof_latest, with_neighbor
 
 STATUSES = ["available", "occupied", "out-of-order", "maintenance", "Available", None]
 COUNTED = {"available": "available", "occupied": "occupied", "outoforder": "out-of-order"}
@@ -42,9 +42,9 @@ record = st.fixed_dictionaries({
 
 
 @settings(max_examples=12, deadline=None)
-@given(rows=st.lists(record, min_size=1, max_size=40), bucket_ms=st.sampled_from([1, 7, 1000]),
+@given(rows=st.lists(record, min_size=1, max_size=40), max_rows=st.sampled_from([1, 3, 1000]),
        partitions=st.integers(min_value=1, max_value=5), seed=st.integers(0, 10_000))
-def test_fold_matches_sequential(spark, rows, bucket_ms, partitions, seed):
+def test_fold_matches_sequential(spark, rows, max_rows, partitions, seed):
     for i, r in enumerate(rows):
         r["partition"], r["seq"] = i % 2, i
         r["address"] = f"1 {r['street']}"
@@ -58,24 +58,65 @@ def test_fold_matches_sequential(spark, rows, bucket_ms, partitions, seed):
     deltas = occupancy.transition_deltas(enriched)
     expected, history = sequential_fold(rows)
     got = {r.street: (r.available, r.occupied, r.outoforder, r.updated)
-           for r in occupancy.street_occupancy(deltas, bucket_ms=bucket_ms).collect()}
+           for r in occupancy.street_occupancy(deltas, max_rows=max_rows).collect()}
     assert got == {s: (c["available"], c["occupied"], c["outoforder"], c["updated"]) for s, c in expected.items()}
     got_history = {(r.partition, r.seq): (r.available, r.occupied, r.outoforder, r.updated)
-                   for r in occupancy.counter_history(deltas, bucket_ms=bucket_ms).collect()}
+                   for r in occupancy.counter_history(deltas, max_rows=max_rows).collect()}
     assert got_history == history
 
 
 @settings(max_examples=10, deadline=None)
 @given(keys=st.lists(st.tuples(st.sampled_from(["k1", "k2"]), st.integers(0, 30)), min_size=1, max_size=30),
-       bucket_ms=st.sampled_from([1, 5, 100]))
-def test_neighbor_matches_sorted_previous(spark, keys, bucket_ms):
+       max_rows=st.sampled_from([1, 4, 100]))
+def test_neighbor_matches_sorted_previous(spark, keys, max_rows):
     rows = [(k, ts, i % 3, i, f"v{i}") for i, (k, ts) in enumerate(keys)]
     df = spark.createDataFrame(rows, "key string, record_ts long, partition int, seq long, v string")
     got = {r.seq: (r._prev.v if r._prev else None)
-           for r in with_neighbor(df, ["key"], ["v"], "_prev", "previous", bucket_ms).collect()}
+           for r in with_neighbor(df, ["key"], ["v"], "_prev", "previous", max_rows).collect()}
     expected = {}
     for k in {r[0] for r in rows}:
         ordered = sorted((r for r in rows if r[0] == k), key=lambda r: (r[1], r[2], r[3]))
         for before, after in zip([None] + ordered[:-1], ordered):
             expected[after[3]] = before[4] if before else None
     assert got == expected
+
+
+@settings(max_examples=10, deadline=None)
+@given(recs=st.lists(st.tuples(st.sampled_from(["k1", "k2"]), st.integers(0, 40), st.one_of(st.none(), st.text("ab", max_size=2))),
+                     min_size=1, max_size=30),
+       probes=st.lists(st.tuples(st.sampled_from(["k1", "k2", "k3"]), st.integers(-5, 45)), min_size=1, max_size=10),
+       max_rows=st.sampled_from([1, 3, 100]))
+def test_asof_latest_matches_brute_force(spark, recs, probes, max_rows):
+    records = spark.createDataFrame([(k, t, i % 2, i, v) for i, (k, t, v) in enumerate(recs)],
+                                    "key string, record_ts long, partition int, seq long, value string")
+    prb = spark.createDataFrame([(i, k, t) for i, (k, t) in enumerate(probes)],
+                                "probe_id long, key string, probe_ts long")
+    got = {r.probe_id: (r.found, r._rec.value if r._rec else None)
+           for r in asof_latest(prb, records, "key", ["value"], max_rows).collect()}
+    expected = {}
+    for i, (k, t) in enumerate(probes):
+        before = [(rt, j % 2, j, v) for j, (kk, rt, v) in enumerate(recs) if kk == k and rt <= t]
+        expected[i] = (True, max(before)[3]) if before else (False, None)
+    assert got == expected
+
+
+@settings(max_examples=8, deadline=None)
+@given(rows=st.lists(record, min_size=1, max_size=40), max_rows=st.sampled_from([1, 4, 1000]))
+def test_segment_summaries_merge_to_the_fold(spark, rows, max_rows):
+    for i, r in enumerate(rows):
+        r["partition"], r["seq"], r["address"] = 0, i, f"1 {r['street']}"
+        r["record_ts"] = r["record_ts"] * 600_000  # spread over several hours
+    enriched = spark.createDataFrame(
+        [(r["address"], r["previousStatus"], r["status"], r["timestamp"], r["record_ts"], r["partition"], r["seq"])
+         for r in rows],
+        "address string, previousStatus string, status string, timestamp long, record_ts long, "
+        "partition int, seq long")
+    deltas = occupancy.transition_deltas(enriched)
+    summaries = occupancy.segment_summaries(deltas, max_rows=max_rows).collect()
+    by_street = {}
+    for s in sorted(summaries, key=lambda s: (s.street, s.hour_start)):
+        x = by_street.setdefault(s.street, {"available": 0, "occupied": 0, "outoforder": 0})
+        for c in x:
+            x[c] = getattr(s, f"s_{c}") + max(x[c], -getattr(s, f"m_{c}"))
+    expected, _ = sequential_fold(rows)
+    assert by_street == {k: {c: v[c] for c in ("available", "occupied", "outoforder")} for k, v in expected.items()}
