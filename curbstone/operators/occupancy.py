@@ -41,8 +41,12 @@ def transition_deltas(enriched: DataFrame) -> DataFrame:
 
 
 def _counted(deltas: DataFrame, max_rows: int) -> DataFrame:
-    """Rows with a street, with each street's bucket (a hot street is cut in time)."""
-    rows = deltas.where(F.col("street").isNotNull())
+    """Rows with a street, with each street's bucket (a hot street is cut in time).
+
+    The rows feed both the per-street count and the windows, so they are
+    computed once and stored (see ``cut_lineage``) rather than twice.
+    """
+    rows = cut_lineage(deltas.where(F.col("street").isNotNull()), "street-deltas")
     return with_buckets(rows, ["street"], hot_keys(rows, ["street"], max_rows))
 
 
@@ -125,7 +129,7 @@ def prefix_sums(deltas: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFram
     """Each counted row with its street-level running sum ``P_c`` of every
     counter's deltas and ``LOW_c``, the lowest of 0 and all running sums up to
     and including the row."""
-    rows = cut_lineage(_running(_counted(deltas, max_rows)), "street-running-sums")
+    rows = _running(_counted(deltas, max_rows))
     offs = _with_bucket_offsets(_bucket_summaries(rows), "_bucket").select(
         "street", "_bucket", *[f"before_{c}" for c in COUNTERS], *[f"low_{c}" for c in COUNTERS])
     joined = rows.join(offs, on=["street", "_bucket"], how="inner")

@@ -66,6 +66,8 @@ def with_neighbor(df: DataFrame, keys: list[str], fields: list[str], name: str,
         raise ValueError("direction must be 'previous' or 'next'")
     previous = direction == "previous"
     payload = F.struct(*[F.col(c) for c in fields])
+    # The rows feed the per-key count and the windows: compute them once.
+    df = cut_lineage(df, "neighbor-rows")
     rows = with_buckets(df, keys, hot_keys(df, keys, max_rows))
     w = Window.partitionBy(*keys, "_bucket").orderBy(*ORDER)
     rows = rows.withColumn("_inner", (F.lag if previous else F.lead)(payload).over(w))
@@ -102,6 +104,7 @@ def asof_latest(probes: DataFrame, records: DataFrame, key: str, fields: list[st
         F.lit(None).cast("int").alias("_p"), F.lit(None).cast("long").alias("_s"),
         F.lit(None).cast(rec_struct_type(records, fields)).alias("_rec"),
         F.col("probe_id").alias("_probe"))
+    recs = cut_lineage(recs, "asof-records")
     hot = hot_keys(recs, ["_k"], max_rows, time_col="_t")
     both = with_buckets(recs.unionByName(prb), ["_k"], hot, time_col="_t")
     w = (Window.partitionBy("_k", "_bucket").orderBy("_t", "_side", "_p", "_s")

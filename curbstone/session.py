@@ -12,6 +12,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # Remove a job's checkpoint files once nothing refers to them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -73,7 +75,13 @@ def cut_lineage(df, name: str):
     """
     spark = df.sparkSession
     if spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
-        return df.checkpoint(eager=True)
+        # Persist for the duration of the write: checkpointing runs the plan
+        # once to count and once to write, and should compute it only once.
+        df.persist()
+        try:
+            return df.checkpoint(eager=True)
+        finally:
+            df.unpersist()
     path = run_folder(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
