@@ -14,13 +14,16 @@ def parse_status(status: DataFrame, keep_value: bool = False) -> DataFrame:
     """One row per distinct status record with a non-null key, classified and decoded.
 
     Columns: partition, seq, record_ts, key, kind, prev, status, timestamp
-    (plus the raw ``value`` with ``keep_value``). The payload is decoded before
-    the de-duplicating shuffle, so only the three fields travel.
+    (plus, with ``keep_value``, the raw ``value`` of malformed and empty
+    records). The payload is decoded before the de-duplicating shuffle, so
+    only the three fields travel.
     """
-    cols = ["partition", "seq", "record_ts", "key"] + (["value"] if keep_value else [])
     base = status.where(F.col("key").isNotNull()).select("partition", "seq", "record_ts", "key", "value")
-    decoded = decode_status(base).select(*cols, "kind", "prev", "status", "timestamp")
-    return distinct_records(decoded)
+    decoded = decode_status(base)
+    # Only quarantined kinds keep their raw text; valid rows travel without it.
+    raw = [F.when(F.col("kind").isin("malformed", "empty"), F.col("value")).alias("value")] if keep_value else []
+    return distinct_records(decoded.select("partition", "seq", "record_ts", "key", *raw,
+                                           "kind", "prev", "status", "timestamp"))
 
 
 def latest_status(status: DataFrame) -> DataFrame:

@@ -167,15 +167,26 @@ def drop_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of each class of dirt and fate in both logs."""
+    from curbstone.session import cut_lineage
+
     changes, st = _changes(spark, data_dir), _status(spark, data_dir)
-    parsed = status.parse_status(st)
-    versions = enrich.meter_versions(changes)
+    # The parsed log and the enriched rows feed several counts: compute each once.
+    parsed = cut_lineage(status.parse_status(st), "parsed-status")
+    versions = cut_lineage(enrich.meter_versions(changes), "meter-versions")
+    enriched = cut_lineage(enrich.enrich(parsed, versions), "enriched")
     return quality.log_quality_report(
         spark, changes, changelog.scan_meter_changes(changes), st, parsed,
-        enrich.enrich(parsed, versions), quality.dropped_status_events(parsed, versions),
+        enriched, quality.dropped_status_events(parsed, versions),
         status.redelivered_status_events(st))
 
 
+def meter_status_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per meter and reported status, the time spent in it (until the meter's next enriched record)."""
+    from curbstone.operators.usage import meter_status_durations as durations
+
+    return durations(_enriched(spark, data_dir))
+
+
 # -- street counters ----------------------------------------------------------
 
 def transition_deltas(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -388,6 +388,14 @@ counts AS (
 SELECT m.log, m.measure, coalesce(c.records, 0)::BIGINT AS records
 FROM measures m LEFT JOIN counts c ON c.log = m.log AND c.measure = m.measure""")
 
+METER_STATUS_DURATIONS_SQL = _q("""
+SELECT id, status, count(*) AS records, count(duration) AS measured,
+       coalesce(sum(duration), 0)::BIGINT AS total_ms
+FROM (SELECT id, status,
+             lead(record_ts) OVER (PARTITION BY id ORDER BY record_ts, partition, seq) - record_ts AS duration
+      FROM enr)
+GROUP BY id, status""")
+
 # The street table after resuming from a saved state equals the one-pass table.
 STREET_OCCUPANCY_RESUME_SQL = STREET_OCCUPANCY_SQL
 # Rebuilding the street table from the enriched log gives the street table.
@@ -442,4 +450,5 @@ REFERENCE_SQL = {
     "street_table_from_enriched_log": STREET_TABLE_FROM_ENRICHED_LOG_SQL,
     "meter_topology_batch": METER_TOPOLOGY_BATCH_SQL,
     "materialize_tables": MATERIALIZE_TABLES_SQL,
+    "meter_status_durations": METER_STATUS_DURATIONS_SQL,
 }

@@ -25,6 +25,7 @@ from curbstone.operators import changelog, enrich, occupancy, quality, status
 from curbstone.schemas import (ENRICHED_LOG_SCHEMA, ENRICHED_VALUE_SCHEMA, LATEST_STATUS_SCHEMA,
                                METER_SCHEMA, STREET_SCHEMA)
 from curbstone.sources.logs import distinct_records
+from curbstone.session import cut_lineage
 from curbstone.sources.stores import KeyedStore, path_exists
 
 KV_SCHEMA = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.StringType())])
@@ -87,7 +88,8 @@ def run_topology(spark: SparkSession, changes: DataFrame, status_log: DataFrame,
     """Run the dataflow once over both logs, write every table, return the street table."""
     after = changelog.cdc_after_image(changes)
     versions = changelog.meter_history(after)
-    parsed = status.parse_status(status_log, keep_value=True)
+    # Parsed once and stored: it feeds the enrichment and the quarantine.
+    parsed = cut_lineage(status.parse_status(status_log, keep_value=True), "parsed-status")
     enriched = enrich.enrich(parsed.drop("value"), versions)
     batch = high_water_mark(changes, status_log) or 0
 

@@ -47,3 +47,25 @@ def test_scan_reads_only_needed_columns(spark, data_root):
     assert "ReadSchema: struct<key:string,value:string,record_ts:bigint,partition:int,seq:bigint>" in text
     text = plan_text(jobs.meter_table_as_of(spark, f"{data_root}/sf0.001"))
     assert "key:string" not in text.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_enrichment_without_broadcast_matches(spark, data_root):
+    """Above the broadcast threshold the as-of join is a sort-merge join (with
+    adaptive skew splitting); the result is the same."""
+    data_dir = f"{data_root}/sf0.001"
+    expected = sorted(map(tuple, jobs.enrich_as_of(spark, data_dir).collect()), key=str)
+    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        df = jobs.enrich_as_of(spark, data_dir)
+        text = plan_text(df)
+        assert "SortMergeJoin" in text and "BroadcastHashJoin" not in text
+        assert sorted(map(tuple, df.collect()), key=str) == expected
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)

@@ -67,3 +67,24 @@ def test_resume_from_saved_state_equals_one_pass(spark):
     resumed = resume_street_table(changes.where(F.col("record_ts") > cut), st.where(F.col("record_ts") > cut),
                                   saved_meters, saved_streets)
     assert sorted(map(tuple, resumed.collect()), key=str) == sorted(scenario.EXPECTED_STREETS, key=str)
+
+
+def test_meter_status_durations_brute_force(spark, data_root):
+    from collections import defaultdict
+
+    from curbstone.operators.usage import meter_status_durations
+    from curbstone.plans import jobs
+
+    enriched = jobs.enrich_as_of(spark, f"{data_root}/sf0.001")
+    rows = sorted(enriched.select("id", "status", "record_ts", "partition", "seq").collect(),
+                  key=lambda r: (r.id, r.record_ts, r.partition, r.seq))
+    expected = defaultdict(lambda: [0, 0, 0])
+    for i, r in enumerate(rows):
+        e = expected[(r.id, r.status)]
+        e[0] += 1
+        if i + 1 < len(rows) and rows[i + 1].id == r.id:
+            e[1] += 1
+            e[2] += rows[i + 1].record_ts - r.record_ts
+    got = {(r.id, r.status): [r.records, r.measured, r.total_ms]
+           for r in meter_status_durations(enriched, max_rows=30).collect()}
+    assert got == dict(expected)
