@@ -86,8 +86,22 @@ def meters_per_street(spark: SparkSession, data_dir: str) -> DataFrame:
     return changelog.meters_per_street(meter_table(spark, data_dir))
 
 
+def rekey_meters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upserted meter rows re-keyed by their own id (the record key is discarded)."""
+    after = changelog.cdc_after_image(_changes(spark, data_dir))
+    return after.where(~F.col("deleted")).select(
+        F.col("id").alias("key"), "id", "address", "latitude", "longitude", "record_ts", "partition", "seq")
+
+
 # -- status log ---------------------------------------------------------------
 
+def scan_status_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The status log read with its envelope schema, one row per record, raw text kept."""
+    from curbstone.sources.logs import distinct_records
+
+    return distinct_records(_status(spark, data_dir))
+
+
 def parse_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every status record with a key, classified and decoded."""
     return status.parse_status(_status(spark, data_dir))
@@ -298,6 +312,29 @@ def street_occupancy_resume(spark: SparkSession, data_dir: str, cutoff: int = DE
     return spark.read.schema(STREET_SCHEMA).parquet(f"{base}/streets")
 
 
+def sink_enriched(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Append the enriched log (JSON messages keyed by meter id, order columns
+    kept) to a log folder, idempotently, and return the log as written."""
+    from curbstone.plans.topology import append_new, enriched_log
+    from curbstone.schemas import ENRICHED_LOG_SCHEMA
+    from curbstone.session import run_folder
+
+    path = f"{out_dir or run_folder(spark, 'enriched-log')}/enriched"
+    append_new(enriched_log(_enriched(spark, data_dir)), path, ["partition", "seq"], ENRICHED_LOG_SCHEMA)
+    return spark.read.schema(ENRICHED_LOG_SCHEMA).parquet(path)
+
+
+def scan_enriched(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the enriched log, then read it back into enriched rows, as the
+    street counters consume it."""
+    from curbstone.plans.topology import read_enriched_log
+    from curbstone.session import run_folder
+
+    base = out_dir or run_folder(spark, "enriched-scan")
+    sink_enriched(spark, data_dir, base)
+    return read_enriched_log(spark, f"{base}/enriched")
+
+
 def street_table_from_enriched_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the enriched log, then rebuild the street table from that log alone."""
     from curbstone.plans.topology import enriched_log, read_enriched_log

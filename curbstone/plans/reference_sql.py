@@ -396,6 +396,27 @@ FROM (SELECT id, status,
       FROM enr)
 GROUP BY id, status""")
 
+SCAN_STATUS_EVENTS_SQL = _q("SELECT key, value, record_ts, partition, seq FROM st")
+
+REKEY_METERS_SQL = _q("""
+SELECT id AS key, id, address, latitude, longitude, record_ts, partition, seq FROM ai WHERE NOT deleted""")
+
+SINK_ENRICHED_SQL = _q("""
+SELECT id AS key,
+  '{' || concat_ws(',',
+     CASE WHEN address IS NOT NULL THEN '"address":' || to_json(address) END,
+     '"id":' || to_json(id),
+     CASE WHEN latitude IS NOT NULL THEN '"latitude":' || to_json(latitude) END,
+     CASE WHEN longitude IS NOT NULL THEN '"longitude":' || to_json(longitude) END,
+     CASE WHEN previousStatus IS NOT NULL THEN '"previousStatus":' || to_json(previousStatus) END,
+     CASE WHEN status IS NOT NULL THEN '"status":' || to_json(status) END,
+     CASE WHEN timestamp IS NOT NULL THEN '"timestamp":' || to_json(timestamp) END) || '}' AS value,
+  record_ts, partition, seq
+FROM enr""")
+
+# The enriched log read back gives the enriched rows.
+SCAN_ENRICHED_SQL = ENRICH_AS_OF_SQL
+
 # The street table after resuming from a saved state equals the one-pass table.
 STREET_OCCUPANCY_RESUME_SQL = STREET_OCCUPANCY_SQL
 # Rebuilding the street table from the enriched log gives the street table.
@@ -451,4 +472,8 @@ REFERENCE_SQL = {
     "meter_topology_batch": METER_TOPOLOGY_BATCH_SQL,
     "materialize_tables": MATERIALIZE_TABLES_SQL,
     "meter_status_durations": METER_STATUS_DURATIONS_SQL,
+    "scan_status_events": SCAN_STATUS_EVENTS_SQL,
+    "rekey_meters": REKEY_METERS_SQL,
+    "sink_enriched": SINK_ENRICHED_SQL,
+    "scan_enriched": SCAN_ENRICHED_SQL,
 }

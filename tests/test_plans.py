@@ -12,7 +12,7 @@ from curbstone.plans import jobs
 from curbstone.plans.reference_sql import REFERENCE_SQL
 
 WRITERS = {"meter_topology_batch", "street_occupancy_resume", "street_table_from_enriched_log",
-           "materialize_tables"}
+           "materialize_tables", "sink_enriched", "scan_enriched"}
 BATCH = sorted(n for n in REFERENCE_SQL if n not in WRITERS)
 PYTHON_OPERATORS = ["BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
                     "FlatMapGroupsInPandasWithState"]
