@@ -23,6 +23,8 @@ from curbstone.sources.logs import log_order
 HOUR_MS = 3_600_000
 # Most rows one window partition (one task) handles before a key is split.
 DEFAULT_MAX_ROWS = 100_000
+# Most keys split at once: bounds the broadcast hot-key table (about 40 bytes a key).
+MAX_HOT_KEYS = 100_000
 ORDER = ["record_ts", "partition", "seq"]
 
 
@@ -32,21 +34,32 @@ def bucket_start(record_ts: Column, bucket_ms: int) -> Column:
 
 
 def hot_keys(df: DataFrame, keys: list[str], max_rows: int = DEFAULT_MAX_ROWS,
-             time_col: str = "record_ts") -> DataFrame:
+             time_col: str = "record_ts", max_keys: int = MAX_HOT_KEYS) -> DataFrame:
     """Keys with more than ``max_rows`` rows, with the start and width of their
     time buckets (``_base``, ``_width``), chosen so a bucket holds about
-    ``max_rows`` rows when the key's rows are spread evenly in time."""
+    ``max_rows`` rows when the key's rows are spread evenly in time.
+
+    At most the ``max_keys`` busiest keys are returned, so the table has a
+    fixed size bound and can be broadcast; a key left whole beyond them has at
+    most ``N / (max_keys + 1)`` of the ``N`` rows.
+    """
     stats = (df.groupBy(*keys)
              .agg(F.count(F.lit(1)).alias("_n"), F.min(time_col).alias("_base"),
                   F.max(time_col).alias("_last")))
     width = F.greatest(F.lit(1), F.ceil((F.col("_last") - F.col("_base") + F.lit(1))
                                         * F.lit(int(max_rows)) / F.col("_n")).cast("long"))
-    return stats.where(F.col("_n") > F.lit(int(max_rows))).select(*keys, "_base", width.alias("_width"))
+    return (stats.where(F.col("_n") > F.lit(int(max_rows)))
+            .orderBy(F.desc("_n")).limit(int(max_keys))
+            .select(*keys, "_base", width.alias("_width")))
 
 
 def with_buckets(df: DataFrame, keys: list[str], hot: DataFrame, time_col: str = "record_ts") -> DataFrame:
-    """Add ``_bucket`` (0 for keys that are not hot) and ``_hot``."""
-    joined = df.join(hot, on=keys, how="left")
+    """Add ``_bucket`` (0 for keys that are not hot) and ``_hot``.
+
+    The hot-key table holds at most ``MAX_HOT_KEYS`` rows, so it is broadcast
+    and the rows are not shuffled to meet it.
+    """
+    joined = df.join(F.broadcast(hot), on=keys, how="left")
     bucket = F.when(F.col("_width").isNull(), F.lit(0).cast("long")).otherwise(
         F.floor((F.col(time_col) - F.col("_base")) / F.col("_width")).cast("long"))
     return (joined.withColumn("_bucket", bucket)

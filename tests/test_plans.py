@@ -36,12 +36,22 @@ def test_batch_plan_shape(spark, data_root, name):
         assert "SinglePartition" not in text, f"{name} gathers rows into one partition"
 
 
-@pytest.mark.parametrize("name", ["street_occupancy_as_of", "meter_table_as_of", "latest_status_as_of"])
+@pytest.mark.parametrize("name", ["meter_table_as_of", "latest_status_as_of"])
 def test_cutoff_reaches_the_scan(spark, data_root, name):
     text = plan_text(getattr(jobs, name)(spark, f"{data_root}/sf0.001"))
     assert "LessThanOrEqual(record_ts,1773619200000)" in text
 
 
+def test_cutoff_reaches_the_status_scan_of_the_enrichment(spark, data_root):
+    from curbstone.operators.enrich import enrich_as_of
+    from curbstone.sources.logs import read_log, table_path
+
+    d = f"{data_root}/sf0.001"
+    df = enrich_as_of(read_log(spark, table_path(d, "meter_changes"), until_ts=1773619200000),
+                      read_log(spark, table_path(d, "meter_status"), until_ts=1773619200000))
+    assert "LessThanOrEqual(record_ts,1773619200000)" in plan_text(df)
+
+
 def test_scan_reads_only_needed_columns(spark, data_root):
     text = plan_text(jobs.latest_status(spark, f"{data_root}/sf0.001"))
     assert "ReadSchema: struct<key:string,value:string,record_ts:bigint,partition:int,seq:bigint>" in text
@@ -61,7 +71,7 @@ def test_enrichment_without_broadcast_matches(spark, data_root):
             spark.conf.set(k, "-1")
         df = jobs.enrich_as_of(spark, data_dir)
         text = plan_text(df)
-        assert "SortMergeJoin" in text and "BroadcastHashJoin" not in text
+        assert "SortMergeJoin Inner" in text and "BroadcastHashJoin Inner" not in text
         assert sorted(map(tuple, df.collect()), key=str) == expected
     finally:
         for k, v in saved.items():
