@@ -2,8 +2,10 @@
 
 A group's rows arrive unordered and possibly in several chunks, so each
 function concatenates them, drops copies, sorts them into log order and skips
-anything at or before the last position already applied (so a record seen
-twice is applied once). The work inside a group is vectorised with numpy.
+records whose offset is not beyond the last one applied for their log
+partition (offsets only grow within a partition): a record seen twice is
+applied once, and a late record from a lagging partition is still applied.
+The work inside a group is vectorised with numpy.
 """
 
 from __future__ import annotations
@@ -17,9 +19,6 @@ from pyspark.sql import types as T
 
 # -- enrichment --------------------------------------------------------------
 
-ENRICH_INPUT_COLUMNS = ["key", "side", "record_ts", "partition", "seq", "deleted", "address",
-                        "latitude", "longitude", "kind", "prev", "status", "timestamp", "value"]
-
 ENRICH_OUTPUT_SCHEMA = T.StructType([
     T.StructField("id", T.StringType()),
     T.StructField("address", T.StringType()),
@@ -35,28 +34,40 @@ ENRICH_OUTPUT_SCHEMA = T.StructType([
     T.StructField("value", T.StringType()),
 ])
 
-# The meter row in force for the key, and the last log position applied.
+# The meter row in force for the key, and per log side and partition the last
+# offset applied (offsets only grow within a partition).
 ENRICH_STATE_SCHEMA = T.StructType([
     T.StructField("present", T.BooleanType()),
     T.StructField("address", T.StringType()),
     T.StructField("latitude", T.DoubleType()),
     T.StructField("longitude", T.DoubleType()),
-    T.StructField("last_ts", T.LongType()),
-    T.StructField("last_side", T.IntegerType()),
-    T.StructField("last_partition", T.IntegerType()),
-    T.StructField("last_seq", T.LongType()),
+    T.StructField("seen_sides", T.ArrayType(T.IntegerType())),
+    T.StructField("seen_partitions", T.ArrayType(T.IntegerType())),
+    T.StructField("seen_seqs", T.ArrayType(T.LongType())),
 ])
 
 
-def _after(pdf: pd.DataFrame, cols: list[str], last: tuple) -> np.ndarray:
-    """Mask of rows strictly after position ``last`` in the lexicographic order of ``cols``."""
-    after = np.zeros(len(pdf), dtype=bool)
-    equal = np.ones(len(pdf), dtype=bool)
-    for c, v in zip(cols, last):
-        col = pdf[c].to_numpy()
-        after |= equal & (col > v)
-        equal &= col == v
-    return after
+def _unseen(pdf: pd.DataFrame, sides, partitions, seqs) -> np.ndarray:
+    """Mask of rows whose offset is beyond the last one applied for their log
+    side and partition: copies and replays are skipped, late records are not."""
+    last = {(int(a), int(b)): int(c) for a, b, c in zip(sides or [], partitions or [], seqs or [])}
+    if not last:
+        return np.ones(len(pdf), dtype=bool)
+    side = pdf["side"].to_numpy() if "side" in pdf else np.zeros(len(pdf), dtype=int)
+    limit = np.array([last.get((int(a), int(b)), -1) for a, b in zip(side, pdf["partition"].to_numpy())])
+    return pdf["seq"].to_numpy() > limit
+
+
+def _seen(pdf: pd.DataFrame, sides, partitions, seqs) -> tuple[list, list, list]:
+    """Merge the rows' offsets into the per-(side, partition) last offsets."""
+    last = {(int(a), int(b)): int(c) for a, b, c in zip(sides or [], partitions or [], seqs or [])}
+    side = pdf["side"].to_numpy() if "side" in pdf else np.zeros(len(pdf), dtype=int)
+    for a, b, c in zip(side, pdf["partition"].to_numpy(), pdf["seq"].to_numpy()):
+        key = (int(a), int(b))
+        if int(c) > last.get(key, -1):
+            last[key] = int(c)
+    keys = sorted(last)
+    return [k[0] for k in keys], [k[1] for k in keys], [last[k] for k in keys]
 
 
 def _nullable_long(values) -> pd.Series:
@@ -76,10 +87,11 @@ def enrich_group(key: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd
     pdf = (pdf.drop_duplicates(["side", "partition", "seq"])
            .sort_values(order, kind="mergesort").reset_index(drop=True))
     if state.exists:
-        present, address, latitude, longitude, l_ts, l_side, l_part, l_seq = state.get
-        pdf = pdf[_after(pdf, order, (l_ts, l_side, l_part, l_seq))].reset_index(drop=True)
+        present, address, latitude, longitude, s_sides, s_parts, s_seqs = state.get
+        pdf = pdf[_unseen(pdf, s_sides, s_parts, s_seqs)].reset_index(drop=True)
     else:
         present, address, latitude, longitude = False, None, None, None
+        s_sides, s_parts, s_seqs = [], [], []
     if pdf.empty:
         return
     n = len(pdf)
@@ -87,7 +99,7 @@ def enrich_group(key: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd
     last_change = np.maximum.accumulate(np.where(is_change, np.arange(n), -1))
     from_batch = last_change >= 0
     pick = np.where(from_batch, last_change, 0)
-    deleted = pdf["deleted"].fillna(False).to_numpy(dtype=bool)
+    deleted = pdf["deleted"].map(lambda v: bool(v) if v is not None and v == v else False).to_numpy(dtype=bool)
     row_present = np.where(from_batch, ~deleted[pick], present)
     rows_address = np.where(from_batch, pdf["address"].to_numpy(dtype=object)[pick], address)
     rows_lat = np.where(from_batch, pdf["latitude"].to_numpy(dtype=float)[pick],
@@ -118,9 +130,7 @@ def enrich_group(key: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd
         lat, lon = pdf["latitude"].iat[i], pdf["longitude"].iat[i]
         latitude = None if (not present or pd.isna(lat)) else float(lat)
         longitude = None if (not present or pd.isna(lon)) else float(lon)
-    last = pdf.iloc[-1]
-    state.update((bool(present), address, latitude, longitude, int(last["record_ts"]),
-                  int(last["side"]), int(last["partition"]), int(last["seq"])))
+    state.update((bool(present), address, latitude, longitude, *_seen(pdf, s_sides, s_parts, s_seqs)))
 
 
 # -- street counters ---------------------------------------------------------
@@ -140,9 +150,9 @@ FOLD_STATE_SCHEMA = T.StructType([
     T.StructField("occupied", T.IntegerType()),
     T.StructField("outoforder", T.IntegerType()),
     T.StructField("updated", T.LongType()),
-    T.StructField("last_ts", T.LongType()),
-    T.StructField("last_partition", T.IntegerType()),
-    T.StructField("last_seq", T.LongType()),
+    T.StructField("seen_sides", T.ArrayType(T.IntegerType())),
+    T.StructField("seen_partitions", T.ArrayType(T.IntegerType())),
+    T.StructField("seen_seqs", T.ArrayType(T.LongType())),
 ])
 
 
@@ -157,11 +167,12 @@ def fold_group(key: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.D
     order = ["record_ts", "partition", "seq"]
     pdf = pdf.drop_duplicates(["partition", "seq"]).sort_values(order, kind="mergesort")
     if state.exists:
-        a, o, x, updated, l_ts, l_part, l_seq = state.get
-        pdf = pdf[_after(pdf, order, (l_ts, l_part, l_seq))]
+        a, o, x, updated, s_sides, s_parts, s_seqs = state.get
+        pdf = pdf[_unseen(pdf, s_sides, s_parts, s_seqs)]
         x0 = {"available": a, "occupied": o, "outoforder": x}
     else:
         updated = None
+        s_sides, s_parts, s_seqs = [], [], []
         x0 = {c: 0 for c in COUNTERS}
     if pdf.empty:
         return
@@ -174,7 +185,7 @@ def fold_group(key: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.D
     ts = last["timestamp"]
     updated = None if pd.isna(ts) else int(ts)
     state.update((new["available"], new["occupied"], new["outoforder"], updated,
-                  int(last["record_ts"]), int(last["partition"]), int(last["seq"])))
+                  *_seen(pdf, s_sides, s_parts, s_seqs)))
     yield pd.DataFrame({"street": [key[0]], "available": [new["available"]],
                         "occupied": [new["occupied"]], "outoforder": [new["outoforder"]],
                         "updated": pd.array([updated], dtype="Int64")})

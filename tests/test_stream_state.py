@@ -1,0 +1,73 @@
+"""The per-key state functions on their own: copies across micro-batches are
+applied once, and a late record from a lagging partition is not dropped."""
+
+from __future__ import annotations
+
+import pandas as pd
+
+from curbstone.streaming.state import enrich_group, fold_group
+
+
+class FakeState:
+    """Stands in for Spark's group state between calls."""
+
+    def __init__(self):
+        self.value = None
+
+    @property
+    def exists(self):
+        return self.value is not None
+
+    @property
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = tuple(value)
+
+
+def change(ts, part, seq, address, deleted=False):
+    return dict(key="m1", side=0, record_ts=ts, partition=part, seq=seq, deleted=deleted, address=address,
+                latitude=1.0, longitude=2.0, kind=None, prev=None, status=None, timestamp=None, value=None)
+
+
+def report(ts, part, seq, status="occupied", kind="valid"):
+    return dict(key="m1", side=1, record_ts=ts, partition=part, seq=seq, deleted=None, address=None,
+                latitude=None, longitude=None, kind=kind, prev="available", status=status, timestamp=ts,
+                value=None)
+
+
+def run(fn, state, rows, key=("m1",)):
+    out = list(fn(key, iter([pd.DataFrame(rows)]), state))
+    return pd.concat(out) if out else pd.DataFrame()
+
+
+def test_enrich_state_across_batches():
+    state = FakeState()
+    first = run(enrich_group, state, [report(5, 0, 1), change(10, 0, 1, "1 Main St"), report(20, 0, 2),
+                                       report(20, 0, 2)])
+    assert list(first["record_ts"]) == [20]  # the report before registration is dropped
+    # A copy of an applied record is skipped; a later report uses the kept row.
+    second = run(enrich_group, state, [report(20, 0, 2), report(30, 0, 3)])
+    assert list(second["record_ts"]) == [30] and list(second["address"]) == ["1 Main St"]
+    # A late report from another partition is applied, not dropped.
+    late = run(enrich_group, state, [report(25, 1, 7)])
+    assert list(late["seq"]) == [7]
+    deleted = run(enrich_group, state, [change(40, 0, 4, None, deleted=True), report(41, 0, 5)])
+    assert deleted.empty
+
+
+def fold_row(ts, part, seq, a=0, o=0, x=0, stamp=None):
+    return dict(street="Main St", record_ts=ts, partition=part, seq=seq, d_available=a, d_occupied=o,
+                d_outoforder=x, timestamp=stamp)
+
+
+def test_fold_state_resumes_with_floor():
+    state = FakeState()
+    out = run(fold_group, state, [fold_row(1, 0, 1, a=-1, stamp=5), fold_row(2, 0, 2, a=1, o=1, stamp=4)],
+              key=("Main St",))
+    assert tuple(out.iloc[0][["available", "occupied", "outoforder"]]) == (1, 1, 0)
+    assert out.iloc[0]["updated"] == 4
+    out = run(fold_group, state, [fold_row(2, 0, 2, a=1, o=1), fold_row(3, 0, 3, o=-1, x=1)], key=("Main St",))
+    assert tuple(out.iloc[0][["available", "occupied", "outoforder"]]) == (1, 0, 1)
+    assert pd.isna(out.iloc[0]["updated"])
