@@ -280,17 +280,19 @@ def answer_lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- jobs that write tables ---------------------------------------------------
 
-def meter_topology_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def meter_topology_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                         on_malformed: str = "quarantine") -> DataFrame:
     """Run the whole dataflow once, writing every table; returns the street table.
 
     Outputs go to ``out_dir`` (by default a new folder under the session's
-    shared folder).
+    shared folder). ``on_malformed="fail"`` stops on unreadable records
+    instead of quarantining them.
     """
     from curbstone.plans.topology import TopologyConfig, run_topology
     from curbstone.session import run_folder
 
     config = TopologyConfig(out_dir or run_folder(spark, "topology"))
-    return run_topology(spark, _changes(spark, data_dir), _status(spark, data_dir), config)
+    return run_topology(spark, _changes(spark, data_dir), _status(spark, data_dir), config, on_malformed)
 
 
 def street_occupancy_resume(spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_CUTOFF,

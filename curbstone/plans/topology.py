@@ -83,14 +83,37 @@ def read_enriched_log(spark: SparkSession, path: str) -> DataFrame:
                     "v.status", "v.timestamp", "record_ts", "partition", "seq"))
 
 
+class MalformedRecordError(ValueError):
+    """A record the dataflow cannot read, under ``on_malformed="fail"``."""
+
+
+def _fail_on(bad: DataFrame, what: str) -> None:
+    first = bad.select("partition", "seq").limit(1).collect()
+    if first:
+        raise MalformedRecordError(f"{what} at partition {first[0][0]}, offset {first[0][1]}")
+
+
 def run_topology(spark: SparkSession, changes: DataFrame, status_log: DataFrame,
-                 config: TopologyConfig) -> DataFrame:
-    """Run the dataflow once over both logs, write every table, return the street table."""
+                 config: TopologyConfig, on_malformed: str = "quarantine") -> DataFrame:
+    """Run the dataflow once over both logs, write every table, return the street table.
+
+    ``on_malformed="quarantine"`` (default) writes unreadable change records
+    and unreadable status records of registered meters to the quarantine
+    folder and carries on; ``"fail"`` stops before writing anything when
+    such a record exists, as a strict deployment would.
+    """
+    if on_malformed not in ("quarantine", "fail"):
+        raise ValueError("on_malformed must be 'quarantine' or 'fail'")
     after = changelog.cdc_after_image(changes)
     versions = changelog.meter_history(after)
     # Parsed once and stored: it feeds the enrichment and the quarantine.
     parsed = cut_lineage(status.parse_status(status_log, keep_value=True), "parsed-status")
     enriched = enrich.enrich(parsed.drop("value"), versions)
+    bad_changes = changelog.malformed_meter_changes(changes)
+    bad_status = quality.malformed_status_events(parsed, versions)
+    if on_malformed == "fail":
+        _fail_on(bad_changes, "unreadable change record")
+        _fail_on(bad_status.where(F.col("matched")), "unreadable status record of a registered meter")
     batch = high_water_mark(changes, status_log) or 0
 
     KeyedStore(spark, config.path(config.meters), METER_SCHEMA, ["id"]).upsert(
@@ -110,10 +133,8 @@ def run_topology(spark: SparkSession, changes: DataFrame, status_log: DataFrame,
     KeyedStore(spark, config.path(config.latest), LATEST_STATUS_SCHEMA, ["key"]).upsert(
         status.latest_status_changes(status_log), batch, deleted="deleted")
 
-    bad_changes = changelog.malformed_meter_changes(changes)
     append_new(bad_changes, config.path(f"{config.quarantine}/meter_changes"), ["partition", "seq"],
                bad_changes.schema)
-    bad_status = quality.malformed_status_events(parsed, versions)
     append_new(bad_status, config.path(f"{config.quarantine}/meter_status"), ["partition", "seq"],
                bad_status.schema)
     return street_store.read()

@@ -24,11 +24,14 @@ def read_log(spark: SparkSession, path: str, fmt: str = "parquet", streaming: bo
              options: dict | None = None, spread_scan: bool = False) -> DataFrame:
     """Read a log with the envelope schema.
 
-    ``after_ts`` / ``until_ts`` restrict to ``after_ts < record_ts <= until_ts``;
+    ``path`` is a folder or file of log records, or with ``fmt="kafka"`` a
+    topic name. ``after_ts`` / ``until_ts`` restrict to ``after_ts < record_ts <= until_ts``;
     the predicate is pushed into the Parquet scan. ``spread_scan`` spreads a
     batch scan with fewer splits than cores (see ``spread``); it is meant for
     the large status log.
     """
+    if fmt == "kafka":
+        return _read_topic(spark, path, streaming, until_ts, after_ts, options)
     reader = (spark.readStream if streaming else spark.read).schema(LOG_SCHEMA).format(fmt)
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
@@ -42,6 +45,26 @@ def read_log(spark: SparkSession, path: str, fmt: str = "parquet", streaming: bo
     return df
 
 
+def _read_topic(spark: SparkSession, topic: str, streaming: bool, until_ts: int | None,
+                after_ts: int | None, options: dict | None) -> DataFrame:
+    """Read a Kafka topic as a log (``options`` carry ``kafka.bootstrap.servers``
+    and the like). A time range becomes starting/ending offsets by timestamp,
+    so the broker serves only that range."""
+    reader = (spark.readStream if streaming else spark.read).format("kafka").option("subscribe", topic)
+    if after_ts is not None:
+        reader = reader.option("startingTimestamp", str(int(after_ts) + 1))
+    if until_ts is not None and not streaming:
+        reader = reader.option("endingTimestamp", str(int(until_ts) + 1))
+    for k, v in (options or {}).items():
+        reader = reader.option(k, v)
+    df = from_kafka(reader.load())
+    if until_ts is not None:
+        df = df.where(F.col("record_ts") <= F.lit(int(until_ts)))
+    if after_ts is not None:
+        df = df.where(F.col("record_ts") > F.lit(int(after_ts)))
+    return df
+
+
 def read_requests(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read the lookup request log (one row per received request, maybe twice)."""
     return spark.read.schema(REQUEST_SCHEMA).format(fmt).load(path)

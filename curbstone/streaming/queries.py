@@ -46,7 +46,8 @@ class StreamConfig:
     """Sources, outputs and checkpoints of the continuous queries.
 
     ``changes`` and ``status`` are folders of log files (optionally narrowed
-    by ``*_glob``); outputs and checkpoints go under ``base``.
+    by ``*_glob``) or, with ``fmt="kafka"``, topics; outputs and checkpoints go
+    under ``base``.
     """
 
     changes: str
@@ -55,6 +56,9 @@ class StreamConfig:
     changes_glob: str | None = None
     status_glob: str | None = None
     fmt: str = "parquet"
+    # Source options, e.g. {"kafka.bootstrap.servers": ...} with fmt="kafka",
+    # where ``changes`` and ``status`` are then topic names.
+    source_options: tuple = ()
     enriched: str = "iot-meters-enriched"
     streets: str = "iot-meters-aggregated"
     latest: str = "iot-meters-update"
@@ -68,8 +72,11 @@ class StreamConfig:
         return f"{self.base.rstrip('/')}/checkpoints/{name}"
 
 
-def _read(spark: SparkSession, path: str, glob: str | None, fmt: str) -> DataFrame:
-    opts = {"pathGlobFilter": glob} if glob else None
+def _read(spark: SparkSession, path: str, glob: str | None, fmt: str,
+          options: dict | None = None) -> DataFrame:
+    opts = dict(options or {})
+    if glob:
+        opts["pathGlobFilter"] = glob
     return read_log(spark, path, fmt=fmt, streaming=True, options=opts)
 
 
@@ -98,7 +105,7 @@ def start_enrich(spark: SparkSession, cfg: StreamConfig, trigger: dict | None =
     is its current meter row and the last log position applied. Output rows
     are appended to the enriched log and never revised.
     """
-    change_log = _read(spark, cfg.changes, cfg.changes_glob, cfg.fmt)
+    change_log = _read(spark, cfg.changes, cfg.changes_glob, cfg.fmt, dict(cfg.source_options))
     changes = (decode_change(change_log.select("record_ts", "partition", "seq", "value"))
                .where(F.col("kind").isin("upsert", "delete"))
                .select(F.col("id").alias("key"), F.lit(0).alias("side"), "record_ts", "partition",
@@ -108,7 +115,7 @@ def start_enrich(spark: SparkSession, cfg: StreamConfig, trigger: dict | None =
                        F.lit(None).cast("string").alias("status"),
                        F.lit(None).cast("long").alias("timestamp"),
                        F.lit(None).cast("string").alias("value")))
-    st = _read(spark, cfg.status, cfg.status_glob, cfg.fmt)
+    st = _read(spark, cfg.status, cfg.status_glob, cfg.fmt, dict(cfg.source_options))
     st = (decode_status(st.where(F.col("key").isNotNull())
                         .select("key", "record_ts", "partition", "seq", "value"))
           .where(F.col("kind") != "tombstone")
@@ -175,7 +182,7 @@ def start_street_occupancy(spark: SparkSession, cfg: StreamConfig,
 def start_latest_status(spark: SparkSession, cfg: StreamConfig, trigger: dict | None = None) -> StreamingQuery:
     """Keep the latest raw status per meter key: each micro-batch upserts its
     keys' last values and removes keys whose last value is null."""
-    st = _read(spark, cfg.status, cfg.status_glob, cfg.fmt)
+    st = _read(spark, cfg.status, cfg.status_glob, cfg.fmt, dict(cfg.source_options))
     store = latest_store(spark, cfg)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -190,7 +197,7 @@ def start_meter_table(spark: SparkSession, cfg: StreamConfig, trigger: dict | No
     """Merge the change log into the meter table: each micro-batch upserts the
     last row of every id it touched (or removes it after a delete) and
     quarantines malformed records."""
-    changes = _read(spark, cfg.changes, cfg.changes_glob, cfg.fmt)
+    changes = _read(spark, cfg.changes, cfg.changes_glob, cfg.fmt, dict(cfg.source_options))
     store = meter_store(spark, cfg)
     quarantine = cfg.out(f"{cfg.quarantine}/meter_changes")
 

@@ -49,3 +49,21 @@ def test_materialize_in_many_runs_equals_one(spark, data_root, scratch):
         materialize(spark, changes, status, many, until_ts=cut)
     assert materialize(spark, changes, status, many) is None  # nothing new
     assert rows(read_stores(spark, one).toPandas()) == rows(read_stores(spark, many).toPandas())
+
+
+def test_topology_fail_policy_stops_on_unreadable_records(spark, scratch):
+    import pytest
+
+    from curbstone.plans.topology import MalformedRecordError
+    from tests import scenario
+
+    changes = scenario.change_log(spark)
+    # A truncated payload for a registered meter (made up for the test).
+    status = scenario.status_log(spark, extra=[(200, "m1", '{"prev":"occupied","sta')])
+    config = TopologyConfig(f"{scratch}/strict-{uuid.uuid4().hex}")
+    with pytest.raises(MalformedRecordError):
+        run_topology(spark, changes, status, config, on_malformed="fail")
+    streets = run_topology(spark, changes, status, config)
+    assert sorted(map(tuple, streets.collect()), key=str) == sorted(scenario.EXPECTED_STREETS, key=str)
+    quarantined = spark.read.parquet(config.path(f"{config.quarantine}/meter_status")).collect()
+    assert [(r.key, r.matched) for r in quarantined] == [("m1", True)]
