@@ -7,9 +7,9 @@ combined map-side). Keys with more than ``max_rows`` rows are *hot*: their
 history is cut into time buckets sized to hold about ``max_rows`` rows each.
 Other keys stay whole (one bucket). Row-level work runs in windows over
 ``(key, bucket)``; consecutive buckets of a hot key are connected through a
-small table of bucket edges. There are at most ``N / max_rows`` hot keys, so
-the hot-key and edge tables stay small and adaptive execution broadcasts
-them instead of shuffling the log against them.
+small table of bucket edges, built for hot keys only. The hot-key table is
+capped at the ``MAX_HOT_KEYS`` busiest keys, a fixed size bound, so it is
+broadcast and the log is never shuffled against it.
 """
 
 from __future__ import annotations
