@@ -66,3 +66,17 @@ def answer_requests(requests: DataFrame, status_records: DataFrame, street_histo
         F.col("body").isNotNull() & (F.col("body") != F.lit("")))
     return (reqs.join(bodies, reqs["request_id"] == bodies["probe_id"], "left")
             .select("request_id", "kind", "param", F.col("body").isNotNull().alias("found"), "body"))
+
+
+def request_outcomes(requests: DataFrame, answers: DataFrame) -> DataFrame:
+    """Per request kind and hour of arrival, how many logged requests were
+    answered (``found``) and how many were not, from ``answer_requests``."""
+    hours = (requests.dropDuplicates(["request_id"])
+             .select("request_id", (F.unix_millis(F.col("requested_at"))
+                                    - F.pmod(F.unix_millis(F.col("requested_at")), F.lit(3_600_000)))
+                     .alias("hour_start")))
+    return (answers.join(hours, on="request_id", how="inner")
+            .groupBy("kind", "hour_start")
+            .agg(F.count(F.lit(1)).alias("requests"),
+                 F.count(F.when(F.col("found"), 1)).alias("found"),
+                 F.count(F.when(~F.col("found"), 1)).alias("not_found")))

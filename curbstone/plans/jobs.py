@@ -363,3 +363,8 @@ def materialize_tables(spark: SparkSession, data_dir: str, cutoffs: tuple = (DEF
     for until in (*cutoffs, None):
         materialize(spark, changes, st, base, until_ts=until)
     return read_stores(spark, base)
+
+
+def lookup_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per request kind and hour, logged lookups found and not found at their arrival."""
+    return lookup.request_outcomes(_requests(spark, data_dir), answer_lookup_requests(spark, data_dir))

@@ -360,6 +360,15 @@ SELECT r.request_id, r.kind, r.param,
        CASE WHEN b.body <> '' THEN b.body END AS body
 FROM req r LEFT JOIN b ON b.request_id = r.request_id""")
 
+LOOKUP_REQUEST_OUTCOMES_SQL = ANSWER_LOOKUP_REQUESTS_SQL.replace("""SELECT r.request_id, r.kind, r.param,
+       coalesce(b.body IS NOT NULL AND b.body <> '', false) AS found,
+       CASE WHEN b.body <> '' THEN b.body END AS body
+FROM req r LEFT JOIN b ON b.request_id = r.request_id""", """SELECT r.kind, r.t - r.t % 3600000 AS hour_start, count(*) AS requests,
+       count(*) FILTER (WHERE coalesce(b.body IS NOT NULL AND b.body <> '', false)) AS found,
+       count(*) FILTER (WHERE NOT coalesce(b.body IS NOT NULL AND b.body <> '', false)) AS not_found
+FROM req r LEFT JOIN b ON b.request_id = r.request_id
+GROUP BY 1, 2""")
+
 LOG_QUALITY_REPORT_SQL = _q(", " + _DROPPED.strip() + """,
 redelivered AS (
   SELECT count(*) AS n FROM (
@@ -476,4 +485,5 @@ REFERENCE_SQL = {
     "rekey_meters": REKEY_METERS_SQL,
     "sink_enriched": SINK_ENRICHED_SQL,
     "scan_enriched": SCAN_ENRICHED_SQL,
+    "lookup_request_outcomes": LOOKUP_REQUEST_OUTCOMES_SQL,
 }
