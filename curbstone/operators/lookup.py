@@ -44,26 +44,28 @@ def answer_requests(requests: DataFrame, status_records: DataFrame, street_histo
     ``record_ts <= t`` (``street_history`` is the street table's change stream).
     Null parameters, unknown keys and empty values are not found.
 
-    ``status_records`` are distinct status records with a non-null key.
+    ``status_records`` are distinct status records with a non-null key. Both
+    kinds are answered in one as-of pass: every record carries the text a
+    lookup would return after it, under a key made of the request kind and
+    the parameter.
     """
     reqs = (requests.dropDuplicates(["request_id"])
             .select("request_id", "kind", "param",
                     F.unix_millis(F.col("requested_at")).alias("probe_ts")))
-    meter_probes = (reqs.where((F.col("kind") == "meter") & F.col("param").isNotNull())
-                    .select(F.col("request_id").alias("probe_id"), F.col("param").alias("key"), "probe_ts"))
-    street_probes = (reqs.where((F.col("kind") == "street") & F.col("param").isNotNull())
-                     .select(F.col("request_id").alias("probe_id"), F.col("param").alias("street"), "probe_ts"))
-    meters = asof_latest(meter_probes, status_records, "key", ["value"], max_rows)
-    meter_bodies = meters.select("probe_id", F.col("_rec.value").alias("body"))
-    streets = asof_latest(street_probes, street_history, "street",
-                          ["street", "available", "occupied", "outoforder", "updated"], max_rows)
-    street_bodies = streets.select(
-        "probe_id",
-        F.when(F.col("found"), street_json(F.col("_rec.street"), F.col("_rec.available"),
-                                           F.col("_rec.occupied"), F.col("_rec.outoforder"),
-                                           F.col("_rec.updated"))).alias("body"))
-    bodies = meter_bodies.unionByName(street_bodies).where(
-        F.col("body").isNotNull() & (F.col("body") != F.lit("")))
+    probes = (reqs.where(F.col("kind").isin("meter", "street") & F.col("param").isNotNull())
+              .select(F.col("request_id").alias("probe_id"),
+                      F.concat(F.col("kind"), F.lit("|"), F.col("param")).alias("lookup"), "probe_ts"))
+    meter_answers = status_records.select(
+        F.concat(F.lit("meter|"), F.col("key")).alias("lookup"), F.col("value").alias("body"),
+        "record_ts", "partition", "seq")
+    street_answers = street_history.select(
+        F.concat(F.lit("street|"), F.col("street")).alias("lookup"),
+        street_json(F.col("street"), F.col("available"), F.col("occupied"), F.col("outoforder"),
+                    F.col("updated")).alias("body"),
+        "record_ts", "partition", "seq")
+    hits = asof_latest(probes, meter_answers.unionByName(street_answers), "lookup", ["body"], max_rows)
+    bodies = (hits.select("probe_id", F.col("_rec.body").alias("body"))
+              .where(F.col("body").isNotNull() & (F.col("body") != F.lit(""))))
     return (reqs.join(bodies, reqs["request_id"] == bodies["probe_id"], "left")
             .select("request_id", "kind", "param", F.col("body").isNotNull().alias("found"), "body"))
 
