@@ -46,11 +46,7 @@ def shared_dir(spark: SparkSession) -> str:
     on the SparkContext); failing that, the SQL warehouse folder, which on a
     cluster is shared storage as well.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        jsc = spark.sparkContext._jsc
-        opt = jsc.sc().getCheckpointDir()
-        path = opt.get() if opt.isDefined() else None
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.sql.warehouse.dir")
     return path.rstrip("/")
@@ -74,7 +70,7 @@ def cut_lineage(df, name: str):
     recomputation (unlike a local checkpoint or a cache).
     """
     spark = df.sparkSession
-    if spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+    if spark.sparkContext.getCheckpointDir():
         # Persist for the duration of the write: checkpointing runs the plan
         # once to count and once to write, and should compute it only once.
         df.persist()

@@ -34,9 +34,11 @@ def spark(scratch):
     os.environ["PYTHONPATH"] = ROOT + os.pathsep + os.environ.get("PYTHONPATH", "")
     session = build_session("local[*]", shuffle_partitions=8, app_name="curbstone-tests", conf={
         "spark.ui.showConsoleProgress": "false",
-        "spark.checkpoint.dir": f"{scratch}/shared",
         "spark.driver.memory": "8g",
     })
     session.sparkContext.setLogLevel("ERROR")
+    # Use the checkpoint folder the environment names; only name one if unset.
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(f"{scratch}/shared")
     yield session
     session.stop()
