@@ -83,3 +83,13 @@ def test_replayed_batch_changes_nothing(spark, streamed):
     query.awaitTermination()
     assert os.path.exists(f"{commits}/{last}")
     assert rows(q.street_store(spark, cfg).read().toPandas()) == before
+
+
+@pytest.mark.parametrize("name,batch", [("stream_enrich", "enrich_as_of"), ("stream_topology", "street_occupancy"),
+                                        ("stream_meter_table", "meter_table")])
+def test_streams_over_odd_tables_equal_batch(spark, data_root, name, batch):
+    from curbstone.plans import streams
+
+    data_dir = f"{data_root}/odd"
+    got = getattr(streams, name)(spark, data_dir).toPandas()
+    assert rows(got) == rows(getattr(jobs, batch)(spark, data_dir).toPandas())
