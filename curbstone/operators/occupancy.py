@@ -214,3 +214,33 @@ def street_counter_reconciliation(streets: DataFrame, latest_enriched: DataFrame
             .select("street", *COUNTERS,
                     *[F.coalesce(F.col(f"cur_{c}"), F.lit(0)).cast("long").alias(f"cur_{c}")
                       for c in COUNTERS]))
+
+
+def occupancy_rate_hourly(snapshots: DataFrame, versions: DataFrame) -> DataFrame:
+    """Per street and hour of ``hourly_snapshots``: the counters at the end of
+    the hour, the meters registered on the street at that moment, and the
+    occupied share of them (null when none is registered).
+
+    A meter version counts on its address's street from ``valid_from`` until
+    ``valid_to``. Registrations are turned into +1/-1 events, summed per
+    street and hour, and accumulated over a street's hours, so no version is
+    expanded hour by hour and a street's window holds one row per hour.
+    """
+    located = versions.select(street_of(F.col("address")).alias("street"), "valid_from", "valid_to") \
+        .where(F.col("street").isNotNull())
+    starts = located.select("street", bucket_start(F.col("valid_from"), HOUR_MS).alias("hour_start"),
+                            F.lit(1).alias("delta"))
+    ends = located.where(F.col("valid_to").isNotNull()).select(
+        "street", bucket_start(F.col("valid_to"), HOUR_MS).alias("hour_start"), F.lit(-1).alias("delta"))
+    changes = (starts.unionByName(ends).groupBy("street", "hour_start")
+               .agg(F.sum("delta").alias("delta")).withColumn("_snap", F.lit(False)))
+    snaps = snapshots.select("street", "hour_start", F.lit(0).cast("long").alias("delta"),
+                             F.lit(True).alias("_snap"), *COUNTERS, "updated")
+    timeline = changes.unionByName(snaps, allowMissingColumns=True)
+    w = (Window.partitionBy("street").orderBy("hour_start", "_snap")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    registered = F.sum("delta").over(w)
+    return (timeline.withColumn("registered", registered).where(F.col("_snap"))
+            .select("street", "hour_start", *COUNTERS, F.col("registered").cast("long").alias("registered"),
+                    F.when(F.col("registered") > 0, F.col("occupied") / F.col("registered"))
+                    .alias("occupied_rate")))

@@ -368,3 +368,11 @@ def materialize_tables(spark: SparkSession, data_dir: str, cutoffs: tuple = (DEF
 def lookup_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per request kind and hour, logged lookups found and not found at their arrival."""
     return lookup.request_outcomes(_requests(spark, data_dir), answer_lookup_requests(spark, data_dir))
+
+
+def street_occupancy_rate_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per street and hour in which its counters changed: counters at the end of
+    the hour, meters registered on the street then, and the occupied share."""
+    snapshots = occupancy.hourly_snapshots(occupancy.counter_history(_deltas(spark, data_dir)))
+    versions = changelog.meter_history(changelog.cdc_after_image(_changes(spark, data_dir)))
+    return occupancy.occupancy_rate_hourly(snapshots, versions)

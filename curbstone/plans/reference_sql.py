@@ -369,6 +369,28 @@ FROM req r LEFT JOIN b ON b.request_id = r.request_id""", """SELECT r.kind, r.t
 FROM req r LEFT JOIN b ON b.request_id = r.request_id
 GROUP BY 1, 2""")
 
+STREET_OCCUPANCY_RATE_HOURLY_SQL = _q(""",
+ver AS (
+  SELECT address, valid_from, valid_to FROM (
+    SELECT address, deleted, record_ts AS valid_from,
+           lead(record_ts) OVER (PARTITION BY id ORDER BY record_ts, partition, seq) AS valid_to
+    FROM ai) WHERE NOT deleted AND address IS NOT NULL),
+snap AS (
+  SELECT street, record_ts - record_ts % 3600000 AS hour_start,
+         last(available ORDER BY record_ts, partition, seq) AS available,
+         last(occupied ORDER BY record_ts, partition, seq) AS occupied,
+         last(outoforder ORDER BY record_ts, partition, seq) AS outoforder
+  FROM hist GROUP BY 1, 2),
+reg AS (
+  SELECT s.*, (SELECT count(*) FROM ver v
+               WHERE substr(v.address, instr(v.address, ' ') + 1) = s.street
+                 AND v.valid_from <= s.hour_start + 3599999
+                 AND (v.valid_to IS NULL OR v.valid_to > s.hour_start + 3599999)) AS registered
+  FROM snap s)
+SELECT street, hour_start, available, occupied, outoforder, registered,
+       CASE WHEN registered > 0 THEN occupied / registered END AS occupied_rate
+FROM reg""")
+
 LOG_QUALITY_REPORT_SQL = _q(", " + _DROPPED.strip() + """,
 redelivered AS (
   SELECT count(*) AS n FROM (
@@ -486,4 +508,5 @@ REFERENCE_SQL = {
     "sink_enriched": SINK_ENRICHED_SQL,
     "scan_enriched": SCAN_ENRICHED_SQL,
     "lookup_request_outcomes": LOOKUP_REQUEST_OUTCOMES_SQL,
+    "street_occupancy_rate_hourly": STREET_OCCUPANCY_RATE_HOURLY_SQL,
 }
