@@ -376,3 +376,13 @@ def street_occupancy_rate_hourly(spark: SparkSession, data_dir: str) -> DataFram
     snapshots = occupancy.hourly_snapshots(occupancy.counter_history(_deltas(spark, data_dir)))
     versions = changelog.meter_history(changelog.cdc_after_image(_changes(spark, data_dir)))
     return occupancy.occupancy_rate_hourly(snapshots, versions)
+
+
+def meter_uptime_gaps(spark: SparkSession, data_dir: str, min_gap_ms: int = 3_600_000) -> DataFrame:
+    """Per meter key, silences longer than ``min_gap_ms`` (default one hour)
+    between consecutive status records."""
+    from curbstone.operators.usage import meter_uptime_gaps as gaps
+    from curbstone.sources.logs import distinct_records
+
+    st = _status(spark, data_dir).where(F.col("key").isNotNull())
+    return gaps(distinct_records(st.select("key", "record_ts", "partition", "seq")), min_gap_ms)

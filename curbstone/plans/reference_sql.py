@@ -391,6 +391,12 @@ SELECT street, hour_start, available, occupied, outoforder, registered,
        CASE WHEN registered > 0 THEN occupied / registered END AS occupied_rate
 FROM reg""")
 
+METER_UPTIME_GAPS_SQL = _q("""
+SELECT partition, seq, key, record_ts AS gap_start, next_ts AS gap_end, next_ts - record_ts AS gap_ms
+FROM (SELECT *, lead(record_ts) OVER (PARTITION BY key ORDER BY record_ts, partition, seq) AS next_ts
+      FROM st WHERE key IS NOT NULL)
+WHERE next_ts - record_ts > 3600000""")
+
 LOG_QUALITY_REPORT_SQL = _q(", " + _DROPPED.strip() + """,
 redelivered AS (
   SELECT count(*) AS n FROM (
@@ -509,4 +515,5 @@ REFERENCE_SQL = {
     "scan_enriched": SCAN_ENRICHED_SQL,
     "lookup_request_outcomes": LOOKUP_REQUEST_OUTCOMES_SQL,
     "street_occupancy_rate_hourly": STREET_OCCUPANCY_RATE_HOURLY_SQL,
+    "meter_uptime_gaps": METER_UPTIME_GAPS_SQL,
 }
