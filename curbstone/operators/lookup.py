@@ -49,7 +49,8 @@ def answer_requests(requests: DataFrame, status_records: DataFrame, street_histo
     lookup would return after it, under a key made of the request kind and
     the parameter.
     """
-    reqs = (requests.dropDuplicates(["request_id"])
+    # A request logged twice is two identical rows: ``distinct`` keeps one.
+    reqs = (requests.distinct()
             .select("request_id", "kind", "param",
                     F.unix_millis(F.col("requested_at")).alias("probe_ts")))
     probes = (reqs.where(F.col("kind").isin("meter", "street") & F.col("param").isNotNull())
@@ -73,7 +74,7 @@ def answer_requests(requests: DataFrame, status_records: DataFrame, street_histo
 def request_outcomes(requests: DataFrame, answers: DataFrame) -> DataFrame:
     """Per request kind and hour of arrival, how many logged requests were
     answered (``found``) and how many were not, from ``answer_requests``."""
-    hours = (requests.dropDuplicates(["request_id"])
+    hours = (requests.distinct()
              .select("request_id", (F.unix_millis(F.col("requested_at"))
                                     - F.pmod(F.unix_millis(F.col("requested_at")), F.lit(3_600_000)))
                      .alias("hour_start")))

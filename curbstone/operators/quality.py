@@ -84,7 +84,7 @@ def log_quality_report(spark: SparkSession, changes: DataFrame, scanned: DataFra
         return df.groupBy(F.col(col).alias("measure")).agg(F.count(F.lit(1)).alias("records")).select(
             F.lit(log).alias("log"), "measure", "records")
 
-    status_distinct = status.select("partition", "seq", "key").dropDuplicates(["partition", "seq"])
+    status_distinct = status.select("partition", "seq", "key").distinct()
     parts = [
         one("meter_changes", "rows", changes),
         one("meter_changes", "distinct", changes.select("partition", "seq").distinct()),

@@ -273,7 +273,7 @@ def answer_lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     st = _status(spark, data_dir)
     records = (st.where(F.col("key").isNotNull())
                .select("key", "value", "record_ts", "partition", "seq")
-               .dropDuplicates(["partition", "seq"]))
+               .distinct())
     history = occupancy.counter_history(_deltas(spark, data_dir))
     return lookup.answer_requests(_requests(spark, data_dir), records, history)
 

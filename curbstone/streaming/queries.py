@@ -153,7 +153,7 @@ def enriched_rows(df: DataFrame) -> DataFrame:
 def read_enriched(spark: SparkSession, cfg: StreamConfig) -> DataFrame:
     """The enriched log written so far, as enriched rows (one per record)."""
     log = spark.read.schema(ENRICHED_SINK_SCHEMA).parquet(cfg.out(cfg.enriched))
-    return enriched_rows(log).dropDuplicates(["partition", "seq"])
+    return enriched_rows(log).distinct()
 
 
 def start_street_occupancy(spark: SparkSession, cfg: StreamConfig,
