@@ -46,8 +46,11 @@ def hot_keys(df: DataFrame, keys: list[str], max_rows: int = DEFAULT_MAX_ROWS,
     stats = (df.groupBy(*keys)
              .agg(F.count(F.lit(1)).alias("_n"), F.min(time_col).alias("_base"),
                   F.max(time_col).alias("_last")))
-    width = F.greatest(F.lit(1), F.ceil((F.col("_last") - F.col("_base") + F.lit(1))
-                                        * F.lit(int(max_rows)) / F.col("_n")).cast("long"))
+    # In floating point and clamped: a span times the row budget can exceed
+    # 64 bits (saved-table rows sit at the lowest representable time).
+    span = F.col("_last").cast("double") - F.col("_base").cast("double") + F.lit(1.0)
+    width = F.greatest(F.lit(1), F.ceil(F.least(span * F.lit(float(max_rows)) / F.col("_n"),
+                                                F.lit(float(2 ** 62)))).cast("long"))
     return (stats.where(F.col("_n") > F.lit(int(max_rows)))
             .orderBy(F.desc("_n")).limit(int(max_keys))
             .select(*keys, "_base", width.alias("_width")))

@@ -88,3 +88,19 @@ def test_meter_status_durations_brute_force(spark, data_root):
     got = {(r.id, r.status): [r.records, r.measured, r.total_ms]
            for r in meter_status_durations(enriched, max_rows=30).collect()}
     assert got == dict(expected)
+
+
+def test_resume_with_split_meter_history(spark):
+    """Saved meter rows sit at the lowest time; splitting their ids into
+    buckets (a row budget of 1) must neither overflow nor change the result."""
+    from curbstone.operators import changelog, enrich
+
+    changes, st = scenario.change_log(spark), scenario.status_log(spark)
+    cut = 150
+    saved = changelog.meter_table(changelog.cdc_after_image(changes.where(F.col("record_ts") <= cut)))
+    later_c, later_s = changes.where(F.col("record_ts") > cut), st.where(F.col("record_ts") > cut)
+    whole = enrich.enrich(status.parse_status(later_s), enrich.meter_versions(later_c, saved_meters=saved))
+    split = enrich.enrich(status.parse_status(later_s),
+                          enrich.meter_versions(later_c, saved_meters=saved, max_rows=1))
+    assert sorted(map(tuple, split.collect()), key=str) == sorted(map(tuple, whole.collect()), key=str)
+    assert split.count() == 3  # m1, m2 and m3; m9 was never registered
