@@ -64,7 +64,8 @@ def late_payload_timestamps(parsed: DataFrame, max_rows: int = DEFAULT_MAX_ROWS)
     return (prev.where(F.col("timestamp") < F.col("_prev.timestamp"))
             .select("partition", "seq", "record_ts", "key", "timestamp",
                     F.col("_prev.timestamp").alias("previous_timestamp"),
-                    (F.col("record_ts") - F.col("timestamp")).alias("lag_ms")))
+                    # Null rather than a failed job if a bogus timestamp overflows.
+                    F.try_subtract(F.col("record_ts"), F.col("timestamp")).alias("lag_ms")))
 
 
 def redelivered_status_events(status: DataFrame) -> DataFrame:
