@@ -120,3 +120,14 @@ def test_segment_summaries_merge_to_the_fold(spark, rows, max_rows):
             x[c] = getattr(s, f"s_{c}") + max(x[c], -getattr(s, f"m_{c}"))
     expected, _ = sequential_fold(rows)
     assert by_street == {k: {c: v[c] for c in ("available", "occupied", "outoforder")} for k, v in expected.items()}
+
+
+def test_hot_key_table_is_bounded(spark):
+    from curbstone.operators.ordering import hot_keys
+
+    rows = [(f"k{k}", t, 0, k * 100 + t) for k in range(6) for t in range(10 + k)]
+    df = spark.createDataFrame(rows, "key string, record_ts long, partition int, seq long")
+    hot = hot_keys(df, ["key"], max_rows=5, max_keys=3).collect()
+    # The three busiest keys are split; buckets of about five rows each.
+    assert sorted(r.key for r in hot) == ["k3", "k4", "k5"]
+    assert all(r._width >= 1 for r in hot)
