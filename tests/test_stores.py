@@ -67,3 +67,17 @@ def test_topology_fail_policy_stops_on_unreadable_records(spark, scratch):
     assert sorted(map(tuple, streets.collect()), key=str) == sorted(scenario.EXPECTED_STREETS, key=str)
     quarantined = spark.read.parquet(config.path(f"{config.quarantine}/meter_status")).collect()
     assert [(r.key, r.matched) for r in quarantined] == [("m1", True)]
+
+
+def test_store_names_are_settings(spark, data_root, scratch):
+    data_dir = f"{data_root}/sf0.001"
+    changes = read_log(spark, table_path(data_dir, "meter_changes"))
+    status = read_log(spark, table_path(data_dir, "meter_status"))
+    base = f"{scratch}/kv-named-{uuid.uuid4().hex}"
+    materialize(spark, changes, status, base, update_name="iot-meters-update-store",
+                aggregated_name="iot-meters-aggregated-store")
+    stores = read_stores(spark, base, update_name="iot-meters-update-store",
+                         aggregated_name="iot-meters-aggregated-store")
+    names = {r.store for r in stores.select("store").distinct().collect()}
+    assert names == {"iot-meters-update-store", "iot-meters-aggregated-store"}
+    assert stores.where("store = 'iot-meters-update-store'").count() == jobs.latest_status(spark, data_dir).count()
