@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from operator import eq
 
 import numpy as np
 import pandas as pd
@@ -12,6 +13,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 FEATURE_BITS = 18
 FEATURES = 1 << FEATURE_BITS
+# Shares of a text's word pairs that hold one word twice; each share passed is a feature.
+REPEAT_SHARES = (0.02, 0.05, 0.1, 0.2, 0.4)
 
 
 @dataclass
@@ -24,12 +27,20 @@ class QualityModel:
 
 
 def text_features(text: bytes | None) -> np.ndarray:
-    """The distinct features of a text: its runs of three bytes, hashed to ``FEATURE_BITS``."""
+    """The distinct features of a text.
+
+    They are its runs of three bytes, hashed to ``FEATURE_BITS``, and how large a
+    share of its word pairs repeats one word.
+    """
     data = np.frombuffer(text or b"", np.uint8)
     present = np.zeros(FEATURES, bool)
     for start in range(0, max(len(data) - 2, 0), 1 << 20):  # bounds the memory for very long texts
         a, b, c = (data[start + i:start + i + (1 << 20)][:len(data) - 2 - start].astype(np.uint32) for i in range(3))
         present[((a | b << 8 | c << 16) * np.uint32(2654435761)) >> np.uint32(32 - FEATURE_BITS)] = True
+    words = (text or b"").split()
+    repeats = sum(map(eq, words, words[1:]))
+    for i, share in enumerate(REPEAT_SHARES):
+        present[i] |= repeats > share * len(words)
     return np.flatnonzero(present).astype(np.int32)
 
 

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from curbstone.llm import mixing, packing, quality, repeated_lines, shards, simhash
+from curbstone.llm import exact_top, mixing, neighbours, packing, quality, repeated_lines, shards, simhash
 
 TOKENIZER = "word_bpe_49k.json"
 MIX = {"weights": [3, 1, 2], "share": 1.5, "max_epochs": 2.0}
@@ -68,3 +68,13 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as pieces of training sequences of at most 4096 tokens."""
     packed = packing.pack_documents(read(spark, data_dir, "documents"), tokenizer_path())
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings found for every fiftieth one."""
+    return neighbours.nearest_neighbours(read(spark, data_dir, "embeddings"), F.col("id") % 50 == 0, k=5)
+
+
+def highest_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten embeddings with the highest inner product for every hundredth one."""
+    return exact_top.top_inner_products(read(spark, data_dir, "embeddings"), F.col("id") % 100 == 0, k=10)
