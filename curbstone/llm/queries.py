@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from curbstone.llm import exact_top, mixing, neighbours, packing, quality, repeated_lines, shards, simhash
+from curbstone.llm import exact_top, html_text, mixing, neighbours, ngram_scores, packing, quality, repeated_lines, shards, simhash
 
 TOKENIZER = "word_bpe_49k.json"
 MIX = {"weights": [3, 1, 2], "share": 1.5, "max_epochs": 2.0}
@@ -78,3 +78,13 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def highest_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten embeddings with the highest inner product for every hundredth one."""
     return exact_top.top_inner_products(read(spark, data_dir, "embeddings"), F.col("id") % 100 == 0, k=10)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visible text of every page."""
+    return read(spark, data_dir, "pages").select("page_id", "url", html_text.visible_text(F.col("html")).alias("text"))
+
+
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the rest of the corpus predicts each document."""
+    return ngram_scores.score_documents(read(spark, data_dir, "documents"))
