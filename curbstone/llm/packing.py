@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
+from tokenizers import Tokenizer
 
 PUNCTUATION = string.punctuation.encode()
 CACHED_WORDS = 400_000
@@ -17,53 +18,61 @@ SEQUENCE_BITS = 24  # of a sequence's number in its group
 class WordTokenizer:
     """Encodes texts with a tokenizer that never joins words across white space.
 
-    Each distinct word is encoded once and remembered. ``path`` names a file of
-    the ``tokenizers`` library that ignores case and marks word ends by ``</w>``.
+    ``tokenizer`` must ignore case and mark word ends by ``</w>``. Each distinct
+    word is encoded once and remembered in ``known``. When that is full it
+    stays as it is: the first words met are mostly the frequent ones.
     """
 
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+    def __init__(self, tokenizer: Tokenizer, known: dict[bytes, bytes]):
+        vocabulary = tokenizer.get_vocab(with_added_tokens=True)
         self.word_ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.word_ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.known: dict[bytes, bytes] = {}
+        self.tokenizer, self.known = tokenizer, known
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each UTF-8 text, as little-endian unsigned 32-bit numbers."""
         split = [text.lower().split() for text in texts]
+        new = self._learn(set().union(*split) - self.known.keys())
+        self.known.update(new)
+        ids = [b"".join(map(self.known.__getitem__, words)) for words in split]
         if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        self._learn(set().union(*split) - self.known.keys())
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+            for word in new:
+                del self.known[word]
+        return ids
 
-    def _learn(self, words: Iterable[bytes]) -> None:
-        """Encode new words; punctuation after a letter or digit is a token of its own."""
-        stems = {}
+    def _learn(self, words: set[bytes]) -> dict[bytes, bytes]:
+        """Encode words; punctuation after a letter or digit is a token of its own."""
+        whole, apart = [], []
         for word in words:
             stem = word.rstrip(PUNCTUATION)
-            apart = len(stem) < len(word) and stem.decode("utf-8", "replace")[-1:].isalnum() and b"<|" not in word
-            stems[word] = (stem, word[len(stem):]) if apart else (word,)
-        self._encode_parts({part for parts in stems.values() for part in parts} - self.known.keys())
-        for word, parts in stems.items():
-            self.known[word] = b"".join(self.known[part] for part in parts)
-
-    def _encode_parts(self, parts: Iterable[bytes]) -> None:
-        plain, other = [], []
+            if stem == word or b"<|" in word or not (stem[-1:].isalnum() or stem.decode("utf-8", "replace")[-1:].isalnum()):
+                whole.append(word)
+            else:
+                apart.append(word)
+        stems = [word.rstrip(PUNCTUATION) for word in apart]
+        tails = [word[len(stem):] for word, stem in zip(apart, stems)]
+        new = self._encode_parts(set().union(whole, stems, tails) - self.known.keys())
+        known = self.known
+        new.update(zip(apart, [(new.get(stem) or known[stem]) + (new.get(tail) or known[tail]) for stem, tail in zip(stems, tails)]))
+        return new
+
+    def _encode_parts(self, parts: set[bytes]) -> dict[bytes, bytes]:
+        encoded, plain, other = {}, [], []
         for part in parts:
-            (plain if part.decode("utf-8", "replace").isalpha() else other).append(part)
+            (plain if part.isalpha() or part.decode("utf-8", "replace").isalpha() else other).append(part)
         # Words of letters alone have one end each, so many are encoded as one text.
         for start in range(0, len(plain), 1000):
             some = plain[start:start + 1000]
             ids = np.array(self.tokenizer.encode(b" ".join(some).decode("utf-8", "replace"), add_special_tokens=False).ids, "<u4")
-            ends = np.flatnonzero(self.word_ends[ids]) + 1
+            ends = (4 * np.flatnonzero(self.word_ends[ids]) + 4).tolist()
             if len(ends) == len(some):
-                self.known.update(zip(some, (ids[a:b].tobytes() for a, b in zip([0, *ends], ends))))
+                data = ids.tobytes()
+                encoded.update(zip(some, [data[a:b] for a, b in zip([0, *ends], ends)]))
             else:
                 other += some
-        encoded = self.tokenizer.encode_batch([part.decode("utf-8", "replace") for part in other], add_special_tokens=False)
-        self.known.update(zip(other, (np.array(e.ids, "<u4").tobytes() for e in encoded)))
+        rest = self.tokenizer.encode_batch([part.decode("utf-8", "replace") for part in other], add_special_tokens=False)
+        encoded.update(zip(other, [np.array(e.ids, "<u4").tobytes() for e in rest]))
+        return encoded
 
 
 def tokenize_documents(docs: DataFrame, tokenizer_path: str, end_id: int, max_tokens: int) -> DataFrame:
@@ -72,13 +81,15 @@ def tokenize_documents(docs: DataFrame, tokenizer_path: str, end_id: int, max_to
     Returns ``doc_id``, ``start`` (ids of the document before the piece),
     ``doc_tokens`` (all its ids) and ``ids`` (little-endian unsigned 32-bit
     numbers). Each document ends with ``end_id``; a null text has that id alone.
-    ``tokenizer_path`` must exist on every executor.
     """
+    # Each worker process unpacks the broadcast once, so its tasks share the words they learn.
+    shared = docs.sparkSession.sparkContext.broadcast((Tokenizer.from_file(tokenizer_path), {}))
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, end = WordTokenizer(tokenizer_path), np.array([end_id], "<u4").tobytes()
+        tokenizer, end = WordTokenizer(*shared.value), np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            for start in range(0, len(batch), 256):
-                rows = batch.slice(start, 256)
+            for start in range(0, len(batch), 1024):
+                rows = batch.slice(start, 1024)
                 pieces = []
                 for doc_id, ids in zip(rows.column(0).to_pylist(), tokenizer.encode([t.as_py() or b"" for t in rows.column(1)])):
                     ids += end
