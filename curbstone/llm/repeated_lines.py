@@ -14,6 +14,7 @@ from curbstone.llm.storage import saved
 
 PROBES = 3
 SEGMENTS = 64
+SALTS = 32
 
 
 def line_keys(text: bytes | None) -> list[bytes]:
@@ -114,7 +115,9 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1,
     texts = docs.select(text_id.alias("text_id"), F.col("text").cast("binary").alias("text"))
     suspects = saved(texts.mapInArrow(suspect, "text_id string, key binary"), "suspected-lines")
     repeated = suspects.groupBy("key").count().where(F.col("count") >= min_docs).select("key")
-    drops = suspects.join(repeated, "key").groupBy("text_id").agg(F.collect_set("key").alias("_drop"))
+    # A line may be in a third of all texts: its rows are dealt to many tasks.
+    salted = suspects.withColumn("salt", F.pmod(F.xxhash64("text_id"), F.lit(SALTS)))
+    drops = salted.join(repeated.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(SALTS - 1).cast("bigint")))), ["key", "salt"]).groupBy("text_id").agg(F.collect_set("key").alias("_drop"))
 
     @F.pandas_udf("text string, n_lines bigint, n_dropped bigint")
     def clean(texts: pd.Series, drops: pd.Series) -> pd.DataFrame:
