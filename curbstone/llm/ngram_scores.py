@@ -70,16 +70,17 @@ def score_documents(docs: DataFrame) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         log_counts = shares.value
         for batch in batches:
-            pair, n, seen = (batch.column(c).to_numpy() for c in ("pair", "n", "seen"))
-            elsewhere = seen - n
+            pair, n, elsewhere = (batch.column(c).to_numpy() for c in ("pair", "n", "elsewhere"))
             follows = np.log2(np.maximum(elsewhere, 1)) - log_counts[pair >> WORD_BITS]
             alone = np.log2(BACKOFF) + log_counts[pair & (1 << WORD_BITS) - 1] - np.log2(max(total, 1))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("n"), pa.array(n * np.where(elsewhere > 0, follows, alone))], names=["doc_id", "n", "score"])
 
     exploded = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary").alias("text")).mapInArrow(pairs, "doc_id bigint, pair bigint, n int")
-    placed = exploded.repartition("pair")  # shared by the count table and the join
-    table = placed.groupBy("pair").agg(F.sum("n").alias("seen"))
-    scored = placed.join(table, "pair").select("doc_id", "pair", "n", "seen").mapInArrow(score, "doc_id bigint, n int, score double")
+    # The count table and the join use all three columns, so Spark shuffles the pairs once for both.
+    placed = exploded.repartition("pair")
+    table = placed.groupBy("pair").agg(F.sum("n").alias("seen"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    elsewhere = F.when(F.col("low") < F.col("high"), F.col("seen") - F.col("n")).otherwise(0)
+    scored = placed.join(table, "pair").select("doc_id", "pair", "n", elsewhere.alias("elsewhere")).mapInArrow(score, "doc_id bigint, n int, score double")
     sums = scored.groupBy("doc_id").agg(F.sum("n").alias("pairs"), F.sum("score").alias("score"))
     named = docs.select(F.col("doc_id").cast("bigint")).distinct().alias("d")
     joined = named.join(sums.alias("s"), F.col("d.doc_id").eqNullSafe(F.col("s.doc_id")), "left")
