@@ -39,12 +39,20 @@ class Flow:
         if self.spaced:
             text = text.removeprefix(" ")
         if text:
-            if self.blank and self.lines:
-                self.lines += [""] * self.blank
-            self.blank = 0
-            self.line.append(text)
+            self.show(text)
             self.spaced = text.endswith(" ")
 
+    def show(self, text: str) -> None:
+        self.set_off()
+        self.line.append(text)
+        self.spaced = False
+
+    def set_off(self) -> None:
+        """Put the blank lines that are due before what comes next."""
+        if self.lines:
+            self.lines += [""] * self.blank
+        self.blank = 0
+
     def end_line(self, always: bool = False) -> None:
         if self.line or always:
             self.lines.append("".join(self.line).rstrip(" "))
@@ -144,8 +152,10 @@ class Page(HTMLParser):
         if tag in ("td", "th") and len(self.flows) > 1:
             self.flows.pop()
         elif tag == "table" and self.tables:
-            for line in aligned(self.tables.pop()):
-                self.flows[-1].lines.append(line)
+            if lines := aligned(self.tables.pop()):
+                self.flows[-1].end_line()
+                self.flows[-1].set_off()
+                self.flows[-1].lines += lines
             self.flows[-1].block(1)
         elif tag in BLOCKS:
             if tag in ("ul", "ol", "menu") and self.lists:
@@ -166,9 +176,7 @@ class Page(HTMLParser):
 
     def keep(self, text: str) -> None:
         if text:
-            self.flows[-1].words("")
-            self.flows[-1].line.append(text)
-            self.flows[-1].spaced = False
+            self.flows[-1].show(text)
 
 
 def aligned(rows: list[list[Flow]]) -> list[str]:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from curbstone.llm.names import give_back, set_aside
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -56,9 +58,9 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.0, max_e
     added up first, so that even a source with most of the rows is sorted and
     summed in many tasks.
     """
-    kept = [c for c in docs.columns if c not in ("size", "source_size", "target", "copies")]
+    docs = set_aside(docs, replaced=("size", "source_size", "target", "copies"))
     key = F.xxhash64(F.lit(seed), "doc_id", "text")
-    sized = docs.select(*kept, word_count(F.col("text")).alias("size"), key.alias("_key")).withColumn("_run", F.shiftright("_key", 64 - run_bits))
+    sized = docs.select("*", word_count(F.col("text")).alias("size"), key.alias("_key")).withColumn("_run", F.shiftright("_key", 64 - run_bits))
 
     sums = sized.groupBy("source", "_run").agg(F.sum("size").alias("_sum"))
     targets = source_targets(sums.groupBy("source").agg(F.sum("_sum").alias("source_size")), weights, share, max_epochs)
@@ -72,7 +74,8 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.0, max_e
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     left = F.col("target") - epochs * F.col("source_size")
     copies = epochs + (before + F.col("size") / 2 < left).cast("int")
-    return placed.select(*kept, "size", "source_size", "target", copies.cast("int").alias("copies"))
+    own = ["_key", "_run", "_source", "_plan_run", "_start"]
+    return give_back(placed.withColumn("copies", copies.cast("int")).drop(*own))
 
 
 def repeat_documents(mixed: DataFrame) -> DataFrame:

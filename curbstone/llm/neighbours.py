@@ -23,7 +23,7 @@ def list_centres(sample: np.ndarray, lists: int, seed: int, rounds: int = 10) ->
     """Unit centres of ``lists`` groups of directions, by k-means on a sample."""
     random = np.random.default_rng(seed)
     centres = sample[random.permutation(len(sample))[:lists]]
-    for _ in range(rounds):
+    for _ in range(rounds if len(sample) else 0):
         nearest = (sample @ centres.T).argmax(1)
         sums = np.zeros_like(centres)
         np.add.at(sums, nearest, sample)

@@ -14,6 +14,7 @@ from curbstone.llm.storage import saved
 WORD_BITS = 20
 RARE = 0  # the word that stands for all words outside the vocabulary
 BACKOFF = 0.4
+NO_ID = -(1 << 63)  # stands for a null id
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -75,13 +76,13 @@ def score_documents(docs: DataFrame) -> DataFrame:
             alone = np.log2(BACKOFF) + log_counts[pair & (1 << WORD_BITS) - 1] - np.log2(max(total, 1))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("n"), pa.array(n * np.where(elsewhere > 0, follows, alone))], names=["doc_id", "n", "score"])
 
-    exploded = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary").alias("text")).mapInArrow(pairs, "doc_id bigint, pair bigint, n int")
+    doc_id = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("doc_id")
+    exploded = docs.select(doc_id, F.col("text").cast("binary").alias("text")).mapInArrow(pairs, "doc_id bigint, pair bigint, n int")
     # The count table and the join use all three columns, so Spark shuffles the pairs once for both.
     placed = exploded.repartition("pair")
     table = placed.groupBy("pair").agg(F.sum("n").alias("seen"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
     elsewhere = F.when(F.col("low") < F.col("high"), F.col("seen") - F.col("n")).otherwise(0)
     scored = placed.join(table, "pair").select("doc_id", "pair", "n", elsewhere.alias("elsewhere")).mapInArrow(score, "doc_id bigint, n int, score double")
     sums = scored.groupBy("doc_id").agg(F.sum("n").alias("pairs"), F.sum("score").alias("score"))
-    named = docs.select(F.col("doc_id").cast("bigint")).distinct().alias("d")
-    joined = named.join(sums.alias("s"), F.col("d.doc_id").eqNullSafe(F.col("s.doc_id")), "left")
-    return joined.select("d.doc_id", F.coalesce("pairs", F.lit(0)).alias("pairs"), (F.col("score") / F.col("pairs")).alias("score"))
+    joined = docs.select(doc_id).distinct().join(sums, "doc_id", "left")
+    return joined.select(F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), F.coalesce("pairs", F.lit(0)).alias("pairs"), (F.col("score") / F.col("pairs")).alias("score"))

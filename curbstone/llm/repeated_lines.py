@@ -10,6 +10,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
+from curbstone.llm.names import give_back, set_aside
 from curbstone.llm.storage import saved
 
 PROBES = 3
@@ -129,7 +130,8 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1,
             rows.append((b"\n".join(kept).decode("utf-8", "replace"), len(lines), len(lines) - len(kept)))
         return pd.DataFrame(rows, columns=["text", "n_lines", "n_dropped"])
 
-    kept = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
-    joined = docs.select(*kept).withColumn("_text_id", text_id).join(drops.withColumnRenamed("text_id", "_text_id"), "_text_id", "left")
+    docs = set_aside(docs, replaced=("n_lines", "n_dropped"))
+    joined = docs.withColumn("_text_id", text_id).join(drops.withColumnRenamed("text_id", "_text_id"), "_text_id", "left")
     cleaned = joined.withColumn("_clean", clean(F.col("text").cast("binary"), "_drop"))
-    return cleaned.select(*("_clean.text" if c == "text" else c for c in kept), "_clean.n_lines", "_clean.n_dropped")
+    result = cleaned.withColumns({c: F.col(f"_clean.{c}") for c in ("text", "n_lines", "n_dropped")})
+    return give_back(result.drop("_text_id", "_drop", "_clean"))

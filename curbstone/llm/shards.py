@@ -7,6 +7,7 @@ import json
 import numpy as np
 from pyspark.sql import DataFrame, Window, functions as F
 
+from curbstone.llm.names import give_back, set_aside
 from curbstone.llm.storage import saved
 
 POSITION_BITS = 33  # of monotonically_increasing_id, below the partition number
@@ -62,7 +63,8 @@ def shuffle_into_shards(docs: DataFrame, n_shards: int, seed: int = 0, max_parts
     empty. ``max_parts`` bounds the matrix, which holds one row per input part;
     each shard is ordered in ``runs`` pieces by separate tasks.
     """
-    kept = [c for c in docs.columns if c not in ("shard", "slot")]
+    docs = set_aside(docs, replaced=("shard", "slot"))
+    kept = [F.col(f"`{c}`") for c in docs.columns]
     key = F.xxhash64(F.lit(seed), *kept)
     # Sorting each part by a random key and numbering its rows permutes it in place.
     permuted = docs.select(*kept, key.alias("_key")).coalesce(max_parts).sortWithinPartitions("_key")
@@ -70,18 +72,18 @@ def shuffle_into_shards(docs: DataFrame, n_shards: int, seed: int = 0, max_parts
     part = F.shiftright("_at", POSITION_BITS)
     sizes = rows.groupBy(part.alias("part")).count().orderBy("part").collect()
     cuts = np.cumsum(communication_matrix([r["count"] for r in sizes], n_shards, seed), axis=1)
-    matrix = json.dumps([{"part": r["part"], "cuts": c} for r, c in zip(sizes, cuts.tolist())])
-    sent = docs.sparkSession.range(1).select(F.inline(F.from_json(F.lit(matrix), "array<struct<part: bigint, cuts: array<bigint>>>")))
+    matrix = json.dumps([{"_part": r["part"], "_cuts": c} for r, c in zip(sizes, cuts.tolist())])
+    sent = docs.sparkSession.range(1).select(F.inline(F.from_json(F.lit(matrix), "array<struct<_part: bigint, _cuts: array<bigint>>>")))
 
     position = F.col("_at").bitwiseAND((1 << POSITION_BITS) - 1)
     order = F.xxhash64(F.lit(seed + 1), "_at")
     dealt = (
-        rows.withColumn("part", part).join(F.broadcast(sent.withColumnRenamed("part", "_part")), F.col("part") == F.col("_part"))
-        .withColumns({"shard": F.size(F.filter("cuts", lambda end: end <= position)), "_order": order, "_run": F.pmod(order, F.lit(runs))})
+        rows.withColumn("_part", part).join(F.broadcast(sent), "_part")
+        .withColumns({"shard": F.size(F.filter("_cuts", lambda end: end <= position)), "_order": order, "_run": F.pmod(order, F.lit(runs))})
         .select(*kept, "shard", "_run", "_order")
     )
     # The same for each run of a shard: rows before it, then its own order.
     before = Window.partitionBy("shard").orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
     starts = dealt.groupBy("shard", "_run").count().select("shard", "_run", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
     own = F.row_number().over(Window.partitionBy("shard", "_run").orderBy("_order"))
-    return dealt.join(F.broadcast(starts), ["shard", "_run"]).select(*kept, "shard", (F.col("_start") + own - 1).alias("slot"))
+    return give_back(dealt.join(F.broadcast(starts), ["shard", "_run"]).select(*kept, "shard", (F.col("_start") + own - 1).alias("slot")))

@@ -16,6 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
 from curbstone.llm.components import connected_components
+from curbstone.llm.names import give_back, set_aside
 from curbstone.llm.storage import saved
 
 BITS = 64
@@ -180,8 +181,10 @@ def drop_near_duplicates(docs: DataFrame, words: int = 4, max_distance: int = 4,
     any id keeps one of its rows.
     """
     row, print_ = "_row", "_fingerprint"
+    docs = set_aside(docs)
     rows = saved(docs.withColumns({print_: fingerprint(F.col("text"), words), row: F.monotonically_increasing_id()}), "prints")
     slim = rows.select("doc_id", F.col(print_).alias("fingerprint"), row)
     groups = slim.join(fingerprint_components(slim, max_distance, blocks), "fingerprint")
     first = groups.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row)).alias("first"))
-    return rows.join(first.select(F.col(f"first.{row}").alias(row)), row, "left_semi").select(docs.columns)
+    kept = rows.join(first.select(F.col(f"first.{row}").alias(row)), row, "left_semi")
+    return give_back(kept.drop(row, print_))
