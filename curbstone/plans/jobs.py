@@ -352,7 +352,8 @@ def street_table_from_enriched_log(spark: SparkSession, data_dir: str, out_dir:
 
 
 def materialize_tables(spark: SparkSession, data_dir: str, cutoffs: tuple = (DEFAULT_CUTOFF,),
-                       out_dir: str | None = None) -> DataFrame:
+                       out_dir: str | None = None, update_name: str = "update",
+                       aggregated_name: str = "aggregated") -> DataFrame:
     """Fill the served stores in consecutive incremental runs (one per cutoff,
     then one for the rest of the logs) and return them as ``(store, k, v)``."""
     from curbstone.plans.topology import materialize, read_stores
@@ -361,8 +362,8 @@ def materialize_tables(spark: SparkSession, data_dir: str, cutoffs: tuple = (DEF
     base = out_dir or run_folder(spark, "stores")
     changes, st = _changes(spark, data_dir), _status(spark, data_dir)
     for until in (*cutoffs, None):
-        materialize(spark, changes, st, base, until_ts=until)
-    return read_stores(spark, base)
+        materialize(spark, changes, st, base, until, update_name, aggregated_name)
+    return read_stores(spark, base, update_name, aggregated_name)
 
 
 def lookup_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

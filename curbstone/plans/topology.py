@@ -152,6 +152,15 @@ def resume_street_table(changes_after: DataFrame, status_after: DataFrame, saved
     return occupancy.street_occupancy(occupancy.transition_deltas(enriched), saved=saved_streets)
 
 
+def committed_batches(spark: SparkSession, stores_dir: str) -> DataFrame:
+    """The ``batch_id`` of every run that wrote all of its stores."""
+    path = f"{stores_dir.rstrip('/')}/{COMMITS}"
+    if not path_exists(spark, path):
+        return spark.range(0).select(F.col("id").alias("batch_id"))
+    return spark.read.schema("batch_id bigint").parquet(path).distinct()
+
+
+COMMITS = "commits"
 STORE_UPDATE = "update"
 STORE_AGGREGATED = "aggregated"
 
@@ -164,19 +173,18 @@ def materialize(spark: SparkSession, changes: DataFrame, status_log: DataFrame,
     there was nothing new.
 
     Each store is a keyed store whose batch id is the highest ``record_ts`` the
-    run covered, so the next run reads only records after the last batch id.
-    The meter table the run ended with is kept beside the stores, since later
-    status records are enriched against it.
+    run covered. A run is committed once all stores hold its rows; the next one
+    starts after the last committed batch and reads only committed state, so a
+    run that stops half-way is simply repeated. The meter table the run ended
+    with is kept beside the stores, since later status records are enriched
+    against it.
     """
     base = stores_dir.rstrip("/")
     update = KeyedStore(spark, f"{base}/{update_name}", KV_SCHEMA, ["k"])
     aggregated = KeyedStore(spark, f"{base}/{aggregated_name}", KV_SCHEMA, ["k"])
     meters = KeyedStore(spark, f"{base}/meters", METER_SCHEMA, ["id"])
-    done = None
-    if aggregated.exists() or update.exists():
-        marks = [s.batches().agg(F.max("batch_id")).collect()[0][0]
-                 for s in (update, aggregated) if s.exists()]
-        done = max(m for m in marks if m is not None)
+    committed = committed_batches(spark, base)
+    done = committed.agg(F.max("batch_id")).collect()[0][0]
     new_changes, new_status = changes, status_log
     if done is not None:
         new_changes = new_changes.where(F.col("record_ts") > F.lit(done))
@@ -189,8 +197,8 @@ def materialize(spark: SparkSession, changes: DataFrame, status_log: DataFrame,
         return None
     batch = int(until_ts) if until_ts is not None else mark
 
-    saved_meters = meters.read()
-    saved_streets = (aggregated.read()
+    saved_meters = meters.read(committed)
+    saved_streets = (aggregated.read(committed)
                      .select(F.from_json("v", STREET_SCHEMA).alias("s")).select("s.*"))
     after = changelog.cdc_after_image(new_changes)
     versions = changelog.meter_history(changelog.seed_rows(saved_meters).unionByName(after))
@@ -206,6 +214,8 @@ def materialize(spark: SparkSession, changes: DataFrame, status_log: DataFrame,
                   .select(F.col("key").alias("k"), F.col("value").alias("v"), "deleted"),
                   batch, deleted="deleted")
     meters.upsert(changelog.meter_table_rows(after), batch, deleted="deleted")
+    (spark.range(1).select(F.lit(batch).cast("bigint").alias("batch_id"))
+     .write.mode("append").parquet(f"{base}/{COMMITS}"))
     return batch
 
 
@@ -213,8 +223,9 @@ def read_stores(spark: SparkSession, stores_dir: str, update_name: str = STORE_U
                 aggregated_name: str = STORE_AGGREGATED) -> DataFrame:
     """The served stores as one relation ``(store, k, v)``."""
     base = stores_dir.rstrip("/")
+    committed = committed_batches(spark, base)
     parts = []
     for name in (update_name, aggregated_name):
-        parts.append(KeyedStore(spark, f"{base}/{name}", KV_SCHEMA, ["k"]).read()
+        parts.append(KeyedStore(spark, f"{base}/{name}", KV_SCHEMA, ["k"]).read(committed)
                      .select(F.lit(name).alias("store"), "k", "v"))
     return parts[0].unionByName(parts[1])

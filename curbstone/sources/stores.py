@@ -50,11 +50,17 @@ class KeyedStore:
                                                     T.StructField("batch_id", T.LongType())])
         return self.spark.read.schema(schema).parquet(self.path)
 
-    def read(self) -> DataFrame:
-        """The current table: each key's row from its highest batch, removed keys dropped."""
+    def read(self, committed: DataFrame | None = None) -> DataFrame:
+        """The current table: each key's row from its highest batch, removed keys dropped.
+
+        ``committed`` (a column ``batch_id``) leaves out batches of unfinished runs.
+        """
         if not self.exists():
             return self.spark.createDataFrame([], self.schema)
-        latest = (self.batches()
+        batches = self.batches()
+        if committed is not None:
+            batches = batches.join(committed, "batch_id", "left_semi")
+        latest = (batches
                   .groupBy(*self.keys)
                   .agg(F.max_by(F.struct(*self.values, "_deleted"), F.col("batch_id")).alias("_row")))
         return (latest.where(~F.col("_row._deleted"))

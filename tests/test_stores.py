@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import uuid
 
+import pytest
+
 from curbstone.plans import jobs
 from curbstone.plans.topology import TopologyConfig, materialize, read_stores, run_topology
 from curbstone.schemas import LATEST_STATUS_SCHEMA
@@ -52,8 +54,6 @@ def test_materialize_in_many_runs_equals_one(spark, data_root, scratch):
 
 
 def test_topology_fail_policy_stops_on_unreadable_records(spark, scratch):
-    import pytest
-
     from curbstone.plans.topology import MalformedRecordError
     from tests import scenario
 
@@ -81,3 +81,33 @@ def test_store_names_are_settings(spark, data_root, scratch):
     names = {r.store for r in stores.select("store").distinct().collect()}
     assert names == {"iot-meters-update-store", "iot-meters-aggregated-store"}
     assert stores.where("store = 'iot-meters-update-store'").count() == jobs.latest_status(spark, data_dir).count()
+
+
+@pytest.mark.parametrize("writes_done", [0, 1, 2, 3])
+def test_interrupted_run_is_repeated(spark, data_root, scratch, monkeypatch, writes_done):
+    """A run that stops after any of its writes leaves no trace once it is run again."""
+    data_dir = f"{data_root}/sf0.001"
+    changes = read_log(spark, table_path(data_dir, "meter_changes"))
+    status = read_log(spark, table_path(data_dir, "meter_status"))
+    one, many = f"{scratch}/kv-one-{uuid.uuid4().hex}", f"{scratch}/kv-many-{uuid.uuid4().hex}"
+    materialize(spark, changes, status, one)
+    first_status = status.agg({"record_ts": "min"}).first()[0]
+    materialize(spark, changes, status, many, until_ts=first_status - 1)  # change records only
+    before = rows(read_stores(spark, many).toPandas())
+
+    upsert, count = KeyedStore.upsert, iter(range(10))
+
+    def failing(self, *args, **kwargs):
+        if next(count) == writes_done:
+            raise OSError("stopped")
+        upsert(self, *args, **kwargs)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(KeyedStore, "upsert", failing)
+        materialize(spark, changes, status, many, until_ts=1773619200000)
+        raise OSError("stopped before the commit" if writes_done == 3 else "not stopped")
+    if writes_done < 3:
+        assert rows(read_stores(spark, many).toPandas()) == before
+    materialize(spark, changes, status, many, until_ts=1773000000000)
+    materialize(spark, changes, status, many)
+    assert rows(read_stores(spark, one).toPandas()) == rows(read_stores(spark, many).toPandas())
