@@ -5,13 +5,31 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbstone.schemas import METER_SCHEMA, STATUS_PAYLOAD_SCHEMA
+from curbstone.schemas import METER_SCHEMA, STATUS_PAYLOAD_TYPE
 
 # Strict JSON: single-quoted text and bare NaN are not JSON.
 JSON_READ_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
                      "mode": "PERMISSIVE"}
 
 
+def parse_one_object(text: Column, fields: str) -> Column:
+    """Parse a text that must hold one JSON object and nothing else.
+
+    Spark's reader ignores whatever follows the first value. Read as the only
+    element of an array that another field follows, any such rest shows. See
+    ``only_object`` for the result; its field ``bad`` is set if some field has another
+    type than ``fields`` asks for.
+    """
+    return F.from_json(F.concat(F.lit('{"v":['), text, F.lit('],"end":1}')),
+                       f"v array<{fields}>, end int, bad string",
+                       dict(JSON_READ_OPTIONS, columnNameOfCorruptRecord="bad"))
+
+
+def only_object(parsed: Column) -> Column:
+    """The object that ``parse_one_object`` found, or null."""
+    return F.when((parsed["end"] == 1) & (F.size(parsed["v"]) == 1), F.get(parsed["v"], F.lit(0)))
+
+
 def decode_status(df: DataFrame, value: str = "value") -> DataFrame:
     """Add ``kind, prev, status, timestamp`` decoded from the status text column ``value``.
 
@@ -25,15 +43,15 @@ def decode_status(df: DataFrame, value: str = "value") -> DataFrame:
     The text is parsed once per row: the parse is its own projection, which
     the optimizer keeps separate because several columns read it.
     """
-    opts = dict(JSON_READ_OPTIONS, columnNameOfCorruptRecord="_corrupt")
     cols = [c for c in df.columns]
-    parsed = df.withColumn("_payload", F.from_json(F.col(value), STATUS_PAYLOAD_SCHEMA, opts))
-    v, p = F.col(value), F.col("_payload")
+    parsed = df.withColumn("_payload", parse_one_object(F.col(value), STATUS_PAYLOAD_TYPE))
+    v, p = F.col(value), only_object(F.col("_payload"))
+    bad = p.isNull() | F.col("_payload.bad").isNotNull()
     kind = (F.when(v.isNull(), F.lit("tombstone"))
             .when(v == F.lit(""), F.lit("empty"))
-            .when(p.isNull() | p["_corrupt"].isNotNull(), F.lit("malformed"))
+            .when(bad, F.lit("malformed"))
             .otherwise(F.lit("valid")))
-    ok = p.isNotNull() & p["_corrupt"].isNull() & (v != F.lit(""))
+    ok = ~bad & (v != F.lit(""))
     return parsed.select(*cols, kind.alias("kind"),
                          F.when(ok, p["prev"]).alias("prev"),
                          F.when(ok, p["status"]).alias("status"),
@@ -56,7 +74,8 @@ def decode_change(df: DataFrame, value: str = "value") -> DataFrame:
     as_map = "map<string,string>"
     cols = [c for c in df.columns]
     v = F.col(value)
-    step1 = df.withColumn("_top", F.from_json(v, as_map, JSON_READ_OPTIONS))
+    step1 = (df.withColumn("_read", parse_one_object(v, as_map))
+             .withColumn("_top", only_object(F.col("_read"))).drop("_read"))
     top = F.col("_top")
     wrapped = top.isNotNull() & F.map_contains_key(top, F.lit("payload"))
     step2 = step1.select(*cols, "_top", wrapped.alias("_wrapped"),
@@ -127,9 +146,18 @@ def street_json(street: Column, available: Column, occupied: Column, outoforder:
 
 def enriched_json(address: Column, id_: Column, latitude: Column, longitude: Column,
                   previous: Column, status: Column, timestamp: Column) -> Column:
-    """The enriched-log message: fields in alphabetical order, nulls omitted."""
-    return F.to_json(F.struct(address.alias("address"), id_.alias("id"),
+    """The enriched-log message: fields in alphabetical order, nulls omitted.
+
+    Numbers are in plain decimal form, also those near zero.
+    """
+    text = F.to_json(F.struct(address.alias("address"), id_.alias("id"),
                               latitude.alias("latitude"), longitude.alias("longitude"),
                               previous.alias("previousStatus"), status.alias("status"),
                               timestamp.alias("timestamp")),
                      {"ignoreNullFields": "true"})
+    for name, number in (("latitude", latitude), ("longitude", longitude)):
+        field = f'"{name}":'
+        plain = F.rtrim(number.cast("decimal(38,30)").cast("string"), F.lit("0"))
+        text = F.when(number.cast("string").contains("E") & plain.isNotNull(),
+                      F.replace(text, F.concat(F.lit(field), number.cast("string")), F.concat(F.lit(field), plain))).otherwise(text)
+    return text

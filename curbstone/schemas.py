@@ -31,14 +31,8 @@ METER_SCHEMA = T.StructType([
     T.StructField("longitude", T.DoubleType()),
 ])
 
-# The fields of a status payload the jobs read; ``_corrupt`` flags text that
-# is not a JSON object of these types.
-STATUS_PAYLOAD_SCHEMA = T.StructType([
-    T.StructField("prev", T.StringType()),
-    T.StructField("status", T.StringType()),
-    T.StructField("timestamp", T.LongType()),
-    T.StructField("_corrupt", T.StringType()),
-])
+# The fields of a status payload that the jobs read.
+STATUS_PAYLOAD_TYPE = "struct<prev:string,status:string,timestamp:bigint>"
 
 ENRICHED_FIELDS = ["id", "address", "latitude", "longitude", "previousStatus", "status", "timestamp"]
 ORDER_FIELDS = ["record_ts", "partition", "seq"]

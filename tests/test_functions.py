@@ -33,6 +33,12 @@ STATUS = [
     ('{"status":"b","timestamp":"5"}', ("malformed", None, None, None)),
     ('{"status":"b","timestamp":5.9}', ("malformed", None, None, None)),
     ("nope", ("malformed", None, None, None)),
+    # Made up for the test: text after a complete object.
+    ('{"status":"b"} x', ("malformed", None, None, None)),
+    ('{"status":"b"}}', ("malformed", None, None, None)),
+    ('{"status":"b"}]}', ("malformed", None, None, None)),
+    ('{"status":"b"},{"status":"c"}', ("malformed", None, None, None)),
+    (' {"status":"b"} ', ("valid", None, "b", None)),
     ("[1]", ("malformed", None, None, None)),
     ("null", ("malformed", None, None, None)),
     ("{'status':'b'}", ("malformed", None, None, None)),
@@ -114,3 +120,18 @@ def test_from_kafka_maps_columns(spark):
         "timestampType int").withColumn("timestamp", F.col("timestamp").cast("timestamp"))
     row = from_kafka(df).first()
     assert tuple(row) == ("m1", '{"status":"available"}', 1772409601500, 3, 42)
+
+
+def test_enriched_json_writes_plain_decimals(spark):
+    def text(latitude, longitude):
+        one = F.lit("1")
+        return spark.range(1).select(enriched_json(one, one, F.lit(latitude), F.lit(longitude), one, one, F.lit(1))).first()[0]
+
+    assert '"latitude":0.0005,"longitude":-0.0000123,' in text(0.0005, -1.23e-5)
+    assert '"latitude":52.52,"longitude":0.0,' in text(52.52, 0.0)
+
+
+def test_change_with_text_after_it_is_malformed(spark):
+    row = '{"id":"m1","address":"1 A St","latitude":1.5,"longitude":2.0}'
+    df = spark.createDataFrame([(row,), (row + " x",), (row + "}",)], "value string")
+    assert [r.kind for r in decode_change(df).collect()] == ["upsert", "malformed", "malformed"]
