@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbstone.operators import changelog, enrich, lookup, occupancy, quality, status
+from curbstone.operators import changelog, enrich, lookup, occupancy, quality, status, usage
 from curbstone.sources.logs import read_log, read_requests, table_path
 
 DEFAULT_CUTOFF = 1773619200000  # 2026-03-16 00:00 UTC
@@ -387,3 +387,8 @@ def meter_uptime_gaps(spark: SparkSession, data_dir: str, min_gap_ms: int = 3_60
 
     st = _status(spark, data_dir).where(F.col("key").isNotNull())
     return gaps(distinct_records(st.select("key", "record_ts", "partition", "seq")), min_gap_ms)
+
+
+def meter_battery_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per meter key, the last reported battery level, signal strength and firmware."""
+    return usage.meter_battery_levels(_status(spark, data_dir))

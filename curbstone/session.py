@@ -42,13 +42,12 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for tables and checkpoints a job writes.
 
-    It is the session's ``spark.checkpoint.dir`` (or the checkpoint folder set
-    on the SparkContext); failing that, the SQL warehouse folder, which on a
-    cluster is shared storage as well.
+    It is the session's ``spark.checkpoint.dir`` or the checkpoint folder set on
+    the SparkContext. There is no default: a folder of one machine would lose data.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.conf.get("spark.sql.warehouse.dir")
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     return path.rstrip("/")
 
 
