@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbstone.functions.columns import decode_change, street_of
-from curbstone.operators.ordering import DEFAULT_MAX_ROWS, with_neighbor
+from curbstone.operators.ordering import SLICE_MS, with_neighbor
 from curbstone.sources.logs import distinct_records, log_order
 
 # Lowest record time: rows of a saved meter table are in force from here on.
@@ -60,7 +60,7 @@ def seed_rows(meters: DataFrame) -> DataFrame:
         F.lit(False).alias("deleted"))
 
 
-def meter_history(after_image: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+def meter_history(after_image: DataFrame, slice_ms: int = SLICE_MS) -> DataFrame:
     """Every version of every meter row and the interval it was in force.
 
     A version starts at its upsert's ``record_ts`` (``valid_from``) and ends at
@@ -68,7 +68,7 @@ def meter_history(after_image: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> D
     it is still in force.
     """
     nxt = with_neighbor(after_image, ["id"], ["record_ts", "deleted"], "_next",
-                        direction="next", max_rows=max_rows)
+                        direction="next", slice_ms=slice_ms)
     return (nxt.where(~F.col("deleted"))
             .select("partition", "seq", "id", "address", "latitude", "longitude",
                     F.col("record_ts").alias("valid_from"),
@@ -109,7 +109,7 @@ def meters_per_street(meters: DataFrame) -> DataFrame:
             .groupBy("street").agg(F.count("id").alias("meters")))
 
 
-def meter_street_moves(after_image: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+def meter_street_moves(after_image: DataFrame, slice_ms: int = SLICE_MS) -> DataFrame:
     """Upserts whose street differs from the same id's previous upsert (deletes ignored).
 
     Counts from before a move stay on the old street, so these are the meters
@@ -117,7 +117,7 @@ def meter_street_moves(after_image: DataFrame, max_rows: int = DEFAULT_MAX_ROWS)
     """
     ups = (after_image.where(~F.col("deleted"))
            .withColumn("street", street_of(F.col("address"))))
-    prev = with_neighbor(ups, ["id"], ["street"], "_prev", direction="previous", max_rows=max_rows)
+    prev = with_neighbor(ups, ["id"], ["street"], "_prev", direction="previous", slice_ms=slice_ms)
     return (prev.where(F.col("_prev").isNotNull()
                        & ~F.col("_prev.street").eqNullSafe(F.col("street")))
             .select("partition", "seq", "record_ts", "id",

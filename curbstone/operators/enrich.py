@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbstone.operators.changelog import cdc_after_image, meter_history, seed_rows
-from curbstone.operators.ordering import DEFAULT_MAX_ROWS
+from curbstone.operators.ordering import SLICE_MS
 from curbstone.operators.status import parse_status
 
 ENRICHED_COLUMNS = ["id", "address", "latitude", "longitude", "previousStatus", "status",
@@ -29,13 +29,13 @@ ENRICHED_COLUMNS = ["id", "address", "latitude", "longitude", "previousStatus",
 
 
 def meter_versions(changes: DataFrame, saved_meters: DataFrame | None = None,
-                   max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+                   slice_ms: int = SLICE_MS) -> DataFrame:
     """Meter versions with their validity interval, from a change log and an
     optional saved meter table that was in force before the log begins."""
     after = cdc_after_image(changes)
     if saved_meters is not None:
         after = seed_rows(saved_meters).unionByName(after)
-    return meter_history(after, max_rows)
+    return meter_history(after, slice_ms)
 
 
 def match_versions(events: DataFrame, versions: DataFrame, how: str = "inner") -> DataFrame:
@@ -65,10 +65,10 @@ def enrich(parsed: DataFrame, versions: DataFrame) -> DataFrame:
                     "record_ts", "partition", "seq"))
 
 
-def enrich_as_of(changes: DataFrame, status: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+def enrich_as_of(changes: DataFrame, status: DataFrame, slice_ms: int = SLICE_MS) -> DataFrame:
     """The enriched log: one row per valid status record whose meter was
     registered when it arrived, carrying that meter row as it stood then."""
-    return enrich(parse_status(status), meter_versions(changes, max_rows=max_rows))
+    return enrich(parse_status(status), meter_versions(changes, slice_ms=slice_ms))
 
 
 def latest_enriched_per_meter(enriched: DataFrame) -> DataFrame:

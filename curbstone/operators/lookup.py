@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbstone.functions.columns import street_json
-from curbstone.operators.ordering import DEFAULT_MAX_ROWS, asof_latest
+from curbstone.operators.ordering import SLICE_MS, asof_latest
 
 
 def requested(requests: DataFrame, kind: str) -> DataFrame:
@@ -35,7 +35,7 @@ def lookup_streets(streets: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def answer_requests(requests: DataFrame, status_records: DataFrame, street_history: DataFrame,
-                    max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+                    slice_ms: int = SLICE_MS) -> DataFrame:
     """Answer each logged request with the state at its arrival.
 
     ``t`` is ``requested_at`` in ms (truncated). A meter request gets the last
@@ -45,9 +45,8 @@ def answer_requests(requests: DataFrame, status_records: DataFrame, street_histo
     Null parameters, unknown keys and empty values are not found.
 
     ``status_records`` are distinct status records with a non-null key. Both
-    kinds are answered in one as-of pass: every record carries the text a
-    lookup would return after it, under a key made of the request kind and
-    the parameter.
+    kinds are answered in one as-of pass, under a key made of the request kind
+    and the parameter; a street's JSON is only built for the requests it answers.
     """
     # A request logged twice is two identical rows: ``distinct`` keeps one.
     reqs = (requests.distinct()
@@ -56,16 +55,15 @@ def answer_requests(requests: DataFrame, status_records: DataFrame, street_histo
     probes = (reqs.where(F.col("kind").isin("meter", "street") & F.col("param").isNotNull())
               .select(F.col("request_id").alias("probe_id"),
                       F.concat(F.col("kind"), F.lit("|"), F.col("param")).alias("lookup"), "probe_ts"))
-    meter_answers = status_records.select(
-        F.concat(F.lit("meter|"), F.col("key")).alias("lookup"), F.col("value").alias("body"),
-        "record_ts", "partition", "seq")
-    street_answers = street_history.select(
-        F.concat(F.lit("street|"), F.col("street")).alias("lookup"),
-        street_json(F.col("street"), F.col("available"), F.col("occupied"), F.col("outoforder"),
-                    F.col("updated")).alias("body"),
-        "record_ts", "partition", "seq")
-    hits = asof_latest(probes, meter_answers.unionByName(street_answers), "lookup", ["body"], max_rows)
-    bodies = (hits.select("probe_id", F.col("_rec.body").alias("body"))
+    order = ["record_ts", "partition", "seq"]
+    counters = ["street", "available", "occupied", "outoforder", "updated"]
+    records = (status_records.select(F.concat(F.lit("meter|"), F.col("key")).alias("lookup"), "value", *order)
+               .unionByName(street_history.select(F.concat(F.lit("street|"), F.col("street")).alias("lookup"),
+                                                  *counters, *order), allowMissingColumns=True))
+    hits = asof_latest(probes, records, "lookup", ["value", *counters], slice_ms)
+    rec = F.col("_rec")
+    body = F.when(rec["street"].isNull(), rec["value"]).otherwise(street_json(*[rec[c] for c in counters]))
+    bodies = (hits.where("found").select("probe_id", body.alias("body"))
               .where(F.col("body").isNotNull() & (F.col("body") != F.lit(""))))
     return (reqs.join(bodies, reqs["request_id"] == bodies["probe_id"], "left")
             .select("request_id", "kind", "param", F.col("body").isNotNull().alias("found"), "body"))

@@ -9,10 +9,10 @@ is ``S + max(x0, -M)``; and two consecutive segments merge as
 ``(S1 + S2, min(M1, S1 + M2))``.
 
 So no row-at-a-time code is needed, and a hot street does not need one task:
-a street with more rows than one task should hold is cut into time buckets
-(see ``curbstone.operators.ordering``), every bucket is summarised by
-``(S, M)`` inside a ``(street, bucket)`` window, and the few bucket summaries
-of a street are merged in order.
+every street's history is cut into time slices (see
+``curbstone.operators.ordering``), every slice is summarised by ``(S, M)``
+inside a ``(street, slice)`` window, and the summaries of a street are merged
+in order.
 """
 
 from __future__ import annotations
@@ -21,15 +21,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbstone.functions.columns import counter_delta, street_json, street_of
-from curbstone.operators.ordering import (DEFAULT_MAX_ROWS, HOUR_MS, bucket_start, hot_keys,
-                                         with_buckets)
+from curbstone.operators.ordering import HOUR_MS, ORDER, SLICE_MS, bucket_start, time_slice
 from curbstone.schemas import COUNTED_STATUSES
 from curbstone.session import cut_lineage
 from curbstone.sources.logs import log_order
 
 COUNTERS = list(COUNTED_STATUSES)  # available, occupied, outoforder
-ORDER = ["record_ts", "partition", "seq"]
-
 
 def transition_deltas(enriched: DataFrame) -> DataFrame:
     """Per enriched row, its street (maybe null) and the change it asks of each counter."""
@@ -40,20 +37,15 @@ def transition_deltas(enriched: DataFrame) -> DataFrame:
         "timestamp")
 
 
-def _counted(deltas: DataFrame, max_rows: int) -> DataFrame:
-    """Rows with a street, with each street's bucket (a hot street is cut in time).
-
-    The rows feed both the per-street count and the windows, so they are
-    computed once and stored (see ``cut_lineage``) rather than twice.
-    """
-    rows = cut_lineage(deltas.where(F.col("street").isNotNull()), "street-deltas")
-    return with_buckets(rows, ["street"], hot_keys(rows, ["street"], max_rows))
+def _counted(deltas: DataFrame, slice_ms: int) -> DataFrame:
+    """Rows with a street, with the time slice each falls in."""
+    return deltas.where(F.col("street").isNotNull()).withColumn("_slice", time_slice("record_ts", slice_ms))
 
 
-def _running(rows: DataFrame) -> DataFrame:
-    """Running sums of the deltas inside each (street, bucket), in log order, and
-    the running minimum of those sums."""
-    w = (Window.partitionBy("street", "_bucket").orderBy(*ORDER)
+def _running(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Running sums of the deltas among rows with equal ``keys``, in log order,
+    and the running minimum of those sums."""
+    w = (Window.partitionBy(*keys).orderBy(*ORDER)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     for c in COUNTERS:
         rows = rows.withColumn(f"_p_{c}", F.sum(f"d_{c}").over(w))
@@ -61,25 +53,24 @@ def _running(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def _bucket_summaries(rows: DataFrame) -> DataFrame:
-    """Per (street, bucket): ``s_c`` the sum of deltas, ``m_c`` the lowest running
-    sum (at most 0), the last payload timestamp and the last log position.
-    Grouped on the window's own keys, so no further shuffle."""
+def _slice_summaries(running: DataFrame, keys: list[str]) -> DataFrame:
+    """Per slice: ``s_c`` the sum of deltas, ``m_c`` the lowest running sum (at
+    most 0), the last payload timestamp and the last log position. Grouped on
+    the window's own keys, so no further shuffle."""
     aggs = [F.count(F.lit(1)).alias("rows")]
     for c in COUNTERS:
         aggs += [F.sum(f"d_{c}").cast("int").alias(f"s_{c}"),
                  F.least(F.lit(0), F.min(f"_p_{c}")).cast("int").alias(f"m_{c}")]
     aggs += [F.max_by("timestamp", log_order()).alias("last_timestamp"),
              F.max(log_order()).alias("last_order")]
-    return rows.groupBy("street", "_bucket").agg(*aggs)
+    return running.groupBy(*keys).agg(*aggs)
 
 
-def _with_bucket_offsets(summaries: DataFrame, order_col: str) -> DataFrame:
-    """Add, per bucket, ``before_c`` (sum of the street's earlier buckets) and
-    ``low_c`` (the lowest street-level prefix sum reached before it, at most 0).
-    The window holds one row per bucket of a street: a handful even for a hot
-    street."""
-    prior = (Window.partitionBy("street").orderBy(order_col)
+def _with_offsets(summaries: DataFrame, keys: list[str], order_col: str) -> DataFrame:
+    """Add, per summary, ``before_c`` (the sum of the earlier ones with equal
+    ``keys``) and ``low_c`` (the lowest prefix sum reached before it, at most 0).
+    The window holds one small row per slice, also for a hot street."""
+    prior = (Window.partitionBy(*keys).orderBy(order_col)
              .rowsBetween(Window.unboundedPreceding, -1))
     out = summaries
     for c in COUNTERS:
@@ -94,7 +85,7 @@ def fold_summaries(summaries: DataFrame, saved: DataFrame | None = None,
                    order_col: str = "hour_start") -> DataFrame:
     """Merge consecutive summaries (ordered by ``order_col``) into the street
     table, optionally continuing from a saved street table (``x = S + max(x0, -M)``)."""
-    offs = _with_bucket_offsets(summaries, order_col)
+    offs = _with_offsets(summaries, ["street"], order_col)
     aggs = []
     for c in COUNTERS:
         aggs += [F.sum(f"s_{c}").alias(f"S_{c}"),
@@ -118,21 +109,24 @@ def fold_summaries(summaries: DataFrame, saved: DataFrame | None = None,
 
 
 def street_occupancy(deltas: DataFrame, saved: DataFrame | None = None,
-                     max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+                     slice_ms: int = SLICE_MS) -> DataFrame:
     """The street table: per street, the three floored counters and ``updated``,
     the payload timestamp of the last record folded (even if null or older)."""
-    summaries = _bucket_summaries(_running(_counted(deltas, max_rows)))
-    return fold_summaries(summaries, saved, order_col="_bucket")
+    keys = ["street", "_slice"]
+    summaries = _slice_summaries(_running(_counted(deltas, slice_ms), keys), keys)
+    return fold_summaries(summaries, saved, order_col="_slice")
 
 
-def prefix_sums(deltas: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+def prefix_sums(deltas: DataFrame, slice_ms: int = SLICE_MS) -> DataFrame:
     """Each counted row with its street-level running sum ``P_c`` of every
     counter's deltas and ``LOW_c``, the lowest of 0 and all running sums up to
     and including the row."""
-    rows = _running(_counted(deltas, max_rows))
-    offs = _with_bucket_offsets(_bucket_summaries(rows), "_bucket").select(
-        "street", "_bucket", *[f"before_{c}" for c in COUNTERS], *[f"low_{c}" for c in COUNTERS])
-    joined = rows.join(offs, on=["street", "_bucket"], how="inner")
+    keys = ["street", "_slice"]
+    # The rows feed the summaries and the result: compute them once.
+    rows = _running(_counted(cut_lineage(deltas, "street-deltas"), slice_ms), keys)
+    offs = _with_offsets(_slice_summaries(rows, keys), ["street"], "_slice").select(
+        *keys, *[f"before_{c}" for c in COUNTERS], *[f"low_{c}" for c in COUNTERS])
+    joined = rows.join(offs, on=keys, how="inner")
     cols = []
     for c in COUNTERS:
         cols.append((F.col(f"before_{c}") + F.col(f"_p_{c}")).alias(f"P_{c}"))
@@ -142,35 +136,35 @@ def prefix_sums(deltas: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFram
                          *[f"d_{c}" for c in COUNTERS], "timestamp", *cols)
 
 
-def counter_history(deltas: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+def counter_history(deltas: DataFrame, slice_ms: int = SLICE_MS) -> DataFrame:
     """The change stream of the street table: each street's counters right after
     every enriched row folded into it (``x_i = P_i - min(0, min_{j<=i} P_j)``)."""
-    pre = prefix_sums(deltas, max_rows)
+    pre = prefix_sums(deltas, slice_ms)
     return pre.select("partition", "seq", "record_ts", "street",
                       *[(F.col(f"P_{c}") - F.col(f"LOW_{c}")).cast("int").alias(c) for c in COUNTERS],
                       F.col("timestamp").alias("updated"))
 
 
 def segment_summaries(deltas: DataFrame, bucket_ms: int = HOUR_MS,
-                      max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+                      slice_ms: int = SLICE_MS) -> DataFrame:
     """Per street and hour (``bucket_ms``), the mergeable summary of its counter changes.
 
     ``s_c`` is the sum of ``d_c``, ``m_c`` the lowest running sum within the
     hour (the empty prefix counts as 0, so ``m_c <= 0``), ``last_timestamp``
     the payload timestamp of the hour's last row and ``last_order`` its log
-    position. Computed by plain aggregation from the street-level running
-    sums: with ``P`` the running sum and ``P0`` its value just before the
-    hour, ``m = min(0, min(P) - P0)``.
+    position. The summaries of an hour's time slices are merged in order, as
+    ``(S1 + S2, min(M1, S1 + M2))``.
     """
-    pre = prefix_sums(deltas, max_rows)
-    aggs = [F.count(F.lit(1)).alias("rows")]
+    rows = _counted(deltas, slice_ms).withColumn("hour_start", bucket_start(F.col("record_ts"), bucket_ms))
+    keys = ["street", "hour_start"]
+    slices = _slice_summaries(_running(rows, [*keys, "_slice"]), [*keys, "_slice"])
+    aggs = [F.sum("rows").alias("rows")]
     for c in COUNTERS:
-        before = F.min_by(F.col(f"P_{c}") - F.col(f"d_{c}"), log_order())
-        aggs += [F.sum(f"d_{c}").cast("int").alias(f"s_{c}"),
-                 F.least(F.lit(0), F.min(f"P_{c}") - before).cast("int").alias(f"m_{c}")]
-    aggs += [F.max_by("timestamp", log_order()).alias("last_timestamp"),
-             F.max(log_order()).alias("last_order")]
-    return pre.groupBy("street", bucket_start(F.col("record_ts"), bucket_ms).alias("hour_start")).agg(*aggs)
+        aggs += [F.sum(f"s_{c}").cast("int").alias(f"s_{c}"),
+                 F.least(F.lit(0), F.min(F.col(f"before_{c}") + F.col(f"m_{c}"))).cast("int").alias(f"m_{c}")]
+    aggs += [F.max_by("last_timestamp", "last_order").alias("last_timestamp"),
+             F.max("last_order").alias("last_order")]
+    return _with_offsets(slices, keys, "_slice").groupBy(*keys).agg(*aggs)
 
 
 def hourly_snapshots(history: DataFrame) -> DataFrame:

@@ -2,14 +2,11 @@
 
 A plain ``Window.partitionBy(key).orderBy(...)`` sends every row of a key to
 one task; a meter or street holding a third of a log would then be processed
-by a single core. These helpers first count each key's rows (one aggregation,
-combined map-side). Keys with more than ``max_rows`` rows are *hot*: their
-history is cut into time buckets sized to hold about ``max_rows`` rows each.
-Other keys stay whole (one bucket). Row-level work runs in windows over
-``(key, bucket)``; consecutive buckets of a hot key are connected through a
-small table of bucket edges, built for hot keys only. The hot-key table is
-capped at the ``MAX_HOT_KEYS`` busiest keys, a fixed size bound, so it is
-broadcast and the log is never shuffled against it.
+by a single core. Here the history of every key is cut into time slices of a
+fixed width. Row-level work runs in windows over ``(key, slice)``, and
+consecutive slices of a key are connected through one small row per slice. So
+no key has to be counted or treated differently, and the rows that meet in one
+task depend on the slice width, not on the length of the log.
 """
 
 from __future__ import annotations
@@ -21,10 +18,8 @@ from curbstone.session import cut_lineage
 from curbstone.sources.logs import log_order
 
 HOUR_MS = 3_600_000
-# Most rows one window partition (one task) handles before a key is split.
-DEFAULT_MAX_ROWS = 100_000
-# Most keys split at once: bounds the broadcast hot-key table (about 40 bytes a key).
-MAX_HOT_KEYS = 100_000
+# Width of a time slice: a month of one key's history makes about 4,400 slices.
+SLICE_MS = 600_000
 ORDER = ["record_ts", "partition", "seq"]
 
 
@@ -33,45 +28,13 @@ def bucket_start(record_ts: Column, bucket_ms: int) -> Column:
     return record_ts - F.pmod(record_ts, F.lit(int(bucket_ms)))
 
 
-def hot_keys(df: DataFrame, keys: list[str], max_rows: int = DEFAULT_MAX_ROWS,
-             time_col: str = "record_ts", max_keys: int = MAX_HOT_KEYS) -> DataFrame:
-    """Keys with more than ``max_rows`` rows, with the start and width of their
-    time buckets (``_base``, ``_width``), chosen so a bucket holds about
-    ``max_rows`` rows when the key's rows are spread evenly in time.
-
-    At most the ``max_keys`` busiest keys are returned, so the table has a
-    fixed size bound and can be broadcast; a key left whole beyond them has at
-    most ``N / (max_keys + 1)`` of the ``N`` rows.
-    """
-    stats = (df.groupBy(*keys)
-             .agg(F.count(F.lit(1)).alias("_n"), F.min(time_col).alias("_base"),
-                  F.max(time_col).alias("_last")))
-    # In floating point and clamped: a span times the row budget can exceed
-    # 64 bits (saved-table rows sit at the lowest representable time).
-    span = F.col("_last").cast("double") - F.col("_base").cast("double") + F.lit(1.0)
-    width = F.greatest(F.lit(1), F.ceil(F.least(span * F.lit(float(max_rows)) / F.col("_n"),
-                                                F.lit(float(2 ** 62)))).cast("long"))
-    return (stats.where(F.col("_n") > F.lit(int(max_rows)))
-            .orderBy(F.desc("_n")).limit(int(max_keys))
-            .select(*keys, "_base", width.alias("_width")))
-
-
-def with_buckets(df: DataFrame, keys: list[str], hot: DataFrame, time_col: str = "record_ts") -> DataFrame:
-    """Add ``_bucket`` (0 for keys that are not hot) and ``_hot``.
-
-    The hot-key table holds at most ``MAX_HOT_KEYS`` rows, so it is broadcast
-    and the rows are not shuffled to meet it.
-    """
-    joined = df.join(F.broadcast(hot), on=keys, how="left")
-    bucket = F.when(F.col("_width").isNull(), F.lit(0).cast("long")).otherwise(
-        F.floor((F.col(time_col) - F.col("_base")) / F.col("_width")).cast("long"))
-    return (joined.withColumn("_bucket", bucket)
-            .withColumn("_hot", F.col("_width").isNotNull())
-            .drop("_base", "_width"))
+def time_slice(time_col: str, slice_ms: int) -> Column:
+    """Number of the time slice a row falls in; later slices have higher numbers."""
+    return F.expr(f"`{time_col}` div {int(slice_ms)}L")
 
 
 def with_neighbor(df: DataFrame, keys: list[str], fields: list[str], name: str,
-                  direction: str = "previous", max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+                  direction: str = "previous", slice_ms: int = SLICE_MS) -> DataFrame:
     """Add column ``name``: a struct of ``fields`` of the row just before
     (``direction="previous"``) or just after (``"next"``) each row, in log order
     among rows with equal ``keys``; null when there is none.
@@ -81,73 +44,55 @@ def with_neighbor(df: DataFrame, keys: list[str], fields: list[str], name: str,
     if direction not in ("previous", "next"):
         raise ValueError("direction must be 'previous' or 'next'")
     previous = direction == "previous"
+    shift, pick = (F.lag, F.max_by) if previous else (F.lead, F.min_by)
     payload = F.struct(*[F.col(c) for c in fields])
-    # The rows feed the per-key count and the windows: compute them once.
-    df = cut_lineage(df, "neighbor-rows")
-    rows = with_buckets(df, keys, hot_keys(df, keys, max_rows))
-    w = Window.partitionBy(*keys, "_bucket").orderBy(*ORDER)
-    rows = rows.withColumn("_inner", (F.lag if previous else F.lead)(payload).over(w))
-    pick = F.max_by if previous else F.min_by
-    edges = (rows.where(F.col("_hot")).groupBy(*keys, "_bucket")
-             .agg(pick(payload, log_order()).alias("_edge")))
-    wk = Window.partitionBy(*keys).orderBy("_bucket")
-    carry = edges.select(*keys, "_bucket",
-                         (F.lag if previous else F.lead)("_edge").over(wk).alias("_carry"))
-    return (rows.join(carry, on=[*keys, "_bucket"], how="left")
+    # The rows feed the windows and the slice edges: compute them once.
+    rows = cut_lineage(df, "neighbor-rows").withColumn("_slice", time_slice("record_ts", slice_ms))
+    edges = rows.groupBy(*keys, "_slice").agg(pick(payload, log_order()).alias("_edge"))
+    carry = edges.select(*keys, "_slice", shift("_edge").over(
+        Window.partitionBy(*keys).orderBy("_slice")).alias("_carry"))
+    inner = shift(payload).over(Window.partitionBy(*keys, "_slice").orderBy(*ORDER))
+    return (rows.withColumn("_inner", inner)
+            .join(carry, on=[*keys, "_slice"], how="left")
             .withColumn(name, F.coalesce(F.col("_inner"), F.col("_carry")))
-            .drop("_inner", "_carry", "_bucket", "_hot"))
+            .drop("_inner", "_carry", "_slice"))
 
 
 def asof_latest(probes: DataFrame, records: DataFrame, key: str, fields: list[str],
-                max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+                slice_ms: int = SLICE_MS) -> DataFrame:
     """For every probe, the ``fields`` of the last record with the same ``key``
     whose ``record_ts`` is at most the probe's ``probe_ts`` (log order; records
     at equal times count as earlier). Returns ``probe_id, found, _rec`` where
     ``_rec`` is the record's struct of fields (null when none).
 
     ``probes``: ``probe_id, key, probe_ts``; ``records``: distinct records with
-    ``key, record_ts, partition, seq`` and ``fields``. Nothing is paired: a
-    probe and the records before it meet in one ordered window per
-    ``(key, bucket)``, and a hot key's buckets pass their last record on.
+    ``key, record_ts, partition, seq`` and ``fields``. Only records of probed
+    keys are sorted. Nothing is paired: a probe and the records before it meet
+    in one ordered window per ``(key, slice)``, and every slice passes its last
+    record on to the later ones.
     """
     rec_struct = F.struct(*[F.col(c) for c in fields])
-    recs = records.select(
+    recs = records.join(probes.select(key).distinct(), key, "left_semi").select(
         F.col(key).alias("_k"), F.col("record_ts").alias("_t"), F.lit(0).alias("_side"),
         F.col("partition").alias("_p"), F.col("seq").alias("_s"),
         rec_struct.alias("_rec"), F.lit(None).cast("long").alias("_probe"))
     prb = probes.select(
         F.col(key).alias("_k"), F.col("probe_ts").alias("_t"), F.lit(1).alias("_side"),
         F.lit(None).cast("int").alias("_p"), F.lit(None).cast("long").alias("_s"),
-        F.lit(None).cast(rec_struct_type(records, fields)).alias("_rec"),
+        F.lit(None).cast(recs.schema["_rec"].dataType).alias("_rec"),
         F.col("probe_id").alias("_probe"))
-    recs = cut_lineage(recs, "asof-records")
-    hot = hot_keys(recs, ["_k"], max_rows, time_col="_t")
-    both = with_buckets(recs.unionByName(prb), ["_k"], hot, time_col="_t")
-    w = (Window.partitionBy("_k", "_bucket").orderBy("_t", "_side", "_p", "_s")
+    both = recs.unionByName(prb).withColumn("_slice", time_slice("_t", slice_ms))
+    w = (Window.partitionBy("_k", "_slice").orderBy("_t", "_side", "_p", "_s")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     tagged = cut_lineage(both.withColumn("_in", F.last("_rec", ignorenulls=True).over(w)), "asof-tagged")
-    # For hot keys: the last record of every non-empty bucket, and the buckets
-    # probes fall in; a probe's carry is the last record of an earlier bucket.
-    last_in_bucket = (tagged.where(F.col("_hot") & (F.col("_side") == 0))
-                      .groupBy("_k", "_bucket")
-                      .agg(F.max_by("_rec", F.struct("_t", "_p", "_s")).alias("_last"))
-                      .withColumn("_side", F.lit(1)))
-    probe_buckets = (tagged.where(F.col("_hot") & (F.col("_side") == 1)).select("_k", "_bucket").distinct()
-                     .withColumn("_last", F.lit(None).cast(last_in_bucket.schema["_last"].dataType))
-                     .withColumn("_side", F.lit(0)))
-    wk = (Window.partitionBy("_k").orderBy("_bucket", "_side")
-          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    carry = (probe_buckets.unionByName(last_in_bucket)
-             .withColumn("_carry", F.last("_last", ignorenulls=True).over(wk))
-             .where(F.col("_side") == 0).select("_k", "_bucket", "_carry"))
-    hits = (tagged.where(F.col("_side") == 1)
-            .join(carry, on=["_k", "_bucket"], how="left")
-            .select(F.col("_probe").alias("probe_id"),
-                    F.coalesce(F.col("_in"), F.col("_carry")).alias("_hit")))
-    return hits.select("probe_id", F.col("_hit").isNotNull().alias("found"),
-                       F.col("_hit").alias("_rec"))
-
-
-def rec_struct_type(df: DataFrame, fields: list[str]):
-    """The Spark type of ``struct(fields)`` over ``df``."""
-    return df.select(F.struct(*[F.col(c) for c in fields]).alias("s")).schema["s"].dataType
+    is_record = F.col("_side") == 0
+    slices = tagged.groupBy("_k", "_slice").agg(
+        F.max_by("_rec", F.when(is_record, F.struct("_t", "_p", "_s"))).alias("_last"),
+        F.max("_side").alias("_probed"))
+    before = (Window.partitionBy("_k").orderBy("_slice")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    carry = (slices.withColumn("_carry", F.last("_last", ignorenulls=True).over(before))
+             .where(F.col("_probed") == 1).select("_k", "_slice", "_carry"))
+    hit = F.coalesce(F.col("_in"), F.col("_carry"))
+    return (tagged.where(~is_record).join(carry, on=["_k", "_slice"], how="left")
+            .select(F.col("_probe").alias("probe_id"), hit.isNotNull().alias("found"), hit.alias("_rec")))

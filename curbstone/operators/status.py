@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbstone.functions.columns import decode_status
-from curbstone.operators.ordering import DEFAULT_MAX_ROWS, with_neighbor
+from curbstone.operators.ordering import SLICE_MS, with_neighbor
 from curbstone.sources.logs import distinct_records, log_order
 
 
@@ -15,15 +15,14 @@ def parse_status(status: DataFrame, keep_value: bool = False) -> DataFrame:
 
     Columns: partition, seq, record_ts, key, kind, prev, status, timestamp
     (plus, with ``keep_value``, the raw ``value`` of malformed and empty
-    records). The payload is decoded before the de-duplicating shuffle, so
-    only the three fields travel.
+    records). Copies are removed first: each payload is decoded once, and in
+    parallel even if the log is one small file.
     """
     base = status.where(F.col("key").isNotNull()).select("partition", "seq", "record_ts", "key", "value")
-    decoded = decode_status(base)
-    # Only quarantined kinds keep their raw text; valid rows travel without it.
+    decoded = decode_status(distinct_records(base))
+    # Only quarantined kinds keep their raw text; valid rows go on without it.
     raw = [F.when(F.col("kind").isin("malformed", "empty"), F.col("value")).alias("value")] if keep_value else []
-    return distinct_records(decoded.select("partition", "seq", "record_ts", "key", *raw,
-                                           "kind", "prev", "status", "timestamp"))
+    return decoded.select("partition", "seq", "record_ts", "key", *raw, "kind", "prev", "status", "timestamp")
 
 
 def latest_status(status: DataFrame) -> DataFrame:
@@ -45,22 +44,22 @@ def latest_status_changes(status: DataFrame) -> DataFrame:
             .withColumn("deleted", F.col("value").isNull()))
 
 
-def inconsistent_transitions(parsed: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+def inconsistent_transitions(parsed: DataFrame, slice_ms: int = SLICE_MS) -> DataFrame:
     """Valid records whose reported ``prev`` differs from the status of the
     meter's previous valid record (exact text; two nulls are equal)."""
     valid = parsed.where(F.col("kind") == "valid")
-    prev = with_neighbor(valid, ["key"], ["status"], "_prev", "previous", max_rows)
+    prev = with_neighbor(valid, ["key"], ["status"], "_prev", "previous", slice_ms)
     return (prev.where(F.col("_prev").isNotNull()
                        & ~F.col("prev").eqNullSafe(F.col("_prev.status")))
             .select("partition", "seq", "record_ts", "key", "prev",
                     F.col("_prev.status").alias("expected_prev")))
 
 
-def late_payload_timestamps(parsed: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+def late_payload_timestamps(parsed: DataFrame, slice_ms: int = SLICE_MS) -> DataFrame:
     """Valid records whose payload timestamp is lower than that of the meter's
     previous valid record (both non-null)."""
     valid = parsed.where(F.col("kind") == "valid")
-    prev = with_neighbor(valid, ["key"], ["timestamp"], "_prev", "previous", max_rows)
+    prev = with_neighbor(valid, ["key"], ["timestamp"], "_prev", "previous", slice_ms)
     return (prev.where(F.col("timestamp") < F.col("_prev.timestamp"))
             .select("partition", "seq", "record_ts", "key", "timestamp",
                     F.col("_prev.timestamp").alias("previous_timestamp"),

@@ -23,8 +23,7 @@ def _changes(spark: SparkSession, data_dir: str, until_ts: int | None = None,
 
 def _status(spark: SparkSession, data_dir: str, until_ts: int | None = None,
             after_ts: int | None = None) -> DataFrame:
-    return read_log(spark, table_path(data_dir, "meter_status"), until_ts=until_ts, after_ts=after_ts,
-                    spread_scan=True)
+    return read_log(spark, table_path(data_dir, "meter_status"), until_ts=until_ts, after_ts=after_ts)
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -274,8 +273,10 @@ def answer_lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     records = (st.where(F.col("key").isNotNull())
                .select("key", "value", "record_ts", "partition", "seq")
                .distinct())
-    history = occupancy.counter_history(_deltas(spark, data_dir))
-    return lookup.answer_requests(_requests(spark, data_dir), records, history)
+    requests = _requests(spark, data_dir)
+    asked = lookup.requested(requests, "street").withColumnRenamed("param", "street")
+    history = occupancy.counter_history(_deltas(spark, data_dir).join(asked, "street", "left_semi"))
+    return lookup.answer_requests(requests, records, history)
 
 
 # -- jobs that write tables ---------------------------------------------------

@@ -1,5 +1,4 @@
-"""On real tables, forcing hot-key splitting (a small row budget per task)
-changes no result."""
+"""On real tables, the width of the time slices changes no result."""
 
 from __future__ import annotations
 
@@ -11,7 +10,7 @@ from curbstone.plans.reference_sql import REFERENCE_SQL
 from curbstone.sources.logs import read_log, table_path
 from tests.compare import assert_same, duck
 
-SMALL = 40  # rows per task: the busiest meter and most streets become hot
+SMALL = 7_000  # ms: nearly every record is in a slice of its own
 
 
 def _logs(spark, data_dir):
@@ -22,12 +21,12 @@ def _logs(spark, data_dir):
 def test_split_street_fold_and_history(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
     changes, st = _logs(spark, data_dir)
-    deltas = occupancy.transition_deltas(enrich.enrich_as_of(changes, st, max_rows=SMALL))
+    deltas = occupancy.transition_deltas(enrich.enrich_as_of(changes, st, slice_ms=SMALL))
     con = duck(data_dir)
-    assert_same(occupancy.street_occupancy(deltas, max_rows=SMALL), con.execute(REFERENCE_SQL["street_occupancy"]).df())
-    assert_same(occupancy.counter_history(deltas, max_rows=SMALL),
+    assert_same(occupancy.street_occupancy(deltas, slice_ms=SMALL), con.execute(REFERENCE_SQL["street_occupancy"]).df())
+    assert_same(occupancy.counter_history(deltas, slice_ms=SMALL),
                 con.execute(REFERENCE_SQL["street_counter_history"]).df())
-    assert_same(occupancy.segment_summaries(deltas, max_rows=SMALL).drop("last_order"),
+    assert_same(occupancy.segment_summaries(deltas, slice_ms=SMALL).drop("last_order"),
                 con.execute(REFERENCE_SQL["street_segment_summaries"]).df())
 
 
@@ -36,11 +35,11 @@ def test_split_neighbors(spark, data_root):
     changes, st = _logs(spark, data_dir)
     con = duck(data_dir)
     parsed = status.parse_status(st)
-    assert_same(status.inconsistent_transitions(parsed, max_rows=SMALL),
+    assert_same(status.inconsistent_transitions(parsed, slice_ms=SMALL),
                 con.execute(REFERENCE_SQL["inconsistent_transitions"]).df())
-    assert_same(status.late_payload_timestamps(parsed, max_rows=SMALL),
+    assert_same(status.late_payload_timestamps(parsed, slice_ms=SMALL),
                 con.execute(REFERENCE_SQL["late_payload_timestamps"]).df())
-    assert_same(changelog.meter_history(changelog.cdc_after_image(changes), max_rows=2),
+    assert_same(changelog.meter_history(changelog.cdc_after_image(changes), slice_ms=2),
                 con.execute(REFERENCE_SQL["meter_history"]).df())
 
 
@@ -51,5 +50,5 @@ def test_split_asof_lookups(spark, data_root):
                .distinct())
     history = occupancy.counter_history(occupancy.transition_deltas(enrich.enrich_as_of(changes, st)))
     requests = jobs._requests(spark, data_dir)
-    got = lookup.answer_requests(requests, records, history, max_rows=SMALL)
+    got = lookup.answer_requests(requests, records, history, slice_ms=SMALL)
     assert_same(got, duck(data_dir).execute(REFERENCE_SQL["answer_lookup_requests"]).df())

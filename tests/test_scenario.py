@@ -86,7 +86,7 @@ def test_meter_status_durations_brute_force(spark, data_root):
             e[1] += 1
             e[2] += rows[i + 1].record_ts - r.record_ts
     got = {(r.id, r.status): [r.records, r.measured, r.total_ms]
-           for r in meter_status_durations(enriched, max_rows=30).collect()}
+           for r in meter_status_durations(enriched, slice_ms=30).collect()}
     assert got == dict(expected)
 
 
@@ -101,6 +101,6 @@ def test_resume_with_split_meter_history(spark):
     later_c, later_s = changes.where(F.col("record_ts") > cut), st.where(F.col("record_ts") > cut)
     whole = enrich.enrich(status.parse_status(later_s), enrich.meter_versions(later_c, saved_meters=saved))
     split = enrich.enrich(status.parse_status(later_s),
-                          enrich.meter_versions(later_c, saved_meters=saved, max_rows=1))
+                          enrich.meter_versions(later_c, saved_meters=saved, slice_ms=1))
     assert sorted(map(tuple, split.collect()), key=str) == sorted(map(tuple, whole.collect()), key=str)
     assert split.count() == 3  # m1, m2 and m3; m9 was never registered
