@@ -38,7 +38,12 @@ def scan_meter_changes(changes: DataFrame) -> DataFrame:
 
 def malformed_meter_changes(changes: DataFrame) -> DataFrame:
     """Change records whose value is not a JSON object, raw text kept for repair."""
-    return (decode_changes(changes, keep_key=True).where(F.col("kind") == "malformed")
+    return unreadable(decode_changes(changes, keep_key=True))
+
+
+def unreadable(decoded: DataFrame) -> DataFrame:
+    """The malformed records of ``decode_changes(..., keep_key=True)``."""
+    return (decoded.where(F.col("kind") == "malformed")
             .select("partition", "seq", "record_ts", "key", "value"))
 
 
@@ -47,7 +52,12 @@ def cdc_after_image(changes: DataFrame) -> DataFrame:
 
     A delete carries ``before.id`` with null row fields and ``deleted = true``.
     """
-    return (decode_changes(changes).where(F.col("kind").isin("upsert", "delete"))
+    return after_images(decode_changes(changes))
+
+
+def after_images(decoded: DataFrame) -> DataFrame:
+    """The upsert and delete records of ``decode_changes`` as meter rows."""
+    return (decoded.where(F.col("kind").isin("upsert", "delete"))
             .select("partition", "seq", "record_ts", "id", "address", "latitude", "longitude",
                     (F.col("kind") == "delete").alias("deleted")))
 

@@ -77,3 +77,21 @@ def latest_enriched_per_meter(enriched: DataFrame) -> DataFrame:
     rest = [c for c in ENRICHED_COLUMNS if c != "id"]
     last = enriched.groupBy("id").agg(F.max_by(F.struct(*rest), order).alias("_r"))
     return last.select("id", *[F.col(f"_r.{c}").alias(c) for c in rest])
+
+
+def late_registrations(parsed: DataFrame, after_image: DataFrame) -> DataFrame:
+    """Valid status records that were dropped because their meter was registered
+    only later, with the meter row of that first registration.
+
+    ``registered_ts`` is when it arrived. Records of meters deleted before the
+    record, or never registered, are not recovered.
+    """
+    row = F.struct("address", "latitude", "longitude", F.col("record_ts").alias("registered_ts"))
+    first = (after_image.where(~F.col("deleted")).groupBy("id")
+             .agg(F.min_by(row, F.struct("record_ts", "partition", "seq")).alias("_first")))
+    # Change records come first at equal times.
+    return (parsed.where(F.col("kind") == "valid").join(first, F.col("key") == F.col("id"))
+            .where(F.col("record_ts") < F.col("_first.registered_ts"))
+            .select("id", "_first.address", "_first.latitude", "_first.longitude",
+                    F.col("prev").alias("previousStatus"), "status", "timestamp",
+                    "record_ts", "partition", "seq", "_first.registered_ts"))

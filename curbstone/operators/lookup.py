@@ -34,6 +34,21 @@ def lookup_streets(streets: DataFrame, requests: DataFrame) -> DataFrame:
     return requested(requests, "street").join(bodies, on="param", how="inner")
 
 
+def lookup_saved(requests: DataFrame, meters: DataFrame, streets: DataFrame) -> DataFrame:
+    """Look up every requested ``(kind, param)`` in saved key-value tables ``(k, v)``.
+
+    Meter requests read ``meters``, street requests ``streets``; the text found is
+    returned as stored. Unknown keys, empty texts and other kinds are not found.
+    """
+    saved = (meters.select(F.lit("meter").alias("kind"), F.col("k").alias("param"), F.col("v").alias("body"))
+             .unionByName(streets.select(F.lit("street").alias("kind"), F.col("k").alias("param"),
+                                         F.col("v").alias("body")))
+             .where(F.col("body") != F.lit("")))
+    return (requests.where(F.col("param").isNotNull()).select("kind", "param").distinct()
+            .join(saved, ["kind", "param"], "left")
+            .select("kind", "param", F.col("body").isNotNull().alias("found"), "body"))
+
+
 def answer_requests(requests: DataFrame, status_records: DataFrame, street_history: DataFrame,
                     slice_ms: int = SLICE_MS) -> DataFrame:
     """Answer each logged request with the state at its arrival.

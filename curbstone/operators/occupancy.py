@@ -82,9 +82,10 @@ def _with_offsets(summaries: DataFrame, keys: list[str], order_col: str) -> Data
 
 
 def fold_summaries(summaries: DataFrame, saved: DataFrame | None = None,
-                   order_col: str = "hour_start") -> DataFrame:
+                   order_col: str = "hour_start", only_changed: bool = False) -> DataFrame:
     """Merge consecutive summaries (ordered by ``order_col``) into the street
-    table, optionally continuing from a saved street table (``x = S + max(x0, -M)``)."""
+    table, optionally continuing from a saved street table (``x = S + max(x0, -M)``).
+    ``only_changed`` leaves out the saved streets that have no summary."""
     offs = _with_offsets(summaries, ["street"], order_col)
     aggs = []
     for c in COUNTERS:
@@ -98,7 +99,7 @@ def fold_summaries(summaries: DataFrame, saved: DataFrame | None = None,
             F.col("_upd").alias("updated"))
     old = saved.select("street", *[F.col(c).alias(f"x0_{c}") for c in COUNTERS],
                        F.col("updated").alias("_old_upd"))
-    both = per_street.withColumn("_new", F.lit(True)).join(old, on="street", how="full")
+    both = per_street.withColumn("_new", F.lit(True)).join(old, on="street", how="left" if only_changed else "full")
     return both.select(
         "street",
         *[F.when(F.col("_new").isNull(), F.col(f"x0_{c}"))
@@ -109,12 +110,16 @@ def fold_summaries(summaries: DataFrame, saved: DataFrame | None = None,
 
 
 def street_occupancy(deltas: DataFrame, saved: DataFrame | None = None,
-                     slice_ms: int = SLICE_MS) -> DataFrame:
+                     slice_ms: int = SLICE_MS, only_changed: bool = False) -> DataFrame:
     """The street table: per street, the three floored counters and ``updated``,
-    the payload timestamp of the last record folded (even if null or older)."""
+    the payload timestamp of the last record folded (even if null or older).
+
+    With a ``saved`` street table the counters continue from it; ``only_changed``
+    then returns just the streets that ``deltas`` touch.
+    """
     keys = ["street", "_slice"]
     summaries = _slice_summaries(_running(_counted(deltas, slice_ms), keys), keys)
-    return fold_summaries(summaries, saved, order_col="_slice")
+    return fold_summaries(summaries, saved, "_slice", only_changed)
 
 
 def prefix_sums(deltas: DataFrame, slice_ms: int = SLICE_MS) -> DataFrame:
@@ -238,3 +243,19 @@ def occupancy_rate_hourly(snapshots: DataFrame, versions: DataFrame) -> DataFram
             .select("street", "hour_start", *COUNTERS, F.col("registered").cast("long").alias("registered"),
                     F.when(F.col("registered") > 0, F.col("occupied") / F.col("registered"))
                     .alias("occupied_rate")))
+
+
+def live_availability(meters: DataFrame, last_status: DataFrame) -> DataFrame:
+    """Per street, the meters registered there by their last reported status.
+
+    ``last_status`` holds ``id, status``, one row per meter that ever reported; a
+    null status counts as ``other``, a meter without a row as ``unreported``.
+    """
+    known = last_status.select("id", "status", F.lit(True).alias("_reported"))
+    located = (meters.select("id", street_of(F.col("address")).alias("street"))
+               .where(F.col("street").isNotNull()).join(known, "id", "left"))
+    counts = {c: F.count(F.when(F.col("status") == F.lit(s), 1)) for c, s in COUNTED_STATUSES.items()}
+    reported = F.count("_reported")
+    return located.groupBy("street").agg(
+        F.count(F.lit(1)).alias("meters"), *[n.alias(c) for c, n in counts.items()],
+        (reported - sum(counts.values())).alias("other"), (F.count(F.lit(1)) - reported).alias("unreported"))

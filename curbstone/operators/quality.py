@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from curbstone.functions.columns import street_of
 from curbstone.operators.enrich import match_versions
+from curbstone.operators.ordering import with_neighbor
 
 
 def dropped_status_events(parsed: DataFrame, versions: DataFrame) -> DataFrame:
@@ -107,3 +108,19 @@ def log_quality_report(spark: SparkSession, changes: DataFrame, scanned: DataFra
         "log string, measure string")
     return (measures.join(counts, on=["log", "measure"], how="left")
             .select("log", "measure", F.coalesce(F.col("records"), F.lit(0)).cast("long").alias("records")))
+
+
+def archived_offsets(archive: DataFrame, slice_offsets: int = 100_000) -> DataFrame:
+    """Per log, day and partition of an archive, its records and missing offsets.
+
+    ``missing`` counts the offsets between each record and the one before it in its
+    log partition, on whatever day; a partition's first record adds none.
+    """
+    # Offsets take the place of times, so a log partition is split like any long history.
+    rows = archive.select("log", F.col("partition").alias("_part"), "day", F.col("seq").alias("record_ts"),
+                          F.lit(0).alias("partition"), "seq")
+    gaps = with_neighbor(rows, ["log", "_part"], ["seq"], "_prev", "previous", slice_offsets)
+    missing = F.coalesce(F.col("seq") - F.col("_prev.seq") - F.lit(1), F.lit(0))
+    return (gaps.groupBy("log", "day", F.col("_part").alias("partition"))
+            .agg(F.count(F.lit(1)).alias("records"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"),
+                 F.sum(missing).alias("missing")))

@@ -1,7 +1,9 @@
 """Jobs over a folder of tables (``meter_changes``, ``meter_status``, ``lookup_requests``).
 
-Every function takes ``(spark, data_dir)`` and returns a lazy DataFrame; the
-caller decides when to act. Point-in-time jobs take a ``cutoff`` in ms since
+Every function takes ``(spark, data_dir)`` and returns a DataFrame. Jobs that keep
+a table or log write it under ``out_dir`` (by default a new folder below the
+session's shared folder) and return it as written; jobs that use an
+intermediate result twice store it while the plan is made. Point-in-time jobs take a ``cutoff`` in ms since
 1970 (default 2026-03-16 00:00 UTC) that is pushed into the Parquet scans.
 """
 
@@ -11,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbstone.operators import changelog, enrich, lookup, occupancy, quality, status, usage
-from curbstone.sources.logs import read_log, read_requests, table_path
+from curbstone.plans import topology
+from curbstone.plans.topology import TopologyConfig, high_water_mark
+from curbstone.session import cut_lineage, run_folder
+from curbstone.sources.logs import distinct_records, read_log, read_requests, table_path
 
 DEFAULT_CUTOFF = 1773619200000  # 2026-03-16 00:00 UTC
 
@@ -38,6 +43,16 @@ def _deltas(spark: SparkSession, data_dir: str, until_ts: int | None = None) ->
     return occupancy.transition_deltas(_enriched(spark, data_dir, until_ts))
 
 
+def _config(spark: SparkSession, name: str, out_dir: str | None, **names: str) -> TopologyConfig:
+    return TopologyConfig(out_dir or run_folder(spark, name), **names)
+
+
+def _write_enriched(spark: SparkSession, data_dir: str, config: TopologyConfig) -> DataFrame:
+    """Append the enriched log and its quarantine; returns the log's messages."""
+    parsed = cut_lineage(status.parse_status(_status(spark, data_dir), keep_value=True), "parsed-status")
+    return topology.write_enriched_log(parsed, enrich.meter_versions(_changes(spark, data_dir)), config)
+
+
 # -- change log ---------------------------------------------------------------
 
 def scan_meter_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,9 +70,13 @@ def malformed_meter_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return changelog.malformed_meter_changes(_changes(spark, data_dir))
 
 
-def meter_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The meter table after the whole change log."""
-    return changelog.meter_table(changelog.cdc_after_image(_changes(spark, data_dir)))
+def meter_table(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                name: str = "meters") -> DataFrame:
+    """Write the meter table after the whole change log, and a quarantine of unreadable records."""
+    changes = _changes(spark, data_dir)
+    decoded = cut_lineage(changelog.decode_changes(changes, keep_key=True), "decoded-changes")
+    return topology.write_meter_table(decoded, high_water_mark(changes) or 0,
+                                      _config(spark, "meter-table", out_dir, meters=name))
 
 
 def meter_table_as_of(spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_CUTOFF) -> DataFrame:
@@ -82,7 +101,8 @@ def street_of_address(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def meters_per_street(spark: SparkSession, data_dir: str) -> DataFrame:
     """Meters currently registered per street."""
-    return changelog.meters_per_street(meter_table(spark, data_dir))
+    return changelog.meters_per_street(
+        changelog.meter_table(changelog.cdc_after_image(_changes(spark, data_dir))))
 
 
 def rekey_meters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +116,6 @@ def rekey_meters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_status_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status log read with its envelope schema, one row per record, raw text kept."""
-    from curbstone.sources.logs import distinct_records
 
     return distinct_records(_status(spark, data_dir))
 
@@ -106,9 +125,12 @@ def parse_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return status.parse_status(_status(spark, data_dir))
 
 
-def latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last raw status value per meter key."""
-    return status.latest_status(_status(spark, data_dir))
+def latest_status(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                  name: str = "iot-meters-update") -> DataFrame:
+    """Write the table of the last raw status value per meter key."""
+    st = _status(spark, data_dir)
+    return topology.write_latest_status(st, high_water_mark(st) or 0,
+                                        _config(spark, "latest-status", out_dir, latest=name))
 
 
 def latest_status_as_of(spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_CUTOFF) -> DataFrame:
@@ -133,19 +155,38 @@ def late_payload_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- enrichment ---------------------------------------------------------------
 
-def enrich_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Status records joined to the meter row in force at their arrival."""
-    return _enriched(spark, data_dir)
+def enrich_as_of(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                 name: str = "iot-meters-enriched") -> DataFrame:
+    """Join status records to the meter row in force at their arrival and append
+    them to the enriched log; unreadable records of registered meters are quarantined."""
+    config = _config(spark, "enriched", out_dir, enriched=name)
+    _write_enriched(spark, data_dir, config)
+    return topology.read_enriched_log(spark, config.path(name))
 
 
-def enriched_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enriched rows rendered as the enriched log's JSON messages keyed by meter id."""
-    from curbstone.functions.columns import enriched_json as render
+def enriched_json(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                  name: str = "iot-meters-enriched") -> DataFrame:
+    """The enriched log's JSON messages keyed by meter id, as appended to the log."""
+    log = _write_enriched(spark, data_dir, _config(spark, "enriched", out_dir, enriched=name))
+    return log.select("partition", "seq", "key", "value")
 
-    e = _enriched(spark, data_dir)
-    return e.select("partition", "seq", F.col("id").alias("key"),
-                    render(F.col("address"), F.col("id"), F.col("latitude"), F.col("longitude"),
-                           F.col("previousStatus"), F.col("status"), F.col("timestamp")).alias("value"))
+
+def recover_late_registrations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Recover the status records lost because their meter was registered too late.
+
+    They are appended to the enriched log, once, and the street table is written
+    anew from the whole log; returns the recovered records.
+    """
+    config = _config(spark, "recovered", out_dir)
+    changes, st = _changes(spark, data_dir), _status(spark, data_dir)
+    after = changelog.cdc_after_image(changes)
+    parsed = cut_lineage(status.parse_status(st, keep_value=True), "parsed-status")
+    topology.write_enriched_log(parsed, changelog.meter_history(after), config)
+    recovered = cut_lineage(enrich.late_registrations(parsed, after), "recovered")
+    topology.append_new(topology.enriched_log(recovered), config.path(config.enriched), st)
+    topology.write_street_table(topology.read_enriched_log(spark, config.path(config.enriched)),
+                                high_water_mark(changes, st) or 0, config)
+    return recovered
 
 
 def latest_enriched_per_meter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,7 +221,6 @@ def drop_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of each class of dirt and fate in both logs."""
-    from curbstone.session import cut_lineage
 
     changes, st = _changes(spark, data_dir), _status(spark, data_dir)
     # The parsed log and the enriched rows feed several counts: compute each once.
@@ -207,9 +247,12 @@ def transition_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     return _deltas(spark, data_dir).drop("record_ts", "timestamp")
 
 
-def street_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The street table: floored counters and last payload timestamp per street."""
-    return occupancy.street_occupancy(_deltas(spark, data_dir))
+def street_occupancy(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                     name: str = "iot-meters-aggregated") -> DataFrame:
+    """Write the street table: floored counters and last payload timestamp per street."""
+    batch = high_water_mark(_changes(spark, data_dir), _status(spark, data_dir)) or 0
+    return topology.write_street_table(_enriched(spark, data_dir), batch,
+                                       _config(spark, "street-table", out_dir, streets=name))
 
 
 def street_occupancy_as_of(spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_CUTOFF) -> DataFrame:
@@ -244,12 +287,12 @@ def street_last_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def street_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each street's counters as the street lookup's JSON."""
-    return occupancy.street_json_table(street_occupancy(spark, data_dir))
+    return occupancy.street_json_table(occupancy.street_occupancy(_deltas(spark, data_dir)))
 
 
 def street_counter_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Folded counters beside the meters whose latest status places them on the street."""
-    e = _enriched(spark, data_dir)
+    e = cut_lineage(_enriched(spark, data_dir), "enriched")
     return occupancy.street_counter_reconciliation(
         occupancy.street_occupancy(occupancy.transition_deltas(e)),
         enrich.latest_enriched_per_meter(e))
@@ -259,12 +302,13 @@ def street_counter_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
 
 def lookup_meters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest raw status of every requested meter id."""
-    return lookup.lookup_meters(latest_status(spark, data_dir), _requests(spark, data_dir))
+    return lookup.lookup_meters(status.latest_status(_status(spark, data_dir)), _requests(spark, data_dir))
 
 
 def lookup_streets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Street lookup JSON of every requested street name."""
-    return lookup.lookup_streets(street_occupancy(spark, data_dir), _requests(spark, data_dir))
+    return lookup.lookup_streets(occupancy.street_occupancy(_deltas(spark, data_dir)),
+                                 _requests(spark, data_dir))
 
 
 def answer_lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -289,27 +333,23 @@ def meter_topology_batch(spark: SparkSession, data_dir: str, out_dir: str | None
     shared folder). ``on_malformed="fail"`` stops on unreadable records
     instead of quarantining them.
     """
-    from curbstone.plans.topology import TopologyConfig, run_topology
-    from curbstone.session import run_folder
 
-    config = TopologyConfig(out_dir or run_folder(spark, "topology"))
-    return run_topology(spark, _changes(spark, data_dir), _status(spark, data_dir), config, on_malformed)
+    config = _config(spark, "topology", out_dir)
+    return topology.run_topology(spark, _changes(spark, data_dir), _status(spark, data_dir), config, on_malformed)
 
 
 def street_occupancy_resume(spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_CUTOFF,
                             out_dir: str | None = None) -> DataFrame:
     """Save the street and meter tables as of ``cutoff``, then continue the street
     table from that saved state with only the later records, and write it."""
-    from curbstone.plans.topology import resume_street_table
     from curbstone.schemas import METER_SCHEMA, STREET_SCHEMA
-    from curbstone.session import run_folder
 
     base = out_dir or run_folder(spark, "street-resume")
     street_occupancy_as_of(spark, data_dir, cutoff).write.parquet(f"{base}/saved_streets")
     meter_table_as_of(spark, data_dir, cutoff).write.parquet(f"{base}/saved_meters")
     saved_streets = spark.read.schema(STREET_SCHEMA).parquet(f"{base}/saved_streets")
     saved_meters = spark.read.schema(METER_SCHEMA).parquet(f"{base}/saved_meters")
-    resumed = resume_street_table(_changes(spark, data_dir, after_ts=cutoff),
+    resumed = topology.resume_street_table(_changes(spark, data_dir, after_ts=cutoff),
                                   _status(spark, data_dir, after_ts=cutoff), saved_meters, saved_streets)
     resumed.write.parquet(f"{base}/streets")
     return spark.read.schema(STREET_SCHEMA).parquet(f"{base}/streets")
@@ -318,36 +358,31 @@ def street_occupancy_resume(spark: SparkSession, data_dir: str, cutoff: int = DE
 def sink_enriched(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append the enriched log (JSON messages keyed by meter id, order columns
     kept) to a log folder, idempotently, and return the log as written."""
-    from curbstone.plans.topology import append_new, enriched_log
     from curbstone.schemas import ENRICHED_LOG_SCHEMA
-    from curbstone.session import run_folder
 
     path = f"{out_dir or run_folder(spark, 'enriched-log')}/enriched"
-    append_new(enriched_log(_enriched(spark, data_dir)), path, ["partition", "seq"], ENRICHED_LOG_SCHEMA)
+    topology.append_new(topology.enriched_log(_enriched(spark, data_dir)), path,
+                        _status(spark, data_dir))
     return spark.read.schema(ENRICHED_LOG_SCHEMA).parquet(path)
 
 
 def scan_enriched(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the enriched log, then read it back into enriched rows, as the
     street counters consume it."""
-    from curbstone.plans.topology import read_enriched_log
-    from curbstone.session import run_folder
 
     base = out_dir or run_folder(spark, "enriched-scan")
     sink_enriched(spark, data_dir, base)
-    return read_enriched_log(spark, f"{base}/enriched")
+    return topology.read_enriched_log(spark, f"{base}/enriched")
 
 
 def street_table_from_enriched_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the enriched log, then rebuild the street table from that log alone."""
-    from curbstone.plans.topology import enriched_log, read_enriched_log
     from curbstone.schemas import STREET_SCHEMA
-    from curbstone.session import run_folder
 
     base = out_dir or run_folder(spark, "street-rebuild")
-    enriched_log(_enriched(spark, data_dir)).write.parquet(f"{base}/enriched")
+    topology.enriched_log(_enriched(spark, data_dir)).write.parquet(f"{base}/enriched")
     rebuilt = occupancy.street_occupancy(occupancy.transition_deltas(
-        read_enriched_log(spark, f"{base}/enriched")))
+        topology.read_enriched_log(spark, f"{base}/enriched")))
     rebuilt.write.parquet(f"{base}/streets")
     return spark.read.schema(STREET_SCHEMA).parquet(f"{base}/streets")
 
@@ -357,14 +392,42 @@ def materialize_tables(spark: SparkSession, data_dir: str, cutoffs: tuple = (DEF
                        aggregated_name: str = "aggregated") -> DataFrame:
     """Fill the served stores in consecutive incremental runs (one per cutoff,
     then one for the rest of the logs) and return them as ``(store, k, v)``."""
-    from curbstone.plans.topology import materialize, read_stores
-    from curbstone.session import run_folder
 
     base = out_dir or run_folder(spark, "stores")
     changes, st = _changes(spark, data_dir), _status(spark, data_dir)
     for until in (*cutoffs, None):
-        materialize(spark, changes, st, base, until, update_name, aggregated_name)
-    return read_stores(spark, base, update_name, aggregated_name)
+        topology.materialize(spark, changes, st, base, until, update_name, aggregated_name)
+    return topology.read_stores(spark, base, update_name, aggregated_name)
+
+
+def lookup_saved_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                        update_name: str = "update", aggregated_name: str = "aggregated") -> DataFrame:
+    """Bring the served stores up to date, then answer every requested lookup from them alone."""
+    base = out_dir or run_folder(spark, "stores")
+    topology.materialize(spark, _changes(spark, data_dir), _status(spark, data_dir), base, None,
+                         update_name, aggregated_name)
+    stores = topology.read_stores(spark, base, update_name, aggregated_name)
+    return lookup.lookup_saved(_requests(spark, data_dir), stores.where(F.col("store") == update_name),
+                               stores.where(F.col("store") == aggregated_name))
+
+
+def archive_logs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Archive both logs by log and UTC day, each record once, before they expire.
+
+    Returns, read back from the archive, the records of each log, day and
+    partition and how many offsets are missing before them.
+    """
+    path = f"{out_dir or run_folder(spark, 'archive')}/archive"
+    for name, log in (("meter_changes", _changes(spark, data_dir)), ("meter_status", _status(spark, data_dir))):
+        dated = distinct_records(log).select("*", F.lit(name).alias("log"),
+                                             F.to_date(F.timestamp_millis("record_ts")).alias("day"))
+        topology.append_new(dated, path, log, by=("log", "day"))
+    return quality.archived_offsets(spark.read.schema(dated.schema).parquet(path))
+
+
+def street_turnover_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per street and day, how many parking stays began and how long they lasted."""
+    return usage.street_turnover_daily(_enriched(spark, data_dir))
 
 
 def lookup_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -384,7 +447,6 @@ def meter_uptime_gaps(spark: SparkSession, data_dir: str, min_gap_ms: int = 3_60
     """Per meter key, silences longer than ``min_gap_ms`` (default one hour)
     between consecutive status records."""
     from curbstone.operators.usage import meter_uptime_gaps as gaps
-    from curbstone.sources.logs import distinct_records
 
     st = _status(spark, data_dir).where(F.col("key").isNotNull())
     return gaps(distinct_records(st.select("key", "record_ts", "partition", "seq")), min_gap_ms)

@@ -64,3 +64,10 @@ def stream_topology(spark: SparkSession, data_dir: str, out_dir: str | None = No
     cfg = _config(spark, data_dir, "stream-topology", out_dir)
     _finish(*q.start_topology(spark, cfg, AVAILABLE_NOW))
     return q.street_store(spark, cfg).read()
+
+
+def stream_live_availability(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep the live counts of registered meters per street continuously; returns the counts."""
+    cfg = _config(spark, data_dir, "stream-live", out_dir)
+    _finish(q.start_live_availability(spark, cfg, AVAILABLE_NOW))
+    return q.live_store(spark, cfg).read()

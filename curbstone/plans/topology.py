@@ -46,13 +46,20 @@ class TopologyConfig:
         return f"{self.base.rstrip('/')}/{name}"
 
 
-def append_new(df: DataFrame, path: str, keys: list[str], schema: T.StructType) -> None:
-    """Append rows whose ``keys`` are not in the log at ``path`` yet (idempotent append)."""
+def append_new(df: DataFrame, path: str, source: DataFrame, by: tuple[str, ...] = ()) -> None:
+    """Append the records of ``df`` that the log at ``path`` does not hold yet, so
+    that a repeated run adds nothing.
+
+    ``source`` is the log ``df`` comes from: only the stretch of time it covers is
+    compared. ``by`` names the folders' columns.
+    """
     spark = df.sparkSession
     if path_exists(spark, path):
-        seen = spark.read.schema(schema).parquet(path).select(*keys)
+        first = source.agg(F.min("record_ts")).first()[0]
+        keys = [*by, "partition", "seq"]
+        seen = spark.read.schema(df.schema).parquet(path).where(F.col("record_ts") >= F.lit(first)).select(*keys)
         df = df.join(seen, on=keys, how="left_anti")
-    df.write.mode("append").parquet(path)
+    df.write.mode("append").partitionBy(*by).parquet(path)
 
 
 def high_water_mark(*logs: DataFrame) -> int | None:
@@ -104,40 +111,62 @@ def run_topology(spark: SparkSession, changes: DataFrame, status_log: DataFrame,
     """
     if on_malformed not in ("quarantine", "fail"):
         raise ValueError("on_malformed must be 'quarantine' or 'fail'")
-    after = changelog.cdc_after_image(changes)
-    versions = changelog.meter_history(after)
-    # Parsed once and stored: it feeds the enrichment and the quarantine.
+    # Each log is decoded once and stored: both feed several tables.
+    decoded = cut_lineage(changelog.decode_changes(changes, keep_key=True), "decoded-changes")
     parsed = cut_lineage(status.parse_status(status_log, keep_value=True), "parsed-status")
-    enriched = enrich.enrich(parsed.drop("value"), versions)
-    bad_changes = changelog.malformed_meter_changes(changes)
-    bad_status = quality.malformed_status_events(parsed, versions)
+    versions = changelog.meter_history(changelog.after_images(decoded))
     if on_malformed == "fail":
-        _fail_on(bad_changes, "unreadable change record")
-        _fail_on(bad_status.where(F.col("matched")), "unreadable status record of a registered meter")
+        _fail_on(changelog.unreadable(decoded), "unreadable change record")
+        _fail_on(quality.malformed_status_events(parsed, versions).where("matched"),
+                 "unreadable status record of a registered meter")
     batch = high_water_mark(changes, status_log) or 0
 
-    KeyedStore(spark, config.path(config.meters), METER_SCHEMA, ["id"]).upsert(
-        changelog.meter_table_rows(after), batch, deleted="deleted")
+    write_meter_table(decoded, batch, config)
+    write_enriched_log(parsed, versions, config)
+    # The street table is folded from the enriched log just written, so the
+    # counters read exactly what was published, and the enrichment is not
+    # computed a second time.
+    streets = write_street_table(read_enriched_log(spark, config.path(config.enriched)), batch, config)
+    write_latest_status(status_log, batch, config)
+    return streets
+
 
-    append_new(enriched_log(enriched), config.path(config.enriched), ["partition", "seq"],
-               ENRICHED_LOG_SCHEMA)
+def write_meter_table(decoded: DataFrame, batch: int, config: TopologyConfig) -> DataFrame:
+    """Upsert the meter table and quarantine malformed change records; returns the table.
 
-    # The street table is folded from the enriched log just written, so the
-    # counters read exactly what was published, and the lineage is cut: the
-    # enrichment is not computed a second time.
-    streets = occupancy.street_occupancy(occupancy.transition_deltas(
-        read_enriched_log(spark, config.path(config.enriched))))
-    street_store = KeyedStore(spark, config.path(config.streets), STREET_SCHEMA, ["street"])
-    street_store.upsert(streets, batch)
+    ``decoded`` is the change log from ``decode_changes(..., keep_key=True)``.
+    """
+    store = KeyedStore(decoded.sparkSession, config.path(config.meters), METER_SCHEMA, ["id"])
+    store.upsert(changelog.meter_table_rows(changelog.after_images(decoded)), batch, deleted="deleted")
+    append_new(changelog.unreadable(decoded), config.path(f"{config.quarantine}/meter_changes"), decoded)
+    return store.read()
+
+
+def write_enriched_log(parsed: DataFrame, versions: DataFrame, config: TopologyConfig) -> DataFrame:
+    """Append the enriched log and quarantine unreadable records of registered
+    meters; returns the log's messages.
+
+    ``parsed`` is the status log from ``parse_status(..., keep_value=True)``.
+    """
+    append_new(enriched_log(enrich.enrich(parsed, versions)), config.path(config.enriched), parsed)
+    append_new(quality.malformed_status_events(parsed, versions).where("matched"),
+               config.path(f"{config.quarantine}/meter_status"), parsed)
+    return distinct_records(parsed.sparkSession.read.schema(ENRICHED_LOG_SCHEMA)
+                            .parquet(config.path(config.enriched)))
+
+
+def write_street_table(enriched: DataFrame, batch: int, config: TopologyConfig) -> DataFrame:
+    """Fold enriched rows into the street table and upsert it; returns the table."""
+    store = KeyedStore(enriched.sparkSession, config.path(config.streets), STREET_SCHEMA, ["street"])
+    store.upsert(occupancy.street_occupancy(occupancy.transition_deltas(enriched)), batch)
+    return store.read()
 
-    KeyedStore(spark, config.path(config.latest), LATEST_STATUS_SCHEMA, ["key"]).upsert(
-        status.latest_status_changes(status_log), batch, deleted="deleted")
 
-    append_new(bad_changes, config.path(f"{config.quarantine}/meter_changes"), ["partition", "seq"],
-               bad_changes.schema)
-    append_new(bad_status, config.path(f"{config.quarantine}/meter_status"), ["partition", "seq"],
-               bad_status.schema)
-    return street_store.read()
+def write_latest_status(status_log: DataFrame, batch: int, config: TopologyConfig) -> DataFrame:
+    """Upsert the latest-status table and remove keys whose last value is null; returns the table."""
+    store = KeyedStore(status_log.sparkSession, config.path(config.latest), LATEST_STATUS_SCHEMA, ["key"])
+    store.upsert(status.latest_status_changes(status_log), batch, deleted="deleted")
+    return store.read()
 
 
 def resume_street_table(changes_after: DataFrame, status_after: DataFrame, saved_meters: DataFrame,
@@ -204,8 +233,7 @@ def materialize(spark: SparkSession, changes: DataFrame, status_log: DataFrame,
     versions = changelog.meter_history(changelog.seed_rows(saved_meters).unionByName(after))
     enriched = enrich.enrich(status.parse_status(new_status), versions)
     deltas = occupancy.transition_deltas(enriched)
-    touched = occupancy.street_occupancy(deltas, saved=saved_streets).join(
-        deltas.where(F.col("street").isNotNull()).select("street").distinct(), on="street", how="left_semi")
+    touched = occupancy.street_occupancy(deltas, saved=saved_streets, only_changed=True)
     aggregated.upsert(touched.select(F.col("street").alias("k"),
                                      street_json(F.col("street"), F.col("available"), F.col("occupied"),
                                                  F.col("outoforder"), F.col("updated")).alias("v")),

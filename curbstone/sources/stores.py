@@ -5,21 +5,28 @@ every write appends the changed rows of one batch under ``batch_id=N``; a row
 flagged ``deleted`` removes its key. Reading takes each key's row from its
 highest batch and drops removed keys. Writing a batch again (a replayed
 micro-batch, a re-run job) appends identical rows, so the table read back does
-not change, and nothing already written is ever removed.
+not change, and nothing already written is ever removed. A snapshot, kept in a
+folder of its own, saves readers the batches before it.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def _hadoop(spark: SparkSession, path: str):
+    """The file system of ``path`` and the path as it names it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any Hadoop-compatible file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _hadoop(spark, path)
     return fs.exists(hpath)
 
 
@@ -44,22 +51,42 @@ class KeyedStore:
     def exists(self) -> bool:
         return path_exists(self.spark, self.path)
 
-    def batches(self) -> DataFrame:
-        """Every row ever written, with its batch id."""
-        schema = T.StructType(self.schema.fields + [T.StructField("_deleted", T.BooleanType()),
-                                                    T.StructField("batch_id", T.LongType())])
-        return self.spark.read.schema(schema).parquet(self.path)
+    def snapshot(self, upto: int, committed: DataFrame | None = None) -> None:
+        """Write the table as it is after batch ``upto``, for readers to start from.
 
-    def read(self, committed: DataFrame | None = None) -> DataFrame:
+        Call it once that batch is final: batches up to it are not read again.
+        """
+        table = self.read(committed, before=upto + 1)
+        table.write.parquet(f"{self.path}-snapshots/{int(upto)}-{uuid.uuid4().hex[:12]}")
+
+    def _newest_snapshot(self, before: int | None) -> tuple[int, str] | None:
+        """Last batch and folder of the newest complete snapshot that ends before ``before``."""
+        fs, pattern = _hadoop(self.spark, f"{self.path}-snapshots/*/_SUCCESS")
+        folders = [f.getPath().getParent() for f in fs.globStatus(pattern) or []]
+        found = [(int(p.getName().rsplit("-", 1)[0]), p.toString()) for p in folders]
+        return max((s for s in found if before is None or s[0] < before), default=None)
+
+    def read(self, committed: DataFrame | None = None, before: int | None = None) -> DataFrame:
         """The current table: each key's row from its highest batch, removed keys dropped.
 
-        ``committed`` (a column ``batch_id``) leaves out batches of unfinished runs.
+        ``committed`` (a column ``batch_id``) leaves out batches of unfinished
+        runs, ``before`` the batches from that one on.
         """
         if not self.exists():
             return self.spark.createDataFrame([], self.schema)
-        batches = self.batches()
+        schema = T.StructType(self.schema.fields + [T.StructField("_deleted", T.BooleanType()),
+                                                    T.StructField("batch_id", T.LongType())])
+        batches = self.spark.read.schema(schema).parquet(self.path)
+        if before is not None:
+            batches = batches.where(F.col("batch_id") < F.lit(int(before)))
         if committed is not None:
-            batches = batches.join(committed, "batch_id", "left_semi")
+            batches = batches.join(committed, "batch_id", "left_semi").select(*schema.names)
+        snapshot = self._newest_snapshot(before)
+        if snapshot:
+            upto, folder = snapshot
+            saved = self.spark.read.schema(self.schema).parquet(folder)
+            batches = batches.where(F.col("batch_id") > F.lit(upto)).unionByName(
+                saved.withColumn("_deleted", F.lit(False)).withColumn("batch_id", F.lit(upto).cast("long")))
         latest = (batches
                   .groupBy(*self.keys)
                   .agg(F.max_by(F.struct(*self.values, "_deleted"), F.col("batch_id")).alias("_row")))

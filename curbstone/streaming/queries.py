@@ -1,9 +1,11 @@
 """Starting the continuous queries.
 
 Each query has its own checkpoint folder; restarting a query with the same
-configuration resumes from its checkpoint. Sinks are idempotent: the enriched
-log uses Spark's exactly-once file sink, and the stores take upserts keyed by
-micro-batch id, so a replayed micro-batch changes nothing.
+configuration resumes from its checkpoint. A micro-batch runs the batch
+operators over its records and the state that earlier micro-batches saved in
+keyed stores, so no meter or street has to fit one worker. Everything written is
+tagged with the micro-batch id, and a replayed micro-batch reads the state from
+before it: it changes nothing.
 
 Results equal the batch jobs when every micro-batch holds all remaining
 records of both logs up to some ``record_ts`` (for instance, log files that
@@ -14,31 +16,36 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from curbstone.functions.columns import decode_change, decode_status, enriched_json
-from curbstone.operators import changelog, occupancy, status
-from curbstone.schemas import (ENRICHED_LOG_SCHEMA, ENRICHED_VALUE_SCHEMA, LATEST_STATUS_SCHEMA,
+from curbstone.functions.columns import enriched_json
+from curbstone.operators import changelog, enrich, occupancy, status
+from curbstone.schemas import (COUNTED_STATUSES, ENRICHED_LOG_SCHEMA, ENRICHED_VALUE_SCHEMA, LATEST_STATUS_SCHEMA,
                                METER_SCHEMA, STREET_SCHEMA)
-from curbstone.sources.logs import read_log
-from curbstone.sources.stores import KeyedStore
-from curbstone.streaming import state as _state
-from curbstone.streaming.state import (ENRICH_OUTPUT_SCHEMA, ENRICH_STATE_SCHEMA, FOLD_OUTPUT_SCHEMA,
-                                       FOLD_STATE_SCHEMA, enrich_group, fold_group)
+from curbstone.sources.logs import log_order, read_log
+from curbstone.sources.stores import KeyedStore, path_exists
 
-# Ship the state functions to Python workers by value, so executors need
-# numpy and pandas but not this package installed.
-cloudpickle.register_pickle_by_value(_state)
+# The enriched log's layout: the message columns plus two partition columns.
+# ``kind=valid`` holds the enriched log, ``kind=malformed`` and ``kind=empty`` the
+# quarantined status records whose meter was registered.
+ENRICHED_SINK_SCHEMA = T.StructType(ENRICHED_LOG_SCHEMA.fields + [
+    T.StructField("batch_id", T.LongType()), T.StructField("kind", T.StringType())])
 
-# The enriched log's layout: the message columns plus ``kind``, a partition
-# column; ``kind=valid`` holds the enriched log, ``kind=malformed`` and
-# ``kind=empty`` the quarantined status records whose meter was registered.
-ENRICHED_SINK_SCHEMA = T.StructType(ENRICHED_LOG_SCHEMA.fields + [T.StructField("kind", T.StringType())])
+# Last offset applied of each log partition.
+OFFSETS_SCHEMA = T.StructType([
+    T.StructField("log", T.StringType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("seq", T.LongType()),
+])
+
+LIVE_SCHEMA = T.StructType([T.StructField("street", T.StringType())] + [
+    T.StructField(c, T.LongType()) for c in ("meters", *COUNTED_STATUSES, "other", "unreported")])
+
+# Micro-batches between two snapshots of a store.
+SNAPSHOT_EVERY = 100
 
 
 @dataclass(frozen=True)
@@ -63,6 +70,7 @@ class StreamConfig:
     streets: str = "iot-meters-aggregated"
     latest: str = "iot-meters-update"
     meters: str = "meters"
+    live: str = "live-availability"
     quarantine: str = "quarantine"
 
     def out(self, name: str) -> str:
@@ -98,46 +106,82 @@ def meter_store(spark: SparkSession, cfg: StreamConfig) -> KeyedStore:
     return KeyedStore(spark, cfg.out(cfg.meters), METER_SCHEMA, ["id"])
 
 
+def live_store(spark: SparkSession, cfg: StreamConfig) -> KeyedStore:
+    return KeyedStore(spark, cfg.out(cfg.live), LIVE_SCHEMA, ["street"])
+
+
+def _upsert(store: KeyedStore, rows: DataFrame, batch_id: int, deleted: str | None = None) -> None:
+    """Upsert a micro-batch's rows, with a snapshot of the batches before it now and then."""
+    if batch_id and batch_id % SNAPSHOT_EVERY == 0 and store.exists():
+        store.snapshot(batch_id - 1)
+    store.upsert(rows, batch_id, deleted)
+
+
+def _state(spark: SparkSession, cfg: StreamConfig, query: str, name: str, schema: T.StructType,
+           keys: list[str]) -> KeyedStore:
+    return KeyedStore(spark, cfg.out(f"state/{query}/{name}"), schema, keys)
+
+
+def _unseen(rows: DataFrame, offsets: KeyedStore, batch_id: int) -> DataFrame:
+    """Records beyond the last offset applied of their log partition.
+
+    Offsets only grow within a partition, so copies and repeated records are
+    left out, and late records of a lagging partition are not.
+    """
+    # One row per log partition, however long the logs are.
+    last = F.broadcast(offsets.read(before=batch_id).withColumnRenamed("seq", "_last"))
+    return (rows.join(last, ["log", "partition"], "left")
+            .where(F.col("_last").isNull() | (F.col("seq") > F.col("_last"))).drop("_last"))
+
+
+def _save_offsets(rows: DataFrame, offsets: KeyedStore, batch_id: int) -> None:
+    _upsert(offsets, rows.groupBy("log", "partition").agg(F.max("seq").alias("seq")), batch_id)
+
+
+def _both_logs(spark: SparkSession, cfg: StreamConfig) -> DataFrame:
+    """The change log and the status log as one stream, told apart by ``log``."""
+    options = dict(cfg.source_options)
+    return (_read(spark, cfg.changes, cfg.changes_glob, cfg.fmt, options).withColumn("log", F.lit("changes"))
+            .unionByName(_read(spark, cfg.status, cfg.status_glob, cfg.fmt, options)
+                         .withColumn("log", F.lit("status"))))
+
+
+def _commits(spark: SparkSession, cfg: StreamConfig) -> str:
+    """The folder that lists the finished micro-batches of the enriched log, created if missing."""
+    path = cfg.out(f"{cfg.enriched}-commits")
+    if not path_exists(spark, path):
+        spark.range(0).withColumnRenamed("id", "batch_id").write.mode("append").parquet(path)
+    return path
+
+
 def start_enrich(spark: SparkSession, cfg: StreamConfig, trigger: dict | None = None) -> StreamingQuery:
     """Enrich arriving status records with the meter row in force at arrival.
 
-    Both logs are merged into one stream keyed by meter id; the state of a key
-    is its current meter row and the last log position applied. Output rows
-    are appended to the enriched log and never revised.
+    Each micro-batch joins its status records to the meter versions made of the
+    saved meter rows and its own changes. Output rows are appended to the
+    enriched log and never revised; readers see a micro-batch once it is complete.
     """
-    change_log = _read(spark, cfg.changes, cfg.changes_glob, cfg.fmt, dict(cfg.source_options))
-    changes = (decode_change(change_log.select("record_ts", "partition", "seq", "value"))
-               .where(F.col("kind").isin("upsert", "delete"))
-               .select(F.col("id").alias("key"), F.lit(0).alias("side"), "record_ts", "partition",
-                       "seq", (F.col("kind") == "delete").alias("deleted"), "address",
-                       "latitude", "longitude", F.lit(None).cast("string").alias("kind"),
-                       F.lit(None).cast("string").alias("prev"),
-                       F.lit(None).cast("string").alias("status"),
-                       F.lit(None).cast("long").alias("timestamp"),
-                       F.lit(None).cast("string").alias("value")))
-    st = _read(spark, cfg.status, cfg.status_glob, cfg.fmt, dict(cfg.source_options))
-    st = (decode_status(st.where(F.col("key").isNotNull())
-                        .select("key", "record_ts", "partition", "seq", "value"))
-          .where(F.col("kind") != "tombstone")
-          .select("key", F.lit(1).alias("side"), "record_ts", "partition", "seq",
-                  F.lit(None).cast("boolean").alias("deleted"),
-                  F.lit(None).cast("string").alias("address"),
-                  F.lit(None).cast("double").alias("latitude"),
-                  F.lit(None).cast("double").alias("longitude"),
-                  "kind", "prev", "status", "timestamp",
-                  F.when(F.col("kind") != "valid", F.col("value")).alias("value")))
-    enriched = (changes.unionByName(st).groupBy("key")
-                .applyInPandasWithState(enrich_group, ENRICH_OUTPUT_SCHEMA, ENRICH_STATE_SCHEMA,
-                                        "append", GroupStateTimeout.NoTimeout))
-    out = enriched.select(
-        F.col("id").alias("key"),
-        F.when(F.col("kind") == "valid",
-               enriched_json(F.col("address"), F.col("id"), F.col("latitude"), F.col("longitude"),
-                             F.col("previousStatus"), F.col("status"), F.col("timestamp")))
-        .otherwise(F.col("value")).alias("value"),
-        "record_ts", "partition", "seq", "kind")
-    writer = (out.writeStream.format("parquet").outputMode("append").partitionBy("kind")
-              .option("path", cfg.out(cfg.enriched))
+    commits = _commits(spark, cfg)
+    meters = _state(spark, cfg, "enrich", "meters", METER_SCHEMA, ["id"])
+    offsets = _state(spark, cfg, "enrich", "offsets", OFFSETS_SCHEMA, ["log", "partition"])
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        new = _unseen(batch, offsets, batch_id)
+        changes = new.where(F.col("log") == "changes")
+        versions = enrich.meter_versions(changes, saved_meters=meters.read(before=batch_id))
+        parsed = status.parse_status(new.where(F.col("log") == "status"), keep_value=True)
+        message = enriched_json(F.col("address"), F.col("key"), F.col("latitude"), F.col("longitude"),
+                                F.col("prev"), F.col("status"), F.col("timestamp"))
+        (enrich.match_versions(parsed.where(F.col("kind") != "tombstone"), versions)
+         .select("key", F.when(F.col("kind") == "valid", message).otherwise(F.col("value")).alias("value"),
+                 "record_ts", "partition", "seq", "kind")
+         .write.mode("append").partitionBy("kind").parquet(f"{cfg.out(cfg.enriched)}/batch_id={batch_id}"))
+        _upsert(meters, changelog.meter_table_rows(changelog.cdc_after_image(changes)), batch_id, "deleted")
+        _save_offsets(new, offsets, batch_id)
+        (batch.sparkSession.range(1).select(F.lit(batch_id).cast("bigint").alias("batch_id"))
+         .write.mode("append").parquet(commits))
+
+    writer = (_both_logs(spark, cfg).writeStream.foreachBatch(apply)
               .option("checkpointLocation", cfg.checkpoint("enrich")))
     return _start(writer, trigger)
 
@@ -153,29 +197,74 @@ def enriched_rows(df: DataFrame) -> DataFrame:
 def read_enriched(spark: SparkSession, cfg: StreamConfig) -> DataFrame:
     """The enriched log written so far, as enriched rows (one per record)."""
     log = spark.read.schema(ENRICHED_SINK_SCHEMA).parquet(cfg.out(cfg.enriched))
-    return enriched_rows(log).distinct()
+    done = spark.read.schema("batch_id bigint").parquet(_commits(spark, cfg))
+    return enriched_rows(log.join(done, "batch_id", "left_semi")).distinct()
 
 
 def start_street_occupancy(spark: SparkSession, cfg: StreamConfig,
                            trigger: dict | None = None) -> StreamingQuery:
     """Fold the growing enriched log into per-street counters.
 
-    State per street: the three counters, ``updated`` and the last position
-    folded. Each micro-batch upserts only the streets it touched.
+    The query follows the list of finished enrichment micro-batches, so it can
+    start before the first of them. Each of its own micro-batches continues the
+    saved counters and upserts only the streets it touched.
     """
-    log = spark.readStream.schema(ENRICHED_SINK_SCHEMA).parquet(cfg.out(cfg.enriched))
-    deltas = (occupancy.transition_deltas(enriched_rows(log))
-              .where(F.col("street").isNotNull()))
-    folded = (deltas.groupBy("street")
-              .applyInPandasWithState(fold_group, FOLD_OUTPUT_SCHEMA, FOLD_STATE_SCHEMA,
-                                      "update", GroupStateTimeout.NoTimeout))
+    # A restart after a long pause must still find every finished micro-batch.
+    done = (spark.readStream.schema("batch_id bigint").option("maxFileAge", "3650d")
+            .parquet(_commits(spark, cfg)))
     store = street_store(spark, cfg)
+    offsets = _state(spark, cfg, "streets", "offsets", OFFSETS_SCHEMA, ["log", "partition"])
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        # One number per finished micro-batch: the scan reads only their folders.
+        finished = [r.batch_id for r in batch.distinct().collect()]
+        if not finished:
+            return
+        log = (batch.sparkSession.read.schema(ENRICHED_SINK_SCHEMA).parquet(cfg.out(cfg.enriched))
+               .where(F.col("batch_id").isin(finished)).withColumn("log", F.lit("status")))
+        new = _unseen(log, offsets, batch_id)
+        deltas = occupancy.transition_deltas(enriched_rows(new).distinct())
+        _upsert(store, occupancy.street_occupancy(deltas, saved=store.read(before=batch_id), only_changed=True),
+                batch_id)
+        _save_offsets(new, offsets, batch_id)
+
+    writer = (done.writeStream.foreachBatch(fold)
+              .option("checkpointLocation", cfg.checkpoint("streets")))
+    return _start(writer, trigger)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        store.upsert(batch, batch_id)
 
-    writer = (folded.writeStream.outputMode("update").foreachBatch(upsert)
-              .option("checkpointLocation", cfg.checkpoint("streets")))
+def start_live_availability(spark: SparkSession, cfg: StreamConfig,
+                            trigger: dict | None = None) -> StreamingQuery:
+    """Keep, per street, how many of the meters registered there now are free,
+    occupied, broken, in another status or not heard of yet.
+
+    Each meter counts once, by the status of its last valid record, so lost or
+    repeated reports cause no drift. A micro-batch updates the saved meter rows
+    and last statuses, then upserts the streets whose counts changed and removes
+    those without meters.
+    """
+    last_schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("status", T.StringType())])
+    meters = _state(spark, cfg, "live", "meters", METER_SCHEMA, ["id"])
+    reported = _state(spark, cfg, "live", "statuses", last_schema, ["id"])
+    offsets = _state(spark, cfg, "live", "offsets", OFFSETS_SCHEMA, ["log", "partition"])
+    store = live_store(spark, cfg)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        new = _unseen(batch, offsets, batch_id)
+        after = changelog.cdc_after_image(new.where(F.col("log") == "changes"))
+        _upsert(meters, changelog.meter_table_rows(after), batch_id, "deleted")
+        valid = status.parse_status(new.where(F.col("log") == "status")).where(F.col("kind") == "valid")
+        _upsert(reported, valid.groupBy(F.col("key").alias("id"))
+                .agg(F.max_by(F.struct("status"), log_order()).alias("_last")).select("id", "_last.status"), batch_id)
+        now = occupancy.live_availability(meters.read(before=batch_id + 1), reported.read(before=batch_id + 1))
+        saved = store.read(before=batch_id)
+        gone = saved.join(now, "street", "left_anti").withColumn("deleted", F.lit(True))
+        changed = now.join(saved, now.columns, "left_anti").withColumn("deleted", F.lit(False))
+        _upsert(store, changed.unionByName(gone), batch_id, "deleted")
+        _save_offsets(new, offsets, batch_id)
+
+    writer = (_both_logs(spark, cfg).writeStream.foreachBatch(apply)
+              .option("checkpointLocation", cfg.checkpoint("live")))
     return _start(writer, trigger)
 
 
@@ -186,7 +275,7 @@ def start_latest_status(spark: SparkSession, cfg: StreamConfig, trigger: dict |
     store = latest_store(spark, cfg)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        store.upsert(status.latest_status_changes(batch), batch_id, deleted="deleted")
+        _upsert(store, status.latest_status_changes(batch), batch_id, "deleted")
 
     writer = (st.writeStream.foreachBatch(upsert)
               .option("checkpointLocation", cfg.checkpoint("latest")))
@@ -202,17 +291,9 @@ def start_meter_table(spark: SparkSession, cfg: StreamConfig, trigger: dict | No
     quarantine = cfg.out(f"{cfg.quarantine}/meter_changes")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        decoded = changelog.decode_changes(batch, keep_key=True).persist()
-        try:
-            (decoded.where(F.col("kind") == "malformed")
-             .select("partition", "seq", "record_ts", "key", "value")
-             .write.mode("append").parquet(f"{quarantine}/batch_id={batch_id}"))
-            after = (decoded.where(F.col("kind").isin("upsert", "delete"))
-                     .select("partition", "seq", "record_ts", "id", "address", "latitude", "longitude",
-                             (F.col("kind") == "delete").alias("deleted")))
-            store.upsert(changelog.meter_table_rows(after), batch_id, deleted="deleted")
-        finally:
-            decoded.unpersist()
+        (changelog.malformed_meter_changes(batch)
+         .write.mode("append").parquet(f"{quarantine}/batch_id={batch_id}"))
+        _upsert(store, changelog.meter_table_rows(changelog.cdc_after_image(batch)), batch_id, "deleted")
 
     writer = (changes.writeStream.foreachBatch(merge)
               .option("checkpointLocation", cfg.checkpoint("meters")))
@@ -222,14 +303,11 @@ def start_meter_table(spark: SparkSession, cfg: StreamConfig, trigger: dict | No
 def start_topology(spark: SparkSession, cfg: StreamConfig, trigger: dict | None = None) -> list[StreamingQuery]:
     """Start enrichment, street counters and latest status (three queries).
 
-    The street query reads the enriched log through the file sink's commit
-    log, so it starts after enrichment has committed what is available now
-    (with a one-off trigger, after enrichment has finished).
+    The queries run side by side. With a one-off trigger the street query starts
+    after enrichment has finished, to see all of its output.
     """
-    enrich = start_enrich(spark, cfg, trigger)
+    enriching = start_enrich(spark, cfg, trigger)
     latest = start_latest_status(spark, cfg, trigger)
     if trigger and (trigger.get("availableNow") or trigger.get("once")):
-        enrich.awaitTermination()
-    else:
-        enrich.processAllAvailable()
-    return [enrich, start_street_occupancy(spark, cfg, trigger), latest]
+        enriching.awaitTermination()
+    return [enriching, start_street_occupancy(spark, cfg, trigger), latest]
