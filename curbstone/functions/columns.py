@@ -30,6 +30,17 @@ def only_object(parsed: Column) -> Column:
     return F.when((parsed["end"] == 1) & (F.size(parsed["v"]) == 1), F.get(parsed["v"], F.lit(0)))
 
 
+def as_written(read: Column, text: Column, field: str) -> Column:
+    """A scalar JSON field as it stands in ``text``.
+
+    ``read`` is the field from Spark's JSON reader, which rewrites numbers (1.50 as
+    1.5). Only values that look like numbers are searched for in the text.
+    """
+    number = F.regexp_extract(text, rf'"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    return F.when(read.rlike("^-?[0-9]") & (number.try_cast("double") == read.try_cast("double")),
+                  number).otherwise(read)
+
+
 def decode_status(df: DataFrame, value: str = "value") -> DataFrame:
     """Add ``kind, prev, status, timestamp`` decoded from the status text column ``value``.
 
@@ -53,8 +64,8 @@ def decode_status(df: DataFrame, value: str = "value") -> DataFrame:
             .otherwise(F.lit("valid")))
     ok = ~bad & (v != F.lit(""))
     return parsed.select(*cols, kind.alias("kind"),
-                         F.when(ok, p["prev"]).alias("prev"),
-                         F.when(ok, p["status"]).alias("status"),
+                         F.when(ok, as_written(p["prev"], v, "prev")).alias("prev"),
+                         F.when(ok, as_written(p["status"], v, "status")).alias("status"),
                          F.when(ok, p["timestamp"]).alias("timestamp"))
 
 
@@ -68,7 +79,7 @@ def decode_change(df: DataFrame, value: str = "value") -> DataFrame:
     ``malformed``, ``upsert`` (a non-null ``after``, or a flat row, whose id is
     not null), ``delete`` (a null ``after`` with a ``before.id``) and ``skip``.
     ``null_id`` marks a carried row discarded because its id is null.
-    An id given as a JSON number counts as its text; unknown fields are ignored.
+    An id given as a JSON number counts as its text, as written; unknown fields are ignored.
     Each JSON text is parsed once, in its own projection.
     """
     as_map = "map<string,string>"
@@ -114,7 +125,7 @@ def decode_change(df: DataFrame, value: str = "value") -> DataFrame:
     up = k == F.lit("upsert")
     return step6.select(
         *cols, "shape", "kind", "op",
-        F.when(up, F.col("_row.id")).when(k == F.lit("delete"), F.col("_before_id")).alias("id"),
+        as_written(F.when(up, F.col("_row.id")).when(k == F.lit("delete"), F.col("_before_id")), v, "id").alias("id"),
         F.when(up, F.col("_row.address")).alias("address"),
         F.when(up, F.col("_row.latitude")).alias("latitude"),
         F.when(up, F.col("_row.longitude")).alias("longitude"),

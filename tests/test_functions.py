@@ -32,6 +32,8 @@ STATUS = [
     ('{ "status" : "b" , "timestamp" : null }', ("valid", None, "b", None)),
     ('{"status":"b","timestamp":"5"}', ("malformed", None, None, None)),
     ('{"status":"b","timestamp":5.9}', ("malformed", None, None, None)),
+    ('{"status":1.50,"prev":1e3}', ("valid", "1e3", "1.50", None)),
+    ('{"status":"1.50","prev":true}', ("valid", "true", "1.50", None)),
     ("nope", ("malformed", None, None, None)),
     # Made up for the test: text after a complete object.
     ('{"status":"b"} x', ("malformed", None, None, None)),
@@ -135,3 +137,9 @@ def test_change_with_text_after_it_is_malformed(spark):
     row = '{"id":"m1","address":"1 A St","latitude":1.5,"longitude":2.0}'
     df = spark.createDataFrame([(row,), (row + " x",), (row + "}",)], "value string")
     assert [r.kind for r in decode_change(df).collect()] == ["upsert", "malformed", "malformed"]
+
+
+def test_number_ids_are_kept_as_written(spark):
+    values = ['{"source":{},"after":{"id":1.50}}', '{"source":{},"before":{"id": 1e3},"after":null}', '{"id":7}']
+    df = spark.createDataFrame(list(enumerate(values)), "i int, value string")
+    assert [r.id for r in decode_change(df).orderBy("i").collect()] == ["1.50", "1e3", "7"]
