@@ -41,6 +41,15 @@ def as_written(read: Column, text: Column, field: str) -> Column:
                   number).otherwise(read)
 
 
+def with_parsed(df: DataFrame, name: str, parsed: Column) -> DataFrame:
+    """Add a parsed column that is computed once per row.
+
+    A filter on a plain column is moved below it with a copy of the parse for every
+    use, down to the scan. Filters on the output of a generator stay above it.
+    """
+    return df.select("*", F.explode(F.array(parsed)).alias(name))
+
+
 def decode_status(df: DataFrame, value: str = "value") -> DataFrame:
     """Add ``kind, prev, status, timestamp`` decoded from the status text column ``value``.
 
@@ -51,11 +60,10 @@ def decode_status(df: DataFrame, value: str = "value") -> DataFrame:
     number or boolean as written); other kinds carry nulls. Field names are
     case-sensitive and extra fields are ignored.
 
-    The text is parsed once per row: the parse is its own projection, which
-    the optimizer keeps separate because several columns read it.
+    The text is parsed once per row, also if the caller filters on ``kind``.
     """
     cols = [c for c in df.columns]
-    parsed = df.withColumn("_payload", parse_one_object(F.col(value), STATUS_PAYLOAD_TYPE))
+    parsed = with_parsed(df, "_payload", parse_one_object(F.col(value), STATUS_PAYLOAD_TYPE))
     v, p = F.col(value), only_object(F.col("_payload"))
     bad = p.isNull() | F.col("_payload.bad").isNotNull()
     kind = (F.when(v.isNull(), F.lit("tombstone"))
@@ -80,30 +88,30 @@ def decode_change(df: DataFrame, value: str = "value") -> DataFrame:
     not null), ``delete`` (a null ``after`` with a ``before.id``) and ``skip``.
     ``null_id`` marks a carried row discarded because its id is null.
     An id given as a JSON number counts as its text, as written; unknown fields are ignored.
-    Each JSON text is parsed once, in its own projection.
+    Each JSON text is parsed once.
     """
     as_map = "map<string,string>"
     cols = [c for c in df.columns]
     v = F.col(value)
-    step1 = (df.withColumn("_read", parse_one_object(v, as_map))
+    step1 = (with_parsed(df, "_read", parse_one_object(v, as_map))
              .withColumn("_top", only_object(F.col("_read"))).drop("_read"))
     top = F.col("_top")
     wrapped = top.isNotNull() & F.map_contains_key(top, F.lit("payload"))
     step2 = step1.select(*cols, "_top", wrapped.alias("_wrapped"),
                          F.when(wrapped, top["payload"]).otherwise(v).alias("_msg_text"))
-    step3 = step2.withColumn(
-        "_msg", F.when(F.col("_wrapped"), F.from_json(F.col("_msg_text"), as_map, JSON_READ_OPTIONS))
+    step3 = with_parsed(
+        step2, "_msg", F.when(F.col("_wrapped"), F.from_json(F.col("_msg_text"), as_map, JSON_READ_OPTIONS))
         .otherwise(F.col("_top")))
     msg = F.col("_msg")
     envelope = F.coalesce(F.map_contains_key(msg, F.lit("source")), F.lit(False))
     step4 = step3.select(*cols, "_top", "_wrapped", "_msg", envelope.alias("_env"),
                          F.when(envelope, msg["after"]).otherwise(F.col("_msg_text")).alias("_row_text"),
                          msg["before"].alias("_before_text"))
-    step5 = step4.select(*cols, "_top", "_wrapped", "_msg", "_env",
-                         F.col("_row_text").isNotNull().alias("_has_row"),
-                         F.from_json(F.col("_row_text"), METER_SCHEMA, JSON_READ_OPTIONS).alias("_row"),
-                         F.from_json(F.col("_before_text"), "id string", JSON_READ_OPTIONS)["id"]
-                         .alias("_before_id"))
+    rows = F.struct(F.from_json(F.col("_row_text"), METER_SCHEMA, JSON_READ_OPTIONS).alias("after"),
+                    F.from_json(F.col("_before_text"), "id string", JSON_READ_OPTIONS)["id"].alias("before_id"))
+    step5 = with_parsed(step4, "_rows", rows).select(
+        *cols, "_top", "_wrapped", "_msg", "_env", F.col("_row_text").isNotNull().alias("_has_row"),
+        F.col("_rows.after").alias("_row"), F.col("_rows.before_id").alias("_before_id"))
     is_object = F.col("_top").isNotNull()
     env, row, before_id = F.col("_env"), F.col("_row"), F.col("_before_id")
     shape = (F.when(~is_object, F.lit("none"))
