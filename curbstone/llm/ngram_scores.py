@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import repeat
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +13,12 @@ from pyspark.sql import DataFrame, functions as F
 from curbstone.llm.storage import saved
 
 WORD_BITS = 20
+LAST_WORD = (1 << WORD_BITS) - 1  # bits of a pair's second word
 RARE = 0  # the word that stands for all words outside the vocabulary
 BACKOFF = 0.4
 NO_ID = -(1 << 63)  # stands for a null id
+FREQUENT = 1 << 10  # a word is frequent if it is more than one in this many
+SPREAD = 256  # parts that a pair of two frequent words is dealt to
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -45,6 +49,10 @@ def score_documents(docs: DataFrame) -> DataFrame:
     zero and higher for more usual texts. Texts of fewer than two words have
     no pairs and a null score. Rows that share an id, or have none, are scored
     together as one document.
+
+    Most documents may hold one and the same pair. A pair is no more common than its
+    rarer word, so only pairs of two frequent words, 2^20 at most, can be that
+    common; their documents are dealt to many tasks, whose counts are added up.
     """
     counts = saved(word_counts(docs), "word-counts")
     total = counts.agg(F.sum("n")).first()[0] or 0
@@ -54,35 +62,44 @@ def score_documents(docs: DataFrame) -> DataFrame:
     vocabulary = docs.sparkSession.sparkContext.broadcast({word: i for i, word in enumerate(frequent["word"].to_pylist(), 1)})
     shares = docs.sparkSession.sparkContext.broadcast(np.log2(np.maximum(known, 1)))
 
+    is_frequent = docs.sparkSession.sparkContext.broadcast(known > total / FREQUENT)
+
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = vocabulary.value.get
+        number, frequent_word = vocabulary.value.get, is_frequent.value
         for batch in batches:
             for start in range(0, len(batch), 512):
                 rows = batch.slice(start, 512)
                 ids, found, times = [], [], []
-                for i, text in enumerate(rows.column("text")):
-                    words = np.fromiter(map(number, (text.as_py() or b"").lower().split(), repeat(RARE)), np.int64)
+                for i, (doc_id, text) in enumerate(zip(rows.column("doc_id").to_pylist(), rows.column("text"))):
+                    data = text.as_py() or b""
+                    words = np.fromiter(map(number, data.lower().split(), repeat(RARE)), np.int64)
                     pair, n = np.unique(words[:-1] << WORD_BITS | words[1:], return_counts=True)
+                    part = 1 + crc32(b"%d" % doc_id, crc32(data)) % SPREAD
+                    common = frequent_word[pair >> WORD_BITS] & frequent_word[pair & LAST_WORD]
                     ids.append(np.full(len(pair), i))
-                    found.append(pair)
+                    found.append(pair | common * (part << 2 * WORD_BITS))
                     times.append(n)
-                yield pa.RecordBatch.from_arrays([rows.column("doc_id").take(pa.array(np.concatenate(ids))), pa.array(np.concatenate(found)), pa.array(np.concatenate(times).astype(np.int32))], names=["doc_id", "pair", "n"])
+                yield pa.RecordBatch.from_arrays([rows.column("doc_id").take(pa.array(np.concatenate(ids))), pa.array(np.concatenate(found)), pa.array(np.concatenate(times).astype(np.int32))], names=["doc_id", "share", "n"])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         log_counts = shares.value
         for batch in batches:
             pair, n, elsewhere = (batch.column(c).to_numpy() for c in ("pair", "n", "elsewhere"))
             follows = np.log2(np.maximum(elsewhere, 1)) - log_counts[pair >> WORD_BITS]
-            alone = np.log2(BACKOFF) + log_counts[pair & (1 << WORD_BITS) - 1] - np.log2(max(total, 1))
+            alone = np.log2(BACKOFF) + log_counts[pair & LAST_WORD] - np.log2(max(total, 1))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("n"), pa.array(n * np.where(elsewhere > 0, follows, alone))], names=["doc_id", "n", "score"])
 
     doc_id = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("doc_id")
-    exploded = docs.select(doc_id, F.col("text").cast("binary").alias("text")).mapInArrow(pairs, "doc_id bigint, pair bigint, n int")
-    # The count table and the join use all three columns, so Spark shuffles the pairs once for both.
-    placed = exploded.repartition("pair")
-    table = placed.groupBy("pair").agg(F.sum("n").alias("seen"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    elsewhere = F.when(F.col("low") < F.col("high"), F.col("seen") - F.col("n")).otherwise(0)
-    scored = placed.join(table, "pair").select("doc_id", "pair", "n", elsewhere.alias("elsewhere")).mapInArrow(score, "doc_id bigint, n int, score double")
+    exploded = docs.select(doc_id, F.col("text").cast("binary").alias("text")).mapInArrow(pairs, "doc_id bigint, share bigint, n int")
+    # A share is a pair, or one of the parts that a very common pair is dealt to. The count
+    # table and the joins use all three columns, so Spark shuffles the rows once for all.
+    placed = exploded.repartition("share")
+    pair = F.col("share").bitwiseAND((1 << 2 * WORD_BITS) - 1).alias("pair")
+    counted = placed.groupBy("share").agg(F.sum("n").alias("seen"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.max(F.shiftright("share", 2 * WORD_BITS)).alias("part"))
+    common = counted.where("part > 0").groupBy(pair).agg(F.struct(F.sum("seen").alias("seen"), F.min("low").alias("low"), F.max("high").alias("high")).alias("all"))
+    table = counted.select("share", pair, F.struct("seen", "low", "high").alias("own")).join(F.broadcast(common), "pair", "left").select("share", "pair", F.coalesce("all", "own").alias("count"))
+    elsewhere = F.when(F.col("count.low") < F.col("count.high"), F.col("count.seen") - F.col("n")).otherwise(0)
+    scored = placed.join(table, "share").select("doc_id", "pair", "n", elsewhere.alias("elsewhere")).mapInArrow(score, "doc_id bigint, n int, score double")
     sums = scored.groupBy("doc_id").agg(F.sum("n").alias("pairs"), F.sum("score").alias("score"))
     joined = docs.select(doc_id).distinct().join(sums, "doc_id", "left")
     return joined.select(F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), F.coalesce("pairs", F.lit(0)).alias("pairs"), (F.col("score") / F.col("pairs")).alias("score"))

@@ -8,7 +8,7 @@ import pytest
 import xxhash
 
 pytest.importorskip("curbstone.llm")
-from curbstone.llm import exact_top, html_text, mixing, neighbours, ngram_scores, packing, quality, repeated_lines, shards, simhash  # noqa
+from curbstone.llm import exact_top, html_text, mixing, neighbours, ngram_scores, packing, quality, repeated_lines, shards, simhash
 from pyspark.sql import functions as F
 
 SCHEMA = "doc_id bigint, text string, source string, _key string, part int, size string, list string, group int"
@@ -49,7 +49,7 @@ def test_near_duplicates_match_all_pairs(docs, empty):
                 group[a] |= group[b]
                 for p in group[b]:
                     group[p] = group[a]
-    first = lambda p: min((d for (d, _), q in prints.items() if q in group[p] and d is not None), default=None)  # noqa
+    first = lambda p: min((d for (d, _), q in prints.items() if q in group[p] and d is not None), default=None)
     expected = sorted((str(d), f"{prints[d, t]:016x}", first(prints[d, t])) for d, t, _ in TEXTS)
     rows = simhash.near_duplicate_groups(docs).select("doc_id", simhash.fingerprint_hex(F.col("fingerprint")), "component_id").collect()
     assert sorted((str(r[0]), r[1], r[2]) for r in rows) == [(d, p, f) for d, p, f in expected]
@@ -65,7 +65,7 @@ def test_tree_links_connect_a_dense_group():
     links = simhash.link_with_tree(prints, 4)
     near = {p: {q for q in prints if (p ^ q).bit_count() <= 4} for p in prints}
     root = {p: p for p in prints}
-    find = lambda p: p if root[p] == p else find(root[p])  # noqa
+    find = lambda p: p if root[p] == p else find(root[p])
     for a, b in links:
         assert b in near[a]
         root[find(a)] = find(b)
@@ -201,7 +201,7 @@ def test_exact_top_matches_all_pairs(vectors):
 
 
 def test_neighbours_find_most_of_the_true_ones(vectors):
-    cosine = lambda a, b: float(a @ b / max(np.linalg.norm(a) * np.linalg.norm(b), 1e-300))  # noqa
+    cosine = lambda a, b: float(a @ b / max(np.linalg.norm(a) * np.linalg.norm(b), 1e-300))
     expected = expected_neighbours(vectors.where("vec_id != 2010").collect(), 5, cosine)
     rows = neighbours.nearest_neighbours(vectors, F.col("id") % 50 == 0, k=5, lists=8, probes=6, block_rows=50).collect()
     true = {(q, i): -s for q, best in expected.items() for s, i in best}
