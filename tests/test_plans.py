@@ -1,5 +1,5 @@
 """Plan checks: batch jobs stay in the JVM, never pair all rows, and push time
-filters into the scans."""
+filters into the scans. What a job writes or checkpoints on its way is checked too."""
 
 from __future__ import annotations
 
@@ -26,9 +26,30 @@ def plan_text(df) -> str:
     return buf.getvalue()
 
 
+@pytest.fixture
+def stored_plans(spark, monkeypatch) -> list[str]:
+    """The plans of all DataFrames that are checkpointed or written during a test."""
+    plans = []
+    frame, writer = type(spark.range(0)), type(spark.range(0).write)
+    checkpoint, parquet = frame.checkpoint, writer.parquet
+
+    def record_checkpoint(df, *args, **kwargs):
+        plans.append(plan_text(df))
+        return checkpoint(df, *args, **kwargs)
+
+    def record_write(write, *args, **kwargs):
+        plans.append(plan_text(write._df))
+        return parquet(write, *args, **kwargs)
+
+    monkeypatch.setattr(frame, "checkpoint", record_checkpoint)
+    monkeypatch.setattr(writer, "parquet", record_write)
+    return plans
+
+
 @pytest.mark.parametrize("name", BATCH)
-def test_batch_plan_shape(spark, data_root, name):
-    text = plan_text(getattr(jobs, name)(spark, f"{data_root}/sf0.001"))
+def test_batch_plan_shape(spark, data_root, stored_plans, name):
+    last = plan_text(getattr(jobs, name)(spark, f"{data_root}/sf0.001"))
+    text = "\n".join([*stored_plans, last])
     for op in PYTHON_OPERATORS + PAIRING:
         assert op not in text, f"{name} uses {op}"
     if name != "log_quality_report":
@@ -53,7 +74,7 @@ def test_cutoff_reaches_the_status_scan_of_the_enrichment(spark, data_root):
 
 
 def test_scan_reads_only_needed_columns(spark, data_root):
-    text = plan_text(jobs.latest_status(spark, f"{data_root}/sf0.001"))
+    text = plan_text(jobs.parse_status(spark, f"{data_root}/sf0.001"))
     assert "ReadSchema: struct<key:string,value:string,record_ts:bigint,partition:int,seq:bigint>" in text
     text = plan_text(jobs.meter_table_as_of(spark, f"{data_root}/sf0.001"))
     assert "key:string" not in text.split("ReadSchema:")[1].split("\n")[0]
@@ -62,14 +83,17 @@ def test_scan_reads_only_needed_columns(spark, data_root):
 def test_enrichment_without_broadcast_matches(spark, data_root):
     """Above the broadcast threshold the as-of join is a sort-merge join (with
     adaptive skew splitting); the result is the same."""
-    data_dir = f"{data_root}/sf0.001"
-    expected = sorted(map(tuple, jobs.enrich_as_of(spark, data_dir).collect()), key=str)
+    from curbstone.operators.enrich import enrich_as_of
+    from curbstone.sources.logs import read_log, table_path
+
+    logs = [read_log(spark, table_path(f"{data_root}/sf0.001", name)) for name in ("meter_changes", "meter_status")]
+    expected = sorted(map(tuple, enrich_as_of(*logs).collect()), key=str)
     keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
     saved = {k: spark.conf.get(k, None) for k in keys}
     try:
         for k in keys:
             spark.conf.set(k, "-1")
-        df = jobs.enrich_as_of(spark, data_dir)
+        df = enrich_as_of(*logs)
         text = plan_text(df)
         joins = [line.strip(" :+-") for line in text.split("\n\n")[0].splitlines() if "Join" in line]
         assert joins[0].startswith("SortMergeJoin Inner")  # the as-of join itself
@@ -80,3 +104,10 @@ def test_enrichment_without_broadcast_matches(spark, data_root):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_valid_records_are_selected_after_the_parse(spark, data_root):
+    """A filter on a parsed field must not bring a copy of the parse down to the scan."""
+    parsed = jobs.parse_status(spark, f"{data_root}/sf0.001").where("kind = 'valid'")
+    scan_filters = [part for part in plan_text(parsed).split("\n\n") if ") Filter" in part.split("\n")[0]]
+    assert scan_filters and not any("from_json" in part for part in scan_filters)
