@@ -90,9 +90,9 @@ def score_documents(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("n"), pa.array(n * np.where(elsewhere > 0, follows, alone))], names=["doc_id", "n", "score"])
 
     doc_id = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("doc_id")
-    exploded = docs.select(doc_id, F.col("text").cast("binary").alias("text")).mapInArrow(pairs, "doc_id bigint, share bigint, n int")
+    exploded = docs.select(doc_id, F.col("text").cast("binary").alias("text")).mapInArrow(pairs, "doc_id bigint, share bigint NOT NULL, n int")
     # A share is a pair, or one of the parts that a very common pair is dealt to. The count
-    # table and the joins use all three columns, so Spark shuffles the rows once for all.
+    # table and the joins use all three columns and no filter on nulls, so Spark shuffles the rows once for all.
     placed = exploded.repartition("share")
     pair = F.col("share").bitwiseAND((1 << 2 * WORD_BITS) - 1).alias("pair")
     counted = placed.groupBy("share").agg(F.sum("n").alias("seen"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.max(F.shiftright("share", 2 * WORD_BITS)).alias("part"))
