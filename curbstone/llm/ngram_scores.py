@@ -2,37 +2,85 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
-from itertools import repeat
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, functions as F
 
 from curbstone.llm.storage import saved
 
-WORD_BITS = 20
-LAST_WORD = (1 << WORD_BITS) - 1  # bits of a pair's second word
-RARE = 0  # the word that stands for all words outside the vocabulary
+ORDER = 2  # words of the longest runs that are counted
 BACKOFF = 0.4
 NO_ID = -(1 << 63)  # stands for a null id
-FREQUENT = 1 << 10  # a word is frequent if it is more than one in this many
-SPREAD = 256  # parts that a pair of two frequent words is dealt to
+FACTOR = np.uint64(0x9E3779B97F4A7C15)  # odd; joins the hashes of words to the key of a run
+BLOCK_WORDS = 1 << 19  # documents are looked up in blocks of about so many words
+LEAST_PART_BITS = 10  # the runs are counted in 2^10 parts or more
+PART_RUNS = 1 << 22  # runs in one part, at most
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """How often each word (A-Z lower-cased, split at ASCII white space) occurs."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def packed(values: np.ndarray) -> bytes:
+    """The bytes of 64-bit numbers, all first bytes first, which compresses well."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel()
+
+
+def word_blocks(docs: DataFrame) -> DataFrame:
+    """The words (A-Z lower-cased, split at ASCII white space) of whole documents, by the block.
+
+    ``ids`` and ``sizes`` have a number per document, ``hashes`` one per distinct
+    word, and ``places`` says for each word in turn which of these it is.
+    """
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, sizes, words = [], [], []
+
+        def block() -> pa.RecordBatch:
+            coded = pa.array(words, pa.binary()).dictionary_encode()
+            hashes = np.fromiter(map(xxhash.xxh64_intdigest, coded.dictionary.to_pylist()), np.uint64)
+            columns = [np.array(ids, np.int64), np.array(sizes, np.int64), hashes, coded.indices.to_numpy().astype(np.int64)]
+            return pa.RecordBatch.from_arrays([pa.array([len(words)]), *(pa.array([zlib.compress(packed(c), 1)]) for c in columns)], names=["n", "ids", "sizes", "hashes", "places"])
+
         for batch in batches:
-            counts: dict[bytes, int] = {}
-            for text in batch.column(0):
-                for word in (text.as_py() or b"").lower().split():
-                    counts[word] = counts.get(word, 0) + 1
-            yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], names=["word", "n"])
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+                found = (text.as_py() or b"").lower().split()
+                ids.append(doc_id)
+                sizes.append(len(found))
+                words += found
+                if len(ids) + len(words) >= BLOCK_WORDS:
+                    yield block()
+                    ids, sizes, words = [], [], []
+        if ids:
+            yield block()
+
+    doc_id = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("doc_id")
+    texts = docs.select(doc_id, F.col("text").cast("binary").alias("text"))
+    return texts.mapInArrow(build, "n bigint, ids binary, sizes binary, hashes binary, places binary").withColumn("block", F.monotonically_increasing_id())
+
+
+class Runs:
+    """All runs of one to ``order`` words in a block's documents.
+
+    ``keys`` has the runs of one word, then those of two and so on, each as a
+    64-bit hash; ``doc`` tells which document each is from. ``ends`` has, by
+    length, the positions in the block of the runs' last words.
+    """
 
-    counted = docs.select(F.col("text").cast("binary")).mapInArrow(count, "word binary, n bigint")
-    return counted.groupBy("word").agg(F.sum("n").alias("n"))
+    def __init__(self, block: dict, order: int) -> None:
+        self.ids, self.sizes, hashes, places = (unpacked(zlib.decompress(block[c])) for c in ("ids", "sizes", "hashes", "places"))
+        words = hashes.view(np.uint64)[places]
+        doc = np.repeat(np.arange(len(self.ids)), self.sizes)
+        before = np.arange(len(words)) - (np.cumsum(self.sizes) - self.sizes)[doc]
+        keys = [words]
+        for _ in range(1, order):
+            keys.append(np.r_[np.uint64(0), keys[-1]][:-1] * FACTOR + words)
+        self.ends = [np.flatnonzero(before >= i) for i in range(order)]
+        self.keys = np.concatenate([k[e] for k, e in zip(keys, self.ends)])
+        self.doc = np.concatenate([doc[e] for e in self.ends])
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -40,9 +88,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
 
     Reads ``doc_id`` and ``text``. A word scores its share among the words that
     follow the one before it anywhere in ``docs``, the document itself left out; if
-    the pair occurs nowhere else, 0.4 times the word's share of all words. Words
-    rarer than one in 2^20 count as one and the same rare word, which keeps the
-    vocabulary, sent to every task, under 2^20 words however large the corpus is.
+    the pair occurs nowhere else, 0.4 times the word's share of all words. Every
+    word counts, however rare.
 
     Returns one row per distinct ``doc_id``: ``pairs`` (bigint), how many word pairs
     it has, and ``score`` (double), the mean base-2 logarithm over them, at most
@@ -50,56 +97,66 @@ def score_documents(docs: DataFrame) -> DataFrame:
     no pairs and a null score. Rows that share an id, or have none, are scored
     together as one document.
 
-    Most documents may hold one and the same pair. A pair is no more common than its
-    rarer word, so only pairs of two frequent words, 2^20 at most, can be that
-    common; their documents are dealt to many tasks, whose counts are added up.
+    Words and pairs are counted in parts by their hash. Each block of documents
+    sends a part its distinct ones once and gets their counts back, so that even a
+    pair that all documents hold is no more than one entry per block.
     """
-    counts = saved(word_counts(docs), "word-counts")
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    frequent = counts.where(F.col("n") > total / 2**WORD_BITS).orderBy(F.desc("n"), "word").toArrow()
-    known = np.array([total, *frequent["n"].to_pylist()], np.int64)
-    known[RARE] -= known[1:].sum()
-    vocabulary = docs.sparkSession.sparkContext.broadcast({word: i for i, word in enumerate(frequent["word"].to_pylist(), 1)})
-    shares = docs.sparkSession.sparkContext.broadcast(np.log2(np.maximum(known, 1)))
-
-    is_frequent = docs.sparkSession.sparkContext.broadcast(known > total / FREQUENT)
-
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, frequent_word = vocabulary.value.get, is_frequent.value
-        for batch in batches:
-            for start in range(0, len(batch), 512):
-                rows = batch.slice(start, 512)
-                ids, found, times = [], [], []
-                for i, (doc_id, text) in enumerate(zip(rows.column("doc_id").to_pylist(), rows.column("text"))):
-                    data = text.as_py() or b""
-                    words = np.fromiter(map(number, data.lower().split(), repeat(RARE)), np.int64)
-                    pair, n = np.unique(words[:-1] << WORD_BITS | words[1:], return_counts=True)
-                    part = 1 + crc32(b"%d" % doc_id, crc32(data)) % SPREAD
-                    common = frequent_word[pair >> WORD_BITS] & frequent_word[pair & LAST_WORD]
-                    ids.append(np.full(len(pair), i))
-                    found.append(pair | common * (part << 2 * WORD_BITS))
-                    times.append(n)
-                yield pa.RecordBatch.from_arrays([rows.column("doc_id").take(pa.array(np.concatenate(ids))), pa.array(np.concatenate(found)), pa.array(np.concatenate(times).astype(np.int32))], names=["doc_id", "share", "n"])
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        log_counts = shares.value
-        for batch in batches:
-            pair, n, elsewhere = (batch.column(c).to_numpy() for c in ("pair", "n", "elsewhere"))
-            follows = np.log2(np.maximum(elsewhere, 1)) - log_counts[pair >> WORD_BITS]
-            alone = np.log2(BACKOFF) + log_counts[pair & LAST_WORD] - np.log2(max(total, 1))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("n"), pa.array(n * np.where(elsewhere > 0, follows, alone))], names=["doc_id", "n", "score"])
-
-    doc_id = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("doc_id")
-    exploded = docs.select(doc_id, F.col("text").cast("binary").alias("text")).mapInArrow(pairs, "doc_id bigint, share bigint NOT NULL, n int")
-    # A share is a pair, or one of the parts that a very common pair is dealt to. The count
-    # table and the joins use all three columns and no filter on nulls, so Spark shuffles the rows once for all.
-    placed = exploded.repartition("share")
-    pair = F.col("share").bitwiseAND((1 << 2 * WORD_BITS) - 1).alias("pair")
-    counted = placed.groupBy("share").agg(F.sum("n").alias("seen"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.max(F.shiftright("share", 2 * WORD_BITS)).alias("part"))
-    common = counted.where("part > 0").groupBy(pair).agg(F.struct(F.sum("seen").alias("seen"), F.min("low").alias("low"), F.max("high").alias("high")).alias("all"))
-    table = counted.select("share", pair, F.struct("seen", "low", "high").alias("own")).join(F.broadcast(common), "pair", "left").select("share", "pair", F.coalesce("all", "own").alias("count"))
-    elsewhere = F.when(F.col("count.low") < F.col("count.high"), F.col("count.seen") - F.col("n")).otherwise(0)
-    scored = placed.join(table, "share").select("doc_id", "pair", "n", elsewhere.alias("elsewhere")).mapInArrow(score, "doc_id bigint, n int, score double")
-    sums = scored.groupBy("doc_id").agg(F.sum("n").alias("pairs"), F.sum("score").alias("score"))
-    joined = docs.select(doc_id).distinct().join(sums, "doc_id", "left")
-    return joined.select(F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), F.coalesce("pairs", F.lit(0)).alias("pairs"), (F.col("score") / F.col("pairs")).alias("score"))
+    order = ORDER
+    blocks = saved(word_blocks(docs), "word-blocks")
+    total = blocks.agg(F.sum("n")).first()[0] or 0
+    part_bits = max(LEAST_PART_BITS, (total * order // PART_RUNS).bit_length())
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (row for batch in batches for row in batch.to_pylist()):
+            runs = Runs(block, order)
+            if not len(runs.keys):
+                continue
+            by_key = np.argsort(runs.keys)
+            keys, ids = runs.keys[by_key], runs.ids[runs.doc[by_key]]
+            starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+            keys, n = keys[starts], np.diff(starts, append=len(keys))
+            low, high = np.minimum.reduceat(ids, starts), np.maximum.reduceat(ids, starts)
+            n[low < high] *= -1  # marks runs of several documents
+            part = (keys >> np.uint64(64 - part_bits)).astype(np.int64)
+            edges = np.flatnonzero(np.r_[True, part[1:] != part[:-1], True])
+            asked = [packed(np.concatenate([np.diff(keys[a:b], prepend=np.uint64(0)).view(np.int64), n[a:b], low[a:b]])) for a, b in zip(edges, edges[1:])]
+            yield pa.RecordBatch.from_arrays([pa.array(part[edges[:-1]]), pa.array(np.full(len(asked), block["block"])), pa.array(asked, pa.binary())], names=["part", "block", "runs"])
+
+    def count(asked: pa.Table) -> pa.Table:
+        parts = [unpacked(x).reshape(3, -1) for x in asked.column("runs").to_pylist()]
+        keys = np.concatenate([np.cumsum(p[0].view(np.uint64)) for p in parts])
+        n, low = np.concatenate([p[1:] for p in parts], 1)
+        distinct, place = np.unique(keys, return_inverse=True)
+        seen = np.bincount(place, np.abs(n)).astype(np.int64)
+        some_id = np.empty(len(distinct), np.int64)
+        some_id[place] = low
+        several = np.zeros(len(distinct), bool)
+        several[place[(n < 0) | (some_id[place] != low)]] = True
+        found = np.split(np.where(several, seen, -seen)[place], np.cumsum([p.shape[1] for p in parts])[:-1])
+        return pa.table({"block": asked.column("block"), "part": asked.column("part"), "seen": pa.array([packed(x) for x in found], pa.binary())})
+
+    def score(answers: pa.Table, block: pa.Table) -> pa.Table:
+        runs = Runs(block.to_pylist()[0], order)
+        answered = sorted(zip(answers.column("part").to_pylist(), answers.column("seen").to_pylist()))
+        _, place = np.unique(runs.keys, return_inverse=True)
+        seen = np.concatenate([np.empty(0, np.int64), *(unpacked(x) for _, x in answered)])[place]
+        edges = np.cumsum([len(e) for e in runs.ends])
+        shared = edges[0] + np.flatnonzero(seen[edges[0]:] > 0)
+        _, own, times = np.unique(place[shared] * len(runs.ids) + runs.doc[shared], return_inverse=True, return_counts=True)
+        elsewhere = np.zeros(len(seen), np.int64)
+        elsewhere[shared] = seen[shared] - times[own]
+        logs = np.log2(np.abs(seen[:edges[0]]))
+        value = logs - np.log2(max(total, 1))
+        for ends, a, b in zip(runs.ends[1:], edges, edges[1:]):
+            others = elsewhere[a:b]
+            value[ends] = np.where(others > 0, np.log2(np.maximum(others, 1)) - logs[ends - 1], np.log2(BACKOFF) + value[ends])
+            logs[ends] = np.log2(np.abs(seen[a:b]))
+        scored = runs.ends[1]
+        sums = np.bincount(runs.doc[:edges[0]][scored], value[scored], len(runs.ids))
+        return pa.table({"doc_id": runs.ids, "pairs": np.maximum(runs.sizes - 1, 0), "score": sums})
+
+    asked = blocks.mapInArrow(ask, "part bigint, block bigint, runs binary")
+    answers = asked.groupBy("part").applyInArrow(count, "block bigint, part bigint, seen binary")
+    scored = answers.groupBy("block").cogroup(blocks.groupBy("block")).applyInArrow(score, "doc_id bigint, pairs bigint, score double")
+    sums = scored.groupBy("doc_id").agg(F.sum("pairs").alias("pairs"), F.sum("score").alias("score"))
+    return sums.select(F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), "pairs", F.when(F.col("pairs") > 0, F.col("score") / F.col("pairs")).alias("score"))

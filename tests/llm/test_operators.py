@@ -177,6 +177,15 @@ def test_language_scores_match_counting(docs, empty):
     assert ngram_scores.score_documents(empty).count() == 0
 
 
+def test_rare_words_keep_their_counts_in_a_large_corpus(spark):
+    # Invented texts: four rare words beside two million common ones.
+    texts = [(0, "common " * 2_000_000), (1, "red kite"), (2, "red kite"), (3, "red crane"), (4, "blue kite")]
+    scores = {r["doc_id"]: r["score"] for r in ngram_scores.score_documents(spark.createDataFrame(texts, "doc_id int, text string")).collect()}
+    total = 2_000_008
+    expected = {1: 1 / 3, 2: 1 / 3, 3: 0.4 * 1 / total, 4: 0.4 * 3 / total}
+    assert {d: scores[d] for d in expected} == pytest.approx({d: np.log2(p) for d, p in expected.items()})
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     rng = np.random.default_rng(1)
