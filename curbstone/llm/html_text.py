@@ -11,6 +11,8 @@ from pyspark.sql import Column, functions as F
 
 # Elements whose content is never shown.
 UNSEEN = {"audio", "canvas", "datalist", "head", "iframe", "noscript", "object", "script", "style", "svg", "template", "title", "video"}
+# Elements that can stand in a head; all others, and text, end it.
+IN_HEAD = {"base", "basefont", "bgsound", "head", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 # Elements without content or end tag.
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 # Blocks by the number of blank lines that set them off.
@@ -80,6 +82,8 @@ class Page(HTMLParser):
         self.lists: list[int | None] = []  # the next number, or None for bullets
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self.end_head()
         ends, within = IMPLIED_ENDS.get(tag, (set(), set()))
         if tag in BLOCKS:
             ends, within = ends | {"p"}, within | {"td", "th", "button"}
@@ -121,6 +125,10 @@ class Page(HTMLParser):
             elif tag == "li":
                 self.mark_item(flow)
 
+    def end_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self.handle_endtag("head")
+
     def mark_item(self, flow: Flow) -> None:
         number = self.lists[-1] if self.lists else None
         if number is not None:
@@ -163,6 +171,8 @@ class Page(HTMLParser):
             self.flows[-1].block(0 if self.lists else BLOCKS[tag])
 
     def handle_data(self, data: str) -> None:
+        if data.strip(" \t\n\r\f"):
+            self.end_head()
         if self.hidden:
             return
         if any(name in ("pre", "textarea") for name, _ in self.open[-4:]):

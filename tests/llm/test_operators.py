@@ -226,6 +226,7 @@ def test_neighbours_find_most_of_the_true_ones(vectors):
     ("<ul><li>a<li>b<ol start=3><li>c</ol></ul>d", "- a\n- b\n  3. c\n\nd"),
     ("<table><tr><th>Name<th>N<tr><td>long one<td>1</table>", "Name      N\nlong one  1"),
     ("x<pre>a\n  b</pre>", "x\n\na\n  b"), ("</div></p>&lt;b&gt; &amp", "<b> &"), ("<div>" * 50_000 + "deep", "deep"),
+    ("<head><title>t</title><body><p>text", "text"), ("<head><meta charset=x>\n<style>no</style>\n<p>text", "text"), ("<head><title>t</title> text", "text"),
 ])
 def test_pages_show_what_is_visible(html, text):
     assert html_text.page_text(html) == text
