@@ -18,10 +18,17 @@ EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 # Blocks by the number of blank lines that set them off.
 BLOCKS = dict.fromkeys("address article aside body center dd details dialog div dt fieldset figcaption footer form header html legend li main nav optgroup option search section summary tr".split(), 0) | \
     dict.fromkeys("blockquote dl figure h1 h2 h3 h4 h5 h6 hr menu ol p pre table ul".split(), 1)
-# A start tag ends these open elements, unless one of the others stands between.
-IMPLIED_ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "option": ({"option"}, {"select"}), "tr": ({"tr"}, {"table"})} | \
-    dict.fromkeys(("dt", "dd"), ({"dt", "dd"}, {"dl"})) | dict.fromkeys(("td", "th"), ({"td", "th"}, {"tr", "table"})) | \
-    dict.fromkeys(("thead", "tbody", "tfoot"), ({"thead", "tbody", "tfoot"}, {"table"}))
+# Parts of a table that end at the next cell, row or group of rows.
+CELLS = {"caption", "colgroup", "td", "th"}
+ROWS = CELLS | {"tr"}
+GROUPS = ROWS | {"thead", "tbody", "tfoot"}
+# A start tag ends these open elements, as far up as one of the others.
+IMPLIED_ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "option": ({"option"}, {"select"}), "tr": (ROWS, {"table"})} | \
+    dict.fromkeys(("dt", "dd"), ({"dt", "dd"}, {"dl"})) | dict.fromkeys(("td", "th"), (CELLS, {"tr", "table"})) | \
+    dict.fromkeys(("thead", "tbody", "tfoot"), (GROUPS, {"table"}))
+# Elements of a drawing whose content is shown, and those that only define shapes for later use.
+LABELS = {"text", "foreignobject"}
+DEFINITIONS = {"clippath", "defs", "marker", "mask", "pattern", "symbol"}
 HIDDEN_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))\b", re.I)
 # White space that collapses into one space; single spaces are left alone.
 SPACE = re.compile(r"(?:[\t\n\r\f]| (?=[ \t\n\r\f]))[ \t\n\r\f]*")
@@ -74,7 +81,7 @@ class Page(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__()
-        self.open: list[tuple[str, bool]] = []  # name, and whether it hides its content
+        self.open: list[tuple[str, int]] = []  # name, and by how much it adds to hidden
         self.count: Counter[str] = Counter()  # of open elements by name
         self.hidden = 0
         self.flows = [Flow()]
@@ -85,24 +92,29 @@ class Page(HTMLParser):
         if tag not in IN_HEAD:
             self.end_head()
         ends, within = IMPLIED_ENDS.get(tag, (set(), set()))
-        if tag in BLOCKS:
+        if tag in BLOCKS and tag != "tr":
             ends, within = ends | {"p"}, within | {"td", "th", "button"}
         for name, _ in reversed(self.open) if any(self.count[name] for name in ends) else ():
             if name in within:
                 break
             if name in ends:
                 self.handle_endtag(name)
-                break
+                if not any(self.count[name] for name in ends):
+                    break
         values = dict(attrs)
-        hides = tag in UNSEEN or "hidden" in values or bool(HIDDEN_STYLE.search(values.get("style") or ""))
+        hides = (tag in UNSEEN) + ("hidden" in values or bool(HIDDEN_STYLE.search(values.get("style") or "")))
+        if tag == "svg" or self.count["svg"]:
+            hides = self.hides_in_drawing(tag, values, hides)
         if tag not in EMPTY:
             self.open.append((tag, hides))
             self.count[tag] += 1
             self.hidden += hides
-        if self.hidden or hides:
+        if self.hidden or hides > 0:
             return
         flow = self.flows[-1]
-        if tag == "br":
+        if hides < 0:
+            flow.words(" ")
+        elif tag == "br":
             flow.end_line(always=True)
         elif tag == "img":
             flow.words(values.get("alt") or "")
@@ -125,6 +137,14 @@ class Page(HTMLParser):
             elif tag == "li":
                 self.mark_item(flow)
 
+    def hides_in_drawing(self, tag: str, values: dict[str, str | None], hides: int) -> int:
+        """One more if the drawing hides the element, one less if it is a label, or a drawing within another."""
+        style = f"display:{values.get('display', '')};visibility:{values.get('visibility', '')}"
+        hides += tag in DEFINITIONS or bool(HIDDEN_STYLE.search(style))
+        if self.count["svg"] and (tag == "svg" or tag in LABELS):
+            hides -= next(name for name, _ in reversed(self.open) if name == "svg" or name in LABELS) == "svg"
+        return hides
+
     def end_head(self) -> None:
         if self.open and self.open[-1][0] == "head":
             self.handle_endtag("head")
@@ -144,6 +164,8 @@ class Page(HTMLParser):
             name, hid = self.open.pop()
             self.count[name] -= 1
             seen = not self.hidden
+            if seen and hid < 0:
+                self.flows[-1].words(" ")
             self.hidden -= hid
             if seen:
                 self.leave(name)
@@ -218,7 +240,7 @@ def visible_text(html: Column) -> Column:
     Blocks start new lines, with a blank one about paragraphs, headings, lists and
     tables; list items carry bullets or numbers, and table cells stand in columns.
     Scripts, styles, the head and elements hidden by attribute or inline style
-    don't show. Missing end tags are implied as in browsers. Null and empty pages
+    don't show; of inline drawings, the labels do. Missing end tags are implied as in browsers. Null and empty pages
     give an empty text; text without any markup comes back with its spaces collapsed.
     """
     @F.pandas_udf("string")

@@ -227,6 +227,10 @@ def test_neighbours_find_most_of_the_true_ones(vectors):
     ("<table><tr><th>Name<th>N<tr><td>long one<td>1</table>", "Name      N\nlong one  1"),
     ("x<pre>a\n  b</pre>", "x\n\na\n  b"), ("</div></p>&lt;b&gt; &amp", "<b> &"), ("<div>" * 50_000 + "deep", "deep"),
     ("<head><title>t</title><body><p>text", "text"), ("<head><meta charset=x>\n<style>no</style>\n<p>text", "text"), ("<head><title>t</title> text", "text"),
+    ("<table><tr><td>a<td hidden>b<tr><td>c</table>", "a\nc"), ("<table><tr><td hidden>b<tbody><tr><td>c<table><tr><td>d</table></table>", "c\n\nd"),
+    ("<ul><li hidden><p>no<li>b</ul>", "- b"),
+    ("A<svg><title>no</title><defs><text>no</text></defs><g><text x=1>one</text><text>t<tspan>wo</tspan></text></g><text display=none>no</text></svg>B", "A one two B"),
+    ("<svg><foreignObject><div>label</div></foreignObject></svg><svg hidden><text>no</text></svg>", "label"), ("<svg><svg><text>in</text></svg></svg><svg display=none><text>no</text></svg>", "in"),
 ])
 def test_pages_show_what_is_visible(html, text):
     assert html_text.page_text(html) == text
