@@ -1,4 +1,4 @@
-"""Language-model scores of documents by stupid backoff over word pairs."""
+"""Language-model scores of documents by stupid backoff over runs of words."""
 
 from __future__ import annotations
 
@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, functions as F
 
 from curbstone.llm.storage import saved
 
-ORDER = 2  # words of the longest runs that are counted
 BACKOFF = 0.4
 NO_ID = -(1 << 63)  # stands for a null id
 FACTOR = np.uint64(0x9E3779B97F4A7C15)  # odd; joins the hashes of words to the key of a run
@@ -83,13 +82,14 @@ class Runs:
         self.doc = np.concatenate([doc[e] for e in self.ends])
 
 
-def score_documents(docs: DataFrame) -> DataFrame:
+def score_documents(docs: DataFrame, order: int = 3) -> DataFrame:
     """How well the rest of the corpus predicts each document, word by word.
 
     Reads ``doc_id`` and ``text``. A word scores its share among the words that
-    follow the one before it anywhere in ``docs``, the document itself left out; if
-    the pair occurs nowhere else, 0.4 times the word's share of all words. Every
-    word counts, however rare.
+    follow the ``order - 1`` words before it anywhere in ``docs``, the document itself
+    left out. If that run occurs nowhere else, it scores 0.4 times what it does after
+    one word less, and at last 0.4 times its share of all words. Every word counts,
+    however rare.
 
     Returns one row per distinct ``doc_id``: ``pairs`` (bigint), how many word pairs
     it has, and ``score`` (double), the mean base-2 logarithm over them, at most
@@ -97,11 +97,12 @@ def score_documents(docs: DataFrame) -> DataFrame:
     no pairs and a null score. Rows that share an id, or have none, are scored
     together as one document.
 
-    Words and pairs are counted in parts by their hash. Each block of documents
+    Words and runs are counted in parts by their hash. Each block of documents
     sends a part its distinct ones once and gets their counts back, so that even a
-    pair that all documents hold is no more than one entry per block.
+    run that all documents hold is no more than one entry per block.
     """
-    order = ORDER
+    if order < 2:
+        raise ValueError("order must be at least 2")
     blocks = saved(word_blocks(docs), "word-blocks")
     total = blocks.agg(F.sum("n")).first()[0] or 0
     part_bits = max(LEAST_PART_BITS, (total * order // PART_RUNS).bit_length())
@@ -116,7 +117,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
             starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
             keys, n = keys[starts], np.diff(starts, append=len(keys))
             low, high = np.minimum.reduceat(ids, starts), np.maximum.reduceat(ids, starts)
-            n[low < high] *= -1  # marks runs of several documents
+            n = 2 * n + (low < high)  # odd for runs of several documents, whose ids don't matter
+            low[low < high] = 0
             part = (keys >> np.uint64(64 - part_bits)).astype(np.int64)
             edges = np.flatnonzero(np.r_[True, part[1:] != part[:-1], True])
             asked = [packed(np.concatenate([np.diff(keys[a:b], prepend=np.uint64(0)).view(np.int64), n[a:b], low[a:b]])) for a, b in zip(edges, edges[1:])]
@@ -127,12 +129,12 @@ def score_documents(docs: DataFrame) -> DataFrame:
         keys = np.concatenate([np.cumsum(p[0].view(np.uint64)) for p in parts])
         n, low = np.concatenate([p[1:] for p in parts], 1)
         distinct, place = np.unique(keys, return_inverse=True)
-        seen = np.bincount(place, np.abs(n)).astype(np.int64)
+        seen = np.bincount(place, n >> 1).astype(np.int64)
         some_id = np.empty(len(distinct), np.int64)
         some_id[place] = low
         several = np.zeros(len(distinct), bool)
-        several[place[(n < 0) | (some_id[place] != low)]] = True
-        found = np.split(np.where(several, seen, -seen)[place], np.cumsum([p.shape[1] for p in parts])[:-1])
+        several[place[(n & 1 == 1) | (some_id[place] != low)]] = True
+        found = np.split((2 * seen + several)[place], np.cumsum([p.shape[1] for p in parts])[:-1])
         return pa.table({"block": asked.column("block"), "part": asked.column("part"), "seen": pa.array([packed(x) for x in found], pa.binary())})
 
     def score(answers: pa.Table, block: pa.Table) -> pa.Table:
@@ -140,17 +142,18 @@ def score_documents(docs: DataFrame) -> DataFrame:
         answered = sorted(zip(answers.column("part").to_pylist(), answers.column("seen").to_pylist()))
         _, place = np.unique(runs.keys, return_inverse=True)
         seen = np.concatenate([np.empty(0, np.int64), *(unpacked(x) for _, x in answered)])[place]
+        several, seen = seen & 1 == 1, seen >> 1
         edges = np.cumsum([len(e) for e in runs.ends])
-        shared = edges[0] + np.flatnonzero(seen[edges[0]:] > 0)
+        shared = edges[0] + np.flatnonzero(several[edges[0]:])
         _, own, times = np.unique(place[shared] * len(runs.ids) + runs.doc[shared], return_inverse=True, return_counts=True)
         elsewhere = np.zeros(len(seen), np.int64)
         elsewhere[shared] = seen[shared] - times[own]
-        logs = np.log2(np.abs(seen[:edges[0]]))
+        logs = np.log2(seen[:edges[0]])
         value = logs - np.log2(max(total, 1))
         for ends, a, b in zip(runs.ends[1:], edges, edges[1:]):
             others = elsewhere[a:b]
             value[ends] = np.where(others > 0, np.log2(np.maximum(others, 1)) - logs[ends - 1], np.log2(BACKOFF) + value[ends])
-            logs[ends] = np.log2(np.abs(seen[a:b]))
+            logs[ends] = np.log2(seen[a:b])
         scored = runs.ends[1]
         sums = np.bincount(runs.doc[:edges[0]][scored], value[scored], len(runs.ids))
         return pa.table({"doc_id": runs.ids, "pairs": np.maximum(runs.sizes - 1, 0), "score": sums})

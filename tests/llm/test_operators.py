@@ -168,7 +168,7 @@ def test_language_scores_match_counting(docs, empty):
     singles = Counter(w for ws in texts.values() for t in ws for w in t)
     pairs = {d: Counter(p for t in ws for p in zip(t, t[1:])) for d, ws in texts.items() if d != 3}
     every = sum(pairs.values(), Counter()) + Counter({p: 2 * n for p, n in Counter(zip(texts[3][0], texts[3][0][1:])).items()})
-    got = {r["doc_id"]: r for r in ngram_scores.score_documents(docs).collect()}
+    got = {r["doc_id"]: r for r in ngram_scores.score_documents(docs, order=2).collect()}
     assert set(got) == set(texts)
     for doc_id, own in pairs.items():
         total = sum(n * np.log2((every[a, b] - n) / singles[a] if every[a, b] > n else 0.4 * singles[b] / singles.total()) for (a, b), n in own.items())
@@ -186,6 +186,25 @@ def test_rare_words_keep_their_counts_in_a_large_corpus(spark):
     assert {d: scores[d] for d in expected} == pytest.approx({d: np.log2(p) for d, p in expected.items()})
 
 
+@pytest.mark.parametrize("order", [3, 4])
+def test_longer_runs_count(spark, order):
+    # Invented texts: the same words and many of the same pairs in different orders.
+    texts = ["the cat sat on the mat", "the cat sat on the hat", "on the cat sat the mat", "the cat sat", "the the the the cat", "mat on sat", "x"]
+    tokens = [t.split() for t in texts]
+    runs = [Counter(tuple(t[i:i + n]) for n in range(1, order + 1) for i in range(len(t) - n + 1)) for t in tokens]
+    every = sum(runs, Counter())
+
+    def share(run, own):
+        if len(run) == 1:
+            return every[run] / sum(map(len, tokens))
+        others = every[run] - own[run]
+        return others / every[run[:-1]] if others else 0.4 * share(run[1:], own)
+
+    expected = {i: np.mean([np.log2(share(tuple(t[max(0, j - order + 1):j + 1]), own)) for j in range(1, len(t))]) if len(t) > 1 else None for i, (t, own) in enumerate(zip(tokens, runs))}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").repartition(3)
+    assert {r["doc_id"]: r["score"] for r in ngram_scores.score_documents(docs, order).collect()} == {i: s if s is None else pytest.approx(s) for i, s in expected.items()}
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     rng = np.random.default_rng(1)
