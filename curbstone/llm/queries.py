@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from curbstone.llm import exact_top, html_text, mixing, neighbours, ngram_scores, packing, quality, repeated_lines, shards, simhash
+from curbstone.llm import (exact_top, filter_audit, html_text, language, mixing, neighbours, ngram_scores, packing, quality, repeated_lines,
+                           shards, simhash, token_alignment)
 
 TOKENIZER = "word_bpe_49k.json"
 MIX = {"weights": [3, 1, 2], "share": 1.5, "max_epochs": 2.0}
@@ -88,3 +89,29 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the rest of the corpus predicts each document."""
     return ngram_scores.score_documents(read(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from four fifths of them."""
+    docs = read(spark, data_dir, "documents")
+    test = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = language.train_language_model(docs.where(~test))
+    found = docs.select("doc_id", F.coalesce(test, F.lit(False)).alias("held_out"), language.detect_language(F.col("text"), model, docs).alias("found"))
+    return found.select("doc_id", "held_out", F.coalesce("found.nearest", F.lit("und")).alias("lang_pred"), F.col("found.similarity").alias("score"),
+                        F.col("found.language").isNull().alias("rejected"))
+
+
+def filter_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each language, in every order of the filters."""
+    checked = filter_audit.with_text_checks(read(spark, data_dir, "documents"))
+    marks = read(spark, data_dir, "labels").groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    return filter_audit.audit_filters(checked.join(marks, "doc_id", "left"), list("ABCDE"), "lang", ["good", "toxic"])
+
+
+def token_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    aligned = token_alignment.align_documents(read(spark, data_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") == 0, "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    counted = token_alignment.count_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
