@@ -147,6 +147,11 @@ def street_of(address: Column) -> Column:
     return address.substr(F.instr(address, " ") + F.lit(1), F.length(address) + F.lit(1))
 
 
+def utc_day(record_ts: Column) -> Column:
+    """The UTC date of a time in ms since 1970, whatever the session's time zone."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(record_ts / F.lit(86_400_000)).cast("int"))
+
+
 def counter_delta(status: Column, previous: Column, counted: str) -> Column:
     """+1 when ``status`` is the counted status, -1 when ``previous`` is; exact,
     case-sensitive, and a null equals nothing."""

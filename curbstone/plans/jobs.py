@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbstone.operators import changelog, enrich, lookup, occupancy, quality, status, usage
+from curbstone.functions.columns import utc_day
+from curbstone.operators import changelog, enrich, lookup, nearby, occupancy, quality, status, usage
 from curbstone.plans import topology
 from curbstone.plans.topology import TopologyConfig, high_water_mark
 from curbstone.session import cut_lineage, run_folder
@@ -420,7 +421,7 @@ def archive_logs(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     path = f"{out_dir or run_folder(spark, 'archive')}/archive"
     for name, log in (("meter_changes", _changes(spark, data_dir)), ("meter_status", _status(spark, data_dir))):
         dated = distinct_records(log).select("*", F.lit(name).alias("log"),
-                                             F.to_date(F.timestamp_millis("record_ts")).alias("day"))
+                                             utc_day(F.col("record_ts")).alias("day"))
         topology.append_new(dated, path, log, by=("log", "day"))
     return quality.archived_offsets(spark.read.schema(dated.schema).parquet(path))
 
@@ -430,6 +431,14 @@ def street_turnover_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.street_turnover_daily(_enriched(spark, data_dir))
 
 
+def nearest_free_meters(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """For every meter lookup, the ``k`` nearest other meters that were free at that moment."""
+    changes = _changes(spark, data_dir)
+    versions = cut_lineage(enrich.meter_versions(changes), "meter-versions")
+    enriched = enrich.enrich(status.parse_status(_status(spark, data_dir)), versions)
+    return nearby.nearest_free_meters(_requests(spark, data_dir), versions, enriched, k)
+
+
 def lookup_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per request kind and hour, logged lookups found and not found at their arrival."""
     return lookup.request_outcomes(_requests(spark, data_dir), answer_lookup_requests(spark, data_dir))

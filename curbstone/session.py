@@ -59,22 +59,11 @@ def run_folder(spark: SparkSession, name: str) -> str:
 def cut_lineage(df, name: str):
     """Compute ``df`` once and return a DataFrame that reads the stored result.
 
-    Used where an expensive intermediate feeds several branches of a plan.
-    With a checkpoint folder on the SparkContext (``spark.checkpoint.dir``) this
-    is a reliable checkpoint, which keeps the data's partitioning; otherwise the
-    rows are written as Parquet to a new folder under ``shared_dir``. Either
-    way the data lives in shared storage, so losing an executor later costs no
-    recomputation (unlike a local checkpoint or a cache).
+    Used where an expensive intermediate feeds several branches of a plan. The
+    rows are written as Parquet to a new folder under ``shared_dir``: losing an
+    executor later costs no recomputation (unlike a local checkpoint or a cache),
+    and each branch reads only the columns it needs.
     """
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
-        # Persist for the duration of the write: checkpointing runs the plan
-        # once to count and once to write, and should compute it only once.
-        df.persist()
-        try:
-            return df.checkpoint(eager=True)
-        finally:
-            df.unpersist()
-    path = run_folder(spark, name)
+    path = run_folder(df.sparkSession, name)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
