@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbstone.functions.columns import utc_day
-from curbstone.operators import changelog, enrich, lookup, nearby, occupancy, quality, status, usage
+from curbstone.operators import changelog, enrich, forecast, lookup, nearby, occupancy, quality, status, usage
 from curbstone.plans import topology
 from curbstone.plans.topology import TopologyConfig, high_water_mark
 from curbstone.session import cut_lineage, run_folder
@@ -431,6 +431,11 @@ def street_turnover_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.street_turnover_daily(_enriched(spark, data_dir))
 
 
+def street_free_forecast(spark: SparkSession, data_dir: str, start: int = forecast.FORECAST_START) -> DataFrame:
+    """Forecast, one hour ahead for a week from ``start``, how many meters will be free on each street."""
+    return forecast.street_free_forecast(_enriched(spark, data_dir), start)
+
+
 def nearest_free_meters(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """For every meter lookup, the ``k`` nearest other meters that were free at that moment."""
     changes = _changes(spark, data_dir)
