@@ -58,8 +58,12 @@ def match_versions(events: DataFrame, versions: DataFrame, how: str = "inner") -
 
 def enrich(parsed: DataFrame, versions: DataFrame) -> DataFrame:
     """Enriched rows for the valid records of a parsed status log."""
-    events = parsed.where(F.col("kind") == "valid")
-    return (match_versions(events, versions, "inner")
+    return enriched_rows(match_versions(parsed.where(F.col("kind") == "valid"), versions, "inner"))
+
+
+def enriched_rows(matched: DataFrame) -> DataFrame:
+    """The valid ones of status records matched with their meter, as enriched rows."""
+    return (matched.where(F.col("kind") == "valid")
             .select(F.col("key").alias("id"), "address", "latitude", "longitude",
                     F.col("prev").alias("previousStatus"), "status", "timestamp",
                     "record_ts", "partition", "seq"))

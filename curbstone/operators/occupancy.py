@@ -117,9 +117,13 @@ def street_occupancy(deltas: DataFrame, saved: DataFrame | None = None,
     With a ``saved`` street table the counters continue from it; ``only_changed``
     then returns just the streets that ``deltas`` touch.
     """
+    return fold_summaries(slice_summaries(deltas, slice_ms), saved, "_slice", only_changed)
+
+
+def slice_summaries(deltas: DataFrame, slice_ms: int = SLICE_MS) -> DataFrame:
+    """The counter changes of each street and time slice (``_slice``), ready to be merged in order."""
     keys = ["street", "_slice"]
-    summaries = _slice_summaries(_running(_counted(deltas, slice_ms), keys), keys)
-    return fold_summaries(summaries, saved, "_slice", only_changed)
+    return _slice_summaries(_running(_counted(deltas, slice_ms), keys), keys)
 
 
 def prefix_sums(deltas: DataFrame, slice_ms: int = SLICE_MS) -> DataFrame:

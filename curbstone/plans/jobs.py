@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from curbstone.functions.columns import utc_day
 from curbstone.operators import changelog, enrich, forecast, lookup, nearby, occupancy, quality, status, usage
 from curbstone.plans import topology
-from curbstone.plans.topology import TopologyConfig, high_water_mark
+from curbstone.plans.served import ServedTables
+from curbstone.plans.topology import TopologyConfig
 from curbstone.session import cut_lineage, run_folder
 from curbstone.sources.logs import distinct_records, read_log, read_requests, table_path
 
@@ -50,8 +51,9 @@ def _config(spark: SparkSession, name: str, out_dir: str | None, **names: str) -
 
 def _write_enriched(spark: SparkSession, data_dir: str, config: TopologyConfig) -> DataFrame:
     """Append the enriched log and its quarantine; returns the log's messages."""
-    parsed = cut_lineage(status.parse_status(_status(spark, data_dir), keep_value=True), "parsed-status")
-    return topology.write_enriched_log(parsed, enrich.meter_versions(_changes(spark, data_dir)), config)
+    parsed = status.parse_status(_status(spark, data_dir), keep_value=True)
+    matched = topology.match_records(parsed, enrich.meter_versions(_changes(spark, data_dir)))
+    return topology.write_enriched_log(matched, config)
 
 
 # -- change log ---------------------------------------------------------------
@@ -74,10 +76,8 @@ def malformed_meter_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def meter_table(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                 name: str = "meters") -> DataFrame:
     """Write the meter table after the whole change log, and a quarantine of unreadable records."""
-    changes = _changes(spark, data_dir)
-    decoded = cut_lineage(changelog.decode_changes(changes, keep_key=True), "decoded-changes")
-    return topology.write_meter_table(decoded, high_water_mark(changes) or 0,
-                                      _config(spark, "meter-table", out_dir, meters=name))
+    decoded = cut_lineage(changelog.decode_changes(_changes(spark, data_dir), keep_key=True), "decoded-changes")
+    return topology.write_meter_table(decoded, _config(spark, "meter-table", out_dir, meters=name))
 
 
 def meter_table_as_of(spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_CUTOFF) -> DataFrame:
@@ -129,9 +129,7 @@ def parse_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_status(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                   name: str = "iot-meters-update") -> DataFrame:
     """Write the table of the last raw status value per meter key."""
-    st = _status(spark, data_dir)
-    return topology.write_latest_status(st, high_water_mark(st) or 0,
-                                        _config(spark, "latest-status", out_dir, latest=name))
+    return topology.write_latest_status(_status(spark, data_dir), _config(spark, "latest-status", out_dir, latest=name))
 
 
 def latest_status_as_of(spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_CUTOFF) -> DataFrame:
@@ -179,14 +177,13 @@ def recover_late_registrations(spark: SparkSession, data_dir: str, out_dir: str
     anew from the whole log; returns the recovered records.
     """
     config = _config(spark, "recovered", out_dir)
-    changes, st = _changes(spark, data_dir), _status(spark, data_dir)
-    after = changelog.cdc_after_image(changes)
-    parsed = cut_lineage(status.parse_status(st, keep_value=True), "parsed-status")
-    topology.write_enriched_log(parsed, changelog.meter_history(after), config)
+    after = changelog.cdc_after_image(_changes(spark, data_dir))
+    parsed = cut_lineage(status.parse_status(_status(spark, data_dir), keep_value=True), "parsed-status")
+    matched = topology.match_records(parsed, changelog.meter_history(after))
+    topology.write_enriched_log(matched, config)
     recovered = cut_lineage(enrich.late_registrations(parsed, after), "recovered")
-    topology.append_new(topology.enriched_log(recovered), config.path(config.enriched), st)
-    topology.write_street_table(topology.read_enriched_log(spark, config.path(config.enriched)),
-                                high_water_mark(changes, st) or 0, config)
+    topology.append_new(topology.enriched_log(recovered), config.path(config.enriched))
+    topology.write_street_table(topology.read_enriched_log(spark, config.path(config.enriched)), config)
     return recovered
 
 
@@ -251,9 +248,7 @@ def transition_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
 def street_occupancy(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                      name: str = "iot-meters-aggregated") -> DataFrame:
     """Write the street table: floored counters and last payload timestamp per street."""
-    batch = high_water_mark(_changes(spark, data_dir), _status(spark, data_dir)) or 0
-    return topology.write_street_table(_enriched(spark, data_dir), batch,
-                                       _config(spark, "street-table", out_dir, streets=name))
+    return topology.write_street_table(_enriched(spark, data_dir), _config(spark, "street-table", out_dir, streets=name))
 
 
 def street_occupancy_as_of(spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_CUTOFF) -> DataFrame:
@@ -362,8 +357,7 @@ def sink_enriched(spark: SparkSession, data_dir: str, out_dir: str | None = None
     from curbstone.schemas import ENRICHED_LOG_SCHEMA
 
     path = f"{out_dir or run_folder(spark, 'enriched-log')}/enriched"
-    topology.append_new(topology.enriched_log(_enriched(spark, data_dir)), path,
-                        _status(spark, data_dir))
+    topology.append_new(cut_lineage(topology.enriched_log(_enriched(spark, data_dir)), "enriched"), path)
     return spark.read.schema(ENRICHED_LOG_SCHEMA).parquet(path)
 
 
@@ -394,20 +388,18 @@ def materialize_tables(spark: SparkSession, data_dir: str, cutoffs: tuple = (DEF
     """Fill the served stores in consecutive incremental runs (one per cutoff,
     then one for the rest of the logs) and return them as ``(store, k, v)``."""
 
-    base = out_dir or run_folder(spark, "stores")
-    changes, st = _changes(spark, data_dir), _status(spark, data_dir)
+    tables = ServedTables(spark, out_dir or run_folder(spark, "stores"), update_name, aggregated_name)
     for until in (*cutoffs, None):
-        topology.materialize(spark, changes, st, base, until, update_name, aggregated_name)
-    return topology.read_stores(spark, base, update_name, aggregated_name)
+        tables.run(_changes(spark, data_dir), _status(spark, data_dir), until)
+    return tables.read()
 
 
 def lookup_saved_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                         update_name: str = "update", aggregated_name: str = "aggregated") -> DataFrame:
     """Bring the served stores up to date, then answer every requested lookup from them alone."""
-    base = out_dir or run_folder(spark, "stores")
-    topology.materialize(spark, _changes(spark, data_dir), _status(spark, data_dir), base, None,
-                         update_name, aggregated_name)
-    stores = topology.read_stores(spark, base, update_name, aggregated_name)
+    tables = ServedTables(spark, out_dir or run_folder(spark, "stores"), update_name, aggregated_name)
+    tables.run(_changes(spark, data_dir), _status(spark, data_dir))
+    stores = tables.read()
     return lookup.lookup_saved(_requests(spark, data_dir), stores.where(F.col("store") == update_name),
                                stores.where(F.col("store") == aggregated_name))
 
@@ -422,7 +414,7 @@ def archive_logs(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     for name, log in (("meter_changes", _changes(spark, data_dir)), ("meter_status", _status(spark, data_dir))):
         dated = distinct_records(log).select("*", F.lit(name).alias("log"),
                                              utc_day(F.col("record_ts")).alias("day"))
-        topology.append_new(dated, path, log, by=("log", "day"))
+        topology.append_new(cut_lineage(dated, "dated-log"), path, by=("log", "day"))
     return quality.archived_offsets(spark.read.schema(dated.schema).parquet(path))
 
 

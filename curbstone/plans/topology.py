@@ -5,11 +5,6 @@ log, the street table, the latest-status table and the quarantines. Tables are
 keyed stores (see ``curbstone.sources.stores``) and the logs are appended
 idempotently, so running the same job twice over the same logs leaves the
 same tables.
-
-``materialize`` keeps the two served tables (latest status by meter id,
-street counters as JSON by street) current across consecutive incremental
-runs: each run reads the saved state plus only the records it has not yet
-seen, and upserts the keys that changed.
 """
 
 from __future__ import annotations
@@ -18,9 +13,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from curbstone.functions.columns import enriched_json, street_json
+from curbstone.functions.columns import enriched_json
 from curbstone.operators import changelog, enrich, occupancy, quality, status
 from curbstone.schemas import (ENRICHED_LOG_SCHEMA, ENRICHED_VALUE_SCHEMA, LATEST_STATUS_SCHEMA,
                                METER_SCHEMA, STREET_SCHEMA)
@@ -28,8 +22,6 @@ from curbstone.sources.logs import distinct_records
 from curbstone.session import cut_lineage
 from curbstone.sources.stores import KeyedStore, path_exists
 
-KV_SCHEMA = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.StringType())])
-
 
 @dataclass(frozen=True)
 class TopologyConfig:
@@ -46,32 +38,22 @@ class TopologyConfig:
         return f"{self.base.rstrip('/')}/{name}"
 
 
-def append_new(df: DataFrame, path: str, source: DataFrame, by: tuple[str, ...] = ()) -> None:
+def append_new(df: DataFrame, path: str, by: tuple[str, ...] = ()) -> None:
     """Append the records of ``df`` that the log at ``path`` does not hold yet, so
     that a repeated run adds nothing.
 
-    ``source`` is the log ``df`` comes from: only the stretch of time it covers is
-    compared. ``by`` names the folders' columns.
+    ``df`` should be stored: it is read twice, first to see which stretch of time
+    needs comparing. ``by`` names the folders' columns.
     """
     spark = df.sparkSession
     if path_exists(spark, path):
-        first = source.agg(F.min("record_ts")).first()[0]
+        first = df.agg(F.min("record_ts")).first()[0]
         keys = [*by, "partition", "seq"]
         seen = spark.read.schema(df.schema).parquet(path).where(F.col("record_ts") >= F.lit(first)).select(*keys)
         df = df.join(seen, on=keys, how="left_anti")
     df.write.mode("append").partitionBy(*by).parquet(path)
 
 
-def high_water_mark(*logs: DataFrame) -> int | None:
-    """The highest ``record_ts`` in the given logs (one small aggregate per log)."""
-    marks = []
-    for log in logs:
-        mark = log.agg(F.max("record_ts")).collect()[0][0]
-        if mark is not None:
-            marks.append(mark)
-    return max(marks) if marks else None
-
-
 def enriched_log(enriched: DataFrame) -> DataFrame:
     """Enriched rows as the enriched log's messages keyed by meter id, order columns kept."""
     return enriched.select(
@@ -119,53 +101,54 @@ def run_topology(spark: SparkSession, changes: DataFrame, status_log: DataFrame,
         _fail_on(changelog.unreadable(decoded), "unreadable change record")
         _fail_on(quality.malformed_status_events(parsed, versions).where("matched"),
                  "unreadable status record of a registered meter")
-    batch = high_water_mark(changes, status_log) or 0
+    write_meter_table(decoded, config)
+    matched = match_records(parsed, versions)
+    write_enriched_log(matched, config)
+    write_latest_status(status_log, config)
+    return write_street_table(enrich.enriched_rows(matched), config)
 
-    write_meter_table(decoded, batch, config)
-    write_enriched_log(parsed, versions, config)
-    # The street table is folded from the enriched log just written, so the
-    # counters read exactly what was published, and the enrichment is not
-    # computed a second time.
-    streets = write_street_table(read_enriched_log(spark, config.path(config.enriched)), batch, config)
-    write_latest_status(status_log, batch, config)
-    return streets
 
-
-def write_meter_table(decoded: DataFrame, batch: int, config: TopologyConfig) -> DataFrame:
+def write_meter_table(decoded: DataFrame, config: TopologyConfig) -> DataFrame:
     """Upsert the meter table and quarantine malformed change records; returns the table.
 
     ``decoded`` is the change log from ``decode_changes(..., keep_key=True)``.
     """
     store = KeyedStore(decoded.sparkSession, config.path(config.meters), METER_SCHEMA, ["id"])
-    store.upsert(changelog.meter_table_rows(changelog.after_images(decoded)), batch, deleted="deleted")
-    append_new(changelog.unreadable(decoded), config.path(f"{config.quarantine}/meter_changes"), decoded)
+    store.upsert(changelog.meter_table_rows(changelog.after_images(decoded)), store.next_batch(), deleted="deleted")
+    append_new(changelog.unreadable(decoded), config.path(f"{config.quarantine}/meter_changes"))
     return store.read()
 
 
-def write_enriched_log(parsed: DataFrame, versions: DataFrame, config: TopologyConfig) -> DataFrame:
-    """Append the enriched log and quarantine unreadable records of registered
-    meters; returns the log's messages.
+def match_records(parsed: DataFrame, versions: DataFrame) -> DataFrame:
+    """The status records of registered meters, readable or not, with their meter row; stored.
 
     ``parsed`` is the status log from ``parse_status(..., keep_value=True)``.
     """
-    append_new(enriched_log(enrich.enrich(parsed, versions)), config.path(config.enriched), parsed)
-    append_new(quality.malformed_status_events(parsed, versions).where("matched"),
-               config.path(f"{config.quarantine}/meter_status"), parsed)
-    return distinct_records(parsed.sparkSession.read.schema(ENRICHED_LOG_SCHEMA)
+    return cut_lineage(enrich.match_versions(parsed.where(F.col("kind") != "tombstone"), versions), "matched-records")
+
+
+def write_enriched_log(matched: DataFrame, config: TopologyConfig) -> DataFrame:
+    """Append the enriched log and quarantine the unreadable ones of ``match_records``;
+    returns the log's messages."""
+    append_new(enriched_log(enrich.enriched_rows(matched)), config.path(config.enriched))
+    bad = matched.where(F.col("kind") != "valid")
+    append_new(bad.select("partition", "seq", "record_ts", "key", "value", "kind", F.col("_matched").alias("matched")),
+               config.path(f"{config.quarantine}/meter_status"))
+    return distinct_records(matched.sparkSession.read.schema(ENRICHED_LOG_SCHEMA)
                             .parquet(config.path(config.enriched)))
 
 
-def write_street_table(enriched: DataFrame, batch: int, config: TopologyConfig) -> DataFrame:
-    """Fold enriched rows into the street table and upsert it; returns the table."""
+def write_street_table(enriched: DataFrame, config: TopologyConfig) -> DataFrame:
+    """Fold enriched rows into the street table, which they replace; returns the table."""
     store = KeyedStore(enriched.sparkSession, config.path(config.streets), STREET_SCHEMA, ["street"])
-    store.upsert(occupancy.street_occupancy(occupancy.transition_deltas(enriched)), batch)
+    store.replace(cut_lineage(occupancy.street_occupancy(occupancy.transition_deltas(enriched)), "streets"))
     return store.read()
 
 
-def write_latest_status(status_log: DataFrame, batch: int, config: TopologyConfig) -> DataFrame:
+def write_latest_status(status_log: DataFrame, config: TopologyConfig) -> DataFrame:
     """Upsert the latest-status table and remove keys whose last value is null; returns the table."""
     store = KeyedStore(status_log.sparkSession, config.path(config.latest), LATEST_STATUS_SCHEMA, ["key"])
-    store.upsert(status.latest_status_changes(status_log), batch, deleted="deleted")
+    store.upsert(status.latest_status_changes(status_log), store.next_batch(), deleted="deleted")
     return store.read()
 
 
@@ -179,81 +162,3 @@ def resume_street_table(changes_after: DataFrame, status_after: DataFrame, saved
     versions = enrich.meter_versions(changes_after, saved_meters=saved_meters)
     enriched = enrich.enrich(status.parse_status(status_after), versions)
     return occupancy.street_occupancy(occupancy.transition_deltas(enriched), saved=saved_streets)
-
-
-def committed_batches(spark: SparkSession, stores_dir: str) -> DataFrame:
-    """The ``batch_id`` of every run that wrote all of its stores."""
-    path = f"{stores_dir.rstrip('/')}/{COMMITS}"
-    if not path_exists(spark, path):
-        return spark.range(0).select(F.col("id").alias("batch_id"))
-    return spark.read.schema("batch_id bigint").parquet(path).distinct()
-
-
-COMMITS = "commits"
-STORE_UPDATE = "update"
-STORE_AGGREGATED = "aggregated"
-
-
-def materialize(spark: SparkSession, changes: DataFrame, status_log: DataFrame, stores_dir: str,
-                until_ts: int | None = None, update_name: str = STORE_UPDATE,
-                aggregated_name: str = STORE_AGGREGATED) -> int | None:
-    """One incremental run that brings the two served stores up to ``until_ts``
-    (or to the end of the logs). Returns the new high-water mark, or None when
-    there was nothing new.
-
-    Each store is a keyed store whose batch id is the highest ``record_ts`` the
-    run covered. A run is committed once all stores hold its rows; the next one
-    starts after the last committed batch and reads only committed state, so a
-    run that stops half-way is simply repeated. The meter table the run ended
-    with is kept beside the stores, since later status records are enriched
-    against it.
-    """
-    base = stores_dir.rstrip("/")
-    update = KeyedStore(spark, f"{base}/{update_name}", KV_SCHEMA, ["k"])
-    aggregated = KeyedStore(spark, f"{base}/{aggregated_name}", KV_SCHEMA, ["k"])
-    meters = KeyedStore(spark, f"{base}/meters", METER_SCHEMA, ["id"])
-    committed = committed_batches(spark, base)
-    done = committed.agg(F.max("batch_id")).collect()[0][0]
-    new_changes, new_status = changes, status_log
-    if done is not None:
-        new_changes = new_changes.where(F.col("record_ts") > F.lit(done))
-        new_status = new_status.where(F.col("record_ts") > F.lit(done))
-    if until_ts is not None:
-        new_changes = new_changes.where(F.col("record_ts") <= F.lit(int(until_ts)))
-        new_status = new_status.where(F.col("record_ts") <= F.lit(int(until_ts)))
-    mark = high_water_mark(new_changes, new_status)
-    if mark is None:
-        return None
-    batch = int(until_ts) if until_ts is not None else mark
-
-    saved_meters = meters.read(committed)
-    saved_streets = (aggregated.read(committed)
-                     .select(F.from_json("v", STREET_SCHEMA).alias("s")).select("s.*"))
-    after = changelog.cdc_after_image(new_changes)
-    versions = changelog.meter_history(changelog.seed_rows(saved_meters).unionByName(after))
-    enriched = enrich.enrich(status.parse_status(new_status), versions)
-    deltas = occupancy.transition_deltas(enriched)
-    touched = occupancy.street_occupancy(deltas, saved=saved_streets, only_changed=True)
-    aggregated.upsert(touched.select(F.col("street").alias("k"),
-                                     street_json(F.col("street"), F.col("available"), F.col("occupied"),
-                                                 F.col("outoforder"), F.col("updated")).alias("v")),
-                      batch)
-    update.upsert(status.latest_status_changes(new_status)
-                  .select(F.col("key").alias("k"), F.col("value").alias("v"), "deleted"),
-                  batch, deleted="deleted")
-    meters.upsert(changelog.meter_table_rows(after), batch, deleted="deleted")
-    (spark.range(1).select(F.lit(batch).cast("bigint").alias("batch_id"))
-     .write.mode("append").parquet(f"{base}/{COMMITS}"))
-    return batch
-
-
-def read_stores(spark: SparkSession, stores_dir: str, update_name: str = STORE_UPDATE,
-                aggregated_name: str = STORE_AGGREGATED) -> DataFrame:
-    """The served stores as one relation ``(store, k, v)``."""
-    base = stores_dir.rstrip("/")
-    committed = committed_batches(spark, base)
-    parts = []
-    for name in (update_name, aggregated_name):
-        parts.append(KeyedStore(spark, f"{base}/{name}", KV_SCHEMA, ["k"]).read(committed)
-                     .select(F.lit(name).alias("store"), "k", "v"))
-    return parts[0].unionByName(parts[1])

@@ -84,5 +84,12 @@ LATEST_STATUS_SCHEMA = T.StructType([
     T.StructField("value", T.StringType()),
 ])
 
+# Last offset read of each log partition.
+OFFSETS_SCHEMA = T.StructType([
+    T.StructField("log", T.StringType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("seq", T.LongType()),
+])
+
 # The three statuses the street counters track, and the counter names.
 COUNTED_STATUSES = {"available": "available", "occupied": "occupied", "outoforder": "out-of-order"}

@@ -96,3 +96,15 @@ def distinct_records(df: DataFrame) -> DataFrame:
     is.
     """
     return df.distinct()
+
+
+def unseen(log: DataFrame, offsets: DataFrame) -> DataFrame:
+    """Records beyond the last offset already read of their log partition.
+
+    ``log`` and ``offsets`` (last ``seq``) hold ``log, partition, seq``. Offsets only
+    grow within a partition, so copies and repeated records are left out, and late
+    records of a lagging partition are not.
+    """
+    last = F.broadcast(offsets.withColumnRenamed("seq", "_last"))  # one row per log partition, however long the logs are
+    return (log.join(last, ["log", "partition"], "left")
+            .where(F.col("_last").isNull() | (F.col("seq") > F.col("_last"))).drop("_last"))

@@ -3,7 +3,7 @@
 Parquet has no update in place, so a store is a folder of upsert batches:
 every write appends the changed rows of one batch under ``batch_id=N``; a row
 flagged ``deleted`` removes its key. Reading takes each key's row from its
-highest batch and drops removed keys. Writing a batch again (a replayed
+highest batch and drops removed keys, so every run needs a higher number than the last. Writing a batch again (a replayed
 micro-batch, a re-run job) appends identical rows, so the table read back does
 not change, and nothing already written is ever removed. A snapshot, kept in a
 folder of its own, saves readers the batches before it.
@@ -48,6 +48,21 @@ class KeyedStore:
                           flag.alias("_deleted"))
         out.write.mode("append").parquet(f"{self.path}/batch_id={int(batch_id)}")
 
+    def next_batch(self) -> int:
+        """A batch number higher than any written so far, also by runs that stopped half-way."""
+        fs, pattern = _hadoop(self.spark, f"{self.path}/batch_id=*")
+        return 1 + max((int(f.getPath().getName().split("=")[1]) for f in fs.globStatus(pattern) or []), default=0)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table: other keys are removed."""
+        batch = self.next_batch()
+        if self.exists():
+            gone = self.read().join(rows.select(*self.keys), self.keys, "left_anti")
+            rows = rows.withColumn("_gone", F.lit(False)).unionByName(gone.withColumn("_gone", F.lit(True)))
+            self.upsert(rows, batch, deleted="_gone")
+        else:
+            self.upsert(rows, batch)
+
     def exists(self) -> bool:
         return path_exists(self.spark, self.path)
 

@@ -24,8 +24,8 @@ from pyspark.sql.streaming import StreamingQuery
 from curbstone.functions.columns import enriched_json
 from curbstone.operators import changelog, enrich, occupancy, status
 from curbstone.schemas import (COUNTED_STATUSES, ENRICHED_LOG_SCHEMA, ENRICHED_VALUE_SCHEMA, LATEST_STATUS_SCHEMA,
-                               METER_SCHEMA, STREET_SCHEMA)
-from curbstone.sources.logs import log_order, read_log
+                               METER_SCHEMA, OFFSETS_SCHEMA, STREET_SCHEMA)
+from curbstone.sources.logs import log_order, read_log, unseen
 from curbstone.sources.stores import KeyedStore, path_exists
 
 # The enriched log's layout: the message columns plus two partition columns.
@@ -34,13 +34,6 @@ from curbstone.sources.stores import KeyedStore, path_exists
 ENRICHED_SINK_SCHEMA = T.StructType(ENRICHED_LOG_SCHEMA.fields + [
     T.StructField("batch_id", T.LongType()), T.StructField("kind", T.StringType())])
 
-# Last offset applied of each log partition.
-OFFSETS_SCHEMA = T.StructType([
-    T.StructField("log", T.StringType()),
-    T.StructField("partition", T.IntegerType()),
-    T.StructField("seq", T.LongType()),
-])
-
 LIVE_SCHEMA = T.StructType([T.StructField("street", T.StringType())] + [
     T.StructField(c, T.LongType()) for c in ("meters", *COUNTED_STATUSES, "other", "unreported")])
 
@@ -123,15 +116,8 @@ def _state(spark: SparkSession, cfg: StreamConfig, query: str, name: str, schema
 
 
 def _unseen(rows: DataFrame, offsets: KeyedStore, batch_id: int) -> DataFrame:
-    """Records beyond the last offset applied of their log partition.
-
-    Offsets only grow within a partition, so copies and repeated records are
-    left out, and late records of a lagging partition are not.
-    """
-    # One row per log partition, however long the logs are.
-    last = F.broadcast(offsets.read(before=batch_id).withColumnRenamed("seq", "_last"))
-    return (rows.join(last, ["log", "partition"], "left")
-            .where(F.col("_last").isNull() | (F.col("seq") > F.col("_last"))).drop("_last"))
+    """Records that no earlier micro-batch has applied."""
+    return unseen(rows, offsets.read(before=batch_id))
 
 
 def _save_offsets(rows: DataFrame, offsets: KeyedStore, batch_id: int) -> None:

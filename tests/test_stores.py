@@ -7,8 +7,9 @@ import uuid
 import pytest
 
 from curbstone.plans import jobs
-from curbstone.plans.topology import TopologyConfig, materialize, read_stores, run_topology
-from curbstone.schemas import LATEST_STATUS_SCHEMA
+from curbstone.plans.served import ServedTables
+from curbstone.plans.topology import TopologyConfig, run_topology
+from curbstone.schemas import LATEST_STATUS_SCHEMA, STREET_SCHEMA
 from curbstone.sources.logs import read_log, table_path
 from curbstone.sources.stores import KeyedStore
 from tests.compare import rows
@@ -41,16 +42,43 @@ def test_topology_twice_leaves_same_tables(spark, data_root, scratch):
     assert rows(latest.toPandas()) == rows(jobs.latest_status(spark, data_dir).toPandas())
 
 
-def test_materialize_in_many_runs_equals_one(spark, data_root, scratch):
+def test_many_runs_equal_one(spark, data_root, scratch):
     data_dir = f"{data_root}/odd"
     changes = read_log(spark, table_path(data_dir, "meter_changes"))
     status = read_log(spark, table_path(data_dir, "meter_status"))
-    one, many = f"{scratch}/kv-one-{uuid.uuid4().hex}", f"{scratch}/kv-many-{uuid.uuid4().hex}"
-    materialize(spark, changes, status, one)
-    for cut in (1772500000000, 1773000000000, 1773619200000, 1774300000000, None):
-        materialize(spark, changes, status, many, until_ts=cut)
-    assert materialize(spark, changes, status, many) is None  # nothing new
-    assert rows(read_stores(spark, one).toPandas()) == rows(read_stores(spark, many).toPandas())
+    one, many = (ServedTables(spark, f"{scratch}/kv-{uuid.uuid4().hex}") for _ in range(2))
+    one.run(changes, status)
+    for cut in (1772500000000, 1773619200000, None):
+        assert many.run(changes, status, until_ts=cut)
+    assert many.run(changes, status) is None  # nothing new
+    assert rows(one.read().toPandas()) == rows(many.read().toPandas())
+
+
+def test_late_records_of_both_logs_count(spark, data_root, scratch):
+    """Log partitions that come one after the other, each with records older than those before."""
+    data_dir = f"{data_root}/odd"
+    changes = read_log(spark, table_path(data_dir, "meter_changes"))
+    status = read_log(spark, table_path(data_dir, "meter_status"))
+    one, late = (ServedTables(spark, f"{scratch}/kv-{uuid.uuid4().hex}") for _ in range(2))
+    one.run(changes, status)
+    partitions = sorted(r[0] for r in status.select("partition").distinct().collect())
+    half = partitions[:len(partitions) // 2]
+    late.run(changes.where("partition = -1"), status.where(status.partition.isin(half)))
+    late.run(changes.where("seq % 2 = 0").withColumn("partition", changes.partition * 2), status.where(status.partition.isin(half)))
+    late.run(changes.where("seq % 2 = 1").withColumn("partition", changes.partition * 2 + 1), status)
+    assert rows(one.read().toPandas()) == rows(late.read().toPandas())
+
+
+def test_recovery_into_existing_tables(spark, data_root, scratch):
+    """Both jobs write the same street table; each leaves it as in a folder of its own."""
+    data_dir, out = f"{data_root}/odd", f"{scratch}/recovery-{uuid.uuid4().hex}"
+    config = TopologyConfig(out)
+    streets = lambda folder: rows(KeyedStore(spark, TopologyConfig(folder).path(config.streets), STREET_SCHEMA, ["street"]).read().toPandas())
+    plain = rows(jobs.meter_topology_batch(spark, data_dir, out).toPandas())
+    jobs.recover_late_registrations(spark, data_dir, out)
+    jobs.recover_late_registrations(spark, data_dir, f"{out}-alone")
+    assert streets(out) == streets(f"{out}-alone") != plain
+    assert rows(jobs.meter_topology_batch(spark, data_dir, out).toPandas()) == plain
 
 
 def test_topology_fail_policy_stops_on_unreadable_records(spark, scratch):
@@ -73,27 +101,25 @@ def test_store_names_are_settings(spark, data_root, scratch):
     data_dir = f"{data_root}/sf0.001"
     changes = read_log(spark, table_path(data_dir, "meter_changes"))
     status = read_log(spark, table_path(data_dir, "meter_status"))
-    base = f"{scratch}/kv-named-{uuid.uuid4().hex}"
-    materialize(spark, changes, status, base, update_name="iot-meters-update-store",
-                aggregated_name="iot-meters-aggregated-store")
-    stores = read_stores(spark, base, update_name="iot-meters-update-store",
-                         aggregated_name="iot-meters-aggregated-store")
+    tables = ServedTables(spark, f"{scratch}/kv-named-{uuid.uuid4().hex}", "iot-meters-update-store", "iot-meters-aggregated-store")
+    tables.run(changes, status)
+    stores = tables.read()
     names = {r.store for r in stores.select("store").distinct().collect()}
     assert names == {"iot-meters-update-store", "iot-meters-aggregated-store"}
     assert stores.where("store = 'iot-meters-update-store'").count() == jobs.latest_status(spark, data_dir).count()
 
 
-@pytest.mark.parametrize("writes_done", [0, 1, 2, 3])
+@pytest.mark.parametrize("writes_done", [0, 2, 5])
 def test_interrupted_run_is_repeated(spark, data_root, scratch, monkeypatch, writes_done):
     """A run that stops after any of its writes leaves no trace once it is run again."""
     data_dir = f"{data_root}/sf0.001"
     changes = read_log(spark, table_path(data_dir, "meter_changes"))
     status = read_log(spark, table_path(data_dir, "meter_status"))
-    one, many = f"{scratch}/kv-one-{uuid.uuid4().hex}", f"{scratch}/kv-many-{uuid.uuid4().hex}"
-    materialize(spark, changes, status, one)
+    one, many = (ServedTables(spark, f"{scratch}/kv-{uuid.uuid4().hex}") for _ in range(2))
+    one.run(changes, status)
     first_status = status.agg({"record_ts": "min"}).first()[0]
-    materialize(spark, changes, status, many, until_ts=first_status - 1)  # change records only
-    before = rows(read_stores(spark, many).toPandas())
+    many.run(changes, status, until_ts=first_status - 1)  # change records only
+    before = rows(many.read().toPandas())
 
     upsert, count = KeyedStore.upsert, iter(range(10))
 
@@ -104,10 +130,8 @@ def test_interrupted_run_is_repeated(spark, data_root, scratch, monkeypatch, wri
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(KeyedStore, "upsert", failing)
-        materialize(spark, changes, status, many, until_ts=1773619200000)
-        raise OSError("stopped before the commit" if writes_done == 3 else "not stopped")
-    if writes_done < 3:
-        assert rows(read_stores(spark, many).toPandas()) == before
-    materialize(spark, changes, status, many, until_ts=1773000000000)
-    materialize(spark, changes, status, many)
-    assert rows(read_stores(spark, one).toPandas()) == rows(read_stores(spark, many).toPandas())
+        many.run(changes, status, until_ts=1773619200000)
+    assert rows(many.read().toPandas()) == before
+    many.run(changes, status, until_ts=1773000000000)
+    many.run(changes, status)
+    assert rows(one.read().toPandas()) == rows(many.read().toPandas())
