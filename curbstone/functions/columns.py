@@ -12,33 +12,43 @@ JSON_READ_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "fa
                      "mode": "PERMISSIVE"}
 
 
+# A number outside of texts, with all that stands between it and the number before.
+BEFORE_NUMBER = r'\G([^"0-9-]*+(?:"(?:[^"\\]++|\\.)*+"[^"0-9-]*+)*+)(-?[0-9][0-9.eE+-]*+)'
+
+
 def parse_one_object(text: Column, fields: str) -> Column:
     """Parse a text that must hold one JSON object and nothing else.
 
-    Spark's reader ignores whatever follows the first value. Read as the only
-    element of an array that another field follows, any such rest shows. See
-    ``only_object`` for the result; its field ``bad`` is set if some field has another
-    type than ``fields`` asks for.
+    ``fields`` is a struct or map type. Spark's reader ignores whatever follows the first
+    value, so the text is read as the first of two elements of an array. The second
+    holds a hash of the text, which the text itself can't hold: if it isn't found in
+    its place, something else was. See ``only_object`` for the result; its field ``bad``
+    is set if some field has another type than ``fields`` asks for.
     """
-    return F.from_json(F.concat(F.lit('{"v":['), text, F.lit('],"end":1}')),
-                       f"v array<{fields}>, end int, bad string",
+    element = fields[:-1] + ",_end:string>" if fields.startswith("struct") else fields
+    return F.from_json(F.concat(F.lit('{"v":['), text, F.lit(',{"_end":"'), F.xxhash64(text), F.lit('"}]}')),
+                       f"v array<{element}>, bad string",
                        dict(JSON_READ_OPTIONS, columnNameOfCorruptRecord="bad"))
 
 
-def only_object(parsed: Column) -> Column:
-    """The object that ``parse_one_object`` found, or null."""
-    return F.when((parsed["end"] == 1) & (F.size(parsed["v"]) == 1), F.get(parsed["v"], F.lit(0)))
+def only_object(parsed: Column, text: Column) -> Column:
+    """The object that ``parse_one_object`` found in ``text``, or null."""
+    end = F.get(parsed["v"], F.lit(1))["_end"]
+    return F.when((F.size(parsed["v"]) == 2) & (end == F.xxhash64(text).cast("string")), F.get(parsed["v"], F.lit(0)))
 
 
-def as_written(read: Column, text: Column, field: str) -> Column:
-    """A scalar JSON field as it stands in ``text``.
+def as_written(read: Column, text: Column, *path: str) -> Column:
+    """A scalar JSON field as it stands in ``text``, under the field names of ``path``.
 
     ``read`` is the field from Spark's JSON reader, which rewrites numbers (1.50 as
-    1.5). Only values that look like numbers are searched for in the text.
+    1.5). Only where it is a number, the text is read again with its numbers in quotes.
     """
-    number = F.regexp_extract(text, rf'"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
-    return F.when(read.rlike("^-?[0-9]") & (number.try_cast("double") == read.try_cast("double")),
-                  number).otherwise(read)
+    *outer, field = path
+    kind = "".join(f"{name} struct<" if i == 0 else f"{name}:struct<" for i, name in enumerate(outer)) + f"{field}{':' if outer else ' '}string" + ">" * len(outer)
+    exact = F.from_json(F.regexp_replace(text, BEFORE_NUMBER, '$1"$2"'), kind, JSON_READ_OPTIONS)
+    for name in path:
+        exact = exact[name]
+    return F.when(read.try_cast("double").isNotNull(), F.coalesce(exact, read)).otherwise(read)
 
 
 def with_parsed(df: DataFrame, name: str, parsed: Column) -> DataFrame:
@@ -64,7 +74,7 @@ def decode_status(df: DataFrame, value: str = "value") -> DataFrame:
     """
     cols = [c for c in df.columns]
     parsed = with_parsed(df, "_payload", parse_one_object(F.col(value), STATUS_PAYLOAD_TYPE))
-    v, p = F.col(value), only_object(F.col("_payload"))
+    v, p = F.col(value), only_object(F.col("_payload"), F.col(value))
     bad = p.isNull() | F.col("_payload.bad").isNotNull()
     kind = (F.when(v.isNull(), F.lit("tombstone"))
             .when(v == F.lit(""), F.lit("empty"))
@@ -94,7 +104,7 @@ def decode_change(df: DataFrame, value: str = "value") -> DataFrame:
     cols = [c for c in df.columns]
     v = F.col(value)
     step1 = (with_parsed(df, "_read", parse_one_object(v, as_map))
-             .withColumn("_top", only_object(F.col("_read"))).drop("_read"))
+             .withColumn("_top", only_object(F.col("_read"), v)).drop("_read"))
     top = F.col("_top")
     wrapped = top.isNotNull() & F.map_contains_key(top, F.lit("payload"))
     step2 = step1.select(*cols, "_top", wrapped.alias("_wrapped"),
@@ -127,13 +137,20 @@ def decode_change(df: DataFrame, value: str = "value") -> DataFrame:
             .when(row["id"].isNotNull(), F.lit("upsert"))
             .otherwise(F.lit("skip")))
     step6 = step5.select(*cols, shape.alias("shape"), kind.alias("kind"),
-                         F.when(env, F.col("_msg")["op"]).alias("op"), "_row", "_before_id",
+                         F.when(env, F.col("_msg")["op"]).alias("op"), "_row", "_before_id", "_wrapped",
+                         F.when(env & (kind == "delete"), "before").when(env, "after").otherwise("").alias("_holder"),
                          (is_object & F.col("_has_row")).alias("_carries"))
     k = F.col("kind")
     up = k == F.lit("upsert")
+    # Where the id stands depends on the shape of the message.
+    row_id = F.when(up, F.col("_row.id")).when(k == F.lit("delete"), F.col("_before_id"))
+    id_ = F.lit(None).cast("string")
+    for wrapped_in in ((), ("payload",)):
+        for holder in ((), ("after",), ("before",)):
+            here = (F.col("_wrapped") == bool(wrapped_in)) & (F.col("_holder") == "".join(holder))
+            id_ = F.when(here, as_written(row_id, v, *wrapped_in, *holder, "id")).otherwise(id_)
     return step6.select(
-        *cols, "shape", "kind", "op",
-        as_written(F.when(up, F.col("_row.id")).when(k == F.lit("delete"), F.col("_before_id")), v, "id").alias("id"),
+        *cols, "shape", "kind", "op", id_.alias("id"),
         F.when(up, F.col("_row.address")).alias("address"),
         F.when(up, F.col("_row.latitude")).alias("latitude"),
         F.when(up, F.col("_row.longitude")).alias("longitude"),

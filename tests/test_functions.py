@@ -7,7 +7,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from curbstone.functions.columns import (counter_delta, decode_change, decode_status, enriched_json,
+from curbstone.functions.columns import (counter_delta, utc_day, decode_change, decode_status, enriched_json,
                                          street_json, street_of)
 
 STREETS = [
@@ -143,3 +143,31 @@ def test_number_ids_are_kept_as_written(spark):
     values = ['{"source":{},"after":{"id":1.50}}', '{"source":{},"before":{"id": 1e3},"after":null}', '{"id":7}']
     df = spark.createDataFrame(list(enumerate(values)), "i int, value string")
     assert [r.id for r in decode_change(df).orderBy("i").collect()] == ["1.50", "1e3", "7"]
+
+
+def test_text_that_closes_its_surroundings_is_malformed(spark):
+    """Made-up texts that would be one object if they were pasted into other JSON."""
+    texts = ['{"status":"a"}],"x":[1', '{"status":"a"},{"status":"b"}', '{"status":"a"},{"_end":"1"}]}', '{"status":"a"}]', '{"status":"a"} ', '{"status":"a","_end":7}']
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, value string")
+    assert [r.kind for r in decode_status(df).orderBy("i").collect()] == ["malformed"] * 4 + ["valid"] * 2
+    assert [r.kind for r in decode_change(df).orderBy("i").collect()] == ["malformed"] * 4 + ["skip"] * 2
+
+
+def test_numbers_as_written_come_from_their_own_field(spark):
+    """Made-up values that hold fields of one name in several places, or numbers in texts."""
+    changes = [('{"source":{},"before":{"id":7.0},"after":{"id":7}}', "7"), ('{"source":{},"before":{"id":7.0},"after":null}', "7.0"),
+               ('{"payload":{"source":{"id":1},"after":{"note":"id\\": 2.0","id":2}}}', "2"), ('{"x":{"id":3},"id":3.00}', "3.00")]
+    df = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(changes)], "i int, value string")
+    assert [r.id for r in decode_change(df).orderBy("i").collect()] == [e for _, e in changes]
+    status = spark.createDataFrame([('{"diag":{"status":1.5,"n":[1,-2e3]},"note":"say \\"status\\":1.5","status":1.50,"prev":-0}',)], "value string")
+    assert tuple(decode_status(status).select("prev", "status").first()) == ("-0", "1.50")
+
+
+def test_utc_day_ignores_the_time_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        days = spark.createDataFrame([(0,), (86_399_999,), (86_400_000,), (-1,)], "t long").select(utc_day(F.col("t")).cast("string")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [r[0] for r in days] == ["1970-01-01", "1970-01-01", "1970-01-02", "1969-12-31"]
