@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Iterator
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, functions as F
 from tokenizers import Tokenizer
 
 PUNCTUATION = string.punctuation.encode()
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 SEQUENCE_BITS = 24  # of a sequence's number in its group
 
 
@@ -31,7 +32,8 @@ class WordTokenizer:
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each UTF-8 text, as little-endian unsigned 32-bit numbers."""
-        split = [text.lower().split() for text in texts]
+        # Lower case saves words, but must not come before a letter is joined with an accent (U+0300 to U+036F) after it.
+        split = [(text if b"\xcc" in text or b"\xcd" in text else text.lower()).split() for text in texts]
         new = self._learn(set().union(*split) - self.known.keys())
         self.known.update(new)
         ids = [b"".join(map(self.known.__getitem__, words)) for words in split]
@@ -41,11 +43,14 @@ class WordTokenizer:
         return ids
 
     def _learn(self, words: set[bytes]) -> dict[bytes, bytes]:
-        """Encode words; punctuation after a letter or digit is a token of its own."""
+        """Encode words; punctuation after a letter or digit is a token of its own.
+
+        The tokenizer sees normalised, lower-cased words: İ ends in a combining dot there, which joins what follows.
+        """
         whole, apart = [], []
         for word in words:
             stem = word.rstrip(PUNCTUATION)
-            if stem == word or b"<|" in word or not (stem[-1:].isalnum() or stem.decode("utf-8", "replace")[-1:].isalnum()):
+            if stem == word or b"<|" in word or not (stem[-1:].isalnum() or normalize("NFC", stem.decode("utf-8", "replace")).lower()[-1:].isalnum()):
                 whole.append(word)
             else:
                 apart.append(word)
