@@ -35,31 +35,40 @@ def bit_positions(keys: list[bytes], filter_bits: int) -> np.ndarray:
     return (hashes[:, None] + step[:, None] * np.arange(PROBES, dtype=np.uint64)) % np.uint64(filter_bits)
 
 
+def bits_set(bits: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Which keys' bits are all set; ``bits`` holds eight per byte, ``at`` one row per key."""
+    return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).all(1)
+
+
+def set_bits(bits: np.ndarray, at: np.ndarray) -> None:
+    np.bitwise_or.at(bits, at >> np.uint64(3), np.uint8(1) << (at & np.uint64(7)).astype(np.uint8))
+
+
 def lines_seen_twice(docs: DataFrame, min_chars: int, filter_bits: int) -> np.ndarray:
-    """A Bloom filter (one flag per bit) of the line keys that two documents or more hold.
+    """A Bloom filter (eight bits per byte) of the line keys that two documents or more hold.
 
     Every task fills two filters, for keys seen once and for keys seen again.
     Two tasks' filters merge by OR, except that what both have seen once has been
     seen twice. The merged filter has no false negatives, and its size is fixed.
     """
-    width = filter_bits // SEGMENTS
+    width = filter_bits // 8 // SEGMENTS
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        once, twice = np.zeros(filter_bits, bool), np.zeros(filter_bits, bool)
+        once, twice = np.zeros(filter_bits // 8, np.uint8), np.zeros(filter_bits // 8, np.uint8)
         for batch in batches:
             for text in batch.column(0):
                 keys = candidate_keys(text.as_py(), min_chars)
                 if keys:
                     at = bit_positions(list(keys), filter_bits)
-                    twice[at[once[at].all(1)]] = True
-                    once[at] = True
+                    set_bits(twice, at[bits_set(once, at)])
+                    set_bits(once, at)
         if once.any():
             for i in range(SEGMENTS):
                 part = slice(i * width, (i + 1) * width)
                 yield segment(i, once[part], twice[part])
 
     def segment(i: int, once: np.ndarray, twice: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pydict({"segment": pa.array([i], pa.int32()), "once": [np.packbits(once).tobytes()], "twice": [np.packbits(twice).tobytes()]})
+        return pa.RecordBatch.from_pydict({"segment": pa.array([i], pa.int32()), "once": [once.tobytes()], "twice": [twice.tobytes()]})
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merged: dict[int, tuple[np.ndarray, np.ndarray]] = {}
@@ -69,14 +78,14 @@ def lines_seen_twice(docs: DataFrame, min_chars: int, filter_bits: int) -> np.nd
                 a, b = merged.get(row["segment"], (np.zeros_like(once), np.zeros_like(once)))
                 merged[row["segment"]] = a | once, b | twice | (a & once)
         for i, (once, twice) in merged.items():
-            yield segment(i, np.unpackbits(once), np.unpackbits(twice))
+            yield segment(i, once, twice)
 
     kind = "segment int, once binary, twice binary"
     parts = docs.select(F.col("text").cast("binary")).mapInArrow(fill, kind).repartition(SEGMENTS // 4, "segment").mapInArrow(merge, kind)
-    flags = np.zeros(filter_bits, bool)
+    bits = np.zeros(filter_bits // 8, np.uint8)
     for row in parts.select("segment", "twice").collect():  # filter_bits / 8 bytes in all
-        flags[row["segment"] * width:(row["segment"] + 1) * width] = np.unpackbits(np.frombuffer(row["twice"], np.uint8))
-    return flags
+        bits[row["segment"] * width:(row["segment"] + 1) * width] = np.frombuffer(row["twice"], np.uint8)
+    return bits
 
 
 def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, filter_bits: int = 1 << 26) -> DataFrame:
@@ -97,16 +106,16 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1,
     distinct lines; a fuller filter sends more lines to be counted, and the
     result is the same.
     """
-    flags = docs.sparkSession.sparkContext.broadcast(np.packbits(lines_seen_twice(docs, min_chars, filter_bits)))
+    seen_twice = docs.sparkSession.sparkContext.broadcast(lines_seen_twice(docs, min_chars, filter_bits))
 
     def suspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        repeats = np.unpackbits(flags.value).view(bool)
+        repeats = seen_twice.value
         for batch in batches:
             ids, found = [], []
             for text_id, text in zip(batch.column("text_id").to_pylist(), batch.column("text")):
                 keys = list(candidate_keys(text.as_py(), min_chars))
                 if keys:
-                    hits = np.flatnonzero(repeats[bit_positions(keys, filter_bits)].all(1))
+                    hits = np.flatnonzero(bits_set(repeats, bit_positions(keys, filter_bits)))
                     ids += [text_id] * len(hits)
                     found += [keys[i] for i in hits]
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.string()), pa.array(found, pa.binary())], names=["text_id", "key"])
