@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import Column, functions as F
@@ -29,7 +30,11 @@ IMPLIED_ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "option": ({"option"}, {"s
 # Elements of a drawing whose content is shown, and those that only define shapes for later use.
 LABELS = {"text", "foreignobject"}
 DEFINITIONS = {"clippath", "defs", "marker", "mask", "pattern", "symbol"}
-HIDDEN_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))\b", re.I)
+UNSHOWN_STYLE = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.I)
+VISIBILITY = re.compile(r"(?:^|;)\s*visibility\s*:\s*(visible|hidden|collapse)\b", re.I)
+# A tag or comment begins here.
+MARKUP = re.compile("<[a-zA-Z/!?]")
+MAX_COLUMNS = 1000  # that a cell can span
 # White space that collapses into one space; single spaces are left alone.
 SPACE = re.compile(r"(?:[\t\n\r\f]| (?=[ \t\n\r\f]))[ \t\n\r\f]*")
 
@@ -76,6 +81,18 @@ class Flow:
         return self.lines
 
 
+class Cell(NamedTuple):
+    """A table cell, with the columns and rows it covers; no rows mean all that are left."""
+
+    flow: Flow
+    columns: int
+    rows: int
+
+
+def span(value: str | None) -> int:
+    return int(value) if value and re.fullmatch("[0-9]{1,5}", value) else 1
+
+
 class Page(HTMLParser):
     """Builds the tree of open elements and lays out text as it comes."""
 
@@ -84,8 +101,9 @@ class Page(HTMLParser):
         self.open: list[tuple[str, int]] = []  # name, and by how much it adds to hidden
         self.count: Counter[str] = Counter()  # of open elements by name
         self.hidden = 0
+        self.veiled = [0]  # by how much hidden counts invisible elements, around each open one
         self.flows = [Flow()]
-        self.tables: list[list[list[Flow]]] = []
+        self.tables: list[list[list[Cell]]] = []
         self.lists: list[int | None] = []  # the next number, or None for bullets
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -102,11 +120,18 @@ class Page(HTMLParser):
                 if not any(self.count[name] for name in ends):
                     break
         values = dict(attrs)
-        hides = (tag in UNSEEN) + ("hidden" in values or bool(HIDDEN_STYLE.search(values.get("style") or "")))
+        style = values.get("style") or ""
+        hides = (tag in UNSEEN) + ("hidden" in values or bool(UNSHOWN_STYLE.search(style)))
         if tag == "svg" or self.count["svg"]:
             hides = self.hides_in_drawing(tag, values, hides)
+            style = f"visibility:{values.get('visibility', '')};{style}"
+        veiled = self.veiled[-1]
+        if seen := VISIBILITY.findall(style):  # unlike other ways to hide, one that an inner element can undo
+            veiled = int(seen[-1].lower() != "visible")
+            hides += veiled - self.veiled[-1]
         if tag not in EMPTY:
             self.open.append((tag, hides))
+            self.veiled.append(veiled)
             self.count[tag] += 1
             self.hidden += hides
         if self.hidden or hides > 0:
@@ -114,7 +139,7 @@ class Page(HTMLParser):
         flow = self.flows[-1]
         if hides < 0:
             flow.words(" ")
-        elif tag == "br":
+        if tag == "br":
             flow.end_line(always=True)
         elif tag == "img":
             flow.words(values.get("alt") or "")
@@ -127,7 +152,7 @@ class Page(HTMLParser):
             if not self.tables[-1]:
                 self.tables[-1].append([])
             self.flows.append(Flow())
-            self.tables[-1][-1].append(self.flows[-1])
+            self.tables[-1][-1].append(Cell(self.flows[-1], min(span(values.get("colspan")) or 1, MAX_COLUMNS), span(values.get("rowspan"))))
         elif tag in BLOCKS:
             nested = tag in ("ul", "ol", "menu") and self.lists
             flow.block(0 if nested else BLOCKS[tag])
@@ -139,8 +164,7 @@ class Page(HTMLParser):
 
     def hides_in_drawing(self, tag: str, values: dict[str, str | None], hides: int) -> int:
         """One more if the drawing hides the element, one less if it is a label, or a drawing within another."""
-        style = f"display:{values.get('display', '')};visibility:{values.get('visibility', '')}"
-        hides += tag in DEFINITIONS or bool(HIDDEN_STYLE.search(style))
+        hides += tag in DEFINITIONS or bool(UNSHOWN_STYLE.search(f"display:{values.get('display', '')}"))
         if self.count["svg"] and (tag == "svg" or tag in LABELS):
             hides -= next(name for name, _ in reversed(self.open) if name == "svg" or name in LABELS) == "svg"
         return hides
@@ -162,6 +186,7 @@ class Page(HTMLParser):
             return
         while True:
             name, hid = self.open.pop()
+            self.veiled.pop()
             self.count[name] -= 1
             seen = not self.hidden
             if seen and hid < 0:
@@ -197,7 +222,7 @@ class Page(HTMLParser):
             self.end_head()
         if self.hidden:
             return
-        if any(name in ("pre", "textarea") for name, _ in self.open[-4:]):
+        if self.count["pre"] or self.count["textarea"]:
             first, *others = data.split("\n")
             self.keep(first)
             for line in others:
@@ -211,25 +236,48 @@ class Page(HTMLParser):
             self.flows[-1].show(text)
 
 
-def aligned(rows: list[list[Flow]]) -> list[str]:
+def aligned(rows: list[list[Cell]]) -> list[str]:
     """The lines of a table, its columns padded to the width of their longest line."""
-    cells = [[cell.text() for cell in row] for row in rows if row]
-    widths: list[int] = []
-    for row in cells:
-        widths += [0] * (len(row) - len(widths))
-        widths[:len(row)] = [max(w, *map(len, cell)) if cell else w for w, cell in zip(widths, row)]
+    placed: list[list[tuple[int, int, list[str]]]] = []  # per row: first and last column of each cell, and its lines
+    covered: dict[int, int] = {}  # rows that a cell above still covers, by column
+    for row in filter(None, rows):
+        column, cells, below = 0, [], {c: n - 1 for c, n in covered.items() if n > 1}
+        for cell in row:
+            while column in covered:
+                column += 1
+            last = column + cell.columns - 1
+            cells.append((column, last, cell.flow.text()))
+            if cell.rows != 1:
+                below.update(dict.fromkeys(range(column, last + 1), cell.rows - 1 if cell.rows else len(rows)))
+            column = last + 1
+        placed.append(cells)
+        covered = below
+    widths: Counter[int] = Counter()
+    for wide in (False, True):  # a cell over several columns only widens its last
+        for first, last, text in (cell for cells in placed for cell in cells if (cell[1] > cell[0]) == wide):
+            before = sum(widths[c] + 2 for c in range(first, last))
+            widths[last] = max([widths[last], *(len(line) - before for line in text)])
+    starts = [0]
+    for column in range(max((cells[-1][1] for cells in placed), default=0)):
+        starts.append(starts[-1] + widths[column] + 2)
     lines = []
-    for row in cells:
-        for i in range(max(map(len, row))):
-            parts = [(cell[i] if i < len(cell) else "").ljust(width) for cell, width in zip(row, widths)]
-            lines.append("  ".join(parts).rstrip(" "))
+    for cells in placed:
+        for i in range(max(len(text) for _, _, text in cells)):
+            line = ""
+            for first, _, text in cells:
+                if i < len(text):
+                    line = line.ljust(starts[first]) + text[i]
+            lines.append(line.rstrip(" "))
     return lines
 
 
 def page_text(html: str | None) -> str:
     """All text that a page shows, one line per line of the layout."""
+    html = html or ""
+    # A tag that the page ends in is not shown, nor is anything after it.
+    unfinished = MARKUP.search(html, html.rfind(">") + 1)
     page = Page()
-    page.feed(html or "")
+    page.feed(html[:unfinished.start()] if unfinished else html)
     page.end()
     return "\n".join(page.flows[0].text()).replace("\N{NO-BREAK SPACE}", " ").strip("\n")
 
@@ -238,10 +286,11 @@ def visible_text(html: Column) -> Column:
     """The visible text of each page of a column.
 
     Blocks start new lines, with a blank one about paragraphs, headings, lists and
-    tables; list items carry bullets or numbers, and table cells stand in columns.
-    Scripts, styles, the head and elements hidden by attribute or inline style
-    don't show; of inline drawings, the labels do. Missing end tags are implied as in browsers. Null and empty pages
-    give an empty text; text without any markup comes back with its spaces collapsed.
+    tables; list items carry bullets or numbers, and table cells stand in columns,
+    also where others span rows or columns. Scripts, styles, the head and elements hidden
+    by attribute or inline style don't show; of inline drawings, the labels do. Missing
+    end tags are implied as in browsers. Null and empty pages give an empty text; text
+    without any markup comes back with its spaces collapsed.
     """
     @F.pandas_udf("string")
     def render(pages: pd.Series) -> pd.Series:
