@@ -5,7 +5,7 @@ Both logs are merged in log order with change records first at equal
 after its own. A meter version (see ``meter_history``) is in force for status
 records with ``valid_from <= record_ts < valid_to``; versions of one id never
 overlap, so the as-of join is an equi-join on the meter id plus that range
-test, and every status record meets at most one version.
+test, and every status record matches at most one version.
 
 Join strategy: the versions table is one row per meter change, far smaller
 than the status log. Adaptive execution broadcasts it only when the measured
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbstone.operators.changelog import cdc_after_image, meter_history, seed_rows
-from curbstone.operators.ordering import SLICE_MS
+from curbstone.operators.ordering import HOUR_MS, SLICE_MS, time_slice
 from curbstone.operators.status import parse_status
 
 ENRICHED_COLUMNS = ["id", "address", "latitude", "longitude", "previousStatus", "status",
@@ -44,16 +44,23 @@ def match_versions(events: DataFrame, versions: DataFrame, how: str = "inner") -
     Adds ``address, latitude, longitude`` and ``_matched``. Events must have a
     non-null key (a null key would gather all such rows in one partition and
     can never match).
+
+    Versions of a meter that began in the same hour travel as one row. An event is
+    compared with these rows, of which one can cover its time, and then with the
+    versions inside it: with few, however often the meter has changed.
     """
-    v = versions.select(F.col("id").alias("_vid"), F.col("address"), F.col("latitude"),
-                        F.col("longitude"), F.col("valid_from").alias("_vfrom"),
-                        F.col("valid_to").alias("_vto"))
-    cond = ((F.col("key") == F.col("_vid"))
-            & (F.col("_vfrom") <= F.col("record_ts"))
-            & (F.col("_vto").isNull() | (F.col("record_ts") < F.col("_vto"))))
-    return (events.join(v, cond, how)
-            .withColumn("_matched", F.col("_vid").isNotNull())
-            .drop("_vid", "_vfrom", "_vto"))
+    ends = F.coalesce("valid_to", F.lit(2 ** 63 - 1))
+    hours = versions.groupBy(F.col("id").alias("_vid"), time_slice("valid_from", HOUR_MS).alias("_hour")).agg(
+        F.min("valid_from").alias("_vfrom"), F.max(ends).alias("_vto"),
+        F.collect_list(F.struct(F.col("valid_from").alias("since"), ends.alias("until"), "address", "latitude", "longitude")).alias("_versions"))
+    at = F.col("record_ts")
+    joined = events.join(hours, (F.col("key") == F.col("_vid")) & (F.col("_vfrom") <= at) & (at < F.col("_vto")), how)
+    version = F.get(F.filter("_versions", lambda v: (v["since"] <= at) & (at < v["until"])), F.lit(0))
+    found = joined.select(*events.columns, version.alias("_version"))
+    if how == "inner":  # no version covers the time between a delete and the next insert
+        found = found.where(F.col("_version").isNotNull())
+    return found.select(*events.columns, "_version.address", "_version.latitude", "_version.longitude",
+                        F.col("_version").isNotNull().alias("_matched"))
 
 
 def enrich(parsed: DataFrame, versions: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ from curbstone.operators.ordering import HOUR_MS, SLICE_MS, with_neighbor
 from curbstone.session import cut_lineage
 
 FORECAST_START = 1_774_224_000_000  # 2026-03-23 00:00 UTC
+DAY_MS = 24 * HOUR_MS
+PRIOR_DAYS = 20  # what the share of all meters counts for beside alike ones
 
 
 def free_hourly(enriched: DataFrame, start: int, end: int, slice_ms: int = SLICE_MS) -> DataFrame:
@@ -72,3 +74,35 @@ def _linear(rows: DataFrame, features: list[str]) -> Column:
     model = LinearRegression(fitIntercept=False, solver="normal", regParam=1e-6).fit(
         VectorAssembler(inputCols=features, outputCol="features").transform(rows))
     return sum((F.col(name) * float(weight) for name, weight in zip(features, model.coefficients)), F.lit(0.0))
+
+
+def meter_fault_forecast(enriched: DataFrame, versions: DataFrame, start: int = FORECAST_START, days: int = 7,
+                         history: int = 28) -> DataFrame:
+    """How likely each registered meter is to report a fault within the next day.
+
+    Returns, for each of ``days`` days from ``start`` and each meter registered when it
+    begins, ``broke`` (it reported ``out-of-order`` that day) and ``risk``. Meters are alike
+    if they reported about as often in the seven days before, and a fault on as many of
+    them. The risk is the share of faulty days among alike meters in the ``history``
+    days before ``start``, drawn towards the share of all where few are alike.
+    """
+    day = F.expr(f"floor((record_ts - {start}) / {DAY_MS})").cast("int").alias("day")
+    daily = enriched.where(F.col("record_ts") < start + days * DAY_MS).groupBy("id", day).agg(
+        F.count(F.lit(1)).alias("reports"), F.max(F.col("status").eqNullSafe(F.lit("out-of-order")).cast("int")).alias("faults"))
+    begins = F.lit(start) + F.col("day").cast("long") * DAY_MS
+    registered = versions.select("id", "valid_from", "valid_to", F.explode(F.sequence(F.lit(-history), F.lit(days - 1))).alias("day")).where(
+        (F.col("valid_from") < begins) & (F.col("valid_to").isNull() | (F.col("valid_to") >= begins))).select("id", "day")
+    week = Window.partitionBy("id").orderBy("day").rangeBetween(-7, -1)
+    before = lambda name: F.coalesce(F.sum(name).over(week), F.lit(0))
+    rows = registered.join(daily, ["id", "day"], "left").select(
+        "id", "day", F.coalesce("faults", F.lit(0)).alias("broke"),
+        F.floor(2 * F.log2(before("reports") + 1)).alias("_reports"), before("faults").alias("_faults"))
+    rows = cut_lineage(rows, "meter-days")
+
+    alike = ["_reports", "_faults"]
+    past = rows.where(F.col("day") < 0)
+    overall = past.agg(F.avg("broke").alias("_overall"))  # one row
+    rates = past.groupBy(*alike).agg(F.sum("broke").alias("_broke"), F.count(F.lit(1)).alias("_days"))
+    share = (F.coalesce("_broke", F.lit(0)) + PRIOR_DAYS * F.coalesce("_overall", F.lit(0.5))) / (F.coalesce("_days", F.lit(0)) + PRIOR_DAYS)
+    return (rows.where(F.col("day") >= 0).join(rates, alike, "left").join(F.broadcast(overall))
+            .select("id", begins.alias("day_start"), (F.col("broke") == 1).alias("broke"), share.alias("risk")))

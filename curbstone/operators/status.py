@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbstone.functions.columns import decode_status
+from curbstone.functions.columns import JSON_READ_OPTIONS, as_written, decode_status, only_object, parse_one_object, with_parsed
 from curbstone.operators.ordering import SLICE_MS, with_neighbor
 from curbstone.sources.logs import distinct_records, log_order
 
@@ -83,3 +83,29 @@ def redelivered_status_events(status: DataFrame) -> DataFrame:
             .select("partition", "seq", "record_ts", "key",
                     F.col("_first.partition").alias("original_partition"),
                     F.col("_first.seq").alias("original_seq")))
+
+
+def mended_status_events(matched: DataFrame) -> DataFrame:
+    """Malformed status records whose meaning is plain, as enriched rows.
+
+    ``matched`` holds malformed records with their ``value`` and meter row. A value is
+    mended if it is a JSON object as it stands, or once every ' is a ", and its
+    ``timestamp`` is missing, null, a number or digits in a text. Fractions are cut off;
+    times beyond the range of bigint can't be mended.
+    """
+    fields = "struct<prev:string,status:string,timestamp:string>"
+    as_it_stands = with_parsed(matched.withColumn("_quoted", F.translate("value", "'", '"')), "_first", parse_one_object(F.col("value"), fields))
+    text = F.when(only_object(F.col("_first"), F.col("value")).isNotNull(), F.col("value")).otherwise(F.col("_quoted"))
+    read = with_parsed(as_it_stands.withColumn("_text", text), "_read", parse_one_object(F.col("_text"), fields))
+    objects = with_parsed(read, "_object", only_object(F.col("_read"), F.col("_text"))).where(F.col("_object").isNotNull())
+
+    written = as_written(F.col("_object.timestamp"), F.col("_text"), "timestamp")
+    is_number = F.from_json("_text", "timestamp double", JSON_READ_OPTIONS)["timestamp"].isNotNull()
+    whole = F.when(written.rlike("[eE]"), written.try_cast("decimal(38,15)").try_cast("bigint")).otherwise(
+        F.regexp_replace(written, r"\.[0-9]*$", "").try_cast("bigint"))
+    time = F.when(is_number | F.col("_object.timestamp").rlike("^-?[0-9]+$"), whole)
+    return (objects.withColumn("_time", time).where(F.col("_time").isNotNull() | F.col("_object.timestamp").isNull())
+            .select(F.col("key").alias("id"), "address", "latitude", "longitude",
+                    as_written(F.col("_object.prev"), F.col("_text"), "prev").alias("previousStatus"),
+                    as_written(F.col("_object.status"), F.col("_text"), "status").alias("status"),
+                    F.col("_time").alias("timestamp"), "record_ts", "partition", "seq"))

@@ -187,6 +187,22 @@ def recover_late_registrations(spark: SparkSession, data_dir: str, out_dir: str
     return recovered
 
 
+def replay_quarantined_status(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Mend unreadable status records of registered meters where their meaning is plain.
+
+    They are appended to the enriched log, once, and the street table is written anew from
+    the whole log; the others are quarantined. Returns the mended records.
+    """
+    config = _config(spark, "replayed", out_dir)
+    parsed = status.parse_status(_status(spark, data_dir), keep_value=True)
+    matched = topology.match_records(parsed, enrich.meter_versions(_changes(spark, data_dir)))
+    mended = cut_lineage(status.mended_status_events(matched.where(F.col("kind") == "malformed")), "mended")
+    topology.write_enriched_log(matched.join(mended.select("partition", "seq"), ["partition", "seq"], "left_anti"), config)
+    topology.append_new(topology.enriched_log(mended), config.path(config.enriched))
+    topology.write_street_table(topology.read_enriched_log(spark, config.path(config.enriched)), config)
+    return mended
+
+
 def latest_enriched_per_meter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last enriched row of each meter."""
     return enrich.latest_enriched_per_meter(_enriched(spark, data_dir))
@@ -428,6 +444,12 @@ def street_free_forecast(spark: SparkSession, data_dir: str, start: int = foreca
     return forecast.street_free_forecast(_enriched(spark, data_dir), start)
 
 
+def meter_fault_forecast(spark: SparkSession, data_dir: str, start: int = forecast.FORECAST_START) -> DataFrame:
+    """How likely each registered meter is to report a fault, for each day of a week from ``start``."""
+    versions = cut_lineage(enrich.meter_versions(_changes(spark, data_dir)), "meter-versions")
+    return forecast.meter_fault_forecast(enrich.enrich(status.parse_status(_status(spark, data_dir)), versions), versions, start)
+
+
 def nearest_free_meters(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """For every meter lookup, the ``k`` nearest other meters that were free at that moment."""
     changes = _changes(spark, data_dir)

@@ -32,6 +32,7 @@ from curbstone.sources.stores import KeyedStore, path_exists
 
 STORE_UPDATE = "update"
 STORE_AGGREGATED = "aggregated"
+BUCKETS = 16
 
 _ORDER = "record_ts bigint, partition int, seq bigint"
 # A key whose last value is null keeps its row, so that an older record that comes later can't revive it.
@@ -48,9 +49,9 @@ class ServedTables:
 
     def __init__(self, spark: SparkSession, folder: str, update_name: str = STORE_UPDATE, aggregated_name: str = STORE_AGGREGATED):
         self.spark, self.folder = spark, folder.rstrip("/")
-        store = lambda name, fields, keys: KeyedStore(spark, f"{self.folder}/{name}", T.StructType.fromDDL(fields), keys)
-        self.update = store(update_name, LATEST_FIELDS, ["k"])
-        self.aggregated = store(aggregated_name, KV_FIELDS, ["k"])
+        store = lambda name, fields, keys, buckets=0: KeyedStore(spark, f"{self.folder}/{name}", T.StructType.fromDDL(fields), keys, buckets)
+        self.update = store(update_name, LATEST_FIELDS, ["k"], BUCKETS)
+        self.aggregated = store(aggregated_name, KV_FIELDS, ["k"], BUCKETS)
         self.images = store("state/changes", IMAGE_FIELDS, ORDER)
         self.counted = store("state/counted", COUNTED_FIELDS, ["_slice", *ORDER])
         self.slices = store("state/slices", SLICE_FIELDS, ["street", "_slice"])
@@ -138,3 +139,15 @@ class ServedTables:
         name = lambda store: F.lit(store.path.rsplit("/", 1)[1]).alias("store")
         latest = self.update.read(done).where(F.col("v").isNotNull())
         return latest.select(name(self.update), "k", "v").unionByName(self.aggregated.read(done).select(name(self.aggregated), "k", "v"))
+
+    def meter(self, meter_id: str) -> str | None:
+        """The latest raw status of one meter; None if there is none or it is empty."""
+        return self._body(self.update, meter_id)
+
+    def street(self, name: str) -> str | None:
+        """The counters of one street as JSON; None if it has no records."""
+        return self._body(self.aggregated, name)
+
+    def _body(self, store: KeyedStore, key: str) -> str | None:
+        row = store.find(key, committed=self.committed()).first()
+        return (row["v"] or None) if row else None

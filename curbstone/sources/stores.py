@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,9 +31,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 class KeyedStore:
-    """A named key-value table under ``path`` with key columns ``keys``."""
+    """A named key-value table under ``path`` with key columns ``keys``.
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: list[str]):
+    With ``buckets``, each batch is laid out in that many folders by a hash of the key,
+    and ``find`` reads only one of them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: list[str], buckets: int = 0):
+        self.buckets = buckets
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
@@ -46,7 +51,24 @@ class KeyedStore:
         flag = F.col(deleted) if deleted else F.lit(False)
         out = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields],
                           flag.alias("_deleted"))
-        out.write.mode("append").parquet(f"{self.path}/batch_id={int(batch_id)}")
+        writer = out.write
+        if self.buckets:
+            placed = out.withColumn("_bucket", self._bucket([F.col(k) for k in self.keys]))
+            writer = placed.repartition("_bucket").sortWithinPartitions("_bucket", *self.keys).write.partitionBy("_bucket")
+        writer.mode("append").parquet(f"{self.path}/batch_id={int(batch_id)}")
+
+    def _bucket(self, key: list[Column]) -> Column:
+        return F.pmod(F.xxhash64(*key), F.lit(self.buckets)).cast("int")
+
+    def find(self, *key, committed: DataFrame | None = None) -> DataFrame:
+        """The row of one key, if there is one, without a scan of the whole table."""
+        row = self._latest(committed)
+        if self.buckets:
+            types = [self.schema[k].dataType for k in self.keys]
+            row = row.where(F.col("_bucket") == self._bucket([F.lit(v).cast(t) for v, t in zip(key, types)]))
+        for name, value in zip(self.keys, key):
+            row = row.where(F.col(name) == F.lit(value))
+        return row.select(*self.keys, *self.values)
 
     def next_batch(self) -> int:
         """A batch number higher than any written so far, also by runs that stopped half-way."""
@@ -87,10 +109,15 @@ class KeyedStore:
         ``committed`` (a column ``batch_id``) leaves out batches of unfinished
         runs, ``before`` the batches from that one on.
         """
+        return self._latest(committed, before).select(*self.keys, *self.values)
+
+    def _latest(self, committed: DataFrame | None = None, before: int | None = None) -> DataFrame:
+        """The current table, with the keys' buckets if it has any."""
+        bucket = [T.StructField("_bucket", T.IntegerType())] if self.buckets else []
         if not self.exists():
-            return self.spark.createDataFrame([], self.schema)
+            return self.spark.createDataFrame([], T.StructType(self.schema.fields + bucket))
         schema = T.StructType(self.schema.fields + [T.StructField("_deleted", T.BooleanType()),
-                                                    T.StructField("batch_id", T.LongType())])
+                                                    T.StructField("batch_id", T.LongType())] + bucket)
         batches = self.spark.read.schema(schema).parquet(self.path)
         if before is not None:
             batches = batches.where(F.col("batch_id") < F.lit(int(before)))
@@ -100,10 +127,13 @@ class KeyedStore:
         if snapshot:
             upto, folder = snapshot
             saved = self.spark.read.schema(self.schema).parquet(folder)
+            if self.buckets:
+                saved = saved.withColumn("_bucket", self._bucket([F.col(k) for k in self.keys]))
             batches = batches.where(F.col("batch_id") > F.lit(upto)).unionByName(
                 saved.withColumn("_deleted", F.lit(False)).withColumn("batch_id", F.lit(upto).cast("long")))
+        keys = [*self.keys, *(f.name for f in bucket)]
         latest = (batches
-                  .groupBy(*self.keys)
+                  .groupBy(*keys)
                   .agg(F.max_by(F.struct(*self.values, "_deleted"), F.col("batch_id")).alias("_row")))
         return (latest.where(~F.col("_row._deleted"))
-                .select(*self.keys, *[F.col(f"_row.{v}").alias(v) for v in self.values]))
+                .select(*keys, *[F.col(f"_row.{v}").alias(v) for v in self.values]))

@@ -50,3 +50,25 @@ def test_street_forecast_without_history(spark, data_root):
     rows = forecast.street_free_forecast(enriched, first, hours=3).collect()
     assert rows and all(r["predicted"] == r["free_before"] for r in rows)
     assert forecast.street_free_forecast(enriched.limit(0)).count() == 0
+
+
+def test_fault_forecast(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    enriched = cut_lineage(jobs.enrich_as_of(spark, data_dir), "enriched")
+    versions = cut_lineage(jobs.meter_history(spark, data_dir), "versions")
+    rows = forecast.meter_fault_forecast(enriched, versions).collect()
+    faults = {(r["id"], (r["record_ts"] - START) // forecast.DAY_MS) for r in enriched.where("status = 'out-of-order'").collect()}
+    spells = versions.collect()
+    expected = {(v["id"], START + d * forecast.DAY_MS): (v["id"], d) in faults for d in range(7) for v in spells
+                if v["valid_from"] < START + d * forecast.DAY_MS and (v["valid_to"] is None or v["valid_to"] >= START + d * forecast.DAY_MS)}
+    assert {(r["id"], r["day_start"]): r["broke"] for r in rows} == expected and len(rows) == len(expected) >= 1000
+    share = sum(expected.values()) / len(rows)
+    error = sum((r["risk"] - r["broke"]) ** 2 for r in rows) / len(rows)
+    assert all(0 <= r["risk"] <= 1 for r in rows) and error < 0.95 * share * (1 - share)
+
+    # Made up: every meter breaks from the fourth day on.
+    later = START + 3 * forecast.DAY_MS
+    changed = enriched.withColumn("status", F.when(F.col("record_ts") < later, F.col("status")).otherwise("out-of-order"))
+    early = lambda found: sorted((r["id"], r["day_start"], round(r["risk"], 9)) for r in found if r["day_start"] <= later)
+    assert early(forecast.meter_fault_forecast(changed, versions).collect()) == early(rows)
+    assert all(r["risk"] == 0.5 for r in forecast.meter_fault_forecast(enriched.limit(0), versions.where("valid_from < 0")).collect())

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from curbstone.operators import changelog, enrich, lookup, occupancy, status
+from curbstone.operators.enrich import match_versions
 from curbstone.plans import jobs
 from curbstone.plans.reference_sql import REFERENCE_SQL
 from curbstone.sources.logs import read_log, table_path
@@ -52,3 +53,16 @@ def test_split_asof_lookups(spark, data_root):
     requests = jobs._requests(spark, data_dir)
     got = lookup.answer_requests(requests, records, history, slice_ms=SMALL)
     assert_same(got, duck(data_dir).execute(REFERENCE_SQL["answer_lookup_requests"]).df())
+
+
+def test_events_meet_few_versions_of_a_meter_that_changes_often(spark):
+    """A made-up meter that changes every minute, and is gone for a while in every hour."""
+    minute = 60_000
+    versions = [("m1", f"{i} A St", i * minute, (i + 1) * minute) for i in range(3000) if i % 60 < 50] + [("m1", "last", 3000 * minute, None)]
+    df = spark.createDataFrame([(*v, 1.0, 2.0) for v in versions], "id string, address string, valid_from long, valid_to long, latitude double, longitude double")
+    events = spark.createDataFrame([("m1", i * minute + 30_000) for i in range(-1, 3005)], "key string, record_ts long")
+    expected = {i: ("last" if i >= 3000 else f"{i} A St" if 0 <= i and i % 60 < 50 else None) for i in range(-1, 3005)}
+    found = match_versions(events, df, "left").collect()
+    assert {(r.record_ts - 30_000) // minute: r.address for r in found} == expected and len(found) == len(expected)
+    assert all(r._matched == (r.address is not None) for r in found)
+    assert match_versions(events, df).count() == sum(a is not None for a in expected.values())

@@ -12,6 +12,7 @@ from curbstone.plans.topology import TopologyConfig, run_topology
 from curbstone.schemas import LATEST_STATUS_SCHEMA, STREET_SCHEMA
 from curbstone.sources.logs import read_log, table_path
 from curbstone.sources.stores import KeyedStore
+from pyspark.sql import functions as F
 from tests.compare import rows
 
 
@@ -107,6 +108,16 @@ def test_store_names_are_settings(spark, data_root, scratch):
     names = {r.store for r in stores.select("store").distinct().collect()}
     assert names == {"iot-meters-update-store", "iot-meters-aggregated-store"}
     assert stores.where("store = 'iot-meters-update-store'").count() == jobs.latest_status(spark, data_dir).count()
+    # One key at a time gives the same texts, and reads one bucket.
+    for store, look_up in (("iot-meters-update-store", tables.meter), ("iot-meters-aggregated-store", tables.street)):
+        row = stores.where(stores.store == store).where("v <> ''").orderBy("k").first()
+        assert look_up(row["k"]) == row["v"]
+        assert look_up(row["k"] + " ") is None
+    files = lambda df: len({r[0] for r in df.select(F.input_file_name()).distinct().collect()})
+    saved = spark.read.parquet(tables.update.path)
+    assert files(saved) > 8 and files(saved.where(tables.update._bucket([F.lit("x")]) == saved["_bucket"])) <= 1
+    plan = tables.update.find("x")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(_bucket" in plan
 
 
 @pytest.mark.parametrize("writes_done", [0, 2, 5])
