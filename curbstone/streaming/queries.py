@@ -25,6 +25,7 @@ from curbstone.functions.columns import enriched_json
 from curbstone.operators import changelog, enrich, occupancy, status
 from curbstone.schemas import (COUNTED_STATUSES, ENRICHED_LOG_SCHEMA, ENRICHED_VALUE_SCHEMA, LATEST_STATUS_SCHEMA,
                                METER_SCHEMA, OFFSETS_SCHEMA, STREET_SCHEMA)
+from curbstone.session import cut_lineage
 from curbstone.sources.logs import log_order, read_log, unseen
 from curbstone.sources.stores import KeyedStore, path_exists
 
@@ -226,8 +227,8 @@ def start_live_availability(spark: SparkSession, cfg: StreamConfig,
 
     Each meter counts once, by the status of its last valid record, so lost or
     repeated reports cause no drift. A micro-batch updates the saved meter rows
-    and last statuses, then upserts the streets whose counts changed and removes
-    those without meters.
+    and last statuses, then the counts of the streets where meters changed, and
+    removes streets without meters.
     """
     last_schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("status", T.StringType())])
     meters = _state(spark, cfg, "live", "meters", METER_SCHEMA, ["id"])
@@ -242,11 +243,16 @@ def start_live_availability(spark: SparkSession, cfg: StreamConfig,
         valid = status.parse_status(new.where(F.col("log") == "status")).where(F.col("kind") == "valid")
         _upsert(reported, valid.groupBy(F.col("key").alias("id"))
                 .agg(F.max_by(F.struct("status"), log_order()).alias("_last")).select("id", "_last.status"), batch_id)
-        now = occupancy.live_availability(meters.read(before=batch_id + 1), reported.read(before=batch_id + 1))
-        saved = store.read(before=batch_id)
-        gone = saved.join(now, "street", "left_anti").withColumn("deleted", F.lit(True))
-        changed = now.join(saved, now.columns, "left_anti").withColumn("deleted", F.lit(False))
-        _upsert(store, changed.unionByName(gone), batch_id, "deleted")
+        # Each changed meter leaves the count it was in and joins the one it is in now.
+        changed = cut_lineage(after.select("id").unionByName(valid.select(F.col("key").alias("id"))).distinct(), "changed-meters")
+        counts = [c for c in LIVE_SCHEMA.names if c != "street"]
+        state = lambda upto: occupancy.live_availability(*[
+            kept.read(before=upto).join(changed, "id", "left_semi") for kept in (meters, reported)])
+        moves = state(batch_id + 1).unionByName(state(batch_id).select("street", *[(-F.col(c)).alias(c) for c in counts]))
+        moves = cut_lineage(moves, "changed-counts")
+        saved = store.read(before=batch_id).join(moves.select("street").distinct(), "street", "left_semi")
+        now = saved.unionByName(moves).groupBy("street").agg(*[F.sum(c).alias(c) for c in counts])
+        _upsert(store, now.withColumn("deleted", F.col("meters") == 0), batch_id, "deleted")
         _save_offsets(new, offsets, batch_id)
 
     writer = (_both_logs(spark, cfg).writeStream.foreachBatch(apply)
