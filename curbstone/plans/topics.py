@@ -47,8 +47,8 @@ def enrich_between_topics(records: DataFrame, topics: Topics = Topics(), out_dir
 def publish(messages: DataFrame, options: dict[str, str], fmt: str = "kafka") -> None:
     """Send ``topic, key, value`` of each message to the brokers that ``options`` name.
 
-    The order columns travel as headers. Ids go to the partition of their key, so a meter's
-    messages stay together. A broker may get a message again if a task is repeated.
+    The order columns travel as headers. Messages are dealt to partitions by their key, so a
+    meter's stay together. A broker may get a message again if a task is repeated.
     """
     header = lambda name: F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
     out = messages.select("topic", "key", "value", F.array(*[header(c) for c in ("record_ts", "partition", "seq")]).alias("headers"))

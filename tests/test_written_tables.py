@@ -10,6 +10,7 @@ import pytest
 
 from curbstone.operators.usage import street_turnover_daily
 from curbstone.plans import jobs
+from curbstone.plans.topics import publish
 from curbstone.plans.topology import TopologyConfig, read_enriched_log
 from curbstone.schemas import LOG_SCHEMA
 from tests import scenario
@@ -88,3 +89,13 @@ def test_turnover_counts_stays(spark, slice_ms):
                                      "id string, address string, status string, record_ts long, partition int, seq long")
     # Stays of 30 and 20 ms, and an open one.
     assert [tuple(r)[2:] for r in street_turnover_daily(enriched, slice_ms).collect()] == [(3, 1, 2, 50, 25.0)]
+
+
+def test_messages_are_published_with_their_order(spark, scratch):
+    """Written to files here, with the columns that a broker's sink takes."""
+    out = f"{scratch}/published-{uuid.uuid4().hex}"
+    message = spark.createDataFrame([("enriched", "m1", "{}", 2, 7, 100)], "topic string, key string, value string, partition int, seq long, record_ts long")
+    publish(message, {"path": out}, fmt="parquet")
+    row = spark.read.parquet(out).first()
+    assert tuple(row)[:3] == ("enriched", "m1", "{}")
+    assert {h["key"]: bytes(h["value"]) for h in row["headers"]} == {"record_ts": b"100", "partition": b"2", "seq": b"7"}
