@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 FEATURE_BITS = 16
 FEATURES = 1 << FEATURE_BITS
 CHUNK = 1 << 20
+LETTERS_ONLY = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
 
 
 @dataclass
@@ -30,9 +31,12 @@ class LanguageModel:
 
 
 def text_counts(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed runs of three bytes in a lower-cased text, with a space at both ends, and how often each occurs."""
-    lowered = (text or b"").decode("utf-8", "replace").lower().encode()
-    data = np.frombuffer(b" " + lowered + b" ", np.uint8)
+    """The hashed runs of three bytes in a text's lower-cased words, with one space around each, and how often each occurs.
+
+    ASCII digits and punctuation part words, so marks between them don't hide their ends.
+    """
+    words = (text or b"").translate(LETTERS_ONLY).decode("utf-8", "replace").lower().encode().split()
+    data = np.frombuffer(b" ".join([b"", *words, b""]), np.uint8)
     counts = np.zeros(FEATURES, np.int64)
     for start in range(0, len(data) - 2, CHUNK):  # bounds the memory for very long texts
         a, b, c = (data[start + i:start + i + CHUNK][:len(data) - 2 - start].astype(np.uint32) for i in range(3))
