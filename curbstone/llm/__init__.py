@@ -2,8 +2,8 @@
 
 Each module holds one operator: near-duplicate removal, quality scoring,
 sharding, repeated-line removal, source mixing, nearest-neighbour and exact
-top-k search, HTML rendering, n-gram language-model scores and sequence
-packing. ``queries`` applies each of them to a folder of tables.
+top-k search, HTML rendering, n-gram language-model scores, sequence
+packing, language detection, alignment of two tokenizers and filter audits. ``queries`` applies each of them to a folder of tables.
 
 Functions that run inside tasks are sent to the executors by value, so the
 library need not be installed there; numpy, pyarrow and the packages a module
