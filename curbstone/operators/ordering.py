@@ -58,6 +58,21 @@ def with_neighbor(df: DataFrame, keys: list[str], fields: list[str], name: str,
             .drop("_inner", "_carry", "_slice"))
 
 
+def with_last_known(df: DataFrame, keys: list[str], fields: list[str], slice_ms: int = SLICE_MS) -> DataFrame:
+    """Fill nulls in ``fields`` with the last earlier value among rows with equal ``keys``.
+
+    Rows must have non-null keys, and each key one row per ``record_ts``.
+    """
+    rows = cut_lineage(df, "known-rows").withColumn("_slice", time_slice("record_ts", slice_ms))
+    last = rows.groupBy(*keys, "_slice").agg(*[F.max_by(c, F.when(F.col(c).isNotNull(), F.col("record_ts"))).alias(c) for c in fields])
+    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carry = last.select(*keys, "_slice", *[F.last(c, ignorenulls=True).over(earlier).alias(f"_carry_{c}") for c in fields])
+    so_far = Window.partitionBy(*keys, "_slice").orderBy("record_ts").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inner = rows.withColumns({c: F.last(c, ignorenulls=True).over(so_far) for c in fields})
+    filled = inner.join(carry, [*keys, "_slice"]).withColumns({c: F.coalesce(c, f"_carry_{c}") for c in fields})
+    return filled.select(*df.columns)
+
+
 def asof_latest(probes: DataFrame, records: DataFrame, key: str, fields: list[str],
                 slice_ms: int = SLICE_MS) -> DataFrame:
     """For every probe, the ``fields`` of the last record with the same ``key``

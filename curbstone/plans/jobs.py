@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbstone.functions.columns import utc_day
-from curbstone.operators import changelog, enrich, forecast, lookup, nearby, occupancy, quality, status, usage
+from curbstone.operators import changelog, enrich, forecast, full_streets, lookup, nearby, occupancy, quality, status, suggest, usage
 from curbstone.plans import topology
 from curbstone.plans.served import ServedTables
 from curbstone.plans.topology import TopologyConfig
@@ -458,6 +458,19 @@ def nearest_free_meters(spark: SparkSession, data_dir: str, k: int = 3) -> DataF
     return nearby.nearest_free_meters(_requests(spark, data_dir), versions, enriched, k)
 
 
+def street_full_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every period in which a street had no free meter, and how often it was looked up then."""
+    after = changelog.cdc_after_image(_changes(spark, data_dir))
+    states = full_streets.meter_states(after, status.parse_status(_status(spark, data_dir)))
+    return full_streets.with_lookups(full_streets.full_periods(states), _requests(spark, data_dir))
+
+
+def suggest_streets(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """For every street lookup that found nothing, the ``k`` known streets spelled most like it."""
+    return suggest.suggest_streets(lookup.requested(_requests(spark, data_dir), "street"),
+                                   occupancy.group_by_street(_enriched(spark, data_dir)), k)
+
+
 def lookup_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per request kind and hour, logged lookups found and not found at their arrival."""
     return lookup.request_outcomes(_requests(spark, data_dir), answer_lookup_requests(spark, data_dir))

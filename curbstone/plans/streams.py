@@ -71,3 +71,10 @@ def stream_live_availability(spark: SparkSession, data_dir: str, out_dir: str |
     cfg = _config(spark, data_dir, "stream-live", out_dir)
     _finish(q.start_live_availability(spark, cfg, AVAILABLE_NOW))
     return q.live_store(spark, cfg).read()
+
+
+def stream_overstays(spark: SparkSession, data_dir: str, limit_ms: int = 7_200_000, out_dir: str | None = None) -> DataFrame:
+    """Alert continuously to each parking stay longer than ``limit_ms``; returns the alerts."""
+    cfg = _config(spark, data_dir, "stream-overstays", out_dir)
+    _finish(q.start_overstays(spark, cfg, limit_ms, AVAILABLE_NOW))
+    return q.overstay_store(spark, cfg).read().select(*q.OVERSTAY_SCHEMA.names)

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from curbstone.functions.columns import enriched_json
-from curbstone.operators import changelog, enrich, occupancy, status
+from curbstone.operators import changelog, enrich, occupancy, status, usage
 from curbstone.schemas import (COUNTED_STATUSES, ENRICHED_LOG_SCHEMA, ENRICHED_VALUE_SCHEMA, LATEST_STATUS_SCHEMA,
                                METER_SCHEMA, OFFSETS_SCHEMA, STREET_SCHEMA)
 from curbstone.session import cut_lineage
@@ -38,6 +38,12 @@ ENRICHED_SINK_SCHEMA = T.StructType(ENRICHED_LOG_SCHEMA.fields + [
 LIVE_SCHEMA = T.StructType([T.StructField("street", T.StringType())] + [
     T.StructField(c, T.LongType()) for c in ("meters", *COUNTED_STATUSES, "other", "unreported")])
 
+# A stay's first record, and an alert about one that passed the time limit.
+STAY_SCHEMA = T.StructType([f for f in METER_SCHEMA.fields if f.name in ("id", "address", "latitude", "longitude")] + [
+    T.StructField("record_ts", T.LongType()), T.StructField("partition", T.IntegerType()), T.StructField("seq", T.LongType())])
+OVERSTAY_SCHEMA = T.StructType(STAY_SCHEMA.fields[:4] + [T.StructField(c, T.LongType()) for c in ("started_ts", "due_ts")])
+CLOCK_SCHEMA = T.StructType([T.StructField("log", T.StringType()), T.StructField("record_ts", T.LongType())])
+
 # Micro-batches between two snapshots of a store.
 SNAPSHOT_EVERY = 100
 
@@ -65,6 +71,7 @@ class StreamConfig:
     latest: str = "iot-meters-update"
     meters: str = "meters"
     live: str = "live-availability"
+    overstays: str = "overstays"
     quarantine: str = "quarantine"
 
     def out(self, name: str) -> str:
@@ -104,6 +111,10 @@ def live_store(spark: SparkSession, cfg: StreamConfig) -> KeyedStore:
     return KeyedStore(spark, cfg.out(cfg.live), LIVE_SCHEMA, ["street"])
 
 
+def overstay_store(spark: SparkSession, cfg: StreamConfig) -> KeyedStore:
+    return KeyedStore(spark, cfg.out(cfg.overstays), OVERSTAY_SCHEMA, ["id", "started_ts"])
+
+
 def _upsert(store: KeyedStore, rows: DataFrame, batch_id: int, deleted: str | None = None) -> None:
     """Upsert a micro-batch's rows, with a snapshot of the batches before it now and then."""
     if batch_id and batch_id % SNAPSHOT_EVERY == 0 and store.exists():
@@ -260,6 +271,52 @@ def start_live_availability(spark: SparkSession, cfg: StreamConfig,
     return _start(writer, trigger)
 
 
+def start_overstays(spark: SparkSession, cfg: StreamConfig, limit_ms: int = 7_200_000,
+                    trigger: dict | None = None) -> StreamingQuery:
+    """Alert once to each parking stay that lasts longer than ``limit_ms``, while it may still go on.
+
+    The status log is the clock: an alert is raised in the micro-batch whose records
+    pass the stay's due time, whichever meters they come from. Open stays, meter rows
+    and the clock are saved with every micro-batch. Keep ``limit_ms`` across restarts.
+    """
+    meters = _state(spark, cfg, "overstays", "meters", METER_SCHEMA, ["id"])
+    stays = _state(spark, cfg, "overstays", "stays", STAY_SCHEMA, ["id"])
+    clock = _state(spark, cfg, "overstays", "clock", CLOCK_SCHEMA, ["log"])
+    offsets = _state(spark, cfg, "overstays", "offsets", OFFSETS_SCHEMA, ["log", "partition"])
+    store = overstay_store(spark, cfg)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        new = _unseen(batch, offsets, batch_id)
+        changes, reports = (new.where(F.col("log") == log) for log in ("changes", "status"))
+        versions = enrich.meter_versions(changes, saved_meters=meters.read(before=batch_id))
+        enriched = cut_lineage(enrich.enrich(status.parse_status(reports), versions).select(*STAY_SCHEMA.names, "status"), "enriched")
+        before = cut_lineage(stays.read(before=batch_id), "open-stays")
+        # A saved stay goes on, or ends, with its meter's next record.
+        heard = enriched.select("id").distinct()
+        ongoing = before.join(heard, "id", "left_semi").withColumn("status", F.lit("occupied"))
+        now = cut_lineage(usage.status_spells(enriched.unionByName(ongoing), "occupied").select(*STAY_SCHEMA.names, "end_ts"), "stays")
+
+        was = clock.read(before=batch_id).agg(F.max("record_ts")).first()[0]
+        read = reports.agg(F.max("record_ts")).first()[0]
+        until = max((t for t in (was, read) if t is not None), default=None)
+        silent = before.join(heard, "id", "left_anti").withColumn("end_ts", F.lit(None).cast("long"))
+        due = F.col("record_ts") + F.lit(int(limit_ms))
+        # Stays due before the last clock time have had their alert.
+        late = now.unionByName(silent).where((F.coalesce("end_ts", F.lit(until).cast("long")) > due)
+                                             & (F.lit(was).isNull() | (due >= F.lit(was).cast("long"))))
+        _upsert(store, late.select("id", "address", "latitude", "longitude", F.col("record_ts").alias("started_ts"), due.alias("due_ts")), batch_id)
+
+        still = now.where(F.col("end_ts").isNull()).drop("end_ts")
+        _upsert(stays, heard.join(still, "id", "left").withColumn("ended", F.col("record_ts").isNull()), batch_id, "ended")
+        _upsert(meters, changelog.meter_table_rows(changelog.cdc_after_image(changes)), batch_id, "deleted")
+        _upsert(clock, batch.sparkSession.range(1).select(F.lit("status").alias("log"), F.lit(until).cast("long").alias("record_ts")), batch_id)
+        _save_offsets(new, offsets, batch_id)
+
+    writer = (_both_logs(spark, cfg).writeStream.foreachBatch(apply)
+              .option("checkpointLocation", cfg.checkpoint("overstays")))
+    return _start(writer, trigger)
+
+
 def start_latest_status(spark: SparkSession, cfg: StreamConfig, trigger: dict | None = None) -> StreamingQuery:
     """Keep the latest raw status per meter key: each micro-batch upserts its
     keys' last values and removes keys whose last value is null."""
