@@ -171,7 +171,7 @@ def test_language_scores_match_counting(docs, empty):
     got = {r["doc_id"]: r for r in ngram_scores.score_documents(docs, order=2).collect()}
     assert set(got) == set(texts)
     for doc_id, own in pairs.items():
-        total = sum(n * np.log2((every[a, b] - n) / singles[a] if every[a, b] > n else 0.4 * singles[b] / singles.total()) for (a, b), n in own.items())
+        total = sum(n * np.log2((every[a, b] - n) / (singles[a] - texts[doc_id][0].count(a)) if every[a, b] > n else 0.4 * singles[b] / singles.total()) for (a, b), n in own.items())
         assert got[doc_id]["pairs"] == own.total()
         assert got[doc_id]["score"] == (pytest.approx(total / own.total()) if own else None)
     assert ngram_scores.score_documents(empty).count() == 0
@@ -182,7 +182,7 @@ def test_rare_words_keep_their_counts_in_a_large_corpus(spark):
     texts = [(0, "common " * 2_000_000), (1, "red kite"), (2, "red kite"), (3, "red crane"), (4, "blue kite")]
     scores = {r["doc_id"]: r["score"] for r in ngram_scores.score_documents(spark.createDataFrame(texts, "doc_id int, text string")).collect()}
     total = 2_000_008
-    expected = {1: 1 / 3, 2: 1 / 3, 3: 0.4 * 1 / total, 4: 0.4 * 3 / total}
+    expected = {1: 1 / 2, 2: 1 / 2, 3: 0.4 * 1 / total, 4: 0.4 * 3 / total}
     assert {d: scores[d] for d in expected} == pytest.approx({d: np.log2(p) for d, p in expected.items()})
 
 
@@ -198,13 +198,20 @@ def test_longer_runs_count(spark, order):
         if len(run) == 1:
             return every[run] / sum(map(len, tokens))
         others = every[run] - own[run]
-        return others / every[run[:-1]] if others else 0.4 * share(run[1:], own)
+        return others / (every[run[:-1]] - own[run[:-1]]) if others else 0.4 * share(run[1:], own)
 
     expected = {i: np.mean([np.log2(share(tuple(t[max(0, j - order + 1):j + 1]), own)) for j in range(1, len(t))]) if len(t) > 1 else None for i, (t, own) in enumerate(zip(tokens, runs))}
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").repartition(3)
     assert {r["doc_id"]: r["score"] for r in ngram_scores.score_documents(docs, order).collect()} == {i: s if s is None else pytest.approx(s) for i, s in expected.items()}
 
 
+def test_rows_that_share_an_id_are_scored_against_each_other(spark):
+    # Invented texts.
+    docs = spark.createDataFrame([(1, "red kite"), (1, "red kite"), (None, "red crane"), (None, None)], "doc_id int, text string")
+    got = {r["doc_id"]: (r["pairs"], r["score"]) for r in ngram_scores.score_documents(docs).collect()}
+    assert got == {1: (2, pytest.approx(np.log2(1 / 2))), None: (1, pytest.approx(np.log2(0.4 * 1 / 6)))}
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     rng = np.random.default_rng(1)
