@@ -22,12 +22,12 @@ SPARE_BITS = 16  # of a run's key, beyond those that number all runs
 
 
 def packed(values: np.ndarray) -> bytes:
-    """The bytes of 64-bit numbers, all first bytes first, which compresses well."""
-    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T.tobytes()
+    """64-bit numbers, compressed with all first bytes first."""
+    return zstandard.compress(np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
 def unpacked(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel()
+    return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel()
 
 
 def word_blocks(docs: DataFrame) -> DataFrame:
