@@ -289,7 +289,8 @@ def start_overstays(spark: SparkSession, cfg: StreamConfig, limit_ms: int = 7_20
         new = _unseen(batch, offsets, batch_id)
         changes, reports = (new.where(F.col("log") == log) for log in ("changes", "status"))
         versions = enrich.meter_versions(changes, saved_meters=meters.read(before=batch_id))
-        enriched = cut_lineage(enrich.enrich(status.parse_status(reports), versions).select(*STAY_SCHEMA.names, "status"), "enriched")
+        parsed = cut_lineage(status.parse_status(reports), "parsed-status")
+        enriched = cut_lineage(enrich.enrich(parsed, versions).select(*STAY_SCHEMA.names, "status"), "enriched")
         before = cut_lineage(stays.read(before=batch_id), "open-stays")
         # A saved stay goes on, or ends, with its meter's next record.
         heard = enriched.select("id").distinct()
