@@ -13,14 +13,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from curbstone.session import run_folder
+from curbstone.sources.logs import table_path
+from curbstone.sources.stores import is_folder
 from curbstone.streaming import queries as q
 
 AVAILABLE_NOW = {"availableNow": True}
 
 
+def _files(spark: SparkSession, data_dir: str, table: str) -> tuple[str, str | None]:
+    """The folder to follow for a table's files and the name to look for in it, if only one.
+
+    A table is a folder of files or a single file; a stream can only follow folders.
+    """
+    path = table_path(data_dir, table)
+    return (path, None) if is_folder(spark, path) else (data_dir, path.rsplit("/", 1)[1])
+
+
 def _config(spark: SparkSession, data_dir: str, name: str, out_dir: str | None) -> q.StreamConfig:
-    return q.StreamConfig(changes=data_dir, status=data_dir, base=out_dir or run_folder(spark, name),
-                          changes_glob="meter_changes.parquet", status_glob="meter_status.parquet")
+    changes, changes_glob = _files(spark, data_dir, "meter_changes")
+    status, status_glob = _files(spark, data_dir, "meter_status")
+    return q.StreamConfig(changes=changes, status=status, base=out_dir or run_folder(spark, name),
+                          changes_glob=changes_glob, status_glob=status_glob)
 
 
 def _finish(*queries) -> None:

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from curbstone.plans import jobs
+from curbstone.plans import jobs, streams
 from curbstone.streaming import queries as q
 from tests.compare import rows
 
@@ -93,3 +93,11 @@ def test_streams_over_odd_tables_equal_batch(spark, data_root, name, batch):
     data_dir = f"{data_root}/odd"
     got = getattr(streams, name)(spark, data_dir).toPandas()
     assert rows(got) == rows(getattr(jobs, batch)(spark, data_dir).toPandas())
+
+
+def test_streams_follow_a_table_of_several_files(spark, data_root, scratch):
+    """A table may be a folder of files instead of a single one."""
+    data_dir, split = f"{data_root}/sf0.001", f"{scratch}/split-tables"
+    for name in ("meter_changes", "meter_status"):
+        spark.read.parquet(f"{data_dir}/{name}.parquet").repartition(3).write.parquet(f"{split}/{name}.parquet")
+    assert rows(streams.stream_enrich(spark, split).toPandas()) == rows(jobs.enrich_as_of(spark, data_dir).toPandas())
