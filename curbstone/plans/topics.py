@@ -40,7 +40,8 @@ def enrich_between_topics(records: DataFrame, topics: Topics = Topics(), out_dir
     parsed = status.parse_status(log(topics.status), keep_value=True)
     matched = topology.match_records(parsed, enrich.meter_versions(log(topics.changes)))
     config = TopologyConfig(out_dir or run_folder(records.sparkSession, "topics"))
-    return topology.write_enriched_log(matched, config).select(
+    topology.write_enriched_log(matched, config)
+    return topology.read_messages(records.sparkSession, config.path(config.enriched)).select(
         F.lit(topics.enriched).alias("topic"), "key", "value", "partition", "seq", "record_ts")
 
 
