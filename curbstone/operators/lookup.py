@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbstone.functions.columns import street_json
-from curbstone.operators.ordering import SLICE_MS, asof_latest
+from curbstone.operators.ordering import DAY_MS, asof_latest
 
 
 def requested(requests: DataFrame, kind: str) -> DataFrame:
@@ -50,7 +50,7 @@ def lookup_saved(requests: DataFrame, meters: DataFrame, streets: DataFrame) ->
 
 
 def answer_requests(requests: DataFrame, status_records: DataFrame, street_history: DataFrame,
-                    slice_ms: int = SLICE_MS) -> DataFrame:
+                    slice_ms: int = DAY_MS) -> DataFrame:
     """Answer each logged request with the state at its arrival.
 
     ``t`` is ``requested_at`` in ms (truncated). A meter request gets the last
@@ -59,7 +59,7 @@ def answer_requests(requests: DataFrame, status_records: DataFrame, street_histo
     ``record_ts <= t`` (``street_history`` is the street table's change stream).
     Null parameters, unknown keys and empty values are not found.
 
-    ``status_records`` are distinct status records with a non-null key. Both
+    ``status_records`` are status records with a non-null key; copies do no harm. Both
     kinds are answered in one as-of pass, under a key made of the request kind
     and the parameter; a street's JSON is only built for the requests it answers.
     """
