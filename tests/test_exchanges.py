@@ -47,3 +47,12 @@ def test_filter_on_the_matched_version_stays_above_the_join(spark):
     parsed = status.parse_status(status_log(spark), keep_value=True).where("kind != 'tombstone'")
     matched = enrich.match_versions(parsed, enrich.meter_versions(change_log(spark)))
     assert "!Filter" not in matched._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_a_joined_log_is_dealt_to_as_many_tasks_as_it_has_bytes_for(spark, scratch, no_broadcast, monkeypatch):
+    status_log(spark).write.parquet(f"{scratch}/joined-log")
+    log = logs.read_log(spark, f"{scratch}/joined-log")
+    joined = log.join(log.select("partition", "seq"), ["partition", "seq"]).select(log.columns)
+    monkeypatch.setattr(logs, "TASK_BYTES", logs.stored_bytes(log) // 20)
+    assert logs.spread(log, "key").rdd.getNumPartitions() == 20
+    assert logs.spread(joined, "key").rdd.getNumPartitions() <= 41
