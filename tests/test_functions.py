@@ -7,7 +7,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from curbstone.functions.columns import (counter_delta, utc_day, decode_change, decode_status, enriched_json,
+from curbstone.functions.columns import (as_written, counter_delta, utc_day, decode_change, decode_status, enriched_json,
                                          street_json, street_of)
 
 STREETS = [
@@ -171,3 +171,9 @@ def test_utc_day_ignores_the_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert [r[0] for r in days] == ["1970-01-01", "1970-01-01", "1970-01-02", "1969-12-31"]
+
+
+def test_words_are_not_cast_to_numbers():
+    """A cast that fails costs more than the rest of decoding a status record."""
+    text = str(as_written(F.col("read"), F.col("text"), "status"))
+    assert text.index("substr") < text.index("try_cast")
