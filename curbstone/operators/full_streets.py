@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbstone.functions.columns import street_of
-from curbstone.operators.ordering import SLICE_MS, asof_latest, time_slice, with_last_known, with_neighbor
+from curbstone.operators.ordering import DAY_MS, asof_latest, time_slice, with_last_known, with_neighbor
 from curbstone.operators.usage import status_spells
 from curbstone.session import cut_lineage
 from curbstone.sources.logs import log_order
 
 
-def meter_states(after_image: DataFrame, parsed: DataFrame, slice_ms: int = SLICE_MS) -> DataFrame:
+def meter_states(after_image: DataFrame, parsed: DataFrame, slice_ms: int = DAY_MS) -> DataFrame:
     """Where each meter was registered, and whether it was free, from each of its records on.
 
     Returns ``id, street, free, from_ts, to_ts``, for times on a street only. A meter is
@@ -33,7 +33,7 @@ def meter_states(after_image: DataFrame, parsed: DataFrame, slice_ms: int = SLIC
         F.col("record_ts").alias("from_ts"), F.col("_next.record_ts").alias("to_ts"))
 
 
-def full_periods(states: DataFrame, slice_ms: int = SLICE_MS) -> DataFrame:
+def full_periods(states: DataFrame, slice_ms: int = DAY_MS) -> DataFrame:
     """Every longest period in which a street had meters but no free one.
 
     Returns ``street, start_ts, end_ts``; the last moment is not included, and null
@@ -59,7 +59,7 @@ def full_periods(states: DataFrame, slice_ms: int = SLICE_MS) -> DataFrame:
     return status_spells(rows, "full", slice_ms).select(F.col("id").alias("street"), F.col("record_ts").alias("start_ts"), "end_ts")
 
 
-def with_lookups(periods: DataFrame, requests: DataFrame, slice_ms: int = SLICE_MS) -> DataFrame:
+def with_lookups(periods: DataFrame, requests: DataFrame, slice_ms: int = DAY_MS) -> DataFrame:
     """Add ``lookups``: how many requests asked for exactly this street during the period."""
     periods = cut_lineage(periods, "full-periods")
     turns = periods.select("street", F.col("start_ts").alias("record_ts"), "start_ts").unionByName(

@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from curbstone.operators import enrich, status
+from curbstone.operators.ordering import DAY_MS
+from curbstone.operators.usage import status_spells
 from curbstone.sources import logs
 from tests.scenario import change_log, status_log
 
@@ -56,3 +58,9 @@ def test_a_joined_log_is_dealt_to_as_many_tasks_as_it_has_bytes_for(spark, scrat
     monkeypatch.setattr(logs, "TASK_BYTES", logs.stored_bytes(log) // 20)
     assert logs.spread(log, "key").rdd.getNumPartitions() == 20
     assert logs.spread(joined, "key").rdd.getNumPartitions() <= 41
+
+
+def test_a_meter_passes_on_one_record_a_day(spark):
+    """With narrow slices nearly every record was one to pass on, and was exchanged once more."""
+    rows = enrich.enrich_as_of(change_log(spark), status_log(spark))
+    assert f"div {DAY_MS}" in _plan(status_spells(rows, "available"))
