@@ -173,7 +173,7 @@ def test_utc_day_ignores_the_time_zone(spark):
     assert [r[0] for r in days] == ["1970-01-01", "1970-01-01", "1970-01-02", "1969-12-31"]
 
 
-def test_words_are_not_cast_to_numbers():
-    """A cast that fails costs more than the rest of decoding a status record."""
-    text = str(as_written(F.col("read"), F.col("text"), "status"))
-    assert text.index("substr") < text.index("try_cast")
+def test_words_are_not_cast_to_numbers(spark):
+    """A cast that fails is slow: only texts that begin like a number are cast."""
+    text = str(as_written(F.col("read"), F.col("text"), "status")).lower()
+    assert "in(substr(read, 1, 1), '-', '0'" in text.split("try_cast")[0]
