@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+from curbstone.operators import nearby
 from curbstone.operators.nearby import nearest_at
 from curbstone.plans import jobs
 from curbstone.sources.logs import read_requests
@@ -74,3 +75,45 @@ def test_job_equals_replaying_the_logs(spark, data_root):
         assert_nearest(found.pop(request["request_id"], []), expected)
         answered += bool(expected)
     assert not found and answered > 100
+
+
+def crowd(spark, count):
+    """Meters close together and two far away, some moved or removed, with their statuses and a lookup of each."""
+    rnd = random.Random(5)
+    spots = [(52 + rnd.random() / 500, 13 + rnd.random() / 500) for _ in range(count)] + [(-33.0, 151.0), (52.3, 13.4)]
+    versions, events = [], []
+    for i, (lat, lon) in enumerate(spots):
+        end = rnd.choice([None, None, 500])
+        versions.append((f"m{i:03}", "1 Elm Row", lat, lon, 0, end))
+        if end and i % 2:
+            versions.append((f"m{i:03}", "2 Elm Row", lat + 0.001, lon, end, None))
+        events += [(f"m{i:03}", rnd.choice(["available", "occupied"]), at, 0, i * 10 + n) for n, at in enumerate(sorted(rnd.sample(range(1, 1000), 4)))]
+    lookups = [(i, "meter", f"m{i:03}", rnd.randint(0, 1000)) for i in range(len(spots))]
+    requests = spark.createDataFrame(lookups, "request_id long, kind string, param string, ts long").withColumn("requested_at", F.timestamp_millis("ts")).drop("ts")
+    tables = (requests, spark.createDataFrame(versions, "id string, address string, latitude double, longitude double, valid_from long, valid_to long"),
+              spark.createDataFrame(events, "id string, status string, record_ts long, partition int, seq long"))
+    expected = {}
+    for n, _, own, ts in lookups:
+        last = {i: status for i, status, at, _, _ in sorted(events, key=lambda e: e[2]) if at <= ts}
+        spot = {i: (a, b) for i, _, a, b, start, end in versions if start <= ts and (end is None or ts < end)}
+        expected[n] = nearest(spot[own], own, [(i, p) for i, p in spot.items() if last.get(i) == "available"], 3) if own in spot else []
+    return tables, expected
+
+
+@pytest.mark.parametrize("listed", [(1, 2), (5, 80)])
+def test_short_lists_of_places_lose_no_free_meter(spark, monkeypatch, listed):
+    monkeypatch.setattr(nearby, "LISTED", listed)
+    tables, expected = crowd(spark, 60)
+    found = nearby.nearest_free_meters(*tables).collect()
+    for n, wanted in expected.items():
+        assert_nearest([(r["rank"], r["free_id"], r["distance_m"]) for r in found if r["request_id"] == n], wanted)
+
+
+def test_lookups_in_a_crowd_are_not_compared_with_all_of_it(spark, monkeypatch):
+    """All these meters are in one of the smallest cubes of the search of all free periods."""
+    searched = []
+    monkeypatch.setattr(nearby, "LISTED", (5, 20))
+    monkeypatch.setattr(nearby, "nearest_at", lambda probes, *rest: searched.append(probes.count()) or nearest_at(probes, *rest))
+    tables, expected = crowd(spark, 200)
+    assert len(nearby.nearest_free_meters(*tables).collect()) == sum(map(len, expected.values()))
+    assert sum(searched) < 40
