@@ -7,6 +7,7 @@ import pytest
 from curbstone.operators import enrich, status
 from curbstone.operators.ordering import DAY_MS
 from curbstone.operators.usage import status_spells
+from curbstone.session import PART_BYTES
 from curbstone.sources import logs
 from tests.scenario import change_log, status_log
 
@@ -64,3 +65,16 @@ def test_a_meter_passes_on_one_record_a_day(spark):
     """With narrow slices nearly every record was one to pass on, and was exchanged once more."""
     rows = enrich.enrich_as_of(change_log(spark), status_log(spark))
     assert f"div {DAY_MS}" in _plan(status_spells(rows, "available"))
+
+
+def test_logs_are_read_in_small_parts(spark, scratch):
+    """A task that read Spark's usual 128 MB would hold millions of records."""
+    name = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(name)
+    try:
+        for was, then in (("128m", str(PART_BYTES)), ("1m", "1m")):
+            spark.conf.set(name, was)
+            logs.read_log(spark, scratch)
+            assert spark.conf.get(name) == then
+    finally:
+        spark.conf.set(name, before)

@@ -8,6 +8,7 @@ from curbstone.operators import changelog, enrich, lookup, occupancy, status
 from curbstone.operators.enrich import match_versions
 from curbstone.plans import jobs
 from curbstone.plans.reference_sql import REFERENCE_SQL
+from curbstone.sources import logs
 from curbstone.sources.logs import read_log, table_path
 from tests.compare import assert_same, duck
 
@@ -66,3 +67,19 @@ def test_events_meet_few_versions_of_a_meter_that_changes_often(spark):
     assert {(r.record_ts - 30_000) // minute: r.address for r in found} == expected and len(found) == len(expected)
     assert all(r._matched == (r.address is not None) for r in found)
     assert match_versions(events, df).count() == sum(a is not None for a in expected.values())
+
+
+def test_a_busy_meter_is_dealt_to_more_tasks_the_more_it_sends(spark, monkeypatch):
+    """A made-up meter that sends nearly all records, with a quiet one beside it."""
+    monkeypatch.setattr(logs, "SHARE_RECORDS", 50)
+    meters = spark.createDataFrame([(m, "1 A St", 0, None, 1.0, 2.0) for m in ("busy", "quiet")],
+                                   "id string, address string, valid_from long, valid_to long, latitude double, longitude double")
+    for n in (1_000, 4_000):
+        log = spark.range(n).select(F.when(F.col("id") < 20, "quiet").otherwise("busy").alias("key"), F.lit("{}").alias("value"),
+                                    F.col("id").alias("record_ts"), F.lit(0).alias("partition"), F.col("id").alias("seq"))
+        parsed = status.parse_status(log)
+        largest = parsed.groupBy("key", "_share").count().agg(F.max("count")).first()[0]
+        assert largest < 100
+        assert parsed.where("key = 'quiet'").select("_share").distinct().count() == 1
+        assert match_versions(parsed, meters).count() == n
+        assert match_versions(parsed.withColumn("_share", F.col("_share") + 0), meters).count() == n
