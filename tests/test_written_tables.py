@@ -99,3 +99,23 @@ def test_messages_are_published_with_their_order(spark, scratch):
     row = spark.read.parquet(out).first()
     assert tuple(row)[:3] == ("enriched", "m1", "{}")
     assert {h["key"]: bytes(h["value"]) for h in row["headers"]} == {"record_ts": b"100", "partition": b"2", "seq": b"7"}
+
+
+@pytest.fixture
+def written(spark, monkeypatch):
+    """The columns and the optimized plan of every frame written during a test."""
+    frames, writer = [], type(spark.range(0).write)
+    parquet = writer.parquet
+
+    def record(write, *args, **kwargs):
+        frames.append((set(write._df.columns), write._df._jdf.queryExecution().optimizedPlan().toString()))
+        return parquet(write, *args, **kwargs)
+
+    monkeypatch.setattr(writer, "parquet", record)
+    return frames
+
+
+@pytest.mark.parametrize("job, columns", [("recover_late_registrations", {"kind", "prev"})])
+def test_status_records_are_stored_once(spark, tables, scratch, written, job, columns):
+    getattr(jobs, job)(spark, tables, out_dir=f"{scratch}/{job}-{uuid.uuid4().hex}").collect()
+    assert sum(columns <= names for names, _ in written) == 1
