@@ -119,3 +119,9 @@ def written(spark, monkeypatch):
 def test_status_records_are_stored_once(spark, tables, scratch, written, job, columns):
     getattr(jobs, job)(spark, tables, out_dir=f"{scratch}/{job}-{uuid.uuid4().hex}").collect()
     assert sum(columns <= names for names, _ in written) == 1
+
+
+def test_readable_records_are_not_searched_for_mended_ones(spark, tables, scratch, written):
+    jobs.replay_quarantined_status(spark, tables, out_dir=f"{scratch}/replay-{uuid.uuid4().hex}")
+    log = next(plan for names, plan in written if names == {"key", "value", "record_ts", "partition", "seq"})
+    assert "Join" not in log
