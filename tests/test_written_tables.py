@@ -115,7 +115,8 @@ def written(spark, monkeypatch):
     return frames
 
 
-@pytest.mark.parametrize("job, columns", [("recover_late_registrations", {"kind", "prev"}), ("scan_enriched", {"key", "value", "record_ts"})])
+@pytest.mark.parametrize("job, columns", [("recover_late_registrations", {"kind", "prev"}), ("meter_topology_batch", {"kind", "prev"}),
+                                          ("scan_enriched", {"key", "value", "record_ts"})])
 def test_status_records_are_stored_once(spark, tables, scratch, written, job, columns):
     getattr(jobs, job)(spark, tables, out_dir=f"{scratch}/{job}-{uuid.uuid4().hex}").collect()
     assert sum(columns <= names for names, _ in written) == 1
